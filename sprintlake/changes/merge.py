@@ -14,14 +14,11 @@ from sprintlake.operators.ordering import number_rows
 SET_BY = "set_by"
 
 
-def assign_ids(creates: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Add ``new_id``: the greatest id in the entity's table plus the request's rank by ``seq``.
-
-    ``tables`` is keyed by entity name.
-    """
+def assign_ids(creates: DataFrame, used_ids: Mapping[str, DataFrame]) -> DataFrame:
+    """Add ``new_id``: the greatest of the entity's ``used_ids`` plus the request's rank by ``seq``."""
     last_ids = union_all(
-        rows.select(F.lit(name).alias("entity"), F.zeroifnull(F.max("id")).alias("last_id"))
-        for name, rows in tables.items()
+        ids.select(F.lit(name).alias("entity"), F.zeroifnull(F.max("id")).alias("last_id"))
+        for name, ids in used_ids.items()
     )
     # One row per entity is broadcast.
     numbered = number_rows(creates, ["seq"], within=["entity"]).join(F.broadcast(last_ids), "entity")

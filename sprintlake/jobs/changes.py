@@ -1,12 +1,13 @@
 """The job that applies a log of requests to a snapshot of the tracker."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sprintlake.changes import merge, verdicts
-from sprintlake.changes.entities import ENTITIES, OPERATIONS, Action, supported_actions
+from sprintlake.changes.entities import ENTITIES, OPERATIONS, Action, Entity, supported_actions
 from sprintlake.session import in_parallel
 from sprintlake.sources.schemas import SCHEMAS
 from sprintlake.sources.scratch import materialize
@@ -41,37 +42,45 @@ def apply_change_log(
         requests = requests.where(F.col(column).isin(*wanted)) if wanted else requests
 
     before, output = open_tables(spark, source), Store(spark, store)
-    if isinstance(before, Snapshot) and before.has(OUTCOMES):
+    in_place = isinstance(before, Snapshot) and before.is_of(output)
+    if in_place and before.has(OUTCOMES):
         requests = requests.distinct().join(before.read(OUTCOMES), "seq", "left_anti")
     names = sorted({entity.table for entity, _ in actions})
     tables = dict(zip(names, read_source(spark, before, *names)))
     judged = verdicts.judge_requests(materialize(verdicts.validate_requests(requests, actions)), tables, actions)
 
     with output.commit() as draft:
-        if not (isinstance(before, Snapshot) and before.is_of(output)):
+        if not in_place:
             draft.drop(OUTCOMES, REFUSED, CREATED)
-        _write_results(spark, draft, judged, tables, actions)
+        run = str(draft.version + 1)
+        # Sorted like this, each table's requests can be read back without reading the others.
+        draft.put(OUTCOMES, judged.sortWithinPartitions("outcome", "entity", "op"), run)
+        _write_effects(spark, draft, run, tables, actions)
     return draft
 
 
-def _write_results(
-    spark: SparkSession, draft: Draft, judged: DataFrame, tables: Mapping[str, DataFrame], actions: Sequence[Action]
+def _applied(outcomes: DataFrame, *operations: str) -> DataFrame:
+    return outcomes.where((F.col("outcome") == verdicts.APPLIED) & F.col("op").isin(*operations))
+
+
+def _ids_ever_used(entity: Entity, rows: DataFrame, all_outcomes: DataFrame) -> DataFrame:
+    """Ids of deleted rows stay taken, or a sync that has passed them would never send their new rows."""
+    deleted = _applied(all_outcomes, "delete").where(F.col("entity") == entity.name)
+    return rows.select("id").union(deleted.select("target"))
+
+
+def _write_effects(
+    spark: SparkSession, draft: Draft, run: str, tables: Mapping[str, DataFrame], actions: Sequence[Action]
 ) -> None:
-    run = str(draft.version + 1)
-    # Sorted like this, each table's requests can be read back without reading the others.
-    draft.put(OUTCOMES, judged.sortWithinPartitions("outcome", "entity", "op"), run)
     outcomes = draft.read(OUTCOMES, [run])
-    is_applied, is_create = F.col("outcome") == verdicts.APPLIED, F.col("op") == "create"
-    writes = [lambda: draft.put(REFUSED, outcomes.where(~is_applied), run)]
-
-    after = dict(tables)
+    after, logs = dict(tables), {REFUSED: outcomes.where(F.col("outcome") != verdicts.APPLIED)}
     for entity in {entity.name: entity for entity, op in actions if op != "create"}.values():
-        after[entity.table] = merge.apply_edits(tables[entity.table], outcomes.where(is_applied & ~is_create), entity)
+        after[entity.table] = merge.apply_edits(tables[entity.table], _applied(outcomes, "update", "delete"), entity)
     growing = [entity for entity, op in actions if op == "create"]
     if growing:
-        originals = {entity.name: tables[entity.table] for entity in growing}
-        creates = merge.assign_ids(outcomes.where(is_applied & is_create), originals)
+        used = {entity.name: _ids_ever_used(entity, tables[entity.table], draft.read(OUTCOMES)) for entity in growing}
+        creates = merge.assign_ids(_applied(outcomes, "create"), used)
         for entity in growing:
             after[entity.table] = after[entity.table].unionByName(merge.new_rows(creates, entity))
-        writes.append(lambda: draft.put(CREATED, creates.selectExpr("seq", "entity", "new_id AS id"), run))
-    in_parallel(spark, [lambda: draft.replace_all(after), *writes])
+        logs[CREATED] = creates.selectExpr("seq", "entity", "new_id AS id")
+    in_parallel(spark, [partial(draft.replace_all, after), *(partial(draft.put, *log, run) for log in logs.items())])

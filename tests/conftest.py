@@ -5,6 +5,8 @@ from pathlib import Path
 import pytest
 
 from sprintlake.session import build_session
+from tests.awkward import AwkwardTracker
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -54,3 +56,14 @@ def as_if_large(settings, monkeypatch):
     """Make small inputs take the paths of large ones: no automatic broadcasts, many slices, salted keys."""
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
     monkeypatch.setattr("sprintlake.operators.joins.ROWS_PER_PIECE", 5)
+
+
+@pytest.fixture(scope="session")
+def awkward() -> dict[str, list[dict]]:
+    """The rows of every table of the awkward tracker."""
+    return AwkwardTracker(seed=7).tables()
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(awkward, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward)

@@ -1,14 +1,17 @@
 """Building small tables, and comparing results."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from sprintlake.sources.files import Folder
 from sprintlake.sources.schemas import SCHEMAS, column_types
 
 _ARROW_TYPES = {
@@ -42,8 +45,16 @@ def write_tables(folder: Path, **tables: Iterable[dict]) -> str:
     return str(folder)
 
 
-def read_rows(folder: Path, table: str) -> list[dict]:
-    return pq.read_table(folder / f"{table}.parquet").to_pylist()
+@contextmanager
+def stopping_before_commit(surfaces_as: type[Exception] = ConnectionError) -> Iterator[None]:
+    """Make the job in the block write its files, and then fail just as it is about to publish them."""
+
+    def stop(*_: object) -> None:
+        raise ConnectionError("stopped before the commit")
+
+    with pytest.MonkeyPatch.context() as patched, pytest.raises(surfaces_as, match="before the commit"):
+        patched.setattr(Folder, "move", stop)
+        yield
 
 
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
