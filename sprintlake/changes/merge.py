@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sprintlake.changes.entities import Entity
 from sprintlake.functions import json_fields
+from sprintlake.functions.values import recode
 from sprintlake.operators.joins import union_all
 from sprintlake.operators.ordering import number_rows
 
@@ -16,20 +17,17 @@ SET_BY = "set_by"
 
 def assign_ids(creates: DataFrame, used_ids: Mapping[str, DataFrame]) -> DataFrame:
     """Add ``new_id``: the greatest of the entity's ``used_ids`` plus the request's rank by ``seq``."""
-    last_ids = union_all(
-        ids.select(F.lit(name).alias("entity"), F.zeroifnull(F.max("id")).alias("last_id"))
-        for name, ids in used_ids.items()
-    )
-    # One row per entity is broadcast.
-    numbered = number_rows(creates, ["seq"], within=["entity"]).join(F.broadcast(last_ids), "entity")
-    return numbered.select(*creates.columns, (F.col("last_id") + F.col("position")).alias("new_id"))
+    every_id = union_all(ids.select(F.lit(name).alias("entity"), "id") for name, ids in used_ids.items())
+    last_ids = dict.fromkeys(used_ids, 0) | dict(every_id.groupBy("entity").max("id").collect())
+    numbered = number_rows(creates, ["seq"], within=["entity"])
+    return numbered.select(*creates.columns, (recode("entity", last_ids) + F.col("position")).alias("new_id"))
 
 
 def new_rows(creates: DataFrame, entity: Entity) -> DataFrame:
     """The rows that the output of :func:`assign_ids` adds to the entity's table, with its defaults filled in."""
     sources = {"id": "new_id", "created_by": "user_id", "created_at": "changed_at", "updated_at": "changed_at"}
     sources |= {name: name for name in entity.from_request}
-    sources |= {name: json_fields.value_of(name, entity.types[name]) for name in entity.on_create}
+    sources |= {name: json_fields.checked_value_of(name, entity.types[name]) for name in entity.on_create}
     parsed = json_fields.with_json_object(creates.where(F.col("entity") == entity.name), "body", entity.on_create)
     columns = [f"CAST({sources.get(name, 'NULL')} AS {kind}) AS {name}" for name, kind in entity.types.items()]
     return parsed.selectExpr(*columns).fillna(dict(entity.defaults))
@@ -47,12 +45,12 @@ def net_changes(edits: DataFrame, entity: Entity) -> DataFrame:
     requests shrinks before the shuffle, and repeated requests make no difference.
     """
     folds = {
-        name: ("max", json_fields.is_supplied(name), json_fields.value_of(name, entity.types[name]))
+        name: ("max", json_fields.is_supplied(name), json_fields.checked_value_of(name, entity.types[name]))
         for name in entity.on_update
     }
     folds["updated_at"] = ("max", "op = 'update'", "changed_at")
     for stamp, status in entity.stamps.items():
-        folds[stamp] = ("min", f"{json_fields.value_of('status', 'string')} = '{status}'", "changed_at")
+        folds[stamp] = ("min", f"{json_fields.checked_value_of('status', 'string')} = '{status}'", "changed_at")
     parts = (
         f"{pick}(IF({test}, struct(seq, {value} AS value), NULL)) AS {name}"
         for name, (pick, test, value) in folds.items()
@@ -83,10 +81,11 @@ def merge_changes(rows: DataFrame, changes: DataFrame, entity: Entity) -> DataFr
         wins[stamp] = f"change.{stamp} IS NOT NULL AND ({stamp} IS NULL OR change.{stamp}.seq < {SET_BY}.{stamp})"
     values = {name: f"IF({test}, change.{name}.value, {name}) AS {name}" for name, test in wins.items()}
     seqs = (f"IF({test}, change.{name}.seq, {SET_BY}.{name}) AS {name}" for name, test in wins.items())
+    values[SET_BY] = f"struct({', '.join(seqs)}) AS {SET_BY}"
     return (
-        rows.join(changes, "id", "left")
+        rows.join(changes.select("id", "deleted", "change"), "id", "left")
         .where("deleted IS NOT TRUE")
-        .selectExpr(*(values.get(name, name) for name in entity.types), f"struct({', '.join(seqs)}) AS {SET_BY}")
+        .selectExpr(*(values.get(name, name) for name in rows.columns))
     )
 
 

@@ -5,7 +5,7 @@ value that it claims. Two facts per subject settle every request about it: wheth
 it, and which request first deleted or claimed it.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,81 +13,80 @@ from pyspark.sql import functions as F
 from sprintlake.changes.entities import Action, Entity
 from sprintlake.functions import json_fields
 from sprintlake.operators.joins import union_all, with_lookups
+from sprintlake.session import no_rows
 
 APPLIED = "applied"
-_SUBJECT = ("entity", "target", "unique_value")
 
 
-def _per_action(choices: Sequence[tuple[Action, str]], kind: str) -> str:
-    """SQL that picks the expression listed for a request's entity and operation; null for any other."""
-    cases = (f"WHEN entity = '{entity.name}' AND op = '{op}' THEN {choice}" for (entity, op), choice in choices)
-    return f"CASE {' '.join(cases)} END" if choices else f"CAST(NULL AS {kind})"
+def _per_action(actions: Sequence[Action], choose: Callable[[Entity, str], str | None]) -> str:
+    """SQL that evaluates what ``choose`` gives for a request's entity and operation; null where it gives nothing."""
+    cases = (
+        f"WHEN entity = {entity.name!r} AND op = {op!r} THEN {choose(entity, op) or 'NULL'}" for entity, op in actions
+    )
+    return f"CASE {' '.join(cases)} END"
 
 
-def _first_fault(entity: Entity, operation: str) -> str:
-    """SQL for what is wrong with a create or update in itself; null if nothing is."""
+def _fault(entity: Entity, op: str) -> str | None:
+    """SQL for the first thing that is wrong with a create or update in itself."""
+    if op == "delete":
+        return None
     faults = {f"NOT ({json_fields.IS_OBJECT})": "body is not a JSON object"}
-    for name in entity.body_fields(operation):
+    for name in entity.body_fields(op):
         faults[json_fields.is_mistyped(name, entity.types[name])] = f"{name} is not of type {entity.types[name]}"
         if name in entity.required:
             faults[json_fields.is_json_null(name)] = f"{name} is required"
-            if operation == "create":
-                faults[f"NOT ({json_fields.is_supplied(name)})"] = f"{name} is required"
-    if operation == "create":
-        faults |= {f"{name} IS NULL": f"{name} is required" for name in entity.from_request}
-    return "CASE " + " ".join(f"WHEN {test} THEN '{fault}'" for test, fault in faults.items()) + " END"
+    for name in entity.required if op == "create" else ():
+        given = f"{name} IS NOT NULL" if name in entity.from_request else json_fields.is_supplied(name)
+        faults[f"NOT ({given})"] = f"{name} is required"
+    return f"CASE {' '.join(f'WHEN {test} THEN {fault!r}' for test, fault in faults.items())} END"
+
+
+def _target(entity: Entity, op: str) -> str | None:
+    return None if op == "create" else entity.target
+
+
+def _claim(entity: Entity, op: str) -> str | None:
+    return json_fields.checked_value_of(entity.unique, "string") if op == "create" and entity.unique else None
 
 
 def validate_requests(requests: DataFrame, actions: Sequence[Action]) -> DataFrame:
-    """Each request once, checked on its own.
+    """Check each request on its own.
 
     Adds whether it is ``supported`` (one of ``actions``), its ``fault`` if any, the id of its ``target``
     and, for a valid create, the ``unique_value`` that it claims.
     """
-    fields = {name for entity, op in actions for name in entity.body_fields(op)}
-    faults = [((entity, op), _first_fault(entity, op)) for entity, op in actions if op != "delete"]
-    targets = [((entity, op), entity.target) for entity, op in actions if op != "create"]
-    claims = [
-        ((entity, op), json_fields.value_of(entity.unique, "string"))
-        for entity, op in actions
-        if op == "create" and entity.unique
-    ]
-    once = requests.distinct()
-    parsed = json_fields.with_json_object(once, "body", sorted(fields)) if fields else once
-    return parsed.withColumn("fault", F.expr(_per_action(faults, "string"))).selectExpr(
+    fields = sorted({name for entity, op in actions for name in entity.body_fields(op)})
+    parsed = json_fields.with_json_object(requests, "body", fields) if fields else requests
+    # As generated code, the checks of all entities would make one method too long for the JVM to compile.
+    # Inside a lambda they are interpreted, which is several times faster than that.
+    fault = f"transform(array(0), unused -> CAST({_per_action(actions, _fault)} AS STRING))[0]"
+    return parsed.withColumn("fault", F.expr(fault)).selectExpr(
         *requests.columns,
-        f"{_per_action([(action, 'true') for action in actions], 'boolean')} IS NOT NULL AS supported",
+        f"{_per_action(actions, lambda *_: 'true')} IS TRUE AS supported",
         "fault",
-        f"{_per_action(targets, 'bigint')} AS target",
-        f"IF(fault IS NULL, {_per_action(claims, 'string')}, NULL) AS unique_value",
+        f"CAST({_per_action(actions, _target)} AS BIGINT) AS target",
+        f"CAST(IF(fault IS NULL, {_per_action(actions, _claim)}, NULL) AS STRING) AS unique_value",
     )
 
 
-def _subject_facts(validated: DataFrame, tables: Mapping[str, DataFrame], actions: Sequence[Action]) -> DataFrame:
+def _subject(entity: str, target: str = "NULL", unique_value: str = "NULL") -> str:
+    """SQL for a subject as one text, such as ``task#12`` or ``user=ash``; null if there is none."""
+    return f"{entity} || coalesce('#' || {target}, '=' || {unique_value}) AS subject"
+
+
+def _subject_facts(requests: DataFrame, tables: Mapping[str, DataFrame], actions: Sequence[Action]) -> DataFrame:
     """Per subject of any request: whether it ``existed``, and the ``first_seq`` that deleted or claimed it."""
     held = {}
     for entity, op in actions:
         if op != "create":
-            held[entity.name, "id AS target"] = tables[entity.table]
+            held[_subject(f"'{entity.name}'", target="id")] = tables[entity.table]
         elif entity.unique:
-            held[entity.name, f"{entity.unique} AS unique_value"] = tables[entity.table]
-    existing = [
-        rows.selectExpr(f"'{name}' AS entity", subject, "true AS existed") for (name, subject), rows in held.items()
-    ]
-    asked = validated.where("target IS NOT NULL OR unique_value IS NOT NULL").selectExpr(
-        *_SUBJECT, "false AS existed", "IF(op = 'update', NULL, seq) AS first_seq"
-    )
-    return (
-        union_all([asked, *existing])
-        .groupBy(*_SUBJECT)
-        .agg(
-            F.bool_or("existed").alias("existed"),
-            F.min("first_seq").alias("first_seq"),
-            F.bool_or(~F.col("existed")).alias("asked"),
-        )
-        .where("asked")
-        .select(F.struct(*_SUBJECT).alias("subject"), "existed", "first_seq")
-    )
+            held[_subject(f"'{entity.name}'", unique_value=entity.unique)] = tables[entity.table]
+    first_seq = F.min(F.when(F.col("op") != "update", F.col("seq"))).alias("first_seq")
+    asked = requests.where(F.col("subject").isNotNull()).groupBy("subject").agg(first_seq)
+    existing = [rows.selectExpr(subject, "true AS existed") for subject, rows in held.items()]
+    nothing = no_rows(requests.sparkSession, "subject string, existed boolean")
+    return asked.join(union_all([nothing, *existing]), "subject", "left")
 
 
 def judge_requests(validated: DataFrame, tables: Mapping[str, DataFrame], actions: Sequence[Action]) -> DataFrame:
@@ -109,6 +108,6 @@ def judge_requests(validated: DataFrame, tables: Mapping[str, DataFrame], action
         "outcome": F.coalesce(*(F.when(test, outcome) for test, outcome, _ in refusals), F.lit(APPLIED)),
         "reason": F.coalesce(*(F.when(test, reason) for test, _, reason in refusals)),
     }
-    about = validated.withColumn("subject", F.struct(*_SUBJECT))
-    informed = with_lookups(about, {"subject": _subject_facts(validated, tables, actions)}, row_id="seq")
+    about = validated.selectExpr("*", _subject("entity", "target", "unique_value"))
+    informed = with_lookups(about, {"subject": _subject_facts(about, tables, actions)}, row_id="seq")
     return informed.withColumns(verdict).drop("supported", "fault", "subject", "existed", "first_seq")

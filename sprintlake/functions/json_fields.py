@@ -15,16 +15,15 @@ from pyspark.sql import functions as F
 OBJECT = "json_object"
 IS_OBJECT = f"{OBJECT} IS NOT NULL"
 
-# How a field is read as each kind of value. A "code" is text that senders may also write as an integer.
-_READERS = {
-    "string": "IF({type} = 'STRING', CAST({field} AS STRING), NULL)",
-    "code": "IF({type} IN ('STRING', 'BIGINT'), CAST({field} AS STRING), NULL)",
-    "bigint": "IF({type} = 'BIGINT', CAST({field} AS BIGINT), NULL)",
-    "int": "IF({type} = 'BIGINT', TRY_CAST({field} AS INT), NULL)",
-    "double": "IF(substring_index({type}, '(', 1) IN ('BIGINT', 'DECIMAL', 'DOUBLE'),"
-    " CAST({field} AS DOUBLE), NULL)",
-    "date": r"IF(CAST({field} AS STRING) RLIKE r'\A(?!0000)\d\d\d\d-\d\d-\d\d\z',"
-    " TRY_CAST(CAST({field} AS STRING) AS DATE), NULL)",
+# When a field fits each kind of value. A "code" is text that senders may also write as an integer.
+_FITS = {
+    "string": "schema_of_variant({field}) = 'STRING'",
+    "code": "schema_of_variant({field}) IN ('STRING', 'BIGINT')",
+    "bigint": "schema_of_variant({field}) = 'BIGINT'",
+    "int": "schema_of_variant({field}) = 'BIGINT' AND TRY_CAST({field} AS INT) IS NOT NULL",
+    "double": "substring_index(schema_of_variant({field}), '(', 1) IN ('BIGINT', 'DECIMAL', 'DOUBLE')",
+    "date": r"CAST({field} AS STRING) RLIKE r'\A(?!0000)\d\d\d\d-\d\d-\d\d\z'"
+    " AND TRY_CAST({field} AS DATE) IS NOT NULL",
 }
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -47,22 +46,35 @@ def with_json_object(rows: DataFrame, column: str, fields: Iterable[str]) -> Dat
     return rows.withColumn(OBJECT, F.explode(F.array(parsed))).withColumn(OBJECT, F.expr(unwrapped))
 
 
+def sql_type(kind: str) -> str:
+    """The column type that values of ``kind`` have."""
+    return "string" if kind == "code" else kind
+
+
+def _field(name: str) -> str:
+    return f"{OBJECT}.`{name}`"
+
+
 def value_of(name: str, kind: str) -> str:
     """The field as a value of ``kind``; null if it is absent, null or of another JSON type."""
-    field = f"{OBJECT}.`{name}`"
-    return _READERS[kind].format(field=field, type=f"schema_of_variant({field})")
+    return f"IF({_FITS[kind].format(field=_field(name))}, {checked_value_of(name, kind)}, NULL)"
+
+
+def checked_value_of(name: str, kind: str) -> str:
+    """:func:`value_of` for a field that is already known not to be mistyped."""
+    return f"CAST({_field(name)} AS {sql_type(kind)})"
 
 
 def is_supplied(name: str) -> str:
     """Whether the object has the field, even as a JSON null."""
-    return f"{OBJECT}.`{name}` IS NOT NULL"
+    return f"{_field(name)} IS NOT NULL"
 
 
 def is_json_null(name: str) -> str:
     """Whether the field is there and is a JSON null."""
-    return f"is_variant_null({OBJECT}.`{name}`)"
+    return f"is_variant_null({_field(name)})"
 
 
 def is_mistyped(name: str, kind: str) -> str:
     """Whether the field holds a value that cannot be read as ``kind``."""
-    return f"({is_supplied(name)} AND NOT {is_json_null(name)} AND {value_of(name, kind)} IS NULL)"
+    return f"({is_supplied(name)} AND NOT {is_json_null(name)} AND NOT ({_FITS[kind].format(field=_field(name))}))"

@@ -40,11 +40,12 @@ def apply_change_log(
         requests = spark.read.schema(SCHEMAS["change_requests"]).parquet(requests)
     for column, wanted in (("entity", entities), ("op", operations)):
         requests = requests.where(F.col(column).isin(*wanted)) if wanted else requests
+    requests = requests.distinct()
 
     before, output = open_tables(spark, source), Store(spark, store)
     in_place = isinstance(before, Snapshot) and before.is_of(output)
     if in_place and before.has(OUTCOMES):
-        requests = requests.distinct().join(before.read(OUTCOMES), "seq", "left_anti")
+        requests = requests.join(before.read(OUTCOMES), "seq", "left_anti")
     names = sorted({entity.table for entity, _ in actions})
     tables = dict(zip(names, read_source(spark, before, *names)))
     judged = verdicts.judge_requests(materialize(verdicts.validate_requests(requests, actions)), tables, actions)
@@ -72,15 +73,25 @@ def _ids_ever_used(entity: Entity, rows: DataFrame, all_outcomes: DataFrame) ->
 def _write_effects(
     spark: SparkSession, draft: Draft, run: str, tables: Mapping[str, DataFrame], actions: Sequence[Action]
 ) -> None:
-    outcomes = draft.read(OUTCOMES, [run])
-    after, logs = dict(tables), {REFUSED: outcomes.where(F.col("outcome") != verdicts.APPLIED)}
-    for entity in {entity.name: entity for entity, op in actions if op != "create"}.values():
-        after[entity.table] = merge.apply_edits(tables[entity.table], _applied(outcomes, "update", "delete"), entity)
-    growing = [entity for entity, op in actions if op == "create"]
-    if growing:
-        used = {entity.name: _ids_ever_used(entity, tables[entity.table], draft.read(OUTCOMES)) for entity in growing}
-        creates = merge.assign_ids(_applied(outcomes, "create"), used)
-        for entity in growing:
-            after[entity.table] = after[entity.table].unionByName(merge.new_rows(creates, entity))
+    outcomes, all_outcomes = draft.read(OUTCOMES, [run]), draft.read(OUTCOMES)
+    logs = {REFUSED: outcomes.where(F.col("outcome") != verdicts.APPLIED)}
+    used_ids = {
+        entity.name: _ids_ever_used(entity, tables[entity.table], all_outcomes)
+        for entity, op in actions
+        if op == "create"
+    }
+    creates = materialize(merge.assign_ids(_applied(outcomes, "create"), used_ids)) if used_ids else None
+    if used_ids:
         logs[CREATED] = creates.selectExpr("seq", "entity", "new_id AS id")
-    in_parallel(spark, [partial(draft.replace_all, after), *(partial(draft.put, *log, run) for log in logs.items())])
+
+    def write_table(name: str) -> None:
+        entity, operations = ENTITIES[name], {op for entity, op in actions if entity.name == name}
+        rows = tables[entity.table]
+        if operations - {"create"}:
+            rows = merge.apply_edits(rows, _applied(outcomes, "update", "delete"), entity)
+        if "create" in operations:
+            rows = rows.unionByName(merge.new_rows(creates, entity))
+        draft.replace(entity.table, rows)
+
+    writes = [partial(write_table, name) for name in dict.fromkeys(entity.name for entity, _ in actions)]
+    in_parallel(spark, [*writes, *(partial(draft.put, table, rows, run) for table, rows in logs.items())])

@@ -118,5 +118,5 @@ def sync_to_counters(
 ) -> DataFrame:
     """Send the new tasks and bugs, timed by their creation, consume them, and return the hourly counters."""
     sync_round(spark, source, topics, store, now, only=feed.WORK_TOPICS, backdate=True)
-    start_hourly_counters(open_topics(spark, topics).stream(), store).awaitTermination()
+    start_hourly_counters(open_topics(spark, topics).stream(), store, period="month").awaitTermination()
     return read_hourly_counters(Store(spark, store).snapshot())

@@ -1,5 +1,14 @@
-"""Predicting the hours that a task will take, with gradient-boosted trees."""
+"""Predicting the hours that a task will take, with gradient-boosted trees.
 
+Trees only split between bins of a feature, and with squared error they only need the count and mean label on
+each side. So tasks are first reduced to one weighted row per combination of bins. Boosting then makes its
+hundreds of passes over those rows, whose number is bounded, and not over the tasks.
+"""
+
+import math
+from collections.abc import Mapping, Sequence
+
+from pyspark.ml.feature import Bucketizer
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,46 +20,67 @@ from sprintlake.operators import rules
 
 NAME = "task_duration"
 LEAST_EXAMPLES = 10
+# Quantile bins per feature. The estimate says most, so even its rare values get bins of their own.
+_BINS = {"estimate": 512, "project_id": 30, "assignee_id": 30}
+_BINNED_FEATURES = [f"{name}_bin" if name in _BINS else name for name in DURATION_FEATURES]
 
 
-def _examples(tasks: DataFrame) -> DataFrame:
-    return with_split(duration_features(tasks), "task_id").select(
-        "task_id", "label", "split", feature_vector(DURATION_FEATURES).alias("features")
-    )
+def _with_bins(rows: DataFrame, edges: Mapping[str, Sequence[float]]) -> DataFrame:
+    splits = [[-math.inf, *inner, math.inf] for inner in edges.values()]
+    bucketizer = Bucketizer(splitsArray=splits, inputCols=list(edges), outputCols=[f"{name}_bin" for name in edges])
+    return bucketizer.transform(rows)
+
+
+def _with_hours(rows: DataFrame, model: TrainedModel) -> DataFrame:
+    """Add the hours ``predicted`` for rows with the ``DURATION_FEATURES``."""
+    described = _with_bins(rows, model.details["edges"]).withColumn("features", feature_vector(_BINNED_FEATURES))
+    return with_prediction(described, model.members)
 
 
 def train(tasks: DataFrame, trees: int = 100, depth: int = 4, rate: float = 0.1) -> TrainedModel:
     """Fit on four fifths of the timed tasks; the score is R² on the rest, and ``details`` has their ``mae``."""
-    examples, in_training = _examples(tasks), F.col("split") == "train"
-    samples, size = examples.agg(F.count("*"), F.count_if(in_training)).first()
+    examples, in_training = with_split(duration_features(tasks), "task_id"), F.col("split") == "train"
+    quantiles = [
+        F.percentile_approx(F.when(in_training, F.col(name)), [step / bins for step in range(1, bins + 1)])
+        for name, bins in _BINS.items()
+    ]
+    samples, size, *cuts = examples.agg(F.count("*"), F.count_if(in_training), *quantiles).first()
     if samples < LEAST_EXAMPLES or not size:
         return TrainedModel(NAME, "heuristic", samples)
-    with training_set(examples.where(in_training), ["task_id"], size) as rows:
-        members = [GBTRegressor(maxIter=trees, maxDepth=depth, stepSize=rate, seed=SEED).fit(rows)]
-    measured = regression_metrics(with_prediction(examples.where(~in_training), members)).first()
-    return TrainedModel(NAME, "gradient_boosting", samples, members, measured.r2, {"mae": measured.mae})
+
+    edges = {name: sorted(set(map(float, values))) for name, values in zip(_BINS, cuts)}
+    cells = (
+        _with_bins(examples.where(in_training), edges)
+        .groupBy(_BINNED_FEATURES)
+        .agg(F.avg("label").alias("label"), F.count("*").alias("weight"))
+        .withColumn("features", feature_vector(_BINNED_FEATURES))
+    )
+    rows = training_set(cells, _BINNED_FEATURES, min(size, math.prod(map(len, edges.values()))))
+    learner = GBTRegressor(maxIter=trees, maxDepth=depth, stepSize=rate, weightCol="weight", seed=SEED)
+    model = TrainedModel(NAME, "gradient_boosting", samples, [learner.fit(rows)], details={"edges": edges})
+    measured = regression_metrics(_with_hours(examples.where(~in_training), model)).first()
+    model.score, model.details["mae"] = measured.r2, measured.mae
+    return model
 
 
 def predict(tasks: DataFrame, model: TrainedModel | None) -> DataFrame:
     """Every task's hours, at least half its estimate, with a range. Without a model, the heuristic answers."""
     if not is_trained(model):
         return rules.duration_heuristic(tasks)
-    described = with_duration_features(rules.estimated_tasks(tasks))
-    scored = with_prediction(described.withColumn("features", feature_vector(DURATION_FEATURES)), model.members)
+    scored = _with_hours(with_duration_features(rules.estimated_tasks(tasks)), model)
     return rules.duration_answer(scored, F.greatest("predicted", F.col("estimate") / 2), 0.75, model.method)
 
 
 def assess(tasks: DataFrame, model: TrainedModel) -> DataFrame:
     """Every example with its label, its side of the split and the model's answer, for error analysis."""
-    examples = _examples(tasks)
-    if model.trained:
-        answered = with_prediction(examples, model.members)
-    else:
-        answered = examples.withColumn("predicted", F.lit(None).cast("double"))
-    return answered.drop("features").withColumns(
-        {
-            "trained": F.lit(model.trained),
-            "mae": F.lit(model.details.get("mae")).cast("double"),
-            "r2": F.lit(model.score).cast("double"),
-        }
+    examples = with_split(duration_features(tasks), "task_id")
+    answered = _with_hours(examples, model) if model.trained else examples.withColumn("predicted", F.lit(None))
+    return answered.select(
+        "task_id",
+        "label",
+        "split",
+        F.col("predicted").cast("double"),
+        F.lit(model.trained).alias("trained"),
+        F.lit(model.details.get("mae")).cast("double").alias("mae"),
+        F.lit(model.score).cast("double").alias("r2"),
     )

@@ -9,9 +9,11 @@ from sprintlake.operators.joins import with_lookups
 from sprintlake.operators.ordering import number_rows
 
 
-def class_index(label: str, classes: Sequence[str]) -> Column:
-    """The place of ``label`` among a model's few ``classes``, as Spark ML wants it."""
-    return (F.array_position(F.lit(list(classes)), F.col(label)) - 1).cast("double")
+def class_index(name: str, classes: Sequence[str]) -> Column:
+    """The column ``label`` that a classifier learns: the place of column ``name`` among its few ``classes``."""
+    # Declaring the number of classes saves a pass, and keeps a sample that shows only one of them trainable.
+    declared = {"ml_attr": {"type": "nominal", "num_vals": max(2, len(classes))}}
+    return (F.array_position(F.lit(list(classes)), F.col(name)) - 1).cast("double").alias("label", metadata=declared)
 
 
 def class_label(index: str, classes: Sequence[str]) -> Column:

@@ -1,21 +1,20 @@
 """What training produces, and how examples are handed to Spark ML."""
 
 import math
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.ml import Model
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sprintlake.session import cached
 from sprintlake.sources.scratch import ensure_checkpoint_dir
 
 SEED = 42
 _ROWS_PER_PARTITION = 500_000
-_ROWS_PER_CORE = 4_000
+_ROWS_PER_CORE = 5_000
 
 
 @dataclass
@@ -46,19 +45,25 @@ def feature_vector(columns: Sequence[str]) -> Column:
     return array_to_vector(F.array(*columns).cast("array<double>"))
 
 
-@contextmanager
-def training_set(examples: DataFrame, key: Sequence[str], size: int) -> Iterator[DataFrame]:
-    """About ``size`` examples, cached in a layout that depends only on their unique ``key``.
+def training_set(examples: DataFrame, key: Sequence[str], size: int) -> DataFrame:
+    """About ``size`` examples, checkpointed in a layout that depends only on their unique ``key``.
 
     Tree learners sample by position, so this makes a fit independent of how the input happened to be split.
-    They also run one Spark job per tree level, so there are no more partitions than the rows can keep busy.
+    They also run one Spark job per tree level, each of which ships the input's lineage and pays per partition:
+    hence the checkpoint, and no more partitions than the rows can keep busy.
     """
     spark = examples.sparkSession
     ensure_checkpoint_dir(spark)
     busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(size / _ROWS_PER_CORE))
     partitions = max(2, busy_cores, math.ceil(size / _ROWS_PER_PARTITION))
-    with cached(examples.repartition(partitions, *key).sortWithinPartitions(*key)) as arranged:
-        yield arranged
+    return examples.repartition(partitions, *key).sortWithinPartitions(*key).drop(*key).checkpoint()
+
+
+def fit_classifier(rows: DataFrame, trees: int, depth: int, **settings: object) -> RandomForestClassificationModel:
+    """A random forest over the ``features`` and ``label`` of a :func:`training_set`."""
+    forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=SEED, **settings).fit(rows)
+    # A copy has no training summary. With two classes that summary holds the session, which cannot be sent to tasks.
+    return forest.copy()
 
 
 def with_prediction(rows: DataFrame, members: Sequence[Model]) -> DataFrame:

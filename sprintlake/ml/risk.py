@@ -1,13 +1,12 @@
 """Predicting a project's risk level from its task and bug counts, with a random forest."""
 
-from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sprintlake.ml.features import RISK_FEATURES, risk_features, with_risk_features
 from sprintlake.ml.labels import class_index, class_label
 from sprintlake.ml.metrics import classification_metrics
-from sprintlake.ml.model import SEED, TrainedModel, feature_vector, is_trained, training_set
+from sprintlake.ml.model import TrainedModel, feature_vector, fit_classifier, is_trained, training_set
 from sprintlake.operators.health import with_risk_assessment
 from sprintlake.sources.scratch import materialize
 
@@ -26,9 +25,9 @@ def train(projects: DataFrame, tasks: DataFrame, bugs: DataFrame, trees: int = 5
     encoded = examples.select(
         "project_id", feature_vector(RISK_FEATURES).alias("features"), class_index("risk_level", labels).alias("label")
     )
-    with training_set(encoded, ["project_id"], samples) as rows:
-        forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=SEED).fit(rows)
-        measured = classification_metrics(forest.transform(rows).withColumnRenamed("prediction", "predicted")).first()
+    rows = training_set(encoded, ["project_id"], samples)
+    forest = fit_classifier(rows, trees, depth)
+    measured = classification_metrics(forest.transform(rows).withColumnRenamed("prediction", "predicted")).first()
     details = {"labels": labels, "importances": dict(zip(RISK_FEATURES, forest.featureImportances.toArray().tolist()))}
     return TrainedModel(NAME, "random_forest", samples, [forest], measured.accuracy, details)
 

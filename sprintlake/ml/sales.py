@@ -70,9 +70,9 @@ def train(deals: DataFrame, trees: int = 100, forest_depth: int = 15, boosting_d
         _forest(trees, forest_depth),
         [GBTRegressor(maxIter=trees, maxDepth=boosting_depth, stepSize=0.1, seed=SEED)],
     )
-    with training_set(examples.where(in_training), ["deal_id"], size) as seen:
-        trials = [partial(_try_candidate, parts, seen, examples.where(~in_training)) for parts in learners]
-        results = dict(zip(CANDIDATES, in_parallel(deals.sparkSession, trials)))
+    seen = training_set(examples.where(in_training).drop("split"), ["deal_id"], size)
+    trials = [partial(_try_candidate, parts, seen, examples.where(~in_training)) for parts in learners]
+    results = dict(zip(CANDIDATES, in_parallel(deals.sparkSession, trials)))
     measured = {name: metrics for name, (_, metrics) in results.items()}
     best = max(CANDIDATES, key=lambda name: -math.inf if measured[name]["r2"] is None else measured[name]["r2"])
     return TrainedModel(NAME, best, samples, results[best][0], measured[best]["r2"], {"candidates": measured})

@@ -1,7 +1,6 @@
 """Predicting a bug's severity from its title, with a random forest over the title's TF-IDF vector."""
 
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +9,7 @@ from sprintlake.ml import tfidf
 from sprintlake.ml.features import severity_examples, with_split
 from sprintlake.ml.labels import class_index, class_label
 from sprintlake.ml.metrics import classification_metrics
-from sprintlake.ml.model import SEED, TrainedModel, is_trained, training_set
+from sprintlake.ml.model import TrainedModel, fit_classifier, is_trained, training_set
 from sprintlake.operators.joins import with_lookups
 from sprintlake.operators.rules import SEVERITY_RULES, with_keyword_severity
 from sprintlake.sources.scratch import materialize
@@ -24,13 +23,9 @@ PROBABILITIES = tuple(f"p_{label}" for label in SEVERITIES)
 _MOST_COPIES = 16
 
 
-def _with_features(patterns: DataFrame, vocabulary: tfidf.Vocabulary) -> DataFrame:
-    return tfidf.with_weights(patterns, vocabulary).withColumn("features", array_to_vector("weights")).drop("weights")
-
-
 def _classify(patterns: DataFrame, model: TrainedModel) -> DataFrame:
     """Add the ``predicted`` label and the array of class ``chances`` to rows with a ``pattern``."""
-    scored = model.members[0].transform(_with_features(patterns, model.details["vocabulary"]))
+    scored = model.members[0].transform(tfidf.with_vector(patterns, model.details["vocabulary"]))
     return scored.select(
         *patterns.columns,
         class_label("prediction", model.details["labels"]).alias("predicted"),
@@ -56,16 +51,16 @@ def train(bugs: DataFrame, trees: int = 100, depth: int = 10) -> TrainedModel:
 
     seen = cells.where(F.col("split") == "train")
     vocabulary = tfidf.fit_vocabulary(seen)
-    weighted = _with_features(seen, vocabulary).select(
+    weighted = tfidf.with_vector(seen, vocabulary).select(
         "pattern",
+        F.col("label").alias("name"),
         "features",
         class_index("label", labels).alias("label"),
         (F.col("documents") / copies).alias("weight"),
         F.explode(F.sequence(F.lit(1), copies)).alias("copy"),
     )
-    learner = RandomForestClassifier(numTrees=trees, maxDepth=depth, weightCol="weight", seed=SEED)
-    with training_set(weighted, ["pattern", "label", "copy"], sum(group.rows for group in census)) as rows:
-        forest = learner.fit(rows)
+    rows = training_set(weighted, ["pattern", "name", "copy"], sum(group.rows for group in census))
+    forest = fit_classifier(rows, trees, depth, weightCol="weight", cacheNodeIds=True)
     model = TrainedModel(NAME, "random_forest", samples, [forest], details={"labels": labels, "vocabulary": vocabulary})
     held_out = _classify(cells.where(F.col("split") == "test"), model)
     model.score = classification_metrics(held_out, weight="documents").first().accuracy
@@ -93,7 +88,7 @@ def with_predicted_severity(titled: DataFrame, model: TrainedModel | None, row_i
         F.when(has_title, model.method).otherwise("default").alias("method"),
         *(F.when(has_title, round_half_away(chance, 3)).alias(name) for chance, name in zip(chances, PROBABILITIES)),
     )
-    return with_lookups(rows, {"pattern": answers}, row_id).drop("pattern")
+    return with_lookups(rows, {"pattern": materialize(answers)}, row_id).drop("pattern")
 
 
 def predict(bugs: DataFrame, model: TrainedModel | None) -> DataFrame:

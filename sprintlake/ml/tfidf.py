@@ -7,11 +7,16 @@ weighed per pattern.
 
 import math
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sprintlake.ml.features import TITLE_FEATURES, with_title_features
 from sprintlake.operators.joins import with_lookups
+from sprintlake.session import no_rows
 from sprintlake.sources.scratch import materialize
 
 # Each term with its inverse document frequency, in the order of the vector's elements.
@@ -39,29 +44,28 @@ def fit_vocabulary(patterns: DataFrame, size: int = VOCABULARY_SIZE) -> Vocabula
     return {term: math.log((1 + total) / (1 + documents)) + 1 for term, documents, total in sorted(counted.collect())}
 
 
-def with_weights(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add ``weights``: an array of unit length with one element per vocabulary term, for each row's ``pattern``."""
-    # Terms hold only digits, colons and spaces, so they can be written into SQL as they are.
-    entries = ", ".join(f"'{term}', {idf!r}D" for term, idf in vocabulary.items())
-    known = f"CAST(map({entries}) AS MAP<STRING, DOUBLE>)"
-    return (
-        rows.withColumn("terms", F.expr(_TERMS))
-        .withColumn("raw", F.expr(f"transform_values({known}, (term, idf) -> IF(array_contains(terms, term), idf, 0))"))
-        .withColumn("norm", F.expr("sqrt(aggregate(map_values(raw), 0D, (total, idf) -> total + idf * idf))"))
-        .selectExpr(*rows.columns, "transform(map_values(raw), idf -> IF(idf > 0, idf / norm, 0)) AS weights")
-    )
+def with_vector(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Add ``features``: the unit-length vector of each row's ``pattern``, with one element per vocabulary term."""
+    stages = [
+        CountVectorizerModel.from_vocabulary(list(vocabulary), inputCol="terms", outputCol="counts"),
+        ElementwiseProduct(scalingVec=Vectors.dense(list(vocabulary.values())), inputCol="counts", outputCol="weights"),
+        Normalizer(inputCol="weights", outputCol="features"),
+    ]
+    return PipelineModel(stages).transform(rows.withColumn("terms", F.expr(_TERMS))).select(*rows.columns, "features")
 
 
 def title_tfidf(bugs: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame:
-    """The non-zero elements of every titled bug's vector, as ``(bug_id, term, term_index, weight)``."""
+    """The non-zero elements of every titled bug's vector, one per row."""
     documents = with_pattern(bugs.where(F.col("title") != "").selectExpr("id AS bug_id", "title"))
     patterns = materialize(documents.groupBy("pattern").agg(F.count("*").alias("documents")))
     vocabulary = fit_vocabulary(patterns, size)
-    elements = "filter(transform(weights, (weight, term_index) -> struct(term_index, weight)), e -> e.weight > 0)"
-    vectors = materialize(with_weights(patterns, vocabulary).selectExpr("pattern", f"{elements} AS elements"))
-    terms = F.split(F.lit(",".join(vocabulary)), ",")
-    return (
-        with_lookups(documents, {"pattern": vectors}, row_id="bug_id")
-        .select("bug_id", F.inline("elements"))
-        .select("bug_id", terms[F.col("term_index")].alias("term"), "term_index", "weight")
+    if not vocabulary:
+        return no_rows(bugs.sparkSession, "bug_id bigint, term string, term_index int, weight double")
+    terms = F.lit(list(vocabulary))
+    elements = F.transform(
+        vector_to_array("features"),
+        lambda weight, index: F.struct(terms[index].alias("term"), index.alias("term_index"), weight.alias("weight")),
     )
+    non_zero = F.filter(elements, lambda element: element["weight"] > 0).alias("elements")
+    vectors = materialize(with_vector(patterns, vocabulary).select("pattern", non_zero))
+    return with_lookups(documents, {"pattern": vectors}, row_id="bug_id").select("bug_id", F.inline("elements"))

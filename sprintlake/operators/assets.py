@@ -4,13 +4,58 @@ A catalogue has one row per asset: ``asset_key``, ``name``, ``category``, ``valu
 ``quality_score`` (0 to 100) and ``data_volume``.
 """
 
+from collections.abc import Mapping
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sprintlake.functions.numbers import round_half_away
+from sprintlake.functions.numbers import percent, round_half_away
+from sprintlake.functions.times import moment
+from sprintlake.operators.joins import union_all
 from sprintlake.operators.listings import where_equal
+from sprintlake.operators.quality import check_table
 
 HIGH_VALUE_LEVEL = 4
+GROWTH_DAYS = 30
+# The tracker's own tables as assets: name, category and value level.
+TRACKER_ASSETS = {
+    "projects": ("Project register", "planning", 5),
+    "products": ("Product register", "planning", 3),
+    "stories": ("Requirement backlog", "planning", 4),
+    "tasks": ("Task records", "delivery", 4),
+    "bugs": ("Defect records", "quality", 5),
+    "users": ("Member directory", "people", 3),
+}
+
+
+def tracker_asset_catalogue(tables: Mapping[str, DataFrame], as_of: datetime) -> DataFrame:
+    """A catalogue of the ``TRACKER_ASSETS``, measured in one pass over each table.
+
+    ``completeness`` is the percentage of cells that are filled, ``validity`` that of rows that pass the quality
+    audit, and ``quality_score`` their mean. ``growth_percent`` compares the rows created in the last
+    ``GROWTH_DAYS`` days with those created before.
+    """
+    created, since = F.col("created_at"), moment(as_of - timedelta(days=GROWTH_DAYS))
+    measured = []
+    for table, (name, category, value_level) in TRACKER_ASSETS.items():
+        rows, is_bad = check_table(table, tables)
+        columns, volume = tables[table].columns, F.count("*")
+        broken = F.count_if(F.array_contains(F.array(F.lit(False), *is_bad.values()), True))
+        measured.append(
+            rows.select(
+                F.lit(table).alias("asset_key"),
+                F.lit(name).alias("name"),
+                F.lit(category).alias("category"),
+                F.lit(value_level).alias("value_level"),
+                volume.alias("data_volume"),
+                percent(sum(map(F.count, columns)), volume * len(columns)).alias("completeness"),
+                percent(volume - broken, volume).alias("validity"),
+                percent(F.count_if(created >= since), F.count_if(created < since)).alias("growth_percent"),
+            )
+        )
+    quality = round_half_away((F.col("completeness") + F.col("validity")) / 2, 1)
+    return union_all(measured).withColumn("quality_score", F.when(F.col("data_volume") > 0, quality))
 
 
 def filter_assets(assets: DataFrame, category: str | None = None) -> DataFrame:

@@ -86,13 +86,10 @@ def data_insights(
         "bug_severity_distribution": (bugs, "severity"),
         "project_status": (projects, "status"),
     }
-    values = union_all(
-        rows.select(F.lit(section).alias("section"), F.col(column).alias("label"))
+    counted = [
+        rows.groupBy(F.col(column).alias("label")).count().select(F.lit(section), "label", "count")
         for section, (rows, column) in histograms.items()
-    )
+    ]
     totals = table_row_counts({"total_users": users, "total_products": products, "total_stories": stories})
-    return (
-        values.groupBy("section", "label")
-        .agg(F.count("*").alias("row_count"))
-        .union(totals.select("table_name", F.lit("all"), "row_count"))
-    )
+    sections = [*counted, totals.select("table_name", F.lit("all"), "row_count")]
+    return union_all(section.toDF("section", "label", "row_count") for section in sections)

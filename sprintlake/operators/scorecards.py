@@ -178,6 +178,19 @@ def score_trend(marks: DataFrame, last_day: date, spans: Sequence[int] = (7, 30)
     )
 
 
+def innovation_overview(marks: DataFrame, last_day: date) -> DataFrame:
+    """Each fully marked project's index and level beside its change over the last week, if that is known."""
+    week = score_trend(marks, last_day, spans=[7]).withColumnRenamed("project_id", "trend_of")
+    current = current_scores(marks, INNOVATION)
+    return current.join(week, F.col("project_id").eqNullSafe(F.col("trend_of")), "left").select(
+        "project_id",
+        F.col("total_score").alias("current_score"),
+        INNOVATION.level(F.col("total_score")).alias("level"),
+        F.col("change").alias("weekly_change"),
+        F.col("change_percent").alias("weekly_change_percent"),
+    )
+
+
 def industry_comparison(scores: DataFrame, markers: Mapping[str, float] = INDUSTRY_MARKERS) -> DataFrame:
     """Add the industry's markers, and ``total_score`` stretched from 50..100 to 0..100 (not a rank)."""
     stretched = round_half_away(2 * (F.col("total_score") - 50), 1)

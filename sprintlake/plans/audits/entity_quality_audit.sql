@@ -1,6 +1,7 @@
 WITH checked (column_name, cells) AS (
     SELECT 'users.role', list(role IN ('admin', 'pm', 'dev', 'qa', 'po')) FROM users
-    UNION ALL SELECT 'projects.status', list(status IN ('waiting', 'doing', 'suspended', 'closed', 'done')) FROM projects
+    UNION ALL SELECT 'projects.status', list(status IN ('waiting', 'doing', 'suspended', 'closed', 'done'))
+              FROM projects
     UNION ALL SELECT 'stories.status', list(status IN ('draft', 'active', 'developing', 'testing', 'done', 'closed'))
               FROM stories
     UNION ALL SELECT 'tasks.status', list(status IN ('todo', 'doing', 'done', 'closed', 'paused')) FROM tasks

@@ -4,7 +4,8 @@ WITH forms (entity, op, required, texts, integers, numbers, dates) AS (VALUES
     ('task', 'delete', [], [], [], [], []),
     ('bug', 'create', ['title'], ['title', 'description', 'steps', 'severity'],
         ['product_id', 'project_id', 'priority', 'assigned_to'], [], []),
-    ('bug', 'update', ['title'], ['title', 'description', 'steps', 'severity', 'status', 'resolved_build', 'resolution'],
+    ('bug', 'update', ['title'],
+        ['title', 'description', 'steps', 'severity', 'status', 'resolved_build', 'resolution'],
         ['product_id', 'project_id', 'priority', 'assigned_to'], [], []),
     ('bug', 'delete', [], [], [], [], []),
     ('story', 'create', ['title', 'product_id'], ['title', 'description'],

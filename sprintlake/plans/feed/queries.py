@@ -3,6 +3,7 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sprintlake.jobs import publish
 from sprintlake.operators import feed, rollups
@@ -36,6 +37,6 @@ def publish_snapshot(spark: SparkSession, folder: str, as_of: datetime = SNAPSHO
     """Publish all four topics, and return each stored message with its main fields read back from the JSON."""
     topics = FolderTopics(spark, scratch_folder(spark, "topics"))
     publish.publish_snapshot(spark, folder, topics, as_of)
-    shown = ("status", "created_at", "project_name", "assignee_name")
-    decoded = feed.with_message_fields(topics.read(), dict.fromkeys(("title", "name", *shown), "string"))
-    return decoded.selectExpr("topic", "msg_key", "msg_value", "coalesce(title, name) AS title", *shown)
+    fields = "title string, name string, status string, created_at string, project_name string, assignee_name string"
+    decoded = topics.read().select("topic", "msg_key", "msg_value", F.inline(F.array(F.from_json("msg_value", fields))))
+    return decoded.withColumn("title", F.coalesce("title", "name")).drop("name")

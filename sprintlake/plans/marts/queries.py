@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sprintlake.jobs import load, marts
 from sprintlake.ml import features
-from sprintlake.operators import distributions, health, members, trends
+from sprintlake.operators import distributions, health, members, trends, variance
 from sprintlake.plans import SNAPSHOT_DAY
 from sprintlake.sources.scratch import scratch_folder
 from sprintlake.sources.tables import read_table, read_tables
@@ -47,6 +47,16 @@ def member_ranking(spark: SparkSession, folder: str) -> DataFrame:
     return members.member_ranking(*read_tables(spark, folder, "users", "tasks", "bugs"))
 
 
+def estimate_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the hours that each member spent on finished tasks were from their estimates."""
+    return variance.estimate_accuracy(*read_tables(spark, folder, "users", "tasks"))
+
+
+def schedule_variance(spark: SparkSession, folder: str, run_date: date = SNAPSHOT_DAY) -> DataFrame:
+    """How far each unfinished project is ahead of or behind its calendar, and its tasks past their deadline."""
+    return variance.schedule_variance(*read_tables(spark, folder, "projects", "tasks"), run_date)
+
+
 def bug_severity_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Bugs, resolved bugs and mean hours to resolve, per project and severity."""
     return distributions.bug_severity_stats(read_table(spark, folder, "bugs"))

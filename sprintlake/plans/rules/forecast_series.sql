@@ -12,5 +12,6 @@ WITH daily AS (
 SELECT product_id, DATE '2025-06-30' + step AS forecast_day,
        round(expected::DECIMAL(28, 8), 2)::DOUBLE AS predicted_value,
        round(greatest(0, expected - deviation)::DECIMAL(28, 8), 2)::DOUBLE AS lower_bound,
-       round((expected + deviation)::DECIMAL(28, 8), 2)::DOUBLE AS upper_bound, (0.9 - 0.01 * step)::DOUBLE AS confidence
+       round((expected + deviation)::DECIMAL(28, 8), 2)::DOUBLE AS upper_bound,
+       (0.9 - 0.01 * step)::DOUBLE AS confidence
 FROM (SELECT *, greatest(0, mean + slope * step + 0.2 * deviation * sin(2 * pi() * step / 7)) AS expected FROM fitted)

@@ -1,6 +1,7 @@
 WITH scored AS (
     SELECT *, done_count / greatest(task_count, 1) AS completion, resolved_count / greatest(bug_count, 1) AS resolution,
-           (40 * completion + 30 * resolution + greatest(0, 30 - 2 * (task_count - done_count)))::DECIMAL(18, 8) AS score
+           (40 * completion + 30 * resolution + greatest(0, 30 - 2 * (task_count - done_count)))::DECIMAL(18, 8)
+               AS score
     FROM {{project_rollup}}
 )
 SELECT id AS project_id, name AS project_name, task_count AS task_total, done_count AS task_done,

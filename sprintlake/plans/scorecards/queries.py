@@ -1,10 +1,10 @@
-"""The innovation and technology-transfer scorecards."""
+"""The innovation and technology-transfer scorecards, and the catalogue of data assets."""
 
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sprintlake.operators import innovation_signals, scorecards
+from sprintlake.operators import assets, innovation_signals, scorecards
 from sprintlake.plans import SNAPSHOT_DAY, SNAPSHOT_TIME
 from sprintlake.sources.tables import read_table, read_tables
 
@@ -24,6 +24,11 @@ def score_trend(spark: SparkSession, folder: str, run_date: date = SNAPSHOT_DAY)
     return scorecards.score_trend(read_table(spark, folder, "dimension_scores"), run_date)
 
 
+def innovation_overview(spark: SparkSession, folder: str, run_date: date = SNAPSHOT_DAY) -> DataFrame:
+    """Each project's innovation index and level beside its change over the last week."""
+    return scorecards.innovation_overview(read_table(spark, folder, "dimension_scores"), run_date)
+
+
 def transfer_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """Each project's technology-transfer potential, graded and placed against the industry."""
     return scorecards.transfer_scorecard(read_table(spark, folder, "dimension_scores"))
@@ -38,3 +43,9 @@ def derive_innovation_dimensions(spark: SparkSession, folder: str, as_of: dateti
     """Every project's six innovation scores, measured from its tasks, bugs, stories and team."""
     tables = read_tables(spark, folder, "projects", "tasks", "bugs", "stories", "users")
     return innovation_signals.derive_innovation_dimensions(*tables, as_of)
+
+
+def tracker_asset_catalogue(spark: SparkSession, folder: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
+    """The tracker's tables as data assets, with their measured volume, quality and growth."""
+    tables = {table: read_table(spark, folder, table) for table in assets.TRACKER_ASSETS}
+    return assets.tracker_asset_catalogue(tables, as_of)

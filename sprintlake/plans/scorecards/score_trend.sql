@@ -9,7 +9,8 @@ WITH weights (dimension, weight) AS (VALUES
 ), indexed AS (
     SELECT project_id, day, round(10 * sum(points))::BIGINT AS tenths FROM latest GROUP BY ALL HAVING count(*) = 6
 ), spans AS (
-    SELECT project_id, span_days, count(*) AS days_scored, arg_min(tenths, day) AS oldest, arg_max(tenths, day) AS newest
+    SELECT project_id, span_days, count(*) AS days_scored,
+           arg_min(tenths, day) AS oldest, arg_max(tenths, day) AS newest
     FROM (SELECT *, unnest([7, 30]) AS span_days FROM indexed)
     WHERE day > DATE '2025-06-30' - span_days AND day <= DATE '2025-06-30' GROUP BY ALL
 )

@@ -2,7 +2,8 @@ WITH messages AS MATERIALIZED (
     SELECT *, TRY_CAST(msg_value AS JSON) AS body FROM topic_records WHERE topic IN ('tasks', 'bugs')
 ), latest AS (
     SELECT topic, json_type(body, 'start_date') = 'VARCHAR' AS started,
-           CASE WHEN json_type(body, 'project_id') LIKE '%BIGINT' THEN (body ->> 'project_id')::BIGINT END AS project_id,
+           CASE WHEN json_type(body, 'project_id') LIKE '%BIGINT' THEN (body ->> 'project_id')::BIGINT END
+               AS project_id,
            CASE WHEN json_type(body, 'status') = 'VARCHAR' THEN body ->> 'status' END AS status
     FROM messages WHERE json_type(body, 'id') LIKE '%BIGINT'
     QUALIFY 1 = row_number()

@@ -1,12 +1,16 @@
 """Working space that every executor can reach and that outlives any one of them."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sprintlake.sources.files import OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_scoped_folders: ContextVar[list[OwnFolder] | None] = ContextVar("scoped_folders", default=None)
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
@@ -26,12 +30,29 @@ def _local_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty shared folder that lasts until the application ends."""
+    """A new, empty shared folder that lasts until the application or the enclosing :func:`scratch_scope` ends."""
     folder = OwnFolder(spark, ensure_checkpoint_dir(spark), purpose)
-    folder.remove_on_exit()
+    scoped = _scoped_folders.get()
+    if scoped is None:
+        folder.remove_on_exit()
+    else:
+        scoped.append(folder)
     return folder.location
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch space that the block takes when it ends, so that a long-lived session does not fill up."""
+    folders: list[OwnFolder] = []
+    outer = _scoped_folders.set(folders)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(outer)
+        for folder in folders:
+            folder.remove()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to scratch space and read them back.
 

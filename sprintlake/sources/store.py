@@ -22,6 +22,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from sprintlake.session import in_parallel, no_rows
 from sprintlake.sources.files import Folder, OwnFolder
 
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
+
 VERSIONS = "_versions"
 _PARTITION = "partition"
 _WHOLE_TABLE = "all"
@@ -75,17 +77,24 @@ class Snapshot:
 
 
 class Draft(Snapshot):
-    """The next version of a store. It reads its own writes, and creates a table on the first write."""
+    """The next version of a store. It reads its own writes, and creates a table on the first write.
+
+    ``by`` is the expression that a table is partitioned by. Rows are shuffled by it before they are written,
+    unless the caller knows them to be ``arranged`` that way already.
+    """
 
     def drop(self, *tables: str) -> None:
         """Leave the tables out of this version."""
         for table in tables:
             self.tables.pop(table, None)
 
-    def replace(self, table: str, rows: DataFrame, by: Column | None = None) -> None:
-        """Make ``rows`` the whole table, optionally partitioned by the expression ``by``."""
+    def replace(self, table: str, rows: DataFrame, by: Column | None = None, arranged: bool = False) -> None:
+        """Make ``rows`` the whole table."""
         self.drop(table)
-        self._partitions(table, rows).update(self._write(table, rows, by))
+        if by is None:
+            self.put(table, rows, _WHOLE_TABLE)
+        else:
+            self._exchange(table, [], rows, by, arranged)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace several tables, writing them side by side."""
@@ -93,42 +102,34 @@ class Draft(Snapshot):
 
     def put(self, table: str, rows: DataFrame, partition: str) -> None:
         """Make ``rows`` one named partition, such as a run's share of a growing table."""
-        self._partitions(table, rows)[partition] = self._write(table, rows, None)[_WHOLE_TABLE]
+        folder = self._store.new_folder(table)
+        rows.write.parquet(folder.location)
+        self._partitions(table, rows)[partition] = [folder.name]
 
-    def merge(
-        self, table: str, rows: DataFrame, by: Column, combine: Callable[[DataFrame, DataFrame], DataFrame]
-    ) -> None:
+    def merge(self, table: str, rows: DataFrame, by: Column, combine: Combine, arranged: bool = False) -> None:
         """Rewrite only the partitions that ``rows`` fall into, as ``combine(stored rows, rows)``."""
         touched = self.touched(table, rows, by)
-        self._exchange(table, touched, combine(self.read(table, touched), rows), by)
+        self._exchange(table, touched, combine(self.read(table, touched), rows), by, arranged)
 
     def append(self, table: str, rows: DataFrame, by: Column) -> None:
         """Add ``rows`` to the partitions that they fall into."""
-        stored = self._partitions(table, rows)
-        crowded = [key for key, folders in stored.items() if len(folders) >= _MOST_FOLDERS]
-        self._exchange(table, crowded, rows.unionByName(self.read(table, crowded)) if crowded else rows, by)
+        crowded = [key for key, folders in self._partitions(table, rows).items() if len(folders) >= _MOST_FOLDERS]
+        self._exchange(table, crowded, rows.unionByName(self.read(table, crowded)) if crowded else rows, by, False)
 
-    def _exchange(self, table: str, outdated: list[str], rows: DataFrame, by: Column) -> None:
-        written = self._write(table, rows, by)
+    def _exchange(self, table: str, outdated: list[str], rows: DataFrame, by: Column, arranged: bool) -> None:
+        folder = self._store.new_folder(table)
+        keyed = rows.withColumn(_PARTITION, by.cast("string"))
+        # Rebalancing gathers each partition into few files, yet splits a very large one between tasks.
+        keyed = keyed if arranged else keyed.hint("rebalance", _PARTITION)
+        keyed.write.partitionBy(_PARTITION).parquet(folder.location)
         partitions = self._partitions(table, rows)
         for key in outdated:
             partitions.pop(key, None)
-        for key, folders in written.items():
-            partitions.setdefault(key, []).extend(folders)
+        for child in folder.children():
+            partitions.setdefault(child.removeprefix(f"{_PARTITION}="), []).append(f"{folder.name}/{child}")
 
     def _partitions(self, table: str, rows: DataFrame) -> dict[str, list[str]]:
-        entry = self.tables.setdefault(table, {"schema": rows.schema.toDDL(), "partitions": {}})
-        return entry["partitions"]
-
-    def _write(self, table: str, rows: DataFrame, by: Column | None) -> dict[str, list[str]]:
-        folder = self._store.new_folder(table)
-        if by is None:
-            rows.write.parquet(folder.location)
-            return {_WHOLE_TABLE: [folder.name]}
-        # Rebalancing gathers each partition into few files, yet splits a very large one between tasks.
-        keyed = rows.withColumn(_PARTITION, by.cast("string")).hint("rebalance", _PARTITION)
-        keyed.write.partitionBy(_PARTITION).parquet(folder.location)
-        return {child.removeprefix(f"{_PARTITION}="): [f"{folder.name}/{child}"] for child in folder.children()}
+        return self.tables.setdefault(table, {"schema": rows.schema.toDDL(), "partitions": {}})["partitions"]
 
 
 class Store:

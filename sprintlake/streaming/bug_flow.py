@@ -9,7 +9,7 @@ from sprintlake.functions.values import count_status
 from sprintlake.operators.feed import read_messages
 from sprintlake.session import cached
 from sprintlake.sources.store import Draft
-from sprintlake.streaming.sinks import add_counts, keep_current
+from sprintlake.streaming.sinks import add_counts, keep_current, not_stored_yet
 
 RATE_TABLE = "bug_flow_rates"
 WINDOW_MINUTES = 5
@@ -58,7 +58,7 @@ def start_bug_flow_rates(records: DataFrame, output: str, interval: str | None =
     def update(batch: DataFrame, draft: Draft) -> None:
         with cached(bug_sightings(batch)) as sightings:
             seen = draft.read(_SIGHTINGS, draft.touched(_SIGHTINGS, sightings, day))
-            with cached(sightings.join(seen, sightings.columns, "left_anti")) as unseen:
+            with cached(not_stored_yet(sightings, seen, sightings.columns)) as unseen:
                 draft.merge(RATE_TABLE, _count_bugs(unseen), day, _add_to_rates)
                 draft.append(_SIGHTINGS, unseen, day)
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from sprintlake.functions.json_fields import sql_type
 from sprintlake.operators.feed import WORK_TOPICS, with_message_fields
 from sprintlake.session import cached, in_parallel
 from sprintlake.sources.schemas import SCHEMAS
@@ -30,7 +31,7 @@ LANDED_FIELDS = {
 
 def decoded_table(spark: SparkSession, output: str) -> RecordTable:
     """The landed records, with ``LANDED_FIELDS`` in place of their JSON text."""
-    fields = ", ".join(f"{name} {'string' if kind == 'code' else kind}" for name, kind in LANDED_FIELDS.items())
+    fields = ", ".join(f"{name} {sql_type(kind)}" for name, kind in LANDED_FIELDS.items())
     schema = f"topic string, partition_no bigint, offset_no bigint, msg_key string, sent_at timestamp, {fields}"
     return RecordTable(spark, f"{output}/decoded", schema)
 

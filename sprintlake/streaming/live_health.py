@@ -8,7 +8,7 @@ from sprintlake.operators.feed import MESSAGE_ORDER, WORK_TOPICS, latest_message
 from sprintlake.operators.health import health_score, is_overdue, risk_level
 from sprintlake.session import cached
 from sprintlake.sources.store import Draft
-from sprintlake.streaming.sinks import add_counts, id_bucket, keep_current
+from sprintlake.streaming.sinks import add_counts, keep_current
 
 HEALTH_TABLE = "live_project_health"
 ITEM_TABLE = "latest_items"
@@ -54,12 +54,12 @@ def start_live_health(
 
     Projects are never recounted: a newer message takes away what its item contributed before and adds what
     it contributes now, which also moves an item between projects. Items are spread over ``buckets``
-    (by default one per core), and only the buckets that change are rewritten.
+    (fixed by the first run, by default one per core), and only the buckets that change are rewritten.
     """
     buckets = buckets or records.sparkSession.sparkContext.defaultParallelism
 
     def update(batch: DataFrame, draft: Draft) -> None:
-        bucket = id_bucket(draft, ITEM_TABLE, buckets)
+        bucket = F.pmod(F.xxhash64("id"), F.lit(draft.notes.setdefault("item_buckets", buckets)))
         messages = read_messages(batch, WORK_TOPICS, "id", "project_id", "status", "start_date")
         with cached(latest_messages(messages)) as candidates:
             touched = draft.read(ITEM_TABLE, draft.touched(ITEM_TABLE, candidates, bucket))

@@ -1,6 +1,5 @@
 """The task table kept current from a stream of updates and deletes."""
 
-import math
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -10,33 +9,39 @@ from pyspark.sql.streaming import StreamingQuery
 from sprintlake.changes.entities import TASK
 from sprintlake.changes.merge import SET_BY, merge_changes, net_changes, with_set_by
 from sprintlake.changes.verdicts import validate_requests
-from sprintlake.session import cached
+from sprintlake.operators.joins import fits_broadcast
+from sprintlake.sources.scratch import materialize
 from sprintlake.sources.store import Draft, Store
-from sprintlake.streaming.sinks import id_bucket, keep_current
+from sprintlake.streaming.sinks import keep_current
 
 LIVE_TASKS = "live_tasks"
+_CHUNK = "chunk"
 _OPERATIONS = ("update", "delete")
 
 
 def start_task_changes(
-    requests: DataFrame, output: str, tasks: DataFrame, interval: str | None = None, bucket_rows: int = 1_000_000
+    requests: DataFrame, output: str, tasks: DataFrame, interval: str | None = None, chunk_rows: int = 1 << 20
 ) -> StreamingQuery:
     """Keep ``LIVE_TASKS`` in the store at ``output``, starting from ``tasks`` on the first run.
 
     Each row remembers which request set each of its columns, so requests may arrive twice or out of order.
-    A deleted row is simply gone, and later updates find nothing to bring back. The table is split into
-    buckets of about ``bucket_rows`` rows, and a micro-batch rewrites only the buckets that it touches.
+    A deleted row is simply gone, and later updates find nothing to bring back.
+
+    The table is cut into chunks of up to ``chunk_rows`` neighbouring rows. A micro-batch finds its tasks from
+    the id column alone and rewrites only their chunks, so those of long-finished work are left alone.
     """
-    store = Store(requests.sparkSession, output)
+    store, chunk = Store(requests.sparkSession, output), F.col(_CHUNK)
     if not store.snapshot().has(LIVE_TASKS):
         with store.commit() as draft:
-            buckets = max(1, math.ceil(tasks.count() / bucket_rows))
-            draft.replace(LIVE_TASKS, with_set_by(tasks, TASK), id_bucket(draft, LIVE_TASKS, buckets))
+            chunked = tasks.withColumn(_CHUNK, F.expr(f"monotonically_increasing_id() DIV {chunk_rows:d}"))
+            draft.replace(LIVE_TASKS, with_set_by(chunked, TASK), chunk, arranged=True)
 
     def update(batch: DataFrame, draft: Draft) -> None:
         validated = validate_requests(batch, [(TASK, operation) for operation in _OPERATIONS])
-        with cached(net_changes(validated.where("fault IS NULL AND target IS NOT NULL"), TASK)) as changes:
-            draft.merge(LIVE_TASKS, changes, id_bucket(draft, LIVE_TASKS, 1), partial(merge_changes, entity=TASK))
+        changes = net_changes(validated.where(F.col("fault").isNull()), TASK)
+        located = materialize(changes.join(draft.read(LIVE_TASKS).select("id", _CHUNK), "id"))
+        # Changes that are small enough to broadcast leave the stored rows in their chunks.
+        draft.merge(LIVE_TASKS, located, chunk, partial(merge_changes, entity=TASK), arranged=fits_broadcast(located))
 
     about_tasks = requests.where((F.col("entity") == TASK.name) & F.col("op").isin(*_OPERATIONS))
     return keep_current(about_tasks, output, "task_changes", {}, update, interval)
@@ -44,4 +49,4 @@ def start_task_changes(
 
 def read_live_tasks(store: Store) -> DataFrame:
     """The current task table, without its bookkeeping."""
-    return store.read(LIVE_TASKS).drop(SET_BY)
+    return store.read(LIVE_TASKS).drop(SET_BY, _CHUNK)

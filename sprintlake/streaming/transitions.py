@@ -10,6 +10,7 @@ from sprintlake.functions.times import HOUR, MINUTE, floor_time, utc_date
 from sprintlake.operators.feed import MESSAGE_ORDER, read_messages
 from sprintlake.operators.joins import with_lookups
 from sprintlake.session import cached
+from sprintlake.sources.scratch import materialize
 from sprintlake.sources.store import Draft
 from sprintlake.streaming.sinks import add_counts, keep_current
 
@@ -53,11 +54,12 @@ def count_transitions(reports: DataFrame) -> DataFrame:
 
 def _affected(history: DataFrame, fresh: DataFrame) -> DataFrame:
     """The stored reports that ``fresh`` ones can land next to: a task's later ones and the last before them."""
-    since = fresh.groupBy("id").agg(F.min("sent_at").alias("since"))
-    known = with_lookups(history, {"id": since}, row_id="offset_no")
-    later = known.where(F.col("sent_at") >= F.col("since")).select("id", *_REPORT)
-    earlier = known.where(F.col("sent_at") < F.col("since"))
-    return later.union(earlier.groupBy("id").agg(F.max(F.struct(*_REPORT)).alias("last")).select("id", "last.*"))
+    since = materialize(fresh.groupBy("id").agg(F.min("sent_at").alias("since")))
+    known = with_lookups(history, {"id": since}, row_id="offset_no").where(F.col("since").isNotNull())
+    report = F.struct(*_REPORT)
+    # Each later report is a group of its own, while all earlier ones of a task share one.
+    groups = known.groupBy("id", F.when(F.col("sent_at") >= F.col("since"), report).alias("later"))
+    return groups.agg(F.max(report).alias("last")).select("id", "last.*")
 
 
 def start_status_transitions(records: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:

@@ -10,6 +10,7 @@ import random
 from datetime import date, datetime, timedelta
 
 from sprintlake import vocabulary
+from sprintlake.changes.entities import ENTITIES
 from sprintlake.plans import SNAPSHOT_TIME
 from sprintlake.sources.schemas import column_types
 
@@ -37,15 +38,9 @@ LINKS = {
     "story_id": "stories",
     **dict.fromkeys(("assigned_to", "created_by", "pm_id", "user_id"), "users"),
 }
-SIZES = {
-    **{"departments": 25, "users": 60, "products": 30, "projects": 40},
-    **{"stories": 150, "tasks": 700, "bugs": 400, "activities": 250},
-}
-NEVER_NULL = {"name", "title", "code", "account", "realname", "role", "action", "tasks.project_id", "stories.product_id"}
-ENTITY_TABLES = {
-    **{"task": "tasks", "bug": "bugs", "story": "stories", "project": "projects"},
-    **{"product": "products", "user": "users", "department": "departments"},
-}
+SIZES = dict(departments=25, users=60, products=30, projects=40, stories=150, tasks=700, bugs=400, activities=250)
+NEVER_NULL = {"name", "title", "code", "account", "realname", "role", "action"}
+NEVER_NULL |= {"tasks.project_id", "stories.product_id"}
 BROKEN_JSON = (None, "", "null", "[]", "7", "ping", '[{"id": 1}]', '{"id": 1} trailing', "{'id': 1}")
 DIMENSIONS = {
     "innovation": "tech_complexity rd_activity quality_level efficiency team_capability achievement_value Efficiency",
@@ -135,9 +130,9 @@ class AwkwardTracker:
         return records
 
     def request(self, seq: int) -> dict:
-        entity = self.random.choice(("task", "task", "task", "bug", "bug", *ENTITY_TABLES))
+        entity = self.random.choice(("task", "task", "task", "bug", "bug", *ENTITIES))
         op = self.random.choices(("create", "update", "delete", "archive"), (30, 64, 4, 2))[0]
-        table = ENTITY_TABLES[entity]
+        table = ENTITIES[entity].table
         row = self.row(table, self.random.choice((self.link(table), self.random.randint(1000, 1012))))
         body = {name: value for name, value in row.items() if self.chance(0.9 if op == "create" else 0.25)}
         # The hot task is deleted along the way, while the hot bug keeps taking updates to the end.
@@ -156,11 +151,12 @@ class AwkwardTracker:
     def marks(self) -> list[dict]:
         marks = []
         for _ in range(260):
-            card, scored_at = self.random.choice(list(DIMENSIONS)), self.time()
+            card = self.random.choice(list(DIMENSIONS))
             project_id = None if self.chance(0.1) else self.link("projects")
+            sitting = {"project_id": project_id, "card": card, "scored_at": self.time()}
             for dimension in DIMENSIONS[card].split() * self.random.randint(1, 2):
                 score = self.random.choice((None, -1.0, 850.0, 75.0, *(self.random.randint(1000, 2000) / 20,) * 9))
-                marks.append(dict(project_id=project_id, card=card, dimension=dimension, score=score, scored_at=scored_at))
+                marks.append(sitting | {"dimension": dimension, "score": score})
         self.random.shuffle(marks)
         return [mark | {"score_id": score_id} for score_id, mark in enumerate(marks)]
 
@@ -169,8 +165,9 @@ class AwkwardTracker:
             "product_id": self.link("products"),
             "sold_on": date(2025, 6, 30) - timedelta(days=self.random.randint(-2, 12)),
             "quantity": self.random.choice((0.0, 0.5, 1.0, 2.5, 7.0)),
-            **{name: self.random.randint(-9999, 2_999_999) / 100 for name in ("unit_price", "discount", "total_amount")},
         }
+        for amount in ("unit_price", "discount", "total_amount"):
+            deal[amount] = self.random.randint(-9999, 2_999_999) / 100
         return {"deal_id": deal_id} | {name: value for name, value in deal.items() if self.chance(0.9)}
 
     def turn(self) -> dict:

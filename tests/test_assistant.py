@@ -28,7 +28,8 @@ def test_every_prompt_states_the_facts_and_the_prediction(spark, awkward, awkwar
     }
     for project in awkward["projects"]:
         done, bugs, level = risks[project["id"]]
-        expected["project", project["id"]] = (project["name"], project["status"], f"{done}%", bugs, project["end_date"], level)
+        facts = (project["name"], project["status"], f"{done}%", bugs, project["end_date"])
+        expected["project", project["id"]] = (*facts, level)
 
     assistant.write_prompts(spark, awkward_dir, str(tmp_path))
     for kind, item, facts, prediction, prompt in Store(spark, str(tmp_path)).read(assistant.PROMPTS).collect():

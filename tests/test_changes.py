@@ -28,7 +28,8 @@ def requested_values(entity: Entity, request: dict) -> dict | None:
     """What a create or update asks to set, or None if it is invalid."""
     try:
         body = json.loads(request["body"])
-        values = {name: typed(body[name], entity.types[name]) for name in entity.body_fields(request["op"]) & body.keys()}
+        supplied = body.keys() & entity.body_fields(request["op"])
+        values = {name: typed(body[name], entity.types[name]) for name in supplied}
     except (TypeError, ValueError, AttributeError):
         return None
     if request["op"] == "create":
@@ -122,7 +123,8 @@ def test_refusals_say_why(spark, tmp_path):
         task_request(7, "delete", 2),
         task_request(8, "archive", 1),
     ]
-    after = changes.apply_change_log(spark, source, frame(spark, "change_requests", log), str(tmp_path / "store"), ["task"])
+    requests = frame(spark, "change_requests", log)
+    after = changes.apply_change_log(spark, source, requests, str(tmp_path / "store"), ["task"])
     assert tuples(after.read(changes.REFUSED), "seq", "reason") == [
         (1, "name is required"),
         (2, "consumed is not of type double"),
@@ -155,5 +157,6 @@ def test_a_growing_log_is_continued_and_never_reuses_the_id_of_a_deleted_row(spa
 
 @pytest.mark.parametrize("entities, operations", [(["epic"], None), (["user"], ["delete"])])
 def test_an_impossible_scope_is_refused(spark, awkward_dir, tmp_path, entities, operations):
+    requests = frame(spark, "change_requests")
     with pytest.raises(ValueError):
-        changes.apply_change_log(spark, awkward_dir, frame(spark, "change_requests"), str(tmp_path), entities, operations)
+        changes.apply_change_log(spark, awkward_dir, requests, str(tmp_path), entities, operations)

@@ -37,7 +37,8 @@ def test_rounding_after_cancellation_and_near_zero(spark):
 
 def test_ratio_clamp_and_percent_text(spark):
     nothing = F.lit(None).cast("double")
-    assert evaluate(spark, ratio(F.lit(1), F.lit(0)), ratio(nothing, F.lit(2)), ratio(F.lit(1), F.lit(4))) == (0, 0, 0.25)
+    ratios = [ratio(F.lit(part), F.lit(whole)) for part, whole in ((1, 0), (nothing, 2), (1, 4))]
+    assert evaluate(spark, *ratios) == (0, 0, 0.25)
     assert evaluate(spark, *(clamp(F.lit(value), 60, 100) for value in (nothing, 5.0, 850.0))) == (None, 60, 100)
     assert evaluate(spark, percent_text(F.lit(60.0)), percent_text(F.lit(100.0))) == ("60.0%", "100.0%")
 
@@ -66,8 +67,9 @@ def test_severity_vocabularies(spark, stored, label, code):
 )
 def test_the_calendar_is_utc_with_weeks_from_sunday(spark, time, week, month):
     at = times.moment(time)
-    parts = (times.week_start(at), times.month_start(at), times.floor_time(at, times.HOUR), times.utc_text(at, "dd HH:mm"))
-    assert evaluate(spark, *parts) == (week, month, time.replace(minute=0, second=0, microsecond=0), f"{time:%d %H:%M}")
+    assert evaluate(spark, times.week_start(at), times.month_start(at)) == (week, month)
+    hour, text = evaluate(spark, times.floor_time(at, times.HOUR), times.utc_text(at, "dd HH:mm"))
+    assert (hour, text) == (time.replace(minute=0, second=0, microsecond=0), f"{time:%d %H:%M}")
 
 
 def from_objects(spark, texts, *expressions):
@@ -79,9 +81,11 @@ def from_objects(spark, texts, *expressions):
 def test_only_one_complete_object_is_an_object(spark):
     # Deliberately broken JSON, made up for the test.
     broken = [None, "", " ", "null", "[]", '[{"a": 1}]', "7", '"a"', '{"a": 1', '{"a": 1, "c": "cut', "{'a': 1}"]
-    broken += ['{"a": 1} x', '{"a": 1}}', '{"a": 1}{"a": 2}', '{"a": 1}, {"a": 2}', '{"a": 1,}', '{"c": NaN}', '{"c": 01}']
+    broken += ['{"a": 1} x', '{"a": 1}}', '{"a": 1}{"a": 2}', '{"a": 1}, {"a": 2}']
+    broken += ['{"a": 1,}', '{"c": NaN}', '{"c": 01}']
     whole = ["{}", ' {"a": 1}\n', '{"c": {"d": [1, 2]}}', '{"a": 1, "a": 2}', '{"corrupt": "no"}']
-    assert from_objects(spark, broken + whole, json_fields.IS_OBJECT) == [(False,)] * len(broken) + [(True,)] * len(whole)
+    assert from_objects(spark, broken, json_fields.IS_OBJECT) == [(False,)] * len(broken)
+    assert from_objects(spark, whole, json_fields.IS_OBJECT) == [(True,)] * len(whole)
 
 
 @pytest.mark.parametrize(
@@ -92,7 +96,8 @@ def test_only_one_complete_object_is_an_object(spark):
         ("bigint", {"4294967296": 2**32, '"3"': None, "3.0": None, "3e0": None, "9" * 20: None}),
         ("int", {"3": 3, "4294967296": None}),
         ("double", {"3": 3.0, "2.6": 2.6, "1e2": 100.0, '"2.6"': None, "false": None}),
-        ("date", {'"2024-02-29"': date(2024, 2, 29), '"2025-02-29"': None, '"2025-1-5"': None, '"2025-01-05\\n"': None}),
+        ("date", {'"2024-02-29"': date(2024, 2, 29), '"2025-02-29"': None}),
+        ("date", {'"2025-1-5"': None, '"2025-01-05\\n"': None}),
     ],
 )
 def test_a_field_of_another_type_is_null_and_leaves_the_others(spark, kind, readings):

@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from sprintlake.functions.severity import severity_code
 from sprintlake.operators import listings

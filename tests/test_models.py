@@ -5,6 +5,7 @@ from datetime import date
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from sprintlake.jobs import training
@@ -100,8 +101,17 @@ def test_held_out_bugs_do_not_shape_the_severity_model(spark, data_dir):
     assert_same_rows(severity.predict(bugs, one), severity.predict(bugs, other))
 
 
+def test_a_label_that_is_only_held_out_is_never_predicted(spark):
+    bugs = features.with_split(frame(spark, "bugs", [{"id": n, "title": "t" * (n + 1)} for n in range(20)]), "id")
+    bugs = bugs.withColumn("severity", F.when(F.col("split") == "test", "fatal").otherwise("4"))
+    model = severity.train(bugs, trees=3)
+    assert (model.trained, model.score) == (True, 0)
+    assert set(tuples(severity.predict(bugs, model), "severity", "p_minor", "p_fatal")) == {("minor", 1, 0)}
+
+
 def test_triage_answers_like_the_batch_prediction(spark, source, registry_dir, models, tmp_path):
-    triage.start_bug_triage(stream_table(spark, source, "topic_records"), str(tmp_path), registry_dir).awaitTermination()
+    records = stream_table(spark, source, "topic_records")
+    triage.start_bug_triage(records, str(tmp_path), registry_dir).awaitTermination()
     scored = triage.triage_table(spark, str(tmp_path)).read()
     batch = severity.with_predicted_severity(scored.drop("severity", "confidence", "method"), models[severity.NAME])
     assert_same_rows(scored, batch.select(scored.columns))
@@ -146,6 +156,15 @@ def test_risk_levels_are_decoded_through_the_trained_labels(spark, source, regis
     assert list(report.feature) == list(features.RISK_FEATURES) and report.importance.sum() == pytest.approx(1)
 
 
+def test_a_forest_of_two_classes_scores_in_a_session_that_has_observed_metrics(spark):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    projects = frame(spark, "projects", [{"id": n} for n in range(12)])
+    tasks = frame(spark, "tasks", [{"id": n, "project_id": n, "status": ("done", "todo")[n % 2]} for n in range(12)])
+    tables = (projects, tasks, frame(spark, "bugs"))
+    predicted = tuples(risk.predict(*tables, risk.train(*tables)), "project_id", "risk_level")
+    assert predicted == [(n, ("high", "critical")[n % 2]) for n in range(12)]
+
+
 def test_the_best_sales_candidate_is_kept_and_beats_a_straight_line(spark, source, registry_dir, models):
     report = sales.candidate_report(ModelRegistry(spark, registry_dir).history()).toPandas().set_index("model")
     assert tuple(report.index) == sales.CANDIDATES and (report.mae <= report.rmse).all()
@@ -153,7 +172,8 @@ def test_the_best_sales_candidate_is_kept_and_beats_a_straight_line(spark, sourc
     assert abs(report.r2["ridge"] - report.r2["linear"]) <= 0.01
 
     deals = read_table(spark, source, "deals")
-    rows = features.sales_features(deals).join(sales.predict(deals, models[sales.NAME], SNAPSHOT_DAY), "deal_id").toPandas()
+    predicted = sales.predict(deals, models[sales.NAME], SNAPSHOT_DAY)
+    rows = features.sales_features(deals).join(predicted, "deal_id").toPandas()
     design = np.column_stack([rows[list(features.SALES_FEATURES)], np.ones(len(rows))])
     line = design @ np.linalg.lstsq(design, rows.label)[0]
     assert r_squared(rows.label, rows.predicted_amount) > r_squared(rows.label, line)
@@ -195,9 +215,11 @@ def test_with_too_few_examples_the_rules_answer(spark, tmp_path, count):
     predicted = queries.predict_risk(spark, source)
     assert_same_rows(predicted, health.project_risk_heuristic(projects, tasks, bugs).select(predicted.columns))
 
-    assert tuples(queries.select_sales_model(spark, source).drop("model")) == [(2 * count, False, *[None] * 3, False)] * 4
-    assert tuples(queries.train_risk_model(spark, source), "importance", "trained", "accuracy") == [(None, False, None)] * 6
-    assert tuples(queries.train_duration_model(spark, source), "predicted", "trained", "mae") == [(None, False, None)] * count
+    candidates = queries.select_sales_model(spark, source).drop("model")
+    assert tuples(candidates) == [(2 * count, False, None, None, None, False)] * 4
+    untrained = [(None, False, None)]
+    assert tuples(queries.train_risk_model(spark, source), "importance", "trained", "accuracy") == untrained * 6
+    assert tuples(queries.train_duration_model(spark, source), "predicted", "trained", "mae") == untrained * count
     assert set(tuples(queries.train_severity_model(spark, source), "method", "accuracy")) <= {("keyword_rules", None)}
 
 

@@ -85,7 +85,8 @@ def test_a_sync_stopped_around_its_send_loses_and_doubles_nothing(spark, tmp_pat
     assert Store(spark, store).snapshot().notes["sync"]["marks"] == {}
 
     grown = tracker(tmp_path / "late", [1, 2, 3])
-    assert [publish.sync_round(spark, grown, location, store)["marks"] for _ in range(2)] == [{"tasks": 2}, {"tasks": 3}]
+    marks = [publish.sync_round(spark, grown, location, store)["marks"] for _ in range(2)]
+    assert marks == [{"tasks": 2}, {"tasks": 3}]
     assert keys(FolderTopics(spark, location), "tasks") == [1, 2, 3]
 
 

@@ -2,8 +2,6 @@
 
 from datetime import date, timedelta
 
-import pytest
-
 from sprintlake.ml.features import title_features
 from sprintlake.operators import rules
 from sprintlake.operators.forecast import forecast_series

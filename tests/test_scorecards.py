@@ -1,8 +1,11 @@
+from collections import Counter
 from datetime import datetime, timedelta
+from statistics import mean
 
+import pytest
 from pyspark.sql import functions as F
 
-from sprintlake.operators import assets, scorecards
+from sprintlake.operators import assets, quality, scorecards
 from sprintlake.operators.innovation_signals import derive_innovation_dimensions
 from sprintlake.plans.catalog import sql_definitions
 from sprintlake.plans.scorecards import queries
@@ -60,7 +63,8 @@ def test_derived_scores_rank_a_thriving_project_above_a_stalled_and_an_empty_one
     stalled = {"project_id": 2, "created_at": long_ago, "assigned_to": 0}
     delivered = {"status": "done", "estimate": 20.0, "consumed": 20.0, "finished_date": NOW, "deadline": NOW.date()}
     tasks = [{"id": n, "assigned_to": n % 6, "story_id": n % 5, **thriving, **delivered} for n in range(30)]
-    tasks += [{"id": 30 + n, "status": "todo", "estimate": 1.0, "deadline": long_ago.date(), **stalled} for n in range(9)]
+    waiting = {"status": "todo", "estimate": 1.0, "deadline": long_ago.date()}
+    tasks += [{"id": 30 + n, **stalled, **waiting} for n in range(9)]
     bugs = [{"id": n, "severity": "minor", "status": "resolved", "resolved_at": NOW, **thriving} for n in range(9)]
     bugs += [{"id": 9, "severity": "critical", "status": "active", **stalled}]
     derived = derive_innovation_dimensions(
@@ -79,10 +83,29 @@ def test_derived_scores_rank_a_thriving_project_above_a_stalled_and_an_empty_one
 
 def test_asset_catalogue(spark):
     catalogue = spark.createDataFrame(
-        [("a", "work", 5, 90.0, 10), ("b", "work", 3, 80.1, None), ("c", "People", 4, None, 5), ("d", None, None, None, 1)],
+        [
+            ("a", "work", 5, 90.0, 10),
+            ("b", "work", 3, 80.1, None),
+            ("c", "People", 4, None, 5),
+            ("d", None, None, None, 1),
+        ],
         "asset_key string, category string, value_level int, quality_score double, data_volume bigint",
     )
     assert tuples(assets.filter_assets(catalogue, "work"), "asset_key", "total") == [("a", 2), ("b", 2)]
     assert tuples(assets.filter_assets(catalogue), "total") == [(4,)] * 4
     assert tuples(assets.asset_overview(catalogue)) == [(4, 2, "People,work", 16, 85.1, 2)]
     assert tuples(assets.asset_overview(catalogue.where(F.lit(False)))) == [(0, 0, "", 0, None, 0)]
+
+
+def test_the_tracker_catalogue_measures_its_tables(spark, awkward, awkward_dir):
+    ids = {table: {row["id"] for row in awkward[table]} for table in assets.TRACKER_ASSETS}
+    catalogue = queries.tracker_asset_catalogue(spark, awkward_dir)
+    for asset in catalogue.collect():
+        rows, rules = awkward[asset.asset_key], quality.RULES.get(asset.asset_key, {})
+        filled = mean(value is not None for row in rows for value in row.values())
+        valid = mean(all(row[name] in (None, *ids.get(rule, rule)) for name, rule in rules.items()) for row in rows)
+        recent = Counter(row["created_at"] >= NOW - timedelta(days=30) for row in rows if row["created_at"])
+        measured = (asset.data_volume, asset.completeness, asset.validity, asset.growth_percent, asset.quality_score)
+        expected = (len(rows), 100 * filled, 100 * valid, 100 * recent[True] / recent[False], 50 * (filled + valid))
+        assert measured == pytest.approx(expected, abs=0.1)
+    assert assets.asset_overview(catalogue).first().total_volume == sum(map(len, ids.values()))

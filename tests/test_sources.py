@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 
 from sprintlake.jobs.load import export_tables
 from sprintlake.operators.feed import encode_records
+from sprintlake.session import in_parallel
 from sprintlake.sources import scratch
+from sprintlake.sources.files import Folder
 from sprintlake.sources.jdbc import JdbcTables
 from sprintlake.sources.schemas import SchemaError, column_types
 from sprintlake.sources.store import Store
-from sprintlake.sources.tables import open_tables
+from sprintlake.sources.tables import open_tables, stream_table
 from sprintlake.sources.topics import open_topics
+from sprintlake.streaming.sinks import start_database_append
 from tests.support import frame, tuples, write_tables
 
 
@@ -45,6 +48,14 @@ def test_scratch_space_is_in_the_configured_checkpoint_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in scratch.scratch_folder(spark, "test")
 
 
+def test_a_scope_frees_only_the_scratch_space_taken_within_it(spark):
+    kept = scratch.materialize(spark.range(3))
+    with scratch.scratch_scope():
+        (freed,) = in_parallel(spark, [lambda: scratch.materialize(kept).inputFiles()[0]])
+        assert Folder(spark, freed).exists()
+    assert not Folder(spark, freed).exists() and kept.count() == 3
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=pytest.fail)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -99,3 +110,10 @@ def test_export_creates_appends_to_and_overwrites_a_database_table(spark, databa
         assert spark.read.jdbc(database, "numbers").count() == expected
     with pytest.raises(ValueError, match="overwrite or append"):
         export_tables(spark, str(tmp_path), database, ["numbers"], "ignore")
+
+
+def test_a_stream_is_appended_to_a_database_and_resumes(spark, database, tmp_path):
+    source = write_tables(tmp_path / "source", deals=[{"deal_id": 1}, {"deal_id": 2}])
+    for _ in range(2):
+        start_database_append(stream_table(spark, source, "deals"), str(tmp_path), database, "deals").awaitTermination()
+    assert tuples(spark.read.jdbc(database, "deals"), "deal_id") == [(1,), (2,)]

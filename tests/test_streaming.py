@@ -52,12 +52,15 @@ class Feed:
         """Let one micro-batch store its results, then fail before Spark records that it is done."""
         register = DataStreamWriter.foreachBatch
 
-        def failing_after(handle, batch, batch_id):
-            handle(batch, batch_id)
-            raise ConnectionError("stopped after storing")
+        def register_failing(writer, handle):
+            def handle_and_fail(batch, batch_id):
+                handle(batch, batch_id)
+                raise ConnectionError("stopped after storing")
+
+            return register(writer, handle_and_fail)
 
         with pytest.MonkeyPatch.context() as patched, pytest.raises(StreamingQueryException, match="after storing"):
-            patched.setattr(DataStreamWriter, "foreachBatch", lambda w, handle: register(w, partial(failing_after, handle)))
+            patched.setattr(DataStreamWriter, "foreachBatch", register_failing)
             self.run(start)
 
     def run_with_interruptions(self, start, rows: list[dict]) -> None:
@@ -124,7 +127,8 @@ def test_window_metrics_survive_interruptions(feed, awkward, awkward_dir):
 
 def test_each_record_is_landed_or_quarantined_once(spark, feed, awkward, awkward_dir, work_records):
     feed.run_with_interruptions(landing.start_decoding, awkward["topic_records"])
-    assert_matches_sql(landing.decoded_table(spark, feed.output).read(), awkward_dir, sql_definitions()["decode_records"])
+    decoded = landing.decoded_table(spark, feed.output).read()
+    assert_matches_sql(decoded, awkward_dir, sql_definitions()["decode_records"])
     unreadable = {tuple(map(record.get, RECORD_COLUMNS)) for record in work_records if parsed(record) is None}
     assert_same_rows(landing.quarantine_table(spark, feed.output).read(), unreadable)
 
@@ -149,7 +153,7 @@ def test_triage_without_a_model_scores_each_record_once_by_keywords(spark, feed,
 
 def test_task_changes_in_any_order_give_the_same_table(spark, tmp_path, awkward, awkward_dir):
     feed = Feed(spark, tmp_path, "change_requests")
-    start = partial(task_changes.start_task_changes, tasks=read_table(spark, awkward_dir, "tasks"), bucket_rows=150)
+    start = partial(task_changes.start_task_changes, tasks=read_table(spark, awkward_dir, "tasks"), chunk_rows=150)
     feed.run_with_interruptions(start, awkward["change_requests"])
     assert_matches_sql(task_changes.read_live_tasks(feed.store), awkward_dir, sql_definitions()["stream_task_changes"])
 
@@ -200,14 +204,19 @@ def test_a_late_message_corrects_the_transitions_around_it(feed):
 
 
 def test_an_item_moves_between_projects_and_an_older_message_does_not_move_it_back(feed):
-    for record in (message(1, 0, id=1, project_id=10), message(2, 9, id=1, project_id=20), message(3, 5, id=1, project_id=10)):
-        feed.run(live_health.start_live_health, [record])
+    for offset, (minutes, project) in enumerate([(0, 10), (9, 20), (5, 10)]):
+        feed.run(live_health.start_live_health, [message(offset, minutes, id=1, project_id=project)])
     assert tuples(feed.store.read(live_health.HEALTH_TABLE), "project_id", "task_total") == [(20, 1)]
 
 
 @pytest.mark.parametrize(
     "count",
-    [counters.task_hourly, counters.bug_hourly, window_metrics.task_status_sliding, window_metrics.bug_severity_tumbling],
+    [
+        counters.task_hourly,
+        counters.bug_hourly,
+        window_metrics.task_status_sliding,
+        window_metrics.bug_severity_tumbling,
+    ],
 )
 def test_the_counts_also_take_a_stream(spark, feed, awkward, awkward_dir, count):
     feed.deliver(awkward["topic_records"][::2], awkward["topic_records"][1::2])
