@@ -89,7 +89,7 @@ def _subject_facts(requests: DataFrame, tables: Mapping[str, DataFrame], actions
     return asked.join(union_all([nothing, *existing]), "subject", "left")
 
 
-def judge_requests(validated: DataFrame, tables: Mapping[str, DataFrame], actions: Sequence[Action]) -> DataFrame:
+def decide_requests(validated: DataFrame, tables: Mapping[str, DataFrame], actions: Sequence[Action]) -> DataFrame:
     """The output of :func:`validate_requests` with an ``outcome`` and, unless it is applied, a ``reason``.
 
     Updates and deletes can only name rows of ``tables``, not rows that the same log creates.

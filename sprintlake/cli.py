@@ -1,8 +1,8 @@
 """The command line: ``python -m sprintlake <job> ...``, or the same arguments after ``spark-submit``."""
 
-import argparse
 import json
 import logging
+from argparse import SUPPRESS, ArgumentParser, RawTextHelpFormatter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
@@ -43,7 +43,8 @@ class Command:
 
 def _options() -> dict[str, dict]:
     """How each option is parsed. An option is passed to the job as the keyword argument of its name."""
-    now = datetime.now(UTC)
+    now, queries = datetime.now(UTC), all_queries()
+    summaries = (f"{name}: {query.__doc__}" for name, query in queries.items())
     return {
         "source": {"help": "a Parquet folder, a store or a JDBC URL"},
         "store": {"help": "the folder that results are kept in"},
@@ -65,7 +66,7 @@ def _options() -> dict[str, dict]:
         "url": {"help": "the JDBC URL of the target database"},
         "tables": {"nargs": "+", "help": "the stored tables to export"},
         "mode": {"choices": ("overwrite", "append"), "help": "default: overwrite"},
-        "query": {"choices": list(all_queries()), "metavar": "QUERY", "help": "one of: %(choices)s"},
+        "query": {"choices": list(queries), "metavar": "QUERY", "help": "\n".join(summaries)},
     }
 
 
@@ -131,10 +132,12 @@ COMMANDS = {
 
 def parse(argv: Sequence[str] | None) -> tuple[str, dict]:
     """The name of the job, and its keyword arguments."""
-    parser = argparse.ArgumentParser(prog="sprintlake", description="Analytics jobs for software-delivery data.")
+    parser = ArgumentParser(prog="sprintlake", description="Analytics jobs for software-delivery data.")
     jobs, options = parser.add_subparsers(dest="job", metavar="JOB", required=True), _options()
     for name, command in COMMANDS.items():
-        job = jobs.add_parser(name, help=command.summary, argument_default=argparse.SUPPRESS)
+        job = jobs.add_parser(
+            name, help=command.summary, argument_default=SUPPRESS, formatter_class=RawTextHelpFormatter
+        )
         required = command.required.split()
         for option in (*required, *command.optional.split()):
             job.add_argument(f"--{option.replace('_', '-')}", required=option in required, **options[option])

@@ -10,7 +10,7 @@ from sprintlake.changes import merge, verdicts
 from sprintlake.changes.entities import ENTITIES, OPERATIONS, Action, Entity, supported_actions
 from sprintlake.session import in_parallel
 from sprintlake.sources.schemas import SCHEMAS
-from sprintlake.sources.scratch import materialize
+from sprintlake.sources.scratch import materialize, scratch_scope
 from sprintlake.sources.store import Draft, Snapshot, Store
 from sprintlake.sources.tables import Tables, open_tables, read_source
 
@@ -19,6 +19,7 @@ REFUSED = "refused_requests"
 CREATED = "created_rows"
 
 
+@scratch_scope()
 def apply_change_log(
     spark: SparkSession,
     source: str | Tables,
@@ -48,14 +49,14 @@ def apply_change_log(
         requests = requests.join(before.read(OUTCOMES), "seq", "left_anti")
     names = sorted({entity.table for entity, _ in actions})
     tables = dict(zip(names, read_source(spark, before, *names)))
-    judged = verdicts.judge_requests(materialize(verdicts.validate_requests(requests, actions)), tables, actions)
+    decided = verdicts.decide_requests(materialize(verdicts.validate_requests(requests, actions)), tables, actions)
 
     with output.commit() as draft:
         if not in_place:
             draft.drop(OUTCOMES, REFUSED, CREATED)
         run = str(draft.version + 1)
         # Sorted like this, each table's requests can be read back without reading the others.
-        draft.put(OUTCOMES, judged.sortWithinPartitions("outcome", "entity", "op"), run)
+        draft.put(OUTCOMES, decided.sortWithinPartitions("outcome", "entity", "op"), run)
         _write_effects(spark, draft, run, tables, actions)
     return draft
 

@@ -1,4 +1,4 @@
-"""Sending tracker rows to the topics: once in full, or round by round as they are added."""
+"""Sending tracker rows to the topics: once in full, or bit by bit as they are added."""
 
 import logging
 from collections.abc import Mapping, Sequence
@@ -20,6 +20,8 @@ from sprintlake.streaming.counters import read_hourly_counters, start_hourly_cou
 log = logging.getLogger(__name__)
 
 SYNCED_TOPICS = (*feed.WORK_TOPICS, "projects")
+_SYNC_NOTE = "sync"
+_ENRICH = {"tasks": feed.enrich_tasks, "bugs": feed.enrich_bugs}
 _SOURCES = ("tasks", "bugs", "projects", "users")
 
 
@@ -85,32 +87,33 @@ def sync_round(
 ) -> dict:
     """Send the tasks and bugs above their stored marks, and every project; return the round, marks and counts.
 
-    The first round has no marks and sends everything. Only new ids are noticed, not updates or deletes.
-    A round writes down the ids that it is going to cover, sends them, and only then moves the marks. If it
+    The first sync has no marks and sends everything. Only new ids are noticed, not updates or deletes.
+    A sync writes down the ids that it is going to cover, sends them, and only then moves the marks. If it
     stops in between, the next call repeats that very delivery, which folder topics take only once.
-    With ``backdate``, a record's time is its row's ``created_at``, for loading history.
+    With ``backdate``, folder topics get each row's ``created_at`` as its record's time, for loading history.
     """
     tasks, bugs, projects, users = read_source(spark, source, *_SOURCES)
     tracked = {topic: rows for topic, rows in zip(feed.WORK_TOPICS, (tasks, bugs)) if topic in only}
     progress = Store(spark, store)
-    state = progress.snapshot().notes.get("sync", {"round": 0, "marks": {}})
-    if "sending_through" not in state:
+    state = progress.snapshot().notes.get(_SYNC_NOTE, {"round": 0, "marks": {}})
+    number, marks = state["round"] + 1, state["marks"]
+    if "under_way" not in state:
+        state["under_way"] = {"delivery": f"sync-{number}-{uuid4().hex}", "marks": _next_marks(tracked, marks)}
         with progress.commit() as draft:
-            draft.notes["sync"] = state = state | {"sending_through": _next_marks(tracked, state["marks"])}
+            draft.notes[_SYNC_NOTE] = state
+    delivery, next_marks = state["under_way"]["delivery"], state["under_way"]["marks"]
 
-    enrich = {"tasks": feed.enrich_tasks, "bugs": feed.enrich_bugs}
     feeds = {
-        topic: enrich[topic](incremental_extract(rows, state["marks"].get(topic), through), projects, users)
+        topic: _ENRICH[topic](incremental_extract(rows, marks.get(topic), next_marks[topic]), projects, users)
         for topic, rows in tracked.items()
-        if (through := state["sending_through"].get(topic)) != state["marks"].get(topic)
+        if next_marks.get(topic) != marks.get(topic)
     }
     if "projects" in only:
         feeds["projects"] = project_rollup(projects, tasks, bugs)
-    done = {"round": state["round"] + 1, "marks": state["sending_through"]}
-    sent = _send(open_topics(spark, topics), feeds, f"sync-{done['round']}", now, backdate) if feeds else {"total": 0}
+    sent = _send(open_topics(spark, topics), feeds, delivery, now, backdate) if feeds else {"total": 0}
     with progress.commit() as draft:
-        draft.notes["sync"] = done
-    return done | {"sent": sent}
+        draft.notes[_SYNC_NOTE] = {"round": number, "marks": next_marks}
+    return draft.notes[_SYNC_NOTE] | {"sent": sent}
 
 
 def sync_to_counters(

@@ -11,6 +11,7 @@ from sprintlake.ml import duration, labels, risk, sales, severity
 from sprintlake.ml.model import TrainedModel
 from sprintlake.ml.registry import ModelRegistry
 from sprintlake.session import in_parallel
+from sprintlake.sources.scratch import scratch_scope
 from sprintlake.sources.store import Store
 from sprintlake.sources.tables import Tables, read_source
 
@@ -31,6 +32,7 @@ def _check_names(names: Sequence[str]) -> None:
             raise ValueError(f"unknown model {name!r}; choose from {', '.join(MODELS)}")
 
 
+@scratch_scope()
 def train_models(
     spark: SparkSession, source: str | Tables, models: str, names: Sequence[str] = TRACKER_MODELS
 ) -> list[TrainedModel]:
@@ -54,6 +56,7 @@ def predictions(spark: SparkSession, source: str | Tables, models: str, name: st
     return module.predict(*read_source(spark, source, *tables), ModelRegistry(spark, models).load(name), **dated)
 
 
+@scratch_scope()
 def store_predictions(
     spark: SparkSession, source: str | Tables, models: str, store: str, name: str, run_date: date
 ) -> DataFrame:
@@ -63,6 +66,7 @@ def store_predictions(
     return draft.read(f"{name}_predictions")
 
 
+@scratch_scope()
 def encode_severity_labels(spark: SparkSession, source: str | Tables, store: str) -> DataFrame:
     """Save the numbering of all stored severities, and return every bug encoded and decoded with the saved copy."""
     (bugs,) = read_source(spark, source, "bugs")

@@ -15,7 +15,15 @@ from pyspark.sql import functions as F
 
 from sprintlake.ml.features import DURATION_FEATURES, duration_features, with_duration_features, with_split
 from sprintlake.ml.metrics import regression_metrics
-from sprintlake.ml.model import SEED, TrainedModel, feature_vector, is_trained, training_set, with_prediction
+from sprintlake.ml.model import (
+    LEAST_PER_LEAF,
+    SEED,
+    TrainedModel,
+    feature_vector,
+    is_trained,
+    training_set,
+    with_prediction,
+)
 from sprintlake.operators import rules
 
 NAME = "task_duration"
@@ -56,7 +64,9 @@ def train(tasks: DataFrame, trees: int = 100, depth: int = 4, rate: float = 0.1)
         .withColumn("features", feature_vector(_BINNED_FEATURES))
     )
     rows = training_set(cells, _BINNED_FEATURES, min(size, math.prod(map(len, edges.values()))))
-    learner = GBTRegressor(maxIter=trees, maxDepth=depth, stepSize=rate, weightCol="weight", seed=SEED)
+    learner = GBTRegressor(
+        maxIter=trees, maxDepth=depth, stepSize=rate, minInstancesPerNode=LEAST_PER_LEAF, weightCol="weight", seed=SEED
+    )
     model = TrainedModel(NAME, "gradient_boosting", samples, [learner.fit(rows)], details={"edges": edges})
     measured = regression_metrics(_with_hours(examples.where(~in_training), model)).first()
     model.score, model.details["mae"] = measured.r2, measured.mae

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from sprintlake.sources.scratch import ensure_checkpoint_dir
 
 SEED = 42
+# Hours and amounts have long tails; a leaf of its own would pass one extreme example on to all its neighbours.
+LEAST_PER_LEAF = 5
 _ROWS_PER_PARTITION = 500_000
 _ROWS_PER_CORE = 5_000
 

@@ -23,7 +23,7 @@ def train(projects: DataFrame, tasks: DataFrame, bugs: DataFrame, trees: int = 5
         details = {"labels": labels, "importances": dict.fromkeys(RISK_FEATURES)}
         return TrainedModel(NAME, "heuristic", samples, details=details)
     encoded = examples.select(
-        "project_id", feature_vector(RISK_FEATURES).alias("features"), class_index("risk_level", labels).alias("label")
+        "project_id", feature_vector(RISK_FEATURES).alias("features"), class_index("risk_level", labels)
     )
     rows = training_set(encoded, ["project_id"], samples)
     forest = fit_classifier(rows, trees, depth)

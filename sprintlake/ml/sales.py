@@ -13,7 +13,15 @@ from pyspark.sql import functions as F
 from sprintlake.functions.numbers import round_half_away
 from sprintlake.ml.features import SALES_FEATURES, sales_features, with_sales_features, with_split
 from sprintlake.ml.metrics import regression_metrics
-from sprintlake.ml.model import SEED, TrainedModel, feature_vector, is_trained, training_set, with_prediction
+from sprintlake.ml.model import (
+    LEAST_PER_LEAF,
+    SEED,
+    TrainedModel,
+    feature_vector,
+    is_trained,
+    training_set,
+    with_prediction,
+)
 from sprintlake.operators.rules import sales_rule_estimate
 from sprintlake.session import in_parallel
 
@@ -40,9 +48,16 @@ def _forest(trees: int, depth: int) -> list[Estimator]:
     millions. Growing the parts side by side is several times faster.
     """
     parts = math.gcd(trees, _MOST_FOREST_PARTS)
-    shape = {"numTrees": trees // parts, "maxDepth": depth, "featureSubsetStrategy": "all", "cacheNodeIds": True}
+    learner = partial(
+        RandomForestRegressor,
+        numTrees=trees // parts,
+        maxDepth=depth,
+        minInstancesPerNode=LEAST_PER_LEAF,
+        featureSubsetStrategy="all",
+        cacheNodeIds=True,
+    )
     # A fit seeds each partition with its own seed plus the partition's number, so the parts' seeds lie far apart.
-    return [RandomForestRegressor(**shape, seed=SEED + (part << 24)) for part in range(parts)]
+    return [learner(seed=SEED + (part << 24)) for part in range(parts)]
 
 
 def _try_candidate(learners: Sequence[Estimator], seen: DataFrame, held_out: DataFrame) -> tuple[list[Model], dict]:

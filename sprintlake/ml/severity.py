@@ -42,8 +42,8 @@ def train(bugs: DataFrame, trees: int = 100, depth: int = 10) -> TrainedModel:
     examples = tfidf.with_pattern(with_split(severity_examples(bugs), "bug_id"))
     cells = materialize(examples.groupBy("split", "pattern", "label").agg(F.count("*").alias("documents")))
     copies = F.least("documents", F.lit(_MOST_COPIES))
-    census = cells.groupBy("split", "label").agg(F.sum("documents").alias("documents"), F.sum(copies).alias("rows"))
-    census = census.collect()
+    sizes = (F.sum("documents").alias("documents"), F.sum(copies).alias("rows"))
+    census = cells.groupBy("split", "label").agg(*sizes).collect()
     samples = sum(group.documents for group in census)
     labels = sorted(group.label for group in census if group.split == "train")
     if samples < LEAST_EXAMPLES or len({group.label for group in census}) < 2 or not labels:
@@ -55,7 +55,7 @@ def train(bugs: DataFrame, trees: int = 100, depth: int = 10) -> TrainedModel:
         "pattern",
         F.col("label").alias("name"),
         "features",
-        class_index("label", labels).alias("label"),
+        class_index("label", labels),
         (F.col("documents") / copies).alias("weight"),
         F.explode(F.sequence(F.lit(1), copies)).alias("copy"),
     )

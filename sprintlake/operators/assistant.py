@@ -35,9 +35,12 @@ def conversation_context(conversations: DataFrame, keep: int = 10, system_prompt
     )
 
 
-def _prompts(rows: DataFrame, kind: str, request: str, facts: dict[str, Column], predicted: str) -> DataFrame:
+def _prompts(
+    rows: DataFrame, kind: str, request: str, facts: dict[str, Column], predicted: str, *grounds: str
+) -> DataFrame:
+    """Prompts that state the ``facts`` by caption, then the column ``predicted`` and the columns that back it."""
     shown = {caption: F.coalesce(fact.cast("string"), F.lit(MISSING)) for caption, fact in facts.items()}
-    stated = shown | {f"Predicted {predicted.replace('_', ' ')}": F.col(predicted)}
+    stated = shown | {f"Assessed {name.replace('_', ' ')}": F.col(name) for name in (predicted, *grounds)}
     lines = [F.concat(F.lit(f"{caption}: "), text) for caption, text in stated.items()]
     return rows.select(
         F.lit(kind).alias("kind"),
@@ -66,8 +69,8 @@ def analysis_prompts(bugs: DataFrame, products: DataFrame, projects: DataFrame,
         "Bugs": F.col("bug_total"),
         "End date": F.col("end_date"),
     }
-    return _prompts(guessed, "bug", BUG_REQUEST, bug_facts, "severity").union(
-        _prompts(assessed, "project", PROJECT_REQUEST, project_facts, "risk_level")
+    return _prompts(guessed, "bug", BUG_REQUEST, bug_facts, "severity", "confidence").union(
+        _prompts(assessed, "project", PROJECT_REQUEST, project_facts, "risk_level", "health_score", "risk_factors")
     )
 
 

@@ -11,7 +11,7 @@ SHOWN_CHARACTERS = 300
 def classify_log_lines(activities: DataFrame, lines: int = 80) -> DataFrame:
     """The last ``lines`` non-empty lines that each user's builds logged, marked err, warn or ok.
 
-    The level is judged on the whole line; ``msg`` is as much of it as the log viewer shows.
+    The level is taken from the whole line; ``msg`` is as much of it as the log viewer shows.
     """
     every_line = (
         activities.where(F.col("action") == "built")

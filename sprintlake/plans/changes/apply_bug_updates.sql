@@ -1,7 +1,7 @@
 WITH requested AS (
     SELECT * FROM change_requests WHERE entity = 'bug' AND op = 'update'
 ), updates AS MATERIALIZED (
-    -- Judged as a log of updates alone, since deletes play no part here.
+    -- Decided as a log of updates alone, since deletes play no part here.
     WITH change_requests AS (FROM requested)
     SELECT * FROM requested WHERE seq IN (SELECT seq FROM {{apply_change_log}} WHERE outcome = 'applied')
 ), last_values AS (

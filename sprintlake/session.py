@@ -41,10 +41,11 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors while the block runs; Spark recomputes what a lost executor held."""
-    rows.persist()
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change a setting while the block runs. A stream started in the block keeps the changed value."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
     try:
-        yield rows
+        yield
     finally:
-        rows.unpersist()
+        spark.conf.set(key, before)

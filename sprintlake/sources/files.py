@@ -70,8 +70,8 @@ class OwnFolder(Folder):
         self.name = f"{prefix}-{uuid4().hex}"
         super().__init__(spark, f"{parent.rstrip('/')}/{self.name}")
 
-    def remove(self, name: str = "") -> None:
-        self._fs.delete(self._path(name), True)
+    def remove(self) -> None:
+        self._fs.delete(self._path(""), True)
 
     def remove_on_exit(self) -> None:
         self.create()

@@ -32,7 +32,7 @@ _MOST_FOLDERS = 32
 
 
 def partitions_of(rows: DataFrame, by: Column) -> list[str]:
-    """The partitions (days, weeks or bucket numbers) that ``rows`` fall into."""
+    """The partitions (such as days or bucket numbers) that ``rows`` fall into."""
     return [row[0] for row in rows.select(by.cast("string")).distinct().collect()]
 
 
@@ -52,13 +52,17 @@ class Snapshot:
     def has(self, table: str) -> bool:
         return table in self.tables
 
-    def read(self, table: str, partitions: Iterable[str] | None = None) -> DataFrame:
-        """The whole table, or only the given partitions."""
+    def locations(self, table: str, partitions: Iterable[str] | None = None) -> list[str]:
+        """The Parquet folders of the whole table or of some partitions, for any engine to read."""
         if not self.has(table):
             raise LookupError(f"{self._store.folder.location} has no table {table}")
         stored = self.tables[table]["partitions"]
         wanted = stored if partitions is None else partitions
-        locations = [self._store.folder / folder for key in wanted for folder in stored.get(key, ())]
+        return [self._store.folder / folder for key in wanted for folder in stored.get(key, ())]
+
+    def read(self, table: str, partitions: Iterable[str] | None = None) -> DataFrame:
+        """The whole table, or only the given partitions."""
+        locations = self.locations(table, partitions)
         spark, schema = self._store.spark, self.tables[table]["schema"]
         return spark.read.schema(schema).parquet(*locations) if locations else no_rows(spark, schema)
 
@@ -71,9 +75,9 @@ class Snapshot:
         return [] if self.is_blank(table) else partitions_of(rows, by)
 
     def folders(self) -> set[str]:
-        """Every folder in use, relative to the store."""
+        """The names of the store's subfolders that hold any part of this version."""
         partitions = (folders for table in self.tables.values() for folders in table["partitions"].values())
-        return {folder for folders in partitions for folder in folders}
+        return {folder.partition("/")[0] for folders in partitions for folder in folders}
 
 
 class Draft(Snapshot):
@@ -145,7 +149,7 @@ class Store:
         self._keep_seconds = keep_seconds
         self._version = 0
         self._own: dict[str, OwnFolder] = {}
-        self._replaced: deque[tuple[float, str]] = deque()
+        self._replaced: deque[tuple[float, OwnFolder]] = deque()
 
     def latest_version(self) -> int:
         """The number of commits so far."""
@@ -187,20 +191,16 @@ class Store:
         return folder
 
     def unused_folders(self) -> list[str]:
-        """Table folders that the current version does not need, for a retention policy to act on."""
+        """Table folders that the current version does not need. Ask while no job is writing to the store."""
         current = self.snapshot()
-        used = {folder.partition("/")[0] for folder in current.folders()}
-        written = (name for name in self.folder.children() if current.has(name.rpartition("-")[0]))
-        return [self.folder / name for name in written if name not in used]
+        written = {name for name in self.folder.children() if current.has(name.rpartition("-")[0])}
+        return [self.folder / name for name in sorted(written - current.folders())]
 
     def _free(self, replaced: set[str]) -> None:
         now = time.monotonic()
-        self._replaced.extend((now, folder) for folder in replaced if folder.partition("/")[0] in self._own)
+        self._replaced.extend((now, self._own.pop(name)) for name in replaced if name in self._own)
         while self._replaced and now - self._replaced[0][0] >= self._keep_seconds:
-            name, _, partition = self._replaced.popleft()[1].partition("/")
-            self._own[name].remove(partition)
-            if not self._own[name].children():
-                self._own.pop(name).remove()
+            self._replaced.popleft()[1].remove()
 
 
 def _version_file(version: int) -> str:

@@ -1,5 +1,7 @@
 """How fast bugs are found and resolved, in five-minute windows that start every minute."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -7,7 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from sprintlake.functions.times import MINUTE, utc_date
 from sprintlake.functions.values import count_status
 from sprintlake.operators.feed import read_messages
-from sprintlake.session import cached
+from sprintlake.session import in_parallel
+from sprintlake.sources.scratch import materialize
 from sprintlake.sources.store import Draft
 from sprintlake.streaming.sinks import add_counts, keep_current, not_stored_yet
 
@@ -56,10 +59,10 @@ def start_bug_flow_rates(records: DataFrame, output: str, interval: str | None =
     day = utc_date("window_start")
 
     def update(batch: DataFrame, draft: Draft) -> None:
-        with cached(bug_sightings(batch)) as sightings:
-            seen = draft.read(_SIGHTINGS, draft.touched(_SIGHTINGS, sightings, day))
-            with cached(not_stored_yet(sightings, seen, sightings.columns)) as unseen:
-                draft.merge(RATE_TABLE, _count_bugs(unseen), day, _add_to_rates)
-                draft.append(_SIGHTINGS, unseen, day)
+        unseen = materialize(bug_sightings(batch))
+        if days := draft.touched(_SIGHTINGS, unseen, day):
+            unseen = materialize(not_stored_yet(unseen, draft.read(_SIGHTINGS, days), unseen.columns))
+        count = partial(draft.merge, RATE_TABLE, _count_bugs(unseen), day, _add_to_rates)
+        in_parallel(batch.sparkSession, [count, partial(draft.append, _SIGHTINGS, unseen, day)])
 
     return keep_current(records, output, RATE_TABLE, _SCHEMAS, update, interval)

@@ -1,13 +1,16 @@
 """Landing the feed: typed rows with a quarantine, and one feed per topic."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sprintlake.functions.json_fields import sql_type
 from sprintlake.operators.feed import WORK_TOPICS, with_message_fields
-from sprintlake.session import cached, in_parallel
+from sprintlake.session import in_parallel
 from sprintlake.sources.schemas import SCHEMAS
+from sprintlake.sources.scratch import materialize
 from sprintlake.sources.store import Draft
 from sprintlake.sources.topics import FolderTopics
 from sprintlake.streaming.sinks import RecordTable, for_each_batch, keep_current
@@ -48,12 +51,9 @@ def start_decoding(records: DataFrame, output: str, interval: str | None = None)
 
     def land(batch: DataFrame, batch_id: int) -> None:
         readable = F.col("readable")
-        with cached(batch.withColumn("msg_value", F.when(~readable, F.col("msg_value")))) as rows:
-            writes = [
-                lambda: decoded.add(rows.where(readable), batch_id),
-                lambda: quarantine.add(rows.where(~readable), batch_id),
-            ]
-            in_parallel(spark, writes)
+        rows = materialize(batch.withColumn("msg_value", F.when(~readable, F.col("msg_value"))))
+        shares = {decoded: rows.where(readable), quarantine: rows.where(~readable)}
+        in_parallel(spark, [partial(table.add, share, batch_id) for table, share in shares.items()])
 
     parsed = with_message_fields(records.where(F.col("topic").isin(*WORK_TOPICS)), LANDED_FIELDS)
     return for_each_batch(parsed, output, "decoding", land, interval)

@@ -1,12 +1,15 @@
 """Project health kept current from the latest message about each task and bug."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sprintlake.operators.feed import MESSAGE_ORDER, WORK_TOPICS, latest_messages, read_messages
 from sprintlake.operators.health import health_score, is_overdue, risk_level
-from sprintlake.session import cached
+from sprintlake.session import in_parallel
+from sprintlake.sources.scratch import materialize
 from sprintlake.sources.store import Draft
 from sprintlake.streaming.sinks import add_counts, keep_current
 
@@ -36,6 +39,11 @@ def _project_counts(items: DataFrame, sign: int) -> DataFrame:
     return items.where(F.col("project_id").isNotNull()).groupBy("project_id").agg(*counts)
 
 
+def _adjusted(health: DataFrame, added: DataFrame, removed: DataFrame) -> DataFrame:
+    counts = add_counts(["project_id"], health, _project_counts(added, 1).union(_project_counts(removed, -1)))
+    return counts.withColumn("health_score", health_score()).withColumn("risk_level", risk_level(F.col("health_score")))
+
+
 def _newer(candidates: DataFrame, stored: DataFrame) -> DataFrame:
     """The ``candidates`` about unknown items, or later than the stored message about theirs."""
     known = stored.select(*_ITEM, F.struct(*MESSAGE_ORDER).alias("known"))
@@ -61,15 +69,13 @@ def start_live_health(
     def update(batch: DataFrame, draft: Draft) -> None:
         bucket = F.pmod(F.xxhash64("id"), F.lit(draft.notes.setdefault("item_buckets", buckets)))
         messages = read_messages(batch, WORK_TOPICS, "id", "project_id", "status", "start_date")
-        with cached(latest_messages(messages)) as candidates:
-            touched = draft.read(ITEM_TABLE, draft.touched(ITEM_TABLE, candidates, bucket))
-            stored = touched.join(candidates, _ITEM, "left_semi")
-            with cached(stored), cached(_newer(candidates, stored)) as newer:
-                replaced = stored.join(newer, _ITEM, "left_semi")
-                changes = _project_counts(newer, 1).union(_project_counts(replaced, -1))
-                counts = add_counts(["project_id"], draft.read(HEALTH_TABLE), changes)
-                scored = counts.withColumn("health_score", health_score())
-                draft.replace(HEALTH_TABLE, scored.withColumn("risk_level", risk_level(F.col("health_score"))))
-                draft.merge(ITEM_TABLE, newer, bucket, _upsert)
+        candidates = materialize(latest_messages(messages))
+        touched = draft.touched(ITEM_TABLE, candidates, bucket)
+        stored = draft.read(ITEM_TABLE, touched).join(candidates, _ITEM, "left_semi")
+        stored = materialize(stored) if touched else stored
+        newer = _newer(candidates, stored)
+        health = _adjusted(draft.read(HEALTH_TABLE), added=newer, removed=stored.join(newer, _ITEM, "left_semi"))
+        upsert = partial(draft.merge, ITEM_TABLE, newer, bucket, _upsert)
+        in_parallel(batch.sparkSession, [upsert, partial(draft.replace, HEALTH_TABLE, health)])
 
     return keep_current(records, output, HEALTH_TABLE, _SCHEMAS, update, interval)

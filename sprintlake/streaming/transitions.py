@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sprintlake.functions.times import HOUR, MINUTE, floor_time, utc_date
 from sprintlake.operators.feed import MESSAGE_ORDER, read_messages
 from sprintlake.operators.joins import with_lookups
-from sprintlake.session import cached
+from sprintlake.session import in_parallel
 from sprintlake.sources.scratch import materialize
 from sprintlake.sources.store import Draft
 from sprintlake.streaming.sinks import add_counts, keep_current
@@ -71,13 +71,13 @@ def start_status_transitions(records: DataFrame, output: str, interval: str | No
     """
 
     def update(batch: DataFrame, draft: Draft) -> None:
-        with cached(status_reports(batch)) as fresh:
-            weighted = fresh.withColumn("weight", F.lit(1))
-            if not draft.is_blank(_HISTORY):
-                before_and_after = F.explode(F.lit([-1, 1]))
-                weighted = weighted.union(_affected(draft.read(_HISTORY), fresh).withColumn("weight", before_and_after))
-            with cached(count_transitions(weighted)) as corrections:
-                draft.merge(TRANSITION_TABLE, corrections, utc_date("hour"), partial(add_counts, _KEY))
-            draft.append(_HISTORY, fresh, utc_date("sent_at"))
+        fresh = materialize(status_reports(batch))
+        weighted = fresh.withColumn("weight", F.lit(1))
+        if not draft.is_blank(_HISTORY):
+            affected = materialize(_affected(draft.read(_HISTORY), fresh))
+            weighted = weighted.union(affected.withColumn("weight", F.explode(F.lit([-1, 1]))))
+        corrections = materialize(count_transitions(weighted))
+        correct = partial(draft.merge, TRANSITION_TABLE, corrections, utc_date("hour"), partial(add_counts, _KEY))
+        in_parallel(batch.sparkSession, [correct, partial(draft.append, _HISTORY, fresh, utc_date("sent_at"))])
 
     return keep_current(records, output, TRANSITION_TABLE, _SCHEMAS, update, interval)

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sprintlake.ml import severity
 from sprintlake.ml.registry import ModelRegistry
 from sprintlake.operators.feed import read_messages
-from sprintlake.session import cached
+from sprintlake.sources.scratch import materialize
 from sprintlake.streaming.sinks import RecordTable, for_each_batch
 
 
@@ -31,8 +31,7 @@ def start_bug_triage(records: DataFrame, output: str, models: str, interval: str
     score = partial(severity.with_predicted_severity, model=model, row_id="offset_no")
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            table.add(batch, batch_id, prepare=score)
+        table.add(materialize(batch), batch_id, prepare=score)
 
     titles = read_messages(records, ("bugs",), "id", "title").withColumnRenamed("id", "bug_id")
     return for_each_batch(titles, output, "bug_triage", land, interval)

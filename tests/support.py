@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from sprintlake.plans.catalog import sql_definitions
 from sprintlake.sources.files import Folder
 from sprintlake.sources.schemas import SCHEMAS, column_types
 
@@ -84,17 +85,24 @@ def _equal(got: object, wanted: object) -> bool:
     return got == wanted
 
 
-def run_sql(folder: Path | str, statement: str) -> duckdb.DuckDBPyRelation:
-    """Run SQL in DuckDB over views of the folder's tables."""
-    connection = duckdb.connect()
-    for path in Path(folder).glob("*.parquet"):
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
-    return connection.sql(statement)
+def _execute(folder: Path | str, statement: str) -> tuple[dict[str, str], list[tuple]]:
+    """Run SQL in DuckDB over views of the folder's tables; return the columns with their Spark types, and the rows."""
+    with duckdb.connect() as connection:
+        for path in Path(folder).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
+        described = [(name, str(kind)) for name, kind, *_ in connection.execute(statement).description]
+        return {name: _SPARK_TYPES.get(kind, kind.lower()) for name, kind in described}, connection.fetchall()
+
+
+def defined_rows(folder: Path | str, query: str) -> list[dict]:
+    """The rows that a query's SQL definition gives."""
+    columns, rows = _execute(folder, sql_definitions()[query])
+    return [dict(zip(columns, row)) for row in rows]
 
 
 def assert_matches_sql(actual: DataFrame, folder: Path | str, statement: str) -> None:
     """The same column names, types and rows as the SQL gives."""
-    expected = run_sql(folder, statement)
-    types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
-    assert actual.dtypes == list(zip(expected.columns, types))
-    assert_same_rows(actual, expected.fetchall())
+    columns, rows = _execute(folder, statement)
+    assert actual.dtypes == list(columns.items())
+    assert_same_rows(actual, rows)

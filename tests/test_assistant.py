@@ -1,8 +1,7 @@
 from sprintlake.jobs import assistant
 from sprintlake.operators.assistant import conversation_context
-from sprintlake.plans.catalog import sql_definitions
 from sprintlake.sources.store import Store
-from tests.support import frame, run_sql, tuples, write_tables
+from tests.support import defined_rows, frame, tuples, write_tables
 
 
 def test_a_long_conversation_keeps_its_end(spark):
@@ -16,20 +15,17 @@ def test_a_long_conversation_keeps_its_end(spark):
 
 
 def test_every_prompt_states_the_facts_and_the_prediction(spark, awkward, awkward_dir, tmp_path):
-    def by_id(query: str, columns: str) -> dict:
-        return {key: rest for key, *rest in run_sql(awkward_dir, sql_definitions()[query]).project(columns).fetchall()}
-
-    guesses = by_id("keyword_severity", "bug_id, severity")
-    risks = by_id("project_risk_heuristic", "project_id, completion_rate, bug_total, risk_level")
+    guesses = {row["bug_id"]: row["severity"] for row in defined_rows(awkward_dir, "keyword_severity")}
+    risks = {row["project_id"]: row for row in defined_rows(awkward_dir, "project_risk_heuristic")}
     products = {product["id"]: product["name"] for product in awkward["products"]}
     expected = {
-        ("bug", b["id"]): (b["title"], b["severity"], b["status"], products.get(b["product_id"]), *guesses[b["id"]])
+        ("bug", b["id"]): (b["title"], b["severity"], b["status"], products.get(b["product_id"]), guesses[b["id"]])
         for b in awkward["bugs"]
     }
     for project in awkward["projects"]:
-        done, bugs, level = risks[project["id"]]
-        facts = (project["name"], project["status"], f"{done}%", bugs, project["end_date"])
-        expected["project", project["id"]] = (*facts, level)
+        risk = risks[project["id"]]
+        facts = (project["name"], project["status"], f"{risk['completion_rate']}%", risk["bug_total"])
+        expected["project", project["id"]] = (*facts, project["end_date"], risk["risk_level"])
 
     assistant.write_prompts(spark, awkward_dir, str(tmp_path))
     for kind, item, facts, prediction, prompt in Store(spark, str(tmp_path)).read(assistant.PROMPTS).collect():

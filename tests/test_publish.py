@@ -7,11 +7,10 @@ import pytest
 
 from sprintlake.jobs import publish
 from sprintlake.plans import SNAPSHOT_TIME
-from sprintlake.plans.catalog import sql_definitions
 from sprintlake.plans.feed import queries
 from sprintlake.sources.store import Store
 from sprintlake.sources.topics import RECORD_IDENTITY, FolderTopics
-from tests.support import run_sql, tuples, write_tables
+from tests.support import defined_rows, tuples, write_tables
 
 FEEDS = {"tasks": "enrich_tasks", "bugs": "enrich_bugs", "projects": "project_rollup", "events": "recent_task_events"}
 
@@ -25,10 +24,9 @@ def as_json_value(value: object) -> object:
 def test_every_message_is_its_row_as_json(spark, awkward_dir):
     expected = {}
     for topic, query in FEEDS.items():
-        rows = run_sql(awkward_dir, sql_definitions()[query])
-        for row in rows.fetchall():
-            key = f"task_{row[0]}" if topic == "events" else str(row[0])
-            expected[topic, key] = dict(zip(rows.columns, map(as_json_value, row)))
+        for row in defined_rows(awkward_dir, query):
+            key = f"task_{row['entity_id']}" if topic == "events" else str(row["id"])
+            expected[topic, key] = {name: as_json_value(value) for name, value in row.items()}
     published = queries.publish_snapshot(spark, awkward_dir).collect()
     for topic, key, value, title, *read_back in published:
         fields = expected.pop((topic, key))
@@ -90,6 +88,13 @@ def test_a_sync_stopped_around_its_send_loses_and_doubles_nothing(spark, tmp_pat
     assert keys(FolderTopics(spark, location), "tasks") == [1, 2, 3]
 
 
+def test_a_sync_that_lost_its_marks_sends_again_rather_than_skipping(spark, tmp_path):
+    topics = FolderTopics(spark, str(tmp_path / "topics"))
+    publish.sync_round(spark, tracker(tmp_path / "early", [1]), topics, str(tmp_path / "old-store"))
+    publish.sync_round(spark, tracker(tmp_path / "late", [1, 2]), topics, str(tmp_path / "new-store"))
+    assert keys(topics, "tasks") == [1, 1, 2]
+
+
 def test_the_whole_flow_counts_each_row_once_over_several_runs(spark, tmp_path):
     topics, store = str(tmp_path / "topics"), str(tmp_path / "store")
     early, late = tracker(tmp_path / "early", [1, 2], [1]), tracker(tmp_path / "late", [1, 2, 3], [1])

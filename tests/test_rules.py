@@ -76,7 +76,7 @@ def test_forecast_of_a_straight_line_and_of_too_short_a_series(spark):
     assert days[-1][-1] == 0.5
 
 
-def test_a_log_line_is_judged_whole_and_numbered_with_the_empty_ones(spark):
+def test_a_log_line_is_classified_whole_and_numbered_with_the_empty_ones(spark):
     # A build log made up for the test.
     log = "dropped\n" + "x" * 400 + " ERROR\n\nWarning: slow\r\n\r\n"
     activities = frame(spark, "activities", [{"id": 1, "action": "built", "detail": log}])

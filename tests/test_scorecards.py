@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from sprintlake.operators import assets, quality, scorecards
 from sprintlake.operators.innovation_signals import derive_innovation_dimensions
-from sprintlake.plans.catalog import sql_definitions
 from sprintlake.plans.scorecards import queries
-from tests.support import frame, run_sql, tuples
+from tests.support import defined_rows, frame, tuples
 
 NOW = datetime(2025, 6, 30, 12)
 DIMENSIONS = list(scorecards.INNOVATION.weights)
@@ -39,8 +38,9 @@ def test_a_transfer_score_on_a_half_is_rounded_up(spark):
 
 def test_weakest_dimensions_are_the_lowest_three_of_the_scorecard(spark, awkward_dir):
     by_project = {}
-    for project, dimension, score, *_ in run_sql(awkward_dir, sql_definitions()["innovation_scorecard"]).fetchall():
-        by_project.setdefault(project, []).append((score, DIMENSIONS.index(dimension), dimension))
+    for row in defined_rows(awkward_dir, "innovation_scorecard"):
+        name = row["dimension"]
+        by_project.setdefault(row["project_id"], []).append((row["score"], DIMENSIONS.index(name), name))
     expected = {
         (project, place, name, score, "high" if score < 75 else "medium", scorecards.IMPROVEMENT_ADVICE[name])
         for project, scores in by_project.items()

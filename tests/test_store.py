@@ -54,12 +54,13 @@ def test_a_merge_rewrites_only_the_touched_partitions_and_may_empty_one(spark, t
     store, part = Store(spark, str(tmp_path)), F.col("id") % 3
     with store.commit() as draft:
         draft.replace("numbers", spark.range(6), part)
-    before = store.snapshot().folders()
+    before = store.snapshot()
     with store.commit() as draft:
         unwanted = spark.range(5).where("id IN (0, 1, 3)")
         draft.merge("numbers", unwanted, part, lambda stored, rows: stored.join(rows, "id", "left_anti"))
     assert ids(store.read("numbers")) == [2, 4, 5]
-    assert [folder.rpartition("=")[2] for folder in before & store.snapshot().folders()] == ["2"]
+    kept = set(before.locations("numbers")) & set(store.snapshot().locations("numbers"))
+    assert list(kept) == before.locations("numbers", ["2"])
 
 
 def test_appending_keeps_the_number_of_folders_bounded(spark, tmp_path, monkeypatch):
@@ -68,7 +69,7 @@ def test_appending_keeps_the_number_of_folders_bounded(spark, tmp_path, monkeypa
     for start in range(8):
         with store.commit() as draft:
             draft.append("numbers", spark.range(start, start + 1), F.lit("one"))
-        assert len(store.snapshot().folders()) <= 3
+        assert len(store.snapshot().locations("numbers")) <= 3
     assert ids(store.read("numbers")) == list(range(8))
 
 

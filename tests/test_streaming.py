@@ -163,6 +163,13 @@ def test_tables_exist_before_the_first_message(feed):
     assert counters.read_hourly_counters(feed.store.snapshot()).isEmpty()
 
 
+def test_a_checkpoint_that_does_not_belong_to_the_store_is_refused(feed):
+    with feed.store.commit() as draft:
+        draft.notes["hourly_counters"] = 5
+    with pytest.raises(StreamingQueryException, match="checkpoint is at batch 0"):
+        feed.run(counters.start_hourly_counters, [message(1, 0)])
+
+
 def test_a_job_with_an_interval_keeps_following_the_feed(feed):
     query = counters.start_hourly_counters(feed.stream(), feed.output, interval="100 milliseconds")
     try:
