@@ -6,7 +6,7 @@ import pytest
 
 from sprintlake.session import build_session
 from tests.awkward import AwkwardTracker
-from tests.support import write_tables
+from tests.support import taking_the_large_paths, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -37,25 +37,9 @@ def data_dir() -> Path:
 
 
 @pytest.fixture
-def settings(spark):
-    """A function that changes session settings until the test ends."""
-    before = {}
-
-    def change(values: dict[str, str]) -> None:
-        for key, value in values.items():
-            before.setdefault(key, spark.conf.get(key))
-            spark.conf.set(key, value)
-
-    yield change
-    for key, value in before.items():
-        spark.conf.set(key, value)
-
-
-@pytest.fixture
-def as_if_large(settings, monkeypatch):
-    """Make small inputs take the paths of large ones: no automatic broadcasts, many slices, salted keys."""
-    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    monkeypatch.setattr("sprintlake.operators.joins.ROWS_PER_PIECE", 5)
+def as_if_large(spark):
+    with taking_the_large_paths(spark):
+        yield
 
 
 @pytest.fixture(scope="session")

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from sprintlake.plans.catalog import sql_definitions
+from sprintlake.session import setting
 from sprintlake.sources.files import Folder
 from sprintlake.sources.schemas import SCHEMAS, column_types
 
@@ -46,6 +47,18 @@ def write_tables(folder: Path, **tables: Iterable[dict]) -> str:
     return str(folder)
 
 
+@contextmanager
+def taking_the_large_paths(spark: SparkSession) -> Iterator[None]:
+    """Make small inputs go the way of large ones: no automatic broadcasts, many slices and salted keys."""
+    with (
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+        setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
+        pytest.MonkeyPatch.context() as patched,
+    ):
+        patched.setattr("sprintlake.operators.joins.ROWS_PER_PIECE", 5)
+        yield
+
+
 @contextmanager
 def stopping_before_commit(surfaces_as: type[Exception] = ConnectionError) -> Iterator[None]:
     """Make the job in the block write its files, and then fail just as it is about to publish them."""

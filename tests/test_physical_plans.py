@@ -4,6 +4,7 @@ import pytest
 
 from sprintlake.jobs.publish import incremental_extract
 from sprintlake.plans.catalog import all_queries
+from sprintlake.session import setting
 from sprintlake.sources.tables import read_table
 
 QUERIES = all_queries()
@@ -20,11 +21,10 @@ SHUFFLE_BUDGETS = {
 
 
 @pytest.fixture
-def plan_of(spark, data_dir, capsys, settings):
-    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "1000"})
-
+def plan_of(spark, data_dir, capsys, as_if_large):
     def explain(query) -> str:
-        (QUERIES[query](spark, str(data_dir / "sf0.001")) if isinstance(query, str) else query).explain()
+        with setting(spark, "spark.sql.maxMetadataStringLength", "1000"):
+            (QUERIES[query](spark, str(data_dir / "sf0.001")) if isinstance(query, str) else query).explain()
         return capsys.readouterr().out
 
     return explain
