@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sprintlake import vocabulary
-from sprintlake.operators.joins import union_all, with_lookups
+from sprintlake.operators.joins import fits_broadcast, union_all, with_lookups
+from sprintlake.sources.scratch import materialize
 
 # Per table, what each checked column may hold: one of a tuple of values, or an id of the named table.
 RULES = {
@@ -31,18 +32,29 @@ RULES = {
 AUDITED_TABLES = (*RULES, "products")
 
 
+def _link_check(rows: DataFrame, column: str, targets: DataFrame) -> tuple[DataFrame, Column]:
+    """A lookup on ``column``, and the test of whether a row's link dangles once that lookup is joined.
+
+    When the targets are too many to broadcast, the distinct links are checked instead of the rows. The few
+    that dangle usually can be broadcast, which spares the table a shuffle for each of its links.
+    """
+    listed, ids = f"{column}_listed", targets.select(F.col("id").alias(column))
+    if fits_broadcast(ids):
+        return ids.withColumn(listed, F.lit(True)), F.isnull(listed)
+    dangling = materialize(rows.select(column).distinct().join(ids, column, "left_anti"))
+    return dangling.withColumn(listed, F.lit(True)), F.isnotnull(listed)
+
+
 def check_table(table: str, tables: Mapping[str, DataFrame]) -> tuple[DataFrame, dict[str, Column]]:
     """The rows of ``table``, and per checked column the test of whether a row's value is bad. Null is not."""
-    rules = RULES.get(table, {})
-    targets, is_bad = {}, {}
-    for column, rule in rules.items():
+    lookups, is_bad = {}, {}
+    for column, rule in RULES.get(table, {}).items():
         if isinstance(rule, str):
-            targets[column] = tables[rule].selectExpr(f"id AS {column}", f"true AS {column}_found")
-            allowed = F.col(f"{column}_found").isNotNull()
+            lookups[column], breaks_rule = _link_check(tables[table], column, tables[rule])
         else:
-            allowed = F.col(column).isin(*rule)
-        is_bad[column] = F.col(column).isNotNull() & ~allowed
-    return with_lookups(tables[table], targets), is_bad
+            breaks_rule = ~F.col(column).isin(*rule)
+        is_bad[column] = F.col(column).isNotNull() & breaks_rule
+    return with_lookups(tables[table], lookups), is_bad
 
 
 def bad_values(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -92,6 +92,10 @@ class Draft(Snapshot):
         for table in tables:
             self.tables.pop(table, None)
 
+    def clear(self, table: str) -> None:
+        """Keep the table, but without rows."""
+        self.tables[table]["partitions"] = {}
+
     def replace(self, table: str, rows: DataFrame, by: Column | None = None, arranged: bool = False) -> None:
         """Make ``rows`` the whole table."""
         self.drop(table)

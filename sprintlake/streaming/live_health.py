@@ -11,19 +11,17 @@ from sprintlake.operators.health import health_score, is_overdue, risk_level
 from sprintlake.session import in_parallel
 from sprintlake.sources.scratch import materialize
 from sprintlake.sources.store import Draft
-from sprintlake.streaming.sinks import add_counts, keep_current
+from sprintlake.streaming.sinks import KeyedTable, add_counts, keep_current
 
 HEALTH_TABLE = "live_project_health"
-ITEM_TABLE = "latest_items"
-_SCHEMAS = {
-    HEALTH_TABLE: """
-        project_id bigint, task_total bigint, task_done bigint, overdue_tasks bigint, bug_total bigint,
-        bug_resolved bigint, health_score double, risk_level string""",
-    ITEM_TABLE: """
-        topic string, id bigint, sent_at timestamp, partition_no bigint, offset_no bigint, project_id bigint,
-        status string, start_date string""",
-}
+_HEALTH_SCHEMA = """
+    project_id bigint, task_total bigint, task_done bigint, overdue_tasks bigint, bug_total bigint,
+    bug_resolved bigint, health_score double, risk_level string"""
+_ITEM_SCHEMA = """
+    topic string, id bigint, sent_at timestamp, partition_no bigint, offset_no bigint, project_id bigint,
+    status string, start_date string"""
 _ITEM = ["topic", "id"]
+LATEST_ITEMS = KeyedTable("latest_items", _ITEM_SCHEMA, _ITEM)
 
 
 def _project_counts(items: DataFrame, sign: int) -> DataFrame:
@@ -51,31 +49,21 @@ def _newer(candidates: DataFrame, stored: DataFrame) -> DataFrame:
     return candidates.join(known, _ITEM, "left").where(later).drop("known")
 
 
-def _upsert(stored: DataFrame, newer: DataFrame) -> DataFrame:
-    return stored.join(newer, _ITEM, "left_anti").unionByName(newer)
-
-
-def start_live_health(
-    records: DataFrame, output: str, interval: str | None = None, buckets: int | None = None
-) -> StreamingQuery:
-    """Keep ``ITEM_TABLE`` and ``HEALTH_TABLE`` in the store at ``output``.
+def start_live_health(records: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
+    """Keep ``LATEST_ITEMS`` and ``HEALTH_TABLE`` in the store at ``output``.
 
     Projects are never recounted: a newer message takes away what its item contributed before and adds what
-    it contributes now, which also moves an item between projects. Items are spread over ``buckets``
-    (fixed by the first run, by default one per core), and only the buckets that change are rewritten.
+    it contributes now, which also moves an item between projects.
     """
-    buckets = buckets or records.sparkSession.sparkContext.defaultParallelism
 
     def update(batch: DataFrame, draft: Draft) -> None:
-        bucket = F.pmod(F.xxhash64("id"), F.lit(draft.notes.setdefault("item_buckets", buckets)))
         messages = read_messages(batch, WORK_TOPICS, "id", "project_id", "status", "start_date")
         candidates = materialize(latest_messages(messages))
-        touched = draft.touched(ITEM_TABLE, candidates, bucket)
-        stored = draft.read(ITEM_TABLE, touched).join(candidates, _ITEM, "left_semi")
-        stored = materialize(stored) if touched else stored
+        stored = materialize(LATEST_ITEMS.read(draft).join(candidates, _ITEM, "left_semi"))
         newer = _newer(candidates, stored)
         health = _adjusted(draft.read(HEALTH_TABLE), added=newer, removed=stored.join(newer, _ITEM, "left_semi"))
-        upsert = partial(draft.merge, ITEM_TABLE, newer, bucket, _upsert)
-        in_parallel(batch.sparkSession, [upsert, partial(draft.replace, HEALTH_TABLE, health)])
+        writes = [partial(LATEST_ITEMS.upsert, draft, newer), partial(draft.replace, HEALTH_TABLE, health)]
+        in_parallel(batch.sparkSession, writes)
 
-    return keep_current(records, output, HEALTH_TABLE, _SCHEMAS, update, interval)
+    tables = {HEALTH_TABLE: _HEALTH_SCHEMA, **LATEST_ITEMS.schemas}
+    return keep_current(records, output, HEALTH_TABLE, tables, update, interval)

@@ -8,6 +8,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from sprintlake.plans.catalog import sql_definitions
@@ -24,6 +25,7 @@ from sprintlake.streaming import (
     triage,
     window_metrics,
 )
+from sprintlake.streaming.sinks import KeyedTable
 from tests.support import arrow_table, assert_matches_sql, assert_same_rows, stopping_before_commit, tuples
 
 NOON = datetime(2025, 6, 30, 12)
@@ -158,6 +160,17 @@ def test_task_changes_in_any_order_give_the_same_table(spark, tmp_path, awkward,
     assert_matches_sql(task_changes.read_live_tasks(feed.store), awkward_dir, sql_definitions()["stream_task_changes"])
 
 
+def test_a_task_update_rewrites_only_its_chunk(spark, tmp_path, awkward, awkward_dir):
+    feed = Feed(spark, tmp_path, "change_requests")
+    start = partial(task_changes.start_task_changes, tasks=read_table(spark, awkward_dir, "tasks"), chunk_rows=100)
+    feed.run(start)
+    before = set(feed.store.snapshot().locations(task_changes.LIVE_TASKS))
+    request = {"seq": 1, "entity": "task", "op": "update", "item_id": awkward["tasks"][0]["id"], "changed_at": NOON}
+    feed.run(start, [request | {"body": '{"status": "paused"}'}])
+    after = set(feed.store.snapshot().locations(task_changes.LIVE_TASKS))
+    assert len(before) == len(after) == 7 and len(after - before) == 1
+
+
 def test_tables_exist_before_the_first_message(feed):
     feed.run(counters.start_hourly_counters)
     assert counters.read_hourly_counters(feed.store.snapshot()).isEmpty()
@@ -210,6 +223,19 @@ def test_a_late_message_corrects_the_transitions_around_it(feed):
     assert counted() == [(13, "todo", "doing", 1), (14, "doing", "done", 1)]
 
 
+def test_a_keyed_table_is_current_after_each_upsert_but_rarely_rewritten(spark, feed):
+    table, store = KeyedTable("pairs", "id bigint, step int", ["id"], fold_every=3), feed.store
+    store.create_missing(table.schemas)
+    expected, versions_of_main = {}, set()
+    for step in range(6):
+        with store.commit() as draft:
+            table.upsert(draft, spark.range(step % 4, step + 2).withColumn("step", F.lit(step)))
+        expected |= dict.fromkeys(range(step % 4, step + 2), step)
+        assert tuples(table.read(store.snapshot())) == sorted(expected.items())
+        versions_of_main.update(draft.locations("pairs"))
+    assert len(versions_of_main) == 2
+
+
 def test_an_item_moves_between_projects_and_an_older_message_does_not_move_it_back(feed):
     for offset, (minutes, project) in enumerate([(0, 10), (9, 20), (5, 10)]):
         feed.run(live_health.start_live_health, [message(offset, minutes, id=1, project_id=project)])
