@@ -15,6 +15,8 @@ from sprintlake.changes.entities import ENTITIES, OPERATIONS
 from sprintlake.jobs import assistant, audit, changes, dashboard, load, marts, publish, training
 from sprintlake.plans.catalog import all_queries
 from sprintlake.session import build_session
+from sprintlake.sources.files import stream_files
+from sprintlake.sources.jdbc import JdbcTables
 from sprintlake.sources.schemas import SCHEMAS
 from sprintlake.sources.store import Store
 from sprintlake.sources.tables import read_source
@@ -47,6 +49,8 @@ def _options() -> dict[str, dict]:
     summaries = (f"{name}: {query.__doc__}" for name, query in queries.items())
     return {
         "source": {"help": "a Parquet folder, a store or a JDBC URL"},
+        "prefix": {"help": "what the names of the database's tables start with"},
+        "connections": {"type": int, "help": "how many key ranges of a database table to read at a time"},
         "store": {"help": "the folder that results are kept in"},
         "topics": {"help": "a topic folder, or kafka://<servers>[/<topic prefix>]"},
         "models": {"help": "the folder of the model registry"},
@@ -77,8 +81,14 @@ def _consumer(summary: str, start: Callable[..., StreamingQuery], required: str
     return Command(summary, run, f"topics store {required}", f"interval {optional}")
 
 
+def _load(spark: SparkSession, source: str, store: str, **database: object) -> DataFrame:
+    if database and not source.startswith("jdbc:"):
+        raise ValueError("a table prefix and connections only apply to a JDBC source")
+    return load.load_entity_tables(spark, JdbcTables(spark, source, **database) if database else source, store)
+
+
 def _follow_task_changes(spark: SparkSession, source: str, requests: str, store: str, **arguments: object) -> None:
-    stream = spark.readStream.schema(SCHEMAS["change_requests"]).parquet(requests)
+    stream = stream_files(spark, requests, SCHEMAS["change_requests"])
     task_changes.start_task_changes(stream, store, *read_source(spark, source, "tasks"), **arguments).awaitTermination()
 
 
@@ -103,7 +113,7 @@ def _query(spark: SparkSession, query: str, source: str, store: str | None = Non
 
 
 COMMANDS = {
-    "load": Command("copy the tracker tables into a store", load.load_entity_tables, "source store"),
+    "load": Command("copy the tracker tables into a store", _load, "source store", "prefix connections"),
     "export": Command("write stored tables to a database", load.export_tables, "store url tables", "mode"),
     "full-marts": Command("rebuild the main marts", marts.refresh_full_marts, "source store", "run_date run_id"),
     "light-marts": Command("rebuild the three small marts", marts.refresh_light_marts, "source store"),

@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from sprintlake.session import no_rows
-from sprintlake.sources.files import Folder, OwnFolder
+from sprintlake.sources.files import Folder, OwnFolder, stream_files
 
 DELIVERY = "delivery"
 
@@ -61,4 +61,4 @@ class AppendTable:
     def stream(self, **options: object) -> DataFrame:
         """All rows, from the earliest on, as a stream. ``options`` are those of Spark's file source."""
         self._folder.create()
-        return self._spark.readStream.load(self._folder.location, self._format, self._schema, **options)
+        return stream_files(self._spark, self._folder.location, self._schema, self._format, **options)

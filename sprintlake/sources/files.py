@@ -1,8 +1,20 @@
-"""The few folder operations that the sinks need, on any file system that Spark can read."""
+"""The few folder operations that sources and sinks need, on any file system that Spark can read."""
 
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# A large backlog is worked off in batches of this size, so that a failure costs one batch and not all of it.
+BATCH_BYTES = 64 << 30
+
+
+def stream_files(
+    spark: SparkSession, location: str, schema: str, file_format: str = "parquet", **options: object
+) -> DataFrame:
+    """The files at ``location``, from the oldest on, as a stream. ``options`` are those of Spark's file source."""
+    if "maxFilesPerTrigger" not in options:
+        options.setdefault("maxBytesPerTrigger", BATCH_BYTES)
+    return spark.readStream.load(location, file_format, schema, **options)
 
 
 class Folder:

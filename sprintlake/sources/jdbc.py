@@ -5,7 +5,7 @@ Credentials belong in ``options`` or the URL; the JDBC library of the database m
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sprintlake.sources.schemas import check_schema, column_types
@@ -49,7 +49,7 @@ class JdbcTables:
         return self._spark.read.load(format="jdbc", **self._options, **options)
 
 
-def _as_utc(column: str):
+def _as_utc(column: str) -> Column:
     return F.concat(F.col(column).cast("string"), F.lit("Z")).cast("timestamp")
 
 

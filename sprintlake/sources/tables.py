@@ -6,6 +6,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 
 from sprintlake.session import in_parallel
+from sprintlake.sources.files import stream_files
 from sprintlake.sources.jdbc import JdbcTables
 from sprintlake.sources.schemas import SCHEMAS, check_schema
 from sprintlake.sources.store import Store
@@ -58,4 +59,4 @@ def read_tables(spark: SparkSession, folder: str, *tables: str) -> list[DataFram
 def stream_table(spark: SparkSession, folder: str, table: str, **options: object) -> DataFrame:
     """One table of a Parquet folder as a stream of its files. ``options`` are those of Spark's file source."""
     # The file source refuses the path of a single file, but takes a pattern that matches only that file.
-    return spark.readStream.schema(SCHEMAS[table]).options(**options).parquet(f"{folder}/{{{table}.parquet}}")
+    return stream_files(spark, f"{folder}/{{{table}.parquet}}", SCHEMAS[table], **options)

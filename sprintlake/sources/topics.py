@@ -18,6 +18,7 @@ TOPICS = ("tasks", "bugs", "projects", "events")
 RECORD_COLUMNS = tuple(column_types("topic_records"))
 RECORD_IDENTITY = ("topic", "partition_no", "offset_no")
 _KAFKA_SCHEME = "kafka://"
+_KAFKA_BATCH_RECORDS = 200_000_000
 
 
 class Topics(Protocol):
@@ -70,7 +71,13 @@ class KafkaTopics:
         self.to_kafka(messages, delivery).write.save(format="kafka", **self._options)
 
     def stream(self, **options: object) -> DataFrame:
-        subscription = {"subscribe": ",".join(self._prefix + topic for topic in TOPICS), "startingOffsets": "earliest"}
+        subscription = {
+            "subscribe": ",".join(self._prefix + topic for topic in TOPICS),
+            "startingOffsets": "earliest",
+            "maxOffsetsPerTrigger": _KAFKA_BATCH_RECORDS,
+            # Topics have few partitions; this lets several tasks share each of them.
+            "minPartitions": self._spark.sparkContext.defaultParallelism,
+        }
         return self.from_kafka(self._spark.readStream.load(format="kafka", **(subscription | self._options | options)))
 
     def to_kafka(self, messages: DataFrame, delivery: str) -> DataFrame:

@@ -189,6 +189,17 @@ def test_ridge_equals_its_closed_form(spark, source):
     assert sales.ridge(penalty, len(rows), label.std()).fit(vectors).coefficients.toArray() == pytest.approx(expected)
 
 
+@pytest.mark.parametrize("name", training.MODELS)
+def test_awkward_rows_all_get_a_finite_answer(spark, awkward_dir, as_if_large, name):
+    module, tables = training.MODELS[name]
+    inputs, dated = read_tables(spark, awkward_dir, *tables), (SNAPSHOT_DAY,) if name == sales.NAME else ()
+    model = module.train(*inputs, trees=2)
+    by_model, by_rule = (module.predict(*inputs, chosen, *dated).toPandas() for chosen in (model, None))
+    assert model.trained and sorted(by_model.iloc[:, 0]) == sorted(by_rule.iloc[:, 0])
+    answers = by_model.drop(columns=list(severity.PROBABILITIES), errors="ignore")
+    assert answers.notna().all(axis=None) and np.isfinite(answers.select_dtypes("number")).all(axis=None)
+
+
 def few_examples(folder, count: int) -> str:
     return write_tables(
         folder,
