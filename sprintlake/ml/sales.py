@@ -102,7 +102,7 @@ def predict(deals: DataFrame, model: TrainedModel | None, run_date: date) -> Dat
         "deal_id",
         round_half_away(F.col("predicted"), 2).alias("predicted_amount"),
         F.lit(CONFIDENCE).alias("confidence"),
-        F.lit(model.version).cast("string").alias("model_version"),
+        F.lit(model.version or "unregistered").alias("model_version"),
         F.lit("ml_model").alias("method"),
     )
 
