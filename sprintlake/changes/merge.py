@@ -55,7 +55,9 @@ def net_changes(edits: DataFrame, entity: Entity) -> DataFrame:
         f"{pick}(IF({test}, struct(seq, {value} AS value), NULL)) AS {name}"
         for name, (pick, test, value) in folds.items()
     )
-    parsed = json_fields.with_json_object(edits.where(F.col("entity") == entity.name), "body", entity.on_update)
+    # The body of a delete is never validated, so it must not be read.
+    own = edits.where(F.col("entity") == entity.name).withColumn("body", F.expr("IF(op = 'update', body, NULL)"))
+    parsed = json_fields.with_json_object(own, "body", entity.on_update)
     return parsed.groupBy(F.col("target").alias("id")).agg(
         F.expr("bool_or(op = 'delete') AS deleted"), F.expr(f"struct({', '.join(parts)}) AS change")
     )

@@ -1,6 +1,6 @@
 """Calendar arithmetic in UTC, whatever the time zone of the session."""
 
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +16,11 @@ def moment(value: datetime) -> Column:
     return F.lit(value if value.tzinfo else value.replace(tzinfo=UTC))
 
 
+def end_of(day: date) -> Column:
+    """The midnight that ends ``day``. Unlike a test on :func:`utc_date`, a comparison with it reaches the scan."""
+    return moment(datetime(day.year, day.month, day.day) + timedelta(days=1))
+
+
 def micros_between(start: Column | str, end: Column | str) -> Column:
     """Microseconds from ``start`` to ``end``; divide by one of this module's units for fractions of it."""
     return F.unix_micros(end) - F.unix_micros(start)
@@ -48,4 +53,5 @@ def utc_text(time: Column | str, pattern: str) -> Column:
 
     ``date_format`` always uses the session's zone, whereas the CSV writer can be given one.
     """
-    return F.to_csv(F.struct(time), {"timestampFormat": pattern, "timeZone": "UTC"})
+    text = F.to_csv(F.struct(time), {"timestampFormat": pattern, "timeZone": "UTC"})
+    return F.when(F.isnotnull(time), text).otherwise("")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sprintlake.functions.numbers import band, clamp, round_half_away
-from sprintlake.functions.times import utc_date
+from sprintlake.functions.times import end_of, utc_date
 from sprintlake.functions.values import recode
 
 
@@ -158,8 +158,8 @@ def score_trend(marks: DataFrame, last_day: date, spans: Sequence[int] = (7, 30)
 
     A day has an index only if all dimensions were marked on it.
     """
-    first_day = last_day - timedelta(days=max(spans) - 1)
-    recent = marks.withColumn("day", utc_date("scored_at")).where(F.col("day").between(first_day, last_day))
+    since, scored_at = end_of(last_day - timedelta(days=max(spans))), F.col("scored_at")
+    recent = marks.where((scored_at >= since) & (scored_at < end_of(last_day))).withColumn("day", utc_date(scored_at))
     ends = (
         current_scores(recent, card, per=("project_id", "day"))
         .withColumn("span_days", F.explode(F.lit(list(spans))))

@@ -9,7 +9,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sprintlake.functions.times import DAY, micros_between, moment, month_start, utc_date, utc_text, week_start
+from sprintlake.functions.times import DAY, end_of, micros_between, moment, month_start, utc_date, utc_text, week_start
 from sprintlake.operators.joins import union_all
 
 
@@ -76,8 +76,8 @@ def throughput_summary(throughput: DataFrame) -> DataFrame:
 
 def _created_through(rows: DataFrame, last_day: date, earliest: date) -> DataFrame:
     """The rows created up to ``last_day`` with their ``day``; older rows than ``earliest`` get that day."""
-    end = moment(datetime.combine(last_day + timedelta(days=1), datetime.min.time()))
-    return rows.where(F.col("created_at") < end).withColumn("day", F.greatest(utc_date("created_at"), F.lit(earliest)))
+    day = F.greatest(utc_date("created_at"), F.lit(earliest))
+    return rows.where(F.col("created_at") < end_of(last_day)).withColumn("day", day)
 
 
 def snapshot_deltas(

@@ -39,8 +39,11 @@ LINKS = {
     **dict.fromkeys(("assigned_to", "created_by", "pm_id", "user_id"), "users"),
 }
 SIZES = dict(departments=25, users=60, products=30, projects=40, stories=150, tasks=700, bugs=400, activities=250)
-NEVER_NULL = {"name", "title", "code", "account", "realname", "role", "action"}
-NEVER_NULL |= {"tasks.project_id", "stories.product_id"}
+NEVER_NULL = {
+    *("id", "name", "title", "code", "account", "realname", "role", "action", "tasks.project_id", "stories.product_id"),
+    *("topic", "partition_no", "offset_no", "sent_at", "seq", "entity", "op", "changed_at", "change_requests.user_id"),
+    *("score_id", "card", "dimension", "scored_at", "deal_id", "conv_id"),
+}
 BROKEN_JSON = (None, "", "null", "[]", "7", "ping", '[{"id": 1}]', '{"id": 1} trailing', "{'id': 1}")
 DIMENSIONS = {
     "innovation": "tech_complexity rd_activity quality_level efficiency team_capability achievement_value Efficiency",
@@ -49,6 +52,18 @@ DIMENSIONS = {
 }
 
 
+def is_optional(table: str, column: str) -> bool:
+    return not {column, f"{table}.{column}"} & NEVER_NULL
+
+
+def stripped(tracker: dict[str, list[dict]]) -> dict[str, list[dict]]:
+    """The same rows with a null in every optional column."""
+    return {
+        table: [{column: value for column, value in row.items() if not is_optional(table, column)} for row in rows]
+        for table, rows in tracker.items()
+    }
+
+
 class AwkwardTracker:
     def __init__(self, seed: int):
         self.random = random.Random(seed)
@@ -83,7 +98,7 @@ class AwkwardTracker:
         return SNAPSHOT_TIME - timedelta(hours=hours, microseconds=self.random.choice((0, 0, 1, -1)))
 
     def value(self, table: str, column: str, kind: str) -> object:
-        if not {column, f"{table}.{column}"} & NEVER_NULL and self.chance(0.12):
+        if is_optional(table, column) and self.chance(0.12):
             return None
         if column in LINKS:
             return self.link(LINKS[column])
@@ -145,7 +160,7 @@ class AwkwardTracker:
             "project_id": None if self.chance(0.1) else self.link("projects"),
             "user_id": self.link("users"),
             "changed_at": self.time(),
-            "body": None if op == "delete" else self.as_json(body),
+            "body": self.random.choice((None, '{"assigned_to": "n/a"}')) if op == "delete" else self.as_json(body),
         }
 
     def marks(self) -> list[dict]:

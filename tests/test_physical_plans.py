@@ -47,6 +47,11 @@ def test_the_sync_mark_reaches_the_scan(spark, data_dir, plan_of):
     assert "GreaterThan(id,500), LessThanOrEqual(id,900)" in plan_of(incremental_extract(tasks, 500, 900))
 
 
+@pytest.mark.parametrize("name, time", [("score_trend", "scored_at"), ("daily_throughput", "finished_date")])
+def test_time_ranges_reach_the_scan(plan_of, name, time):
+    assert f"GreaterThanOrEqual({time}," in plan_of(name)
+
+
 @pytest.mark.parametrize("name", ["task_hourly", "feed_drift"])
 def test_a_message_is_parsed_once(plan_of, name):
     assert plan_of(name).count("from_json") == 1
