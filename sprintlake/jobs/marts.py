@@ -2,12 +2,14 @@
 
 import logging
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sprintlake.ml.features import training_examples
 from sprintlake.operators import distributions, health, members, trends
 from sprintlake.operators.joins import union_all
+from sprintlake.session import in_parallel
 from sprintlake.sources.store import Store
 from sprintlake.sources.tables import Tables, read_source
 
@@ -33,16 +35,15 @@ def refresh_full_marts(
     from columnar files than caching the inputs.
     """
     projects, tasks, bugs, users = read_source(spark, source, "projects", "tasks", "bugs", "users")
+    marts = {
+        "project_health": health.project_health(projects, tasks, bugs, run_date),
+        "member_performance": members.member_performance(users, tasks, bugs, run_date),
+        "bug_severity_stats": distributions.bug_severity_stats(bugs),
+        "weekly_trends": trends.weekly_trends(tasks, bugs),
+    }
     with Store(spark, store).commit() as draft:
-        draft.replace_all(
-            {
-                "project_health": health.project_health(projects, tasks, bugs, run_date),
-                "member_performance": members.member_performance(users, tasks, bugs, run_date),
-                "bug_severity_stats": distributions.bug_severity_stats(bugs),
-                "weekly_trends": trends.weekly_trends(tasks, bugs),
-            }
-        )
-        draft.put("training_examples", training_examples(tasks, bugs), run_id or run_date.isoformat())
+        add_examples = partial(draft.put, "training_examples", training_examples(tasks, bugs), run_id or str(run_date))
+        in_parallel(spark, [add_examples, partial(draft.replace_all, marts)])
     return union_all(
         draft.read(mart).selectExpr(
             f"'{mart}' AS mart", "count(*) AS row_count", f"zeroifnull(sum({items})) AS item_count"
