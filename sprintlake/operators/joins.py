@@ -1,9 +1,11 @@
 """Joining a large table to lookups when a single key may hold much of it."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A key with more rows than this is split into pieces of about this size, up to MOST_PIECES of them.
@@ -30,31 +32,60 @@ def with_lookups(rows: DataFrame, lookups: Mapping[str, DataFrame], row_id: str
 
     A lookup has at most one row per key. A small one is broadcast. For a large one, the heaviest keys of
     ``rows`` (null included) are salted by ``row_id`` and only their lookup rows are repeated, so that no
-    task receives a whole hot key.
+    task receives a whole hot key. One pass over ``rows`` finds the hot keys of all large lookups.
     """
+    large = [key for key, lookup in lookups.items() if not fits_broadcast(lookup)]
+    hot = _hot_keys(_key_counts(rows, large)) if large else None
     joined = rows
     for key, lookup in lookups.items():
-        columns = [*joined.columns, *(column for column in lookup.columns if column != key)]
-        if fits_broadcast(lookup):
-            joined = joined.join(F.broadcast(lookup), key, "left")
+        if key in large:
+            joined = _salted_join(joined, lookup, key, row_id, hot)
         else:
-            joined = _salted_join(joined, lookup, key, row_id, _hot_keys(rows, key))
-        joined = joined.select(columns)
+            joined = _left_join(joined, F.broadcast(lookup), [key])
     return joined
 
 
-def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
-    heavy = rows.groupBy(F.col(key).alias("hot_key")).count().where(F.col("count") > ROWS_PER_PIECE)
+def with_counted_lookup(rows: DataFrame, lookup: DataFrame, key: str, count: str, row_id: str) -> DataFrame:
+    """Like :func:`with_lookups`, for a lookup whose ``count`` column already says how many rows have its key."""
+    if fits_broadcast(lookup):
+        return _left_join(rows, F.broadcast(lookup), [key])
+    counts = lookup.select(F.lit(key).alias("key"), _key_hash(rows, key).alias("hot_hash"), F.col(count).alias("count"))
+    return _salted_join(rows, lookup, key, row_id, _hot_keys(counts))
+
+
+def _key_hash(rows: DataFrame, key: str) -> Column:
+    """Stands for keys of any type. A key that shares a hot key's hash is merely salted too, on both sides."""
+    return F.xxhash64(F.col(key).try_cast(rows.schema[key].dataType))
+
+
+def _key_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    each = (F.struct(F.lit(key).alias("key"), _key_hash(rows, key).alias("hot_hash")) for key in keys)
+    return rows.select(F.inline(F.array(*each))).groupBy("key", "hot_hash").count()
+
+
+def _hot_keys(counts: DataFrame) -> pa.Table:
+    """The short list is fetched once, so that the plan behind it does not run again for each side of a join."""
+    heavy = counts.where(F.col("count") > ROWS_PER_PIECE)
     pieces = F.least(F.ceil(F.col("count") / ROWS_PER_PIECE), F.lit(MOST_PIECES))
-    heaviest = heavy.orderBy(F.desc("count"), "hot_key").limit(MOST_HOT_KEYS)
-    return F.broadcast(heaviest.select("hot_key", pieces.alias("pieces")))
+    heaviest = heavy.orderBy(F.desc("count"), "key", "hot_hash").limit(MOST_HOT_KEYS)
+    listed = heaviest.select("key", "hot_hash", pieces.alias("pieces")).toArrow()
+    return listed.group_by(["key", "hot_hash"]).aggregate([("pieces", "max")])
 
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, key: str, row_id: str, hot: DataFrame) -> DataFrame:
-    is_hot = F.col(key).eqNullSafe(F.col("hot_key"))
-    pieces = F.coalesce("pieces", F.lit(1))
+def _salted_join(rows: DataFrame, lookup: DataFrame, key: str, row_id: str, hot_keys: pa.Table) -> DataFrame:
+    own = hot_keys.filter(pc.field("key") == key).select(["hot_hash", "pieces_max"])
+    if not own.num_rows:
+        return _left_join(rows, lookup, [key])
+    hot = F.broadcast(rows.sparkSession.createDataFrame(own))
+    is_hot = _key_hash(rows, key) == F.col("hot_hash")
+    pieces = F.coalesce("pieces_max", F.lit(1))
     one_salt = F.pmod(F.xxhash64(row_id), pieces)
     every_salt = F.explode(F.sequence(F.lit(0), pieces - 1))
     left = rows.join(hot, is_hot, "left").select(*rows.columns, one_salt.alias("salt"))
     right = lookup.join(hot, is_hot, "left").select(*lookup.columns, every_salt.alias("salt"))
-    return left.join(right, [key, "salt"], "left")
+    return _left_join(left, right, [key, "salt"]).drop("salt")
+
+
+def _left_join(rows: DataFrame, lookup: DataFrame, keys: list[str]) -> DataFrame:
+    added = (column for column in lookup.columns if column not in keys)
+    return rows.join(lookup, keys, "left").select(*rows.columns, *added)

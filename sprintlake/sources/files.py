@@ -65,11 +65,14 @@ class Folder:
             stream.close()
 
     def write_text(self, name: str, text: str) -> None:
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Create a file in one step; an existing one is never replaced."""
         unfinished = f"_unfinished-{uuid4().hex}"
         stream = self._fs.create(self._path(unfinished), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move(unfinished, name)
