@@ -195,7 +195,8 @@ def _word_counts(bigrams: DataFrame) -> DataFrame:
 def _unigram_level(words: pd.DataFrame, totals: dict, smoothing: Smoothing) -> dict[str, np.ndarray]:
     """Each class's probability of the words. What telling words leave is dealt out by the shared counts."""
     total, kinds = totals["shared_before"]
-    shared = smoothing.interpolate(words["shared_before"].to_numpy(), total, kinds, 1 / (kinds + 1))
+    # The lowest level is uniform over the words seen, the start of a text and the unknown word.
+    shared = smoothing.interpolate(words["shared_before"].to_numpy(), total, kinds, 1 / (kinds + 2))
     toxic, ordinary = (words[f"{name}_before"].to_numpy() for name in CLASSES)
     telling = smoothing.is_telling(toxic, ordinary, toxic, totals["toxic_before"][0] / totals["ordinary_before"][0])
     level = {}
