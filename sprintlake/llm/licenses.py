@@ -98,7 +98,8 @@ def _shingles(first: Column, last: Column) -> Column:
 def _known_templates(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> tuple[DataFrame, list[int]]:
     """The numbered templates with their words and shingles, and how many shingles each has."""
     numbered = ((number, *template) for number, template in enumerate(templates))
-    known = literal_table(spark, numbered, "template int, license string, text string").withColumn("words", _words("text"))
+    known = literal_table(spark, numbered, "template int, license string, text string")
+    known = known.withColumn("words", _words("text"))
     sizes = [size for (size,) in known.select(_last_shingle() + 1).collect()]
     if not sizes or any(size is None or size < 1 for size in sizes):
         raise ValueError(f"there must be templates, each of at least {SHINGLE_WORDS} words")
@@ -115,7 +116,7 @@ def _with_signatures(rows: DataFrame, width: int, bands: Bands, kept: Sequence[s
     Shingles are hashed once, to 31 bits. Each MinHash function multiplies those by an odd number modulo 2 ** 32.
     """
     places = (F.least(F.col("start") + step, _last_shingle()) for step in range(width))
-    hashes = {f"hash_{step}": F.shiftrightunsigned(F.xxhash64(*_shingle_words(at)), 33) for step, at in enumerate(places)}
+    hashes = {f"hash_{n}": F.shiftrightunsigned(F.xxhash64(*_shingle_words(at)), 33) for n, at in enumerate(places)}
     # A generator of one row makes the hashes values, so that they are not computed again for every band.
     hashed = rows.select(*kept, F.inline(F.array(F.struct(*(value.alias(name) for name, value in hashes.items())))))
     draw = Random(0)
@@ -141,7 +142,8 @@ def _retrieve(texts: DataFrame, parts: DataFrame, bands: Bands, min_containment:
     collisions = _with_signatures(windows, 2 * STRIDE, bands, [*KEY, "start"]).join(parts, "signature")
     origin, slack = F.col("start") - F.col("offset"), F.ceil(F.col("length") * (1 - min_containment)) + STRIDE
     first, last = F.greatest(origin - slack, F.lit(0)), origin + F.col("length") + STRIDE + slack
-    return collisions.select(*KEY, "template", first.cast("int").alias("first"), last.cast("int").alias("last")).distinct()
+    bounds = first.cast("int").alias("first"), last.cast("int").alias("last")
+    return collisions.select(*KEY, "template", *bounds).distinct()
 
 
 def _verify(texts: DataFrame, stretches: DataFrame, known: DataFrame) -> DataFrame:

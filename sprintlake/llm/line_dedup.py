@@ -77,8 +77,8 @@ def _first_lines(texts: DataFrame, threshold: Fraction) -> DataFrame:
     counts = np.zeros(RARITY_SLOTS, np.float32)
     counts[totals[0].to_numpy()] = totals[1].to_numpy()
     describe = partial(_describe_lines, texts.sparkSession.sparkContext.broadcast(counts), threshold)
-    schema = f"{KEY_SCHEMA}, line_no int, digest bigint, size int, low_bits bigint, high_bits bigint, prefix array<bigint>"
-    lines = texts.select(*KEY, "text").mapInArrow(describe, schema)
+    description = "digest bigint, size int, low_bits bigint, high_bits bigint, prefix array<bigint>"
+    lines = texts.select(*KEY, "text").mapInArrow(describe, f"{KEY_SCHEMA}, line_no int, {description}")
     firsts = lines.groupBy("digest", *_SKETCH, "prefix").agg(F.min(F.struct(*_PLACE)).alias("place"))
     ordered = firsts.select("place.*", *_SKETCH, "prefix").repartitionByRange(*_PLACE).sortWithinPartitions(*_PLACE)
     return finish_step(ordered.withColumn("line", F.monotonically_increasing_id()))
@@ -129,11 +129,13 @@ def _verified(pairs: DataFrame, sets: DataFrame, texts: DataFrame, threshold: Fr
     involved = pairs.select(F.explode(F.array("line", "earlier")).alias("line")).distinct()
     places = finish_step(sets.select("line", *_PLACE).join(involved, "line", "left_semi"))
     wanted = places.groupBy(*KEY).agg(F.collect_list(F.struct("line", "line_no")).alias("wanted"))
-    split = texts.join(broadcast_if_few(wanted, places.count()), KEY).select("wanted", F.split("text", "\n").alias("lines"))
-    lines = split.select("wanted", F.explode(F.array("lines")).alias("lines")).select("lines", F.inline("wanted"))
-    contents = finish_step(lines.select("line", lower_ascii(F.get("lines", F.col("line_no"))).alias("own")).distinct())
-    both = with_lookups(pairs.withColumn("pair", F.xxhash64("line", "earlier")), {
-        "line": contents, "earlier": contents.toDF("earlier", "other")}, "pair")
+    holding = texts.join(broadcast_if_few(wanted, places.count()), KEY)
+    # A generator of one row makes the split a value, so that it is not done again for every wanted line.
+    split = holding.select("wanted", F.explode(F.array(F.split("text", "\n"))).alias("lines"))
+    content = lower_ascii(F.get("lines", F.col("line_no"))).alias("own")
+    contents = finish_step(split.select("lines", F.inline("wanted")).select("line", content).distinct())
+    lookups = {"line": contents, "earlier": contents.toDF("earlier", "other")}
+    both = with_lookups(pairs.withColumn("pair", F.xxhash64("line", "earlier")), lookups, "pair")
     tokens = both.select("line", _tokens("own").alias("own"), _tokens("other").alias("other"))
     common, total = F.size(F.array_intersect("own", "other")).cast("bigint"), F.size(F.array_union("own", "other"))
     similar = common * threshold.denominator >= total.cast("bigint") * threshold.numerator
@@ -153,7 +155,9 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     yield pa.record_batch({"slot": slots.astype(np.int32), "n": counts[slots]})
 
 
-def _describe_lines(counts: Broadcast, threshold: Fraction, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _describe_lines(
+    counts: Broadcast, threshold: Fraction, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Per line with tokens: its set's size and digest, a 128-bit XOR bitmap of it, and its prefix."""
     for batch in batches:
         lines = pc.split_pattern(batch["text"], "\n")
@@ -191,6 +195,7 @@ def _probe(entries: pa.Table, threshold: Fraction, width: int) -> pa.Table:
     entries = entries.sort_by([("group", "ascending"), ("size", "ascending"), ("line", "ascending")])
     column = {name: entries[name].to_numpy() for name in entries.column_names}
     line, size = column["line"], column["size"].astype(np.int64)
+    bitmap = column["low_bits"].view(np.uint64), column["high_bits"].view(np.uint64)
     group, unread = np.cumsum(starts_run(column["group"])) << 32, size - column["position"]
     indexed, probes = np.flatnonzero(column["indexed"]), np.flatnonzero(column["probes"])
     # Length filter: the sizes that can reach the threshold are one range of the group.
@@ -208,7 +213,7 @@ def _probe(entries: pa.Table, threshold: Fraction, width: int) -> pa.Table:
         passed = np.flatnonzero((line[other] < line[own]) & (np.minimum(unread[own], unread[other]) >= overlap))
         own, other, overlap = own[passed], other[passed], overlap[passed]
         # Each bit in which the bitmaps differ stands for at least one token that only one of the sets has.
-        differing = sum(np.bitwise_count((column[half][own] ^ column[half][other]).view(np.uint64)) for half in _SKETCH[1:])
+        differing = sum(np.bitwise_count(half[own] ^ half[other]) for half in bitmap)
         passed = differing <= size[own] + size[other] - 2 * overlap
         own, other = own[passed], other[passed]
         wanted = found[own] + np.arange(len(own)) - np.searchsorted(own, own) < width

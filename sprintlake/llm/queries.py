@@ -124,7 +124,8 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the size of its group of equal texts, and the id that stays of it."""
-    return exact_dedup.find_exact_duplicates(read_corpus_table(spark, folder)).withColumnRenamed("digest", "text_sha256")
+    found = exact_dedup.find_exact_duplicates(read_corpus_table(spark, folder))
+    return found.withColumnRenamed("digest", "text_sha256")
 
 
 def document_tokens(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:

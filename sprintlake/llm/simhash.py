@@ -60,7 +60,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one unchanged row of each group of :func:`find_near_duplicates`: that with the smallest id."""
     _, distinct = _grouped(docs, shingle_words, max_distance)
-    return one_row_each(docs, finish_step(distinct.groupBy("root").agg(F.min("first").alias("first")).select("first.*")))
+    winners = distinct.groupBy("root").agg(F.min("first").alias("first"))
+    return one_row_each(docs, finish_step(winners.select("first.*")))
 
 
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[DataFrame, DataFrame]:

@@ -40,8 +40,10 @@ def encode_documents(docs: DataFrame, model_path: str, verify: bool = True, thre
     def encode(texts: pa.Array) -> pa.StructArray:
         codec = _codec(model.value, threads)
         ids = codec.encode(texts)
-        checks = {"parity": codec.agrees(texts, ids), "round_trip": pc.equal(codec.decode(ids), texts)} if verify else {}
-        return structs(token_ids=ids, n_tokens=pc.list_value_length(ids).cast(pa.int64()), **checks)
+        fields = {"token_ids": ids, "n_tokens": pc.list_value_length(ids).cast(pa.int64())}
+        if verify:
+            fields |= {"parity": codec.agrees(texts, ids), "round_trip": pc.equal(codec.decode(ids), texts)}
+        return structs(**fields)
 
     returns = "token_ids array<int>, n_tokens bigint" + ", parity boolean, round_trip boolean" * verify
     encoded = batch_function(encode, returns)(valid_text())
@@ -103,7 +105,7 @@ class Codec:
         decoded = pa.concat_arrays([self._decode_words(part) for part in _parts(distinct)]).take(words.indices)
         content, bounds = bytes_of(decoded)
         texts = binaries(content, bounds[word_offsets]).cast(pa.string())
-        return pc.replace_substring_regex(texts, "^ ", "", max_replacements=1) if self._model.add_dummy_prefix else texts
+        return pc.replace_substring_regex(texts, "^ ", "") if self._model.add_dummy_prefix else texts
 
     def agrees(self, texts: pa.Array, token_ids: pa.ListArray) -> pa.Array:
         """Whether SentencePiece itself encodes each whole text to these ids."""
@@ -119,8 +121,9 @@ class Codec:
         return pa.array((encoding.ids for encoding in encodings), _IDS)
 
     def _decode_words(self, words: pa.ListArray) -> pa.Array:
-        ids, bounds = words.flatten().to_numpy().tolist(), (words.offsets.to_numpy() - words.offsets[0].as_py()).tolist()
-        return pa.array(self._tokenizer.decode_batch([ids[low:high] for low, high in zip(bounds, bounds[1:])]), pa.string())
+        ids, bounds = words.flatten().to_numpy().tolist(), offsets_of(words.value_lengths().to_numpy()).tolist()
+        sequences = [ids[low:high] for low, high in zip(bounds, bounds[1:])]
+        return pa.array(self._tokenizer.decode_batch(sequences), pa.string())
 
 
 @lru_cache(maxsize=1)

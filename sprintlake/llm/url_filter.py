@@ -50,10 +50,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
 
     top = F.array_max("stack")
     rule = F.concat(F.right("host", F.col("domain_length") - 1), F.left("path", F.shiftright(top, 1)))
-    verdict = F.when(top % 2 == 1, BLOCK).otherwise(ALLOW)
-    ranked = F.when(top.isNotNull(), F.struct(F.length(rule), "domain_length", verdict.alias("verdict"), rule.alias("rule")))
+    verdict = F.when(top % 2 == 1, BLOCK).otherwise(ALLOW).alias("verdict")
+    ranked = F.when(top.isNotNull(), F.struct(F.length(rule), "domain_length", verdict, rule.alias("rule")))
     best = in_rules.groupBy(*urls.columns).agg(F.max(ranked).alias("best"))
-    return best.select("page_id", "host", "path", "best.rule", F.coalesce("best.verdict", F.lit(default)).alias("verdict"))
+    return best.select("page_id", "host", "path", "best.rule", "best.verdict").fillna({"verdict": default})
 
 
 def _reversed(host: Column) -> Column:
