@@ -37,6 +37,11 @@ def utc_date(time: Column | str) -> Column:
     return F.date_from_unix_date((F.unix_micros(floor_time(time, DAY)) / DAY).cast("int"))
 
 
+def zoneless_utc(time: str) -> Column:
+    """What a clock in UTC shows at ``time``, as a timestamp without a zone."""
+    return F.expr(f"TIMESTAMP_NTZ '1970-01-01 00:00:00' + INTERVAL '0.000001' SECOND * unix_micros(`{time}`)")
+
+
 def week_start(time: Column | str) -> Column:
     """The Sunday on or before the day of ``time``."""
     day = utc_date(time)

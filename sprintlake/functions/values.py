@@ -1,4 +1,4 @@
-"""Counting and translating coded values."""
+"""Counting, translating and digesting values."""
 
 from collections.abc import Mapping
 
@@ -15,3 +15,9 @@ def recode(value: Column | str, table: Mapping[object, object], default: object
     """Look ``value`` up in a small fixed ``table``; null and unlisted values give ``default``."""
     entries = F.create_map(*(F.lit(item) for entry in table.items() for item in entry))
     return F.coalesce(F.try_element_at(entries, value), F.lit(default))
+
+
+def row_digest(*columns: str) -> Column:
+    """A SHA-256 of the columns' exact values. It tells null from empty, and is the same in every time zone."""
+    exactly = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timeZone": "UTC"}
+    return F.sha2(F.to_json(F.struct(*columns), exactly), 256)

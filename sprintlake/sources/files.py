@@ -14,6 +14,8 @@ def stream_files(
     """The files at ``location``, from the oldest on, as a stream. ``options`` are those of Spark's file source."""
     if "maxFilesPerTrigger" not in options:
         options.setdefault("maxBytesPerTrigger", BATCH_BYTES)
+    # Spark would skip, without a word, a backfilled file dated over a week before the newest one.
+    options.setdefault("maxFileAge", "36500d")
     return spark.readStream.load(location, file_format, schema, **options)
 
 
@@ -38,6 +40,11 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._path(name))
 
+    def stamp(self, name: str) -> tuple[int, int]:
+        """The time and size of a file or subfolder, which change when it is replaced."""
+        status = self._fs.getFileStatus(self._path(name))
+        return status.getModificationTime(), status.getLen()
+
     def create(self, name: str = "") -> None:
         self._fs.mkdirs(self._path(name))
 
@@ -79,7 +86,7 @@ class Folder:
 
 
 class OwnFolder(Folder):
-    """A folder under a fresh random name. Only such folders, made by this run, are ever removed."""
+    """A folder under a fresh random name. Only folders that this run made are ever removed."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
         self.name = f"{prefix}-{uuid4().hex}"
@@ -91,3 +98,14 @@ class OwnFolder(Folder):
     def remove_on_exit(self) -> None:
         self.create()
         self._fs.deleteOnExit(self._path(""))
+
+
+class OwnCheckpoint(Folder):
+    """A reliable checkpoint of ``rows``, taken here, and the folder that Spark made for it."""
+
+    def __init__(self, rows: DataFrame):
+        self.rows = rows.checkpoint()
+        super().__init__(rows.sparkSession, self.rows._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
+
+    def remove(self) -> None:
+        self._fs.delete(self._path(""), True)

@@ -3,35 +3,43 @@
 Credentials belong in ``options`` or the URL; the JDBC library of the database must be on the class path.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sprintlake.functions.times import zoneless_utc
+from sprintlake.functions.values import row_digest
 from sprintlake.sources.schemas import check_schema, column_types
 
 
 class JdbcTables:
-    """Tracker tables named ``<prefix><table>``, each read over ``connections`` ranges of its key."""
+    """Tracker tables, each read over ``connections`` ranges of its key.
+
+    ``names`` gives the database's own name for any table that it calls differently.
+    """
 
     def __init__(
         self,
         spark: SparkSession,
         url: str,
-        prefix: str = "",
+        names: Mapping[str, str] | None = None,
         connections: int = 16,
         options: Mapping[str, str] | None = None,
     ):
-        self._spark = spark
-        self._prefix = prefix
+        self._names = names or {}
         self._connections = connections
-        self._options = {"url": url, "fetchsize": "10000", "preferTimestampNTZ": "true", **(options or {})}
+        self._load = partial(read_jdbc, spark, url, **(options or {}))
 
     def read(self, table: str) -> DataFrame:
         """The declared columns only, so that others, such as password hashes, never leave the database."""
         declared = column_types(table)
         key = next(column for column, kind in declared.items() if kind == "bigint")
-        name = self._prefix + table
+        name = self._names.get(table, table)
+        check_schema(table, self._load(dbtable=name).schema)
         low, high = self._load(query=f"SELECT MIN({key}) AS low_key, MAX({key}) AS high_key FROM {name}").first()
         rows = self._load(
             dbtable=name,
@@ -40,17 +48,15 @@ class JdbcTables:
             upperBound=high or 0,
             numPartitions=self._connections,
         )
-        check_schema(table, rows.schema)
-        zoneless = [column for column, kind in rows.dtypes if kind == "timestamp_ntz"]
-        rows = rows.withColumns({column: _as_utc(column) for column in zoneless})
         return rows.select(*(F.col(column).cast(kind).alias(column) for column, kind in declared.items()))
 
-    def _load(self, **options: object) -> DataFrame:
-        return self._spark.read.load(format="jdbc", **self._options, **options)
-
 
-def _as_utc(column: str) -> Column:
-    return F.concat(F.col(column).cast("string"), F.lit("Z")).cast("timestamp")
+def read_jdbc(spark: SparkSession, url: str, **options: object) -> DataFrame:
+    """The result of a ``dbtable`` or ``query``, with its zoneless times taken as UTC."""
+    rows = spark.read.load(format="jdbc", **{"url": url, "fetchsize": "10000", "preferTimestampNTZ": "true", **options})
+    zoneless = [column for column, kind in rows.dtypes if kind == "timestamp_ntz"]
+    as_utc = {name: F.concat(rows[name].cast("string"), F.lit("Z")).cast("timestamp") for name in zoneless}
+    return rows.withColumns(as_utc)
 
 
 def write_jdbc(
@@ -70,3 +76,74 @@ def write_jdbc(
         raise ValueError(f"mode must be overwrite or append, not {mode!r}")
     settings = {"truncate": "true", "batchsize": "10000", "numPartitions": str(connections), **(options or {})}
     rows.write.jdbc(url, table, mode, settings)
+
+
+class DatabaseTable:
+    """A database table with one row per ``key``, kept by upserts in SQL that any database understands.
+
+    Databases differ in whether case and trailing blanks tell keys apart, and in how long an indexed text may be.
+    So rows are matched on a digest of their key, in a column of its own. Times are stored as zoneless UTC.
+    """
+
+    KEY_DIGEST = "key_digest"
+
+    def __init__(
+        self, spark: SparkSession, url: str, name: str, key: Sequence[str], options: Mapping[str, str] | None = None
+    ):
+        self._spark, self._url, self._name, self._key = spark, url, name, key
+        self._options = dict(options or {})
+
+    def create_missing(self, schema: str) -> None:
+        """Create the table with the columns of ``schema``, and its unique index, unless they exist."""
+        self._write(self._spark.createDataFrame([], schema).limit(0), self._name, "append")
+        with self._transaction() as connection:
+            about = connection.getMetaData()
+            listed = self._name.upper() if about.storesUpperCaseIdentifiers() else self._name
+            indexes = about.getIndexInfo(connection.getCatalog(), connection.getSchema(), listed, True, True)
+            if not indexes.next():
+                digest = _quoted(connection, self.KEY_DIGEST)
+                connection.createStatement().execute(f"CREATE UNIQUE INDEX {self._name}_key ON {self._name} ({digest})")
+
+    def upsert(self, rows: DataFrame, keep: Sequence[str] = ()) -> None:
+        """Insert the rows with new keys and replace the others, except for the columns to ``keep``.
+
+        The executors fill a staging table, and one transaction moves it over. Repeating that changes nothing.
+        """
+        target, staged = self._name, f"{self._name}_staged"
+        self._write(rows, staged, "overwrite")
+        with self._transaction() as connection:
+            run, quoted = connection.createStatement().execute, partial(_quoted, connection)
+            digest, columns = quoted(self.KEY_DIGEST), ", ".join(map(quoted, [*rows.columns, self.KEY_DIGEST]))
+            stored = f"FROM {target} WHERE {target}.{digest} = {staged}.{digest}"
+            for column in map(quoted, keep):
+                run(f"UPDATE {staged} SET {column} = (SELECT {column} {stored}) WHERE EXISTS (SELECT 1 {stored})")
+            run(f"DELETE FROM {target} WHERE {digest} IN (SELECT {digest} FROM {staged})")
+            run(f"INSERT INTO {target} ({columns}) SELECT {columns} FROM {staged}")
+
+    def read(self) -> DataFrame:
+        return read_jdbc(self._spark, self._url, dbtable=self._name, **self._options).drop(self.KEY_DIGEST)
+
+    def _write(self, rows: DataFrame, table: str, mode: str) -> None:
+        zoneless = {name: zoneless_utc(name) for name, kind in rows.dtypes if kind == "timestamp"}
+        keyed = rows.withColumn(self.KEY_DIGEST, row_digest(*self._key)).withColumns(zoneless)
+        options = {"createTableColumnTypes": f"{self.KEY_DIGEST} VARCHAR(64)", **self._options}
+        write_jdbc(keyed, self._url, table, mode, options=options)
+
+    @contextmanager
+    def _transaction(self) -> Iterator[JavaObject]:
+        java = self._spark._jvm.java
+        properties = java.util.Properties()
+        properties.update(self._options)
+        connection = java.sql.DriverManager.getConnection(self._url, properties)
+        try:
+            connection.setAutoCommit(False)
+            yield connection
+            connection.commit()
+        finally:
+            connection.rollback()
+            connection.close()
+
+
+def _quoted(connection: JavaObject, column: str) -> str:
+    quote = connection.getMetaData().getIdentifierQuoteString()
+    return f"{quote}{column}{quote}"

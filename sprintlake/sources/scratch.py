@@ -7,10 +7,10 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sprintlake.sources.files import OwnFolder
+from sprintlake.sources.files import OwnCheckpoint, OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-_scoped_folders: ContextVar[list[OwnFolder] | None] = ContextVar("scoped_folders", default=None)
+_scoped_folders: ContextVar[list[OwnFolder | OwnCheckpoint] | None] = ContextVar("scoped_folders", default=None)
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
@@ -43,7 +43,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Free the scratch space that the block takes when it ends, so that a long-lived session does not fill up."""
-    folders: list[OwnFolder] = []
+    folders: list[OwnFolder | OwnCheckpoint] = []
     outer = _scoped_folders.set(folders)
     try:
         yield
@@ -53,6 +53,15 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """A reliable checkpoint, which keeps partitions and order, and is freed with the enclosing scope."""
+    ensure_checkpoint_dir(rows.sparkSession)
+    taken, scoped = OwnCheckpoint(rows), _scoped_folders.get()
+    if scoped is not None:
+        scoped.append(taken)
+    return taken.rows
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to scratch space and read them back.
 

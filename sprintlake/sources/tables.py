@@ -1,14 +1,15 @@
 """Reading input tables under their declared schemas."""
 
-from functools import partial
+from collections.abc import Mapping
+from functools import lru_cache, partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sprintlake.session import in_parallel
-from sprintlake.sources.files import stream_files
+from sprintlake.sources.files import Folder, stream_files
 from sprintlake.sources.jdbc import JdbcTables
-from sprintlake.sources.schemas import SCHEMAS, check_schema
+from sprintlake.sources.schemas import SCHEMAS, SchemaError, check_schema
 from sprintlake.sources.store import Store
 
 
@@ -19,26 +20,56 @@ class Tables(Protocol):
 
 
 class ParquetTables:
-    """A folder with one file or subfolder ``<table>.parquet`` per table. Zoneless times mean UTC."""
+    """A folder with one file or subfolder ``<table>.parquet`` per table. Zoneless times mean UTC.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    ``names`` gives the source's own name for any table that it calls differently.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, names: Mapping[str, str] | None = None):
         self._spark = spark
-        self._folder = folder
+        self._folder = Folder(spark, folder)
+        self._names = names or {}
 
     def read(self, table: str) -> DataFrame:
-        """The table, once its files are known to have the declared columns."""
-        check_schema(table, self._spark.read.parquet(f"{self._folder}/{table}.parquet").schema)
-        return read_table(self._spark, self._folder, table)
+        return self._spark.read.schema(SCHEMAS[table]).parquet(self._folder / self._checked_file(table))
+
+    def stream(self, table: str, **options: object) -> DataFrame:
+        """The table as a stream of its files, if it has any yet. ``options`` are those of Spark's file source."""
+        name = self._checked_file(table) if self._folder.children(self._file(table)) else self._file(table)
+        # The file source refuses the path of a single file, but takes a pattern that matches only that file.
+        return stream_files(self._spark, self._folder / f"{{{name}}}", SCHEMAS[table], **options)
+
+    def _file(self, table: str) -> str:
+        return f"{self._names.get(table, table)}.parquet"
+
+    def _checked_file(self, table: str) -> str:
+        """Spark would read a missing column as nulls, so the files are first held against the declared columns."""
+        name = self._file(table)
+        if not self._folder.exists(name):
+            raise SchemaError(f"table {table} is missing: there is no {self._folder / name}")
+        _check_footer(self._spark, self._folder / name, table, self._folder.stamp(name))
+        return name
+
+
+@lru_cache(maxsize=256)
+def _check_footer(spark: SparkSession, location: str, table: str, stamp: tuple[int, int]) -> None:
+    """This takes a Spark job, so a table that has passed is not checked again while its ``stamp`` stays."""
+    check_schema(table, spark.read.parquet(location).schema)
+
 
+def open_tables(spark: SparkSession, source: str | Tables, names: Mapping[str, str] | None = None) -> Tables:
+    """The tables at a JDBC URL, in a store or in a Parquet folder. Tables already open pass through.
 
-def open_tables(spark: SparkSession, source: str | Tables) -> Tables:
-    """The tables at a JDBC URL, in a store or in a Parquet folder. Tables already open pass through."""
+    ``names`` maps tables to what a database or folder calls them, such as ``{"tasks": "tracker_task"}``.
+    """
+    if unknown := sorted(set(names or ()) - set(SCHEMAS)):
+        raise ValueError(f"unknown tables: {', '.join(unknown)}")
     if not isinstance(source, str):
         return source
     if source.startswith("jdbc:"):
-        return JdbcTables(spark, source)
+        return JdbcTables(spark, source, names)
     snapshot = Store(spark, source).snapshot()
-    return snapshot if snapshot.version else ParquetTables(spark, source)
+    return snapshot if snapshot.version else ParquetTables(spark, source, names)
 
 
 def read_source(spark: SparkSession, source: str | Tables, *tables: str) -> list[DataFrame]:
@@ -47,16 +78,19 @@ def read_source(spark: SparkSession, source: str | Tables, *tables: str) -> list
     return in_parallel(spark, [partial(opened.read, table) for table in tables])
 
 
-def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """One table of a Parquet folder, without the Spark job that checking its footer would take."""
-    return spark.read.schema(SCHEMAS[table]).parquet(f"{folder}/{table}.parquet")
+def read_tables(spark: SparkSession, folder: str | Tables, *tables: str) -> list[DataFrame]:
+    """The named tables of a Parquet folder, or of a source that is already open."""
+    opened = ParquetTables(spark, folder) if isinstance(folder, str) else folder
+    return [opened.read(table) for table in tables]
 
 
-def read_tables(spark: SparkSession, folder: str, *tables: str) -> list[DataFrame]:
-    return [read_table(spark, folder, table) for table in tables]
+def read_table(spark: SparkSession, folder: str | Tables, table: str) -> DataFrame:
+    return read_tables(spark, folder, table)[0]
 
 
-def stream_table(spark: SparkSession, folder: str, table: str, **options: object) -> DataFrame:
-    """One table of a Parquet folder as a stream of its files. ``options`` are those of Spark's file source."""
-    # The file source refuses the path of a single file, but takes a pattern that matches only that file.
-    return stream_files(spark, f"{folder}/{{{table}.parquet}}", SCHEMAS[table], **options)
+def stream_table(spark: SparkSession, folder: str | Tables, table: str, **options: object) -> DataFrame:
+    """One table of a Parquet folder as a stream of its files."""
+    opened = ParquetTables(spark, folder) if isinstance(folder, str) else folder
+    if not isinstance(opened, ParquetTables):
+        raise ValueError("only the tables of a Parquet folder can be read as streams")
+    return opened.stream(table, **options)

@@ -19,12 +19,16 @@ RECORD_COLUMNS = tuple(column_types("topic_records"))
 RECORD_IDENTITY = ("topic", "partition_no", "offset_no")
 _KAFKA_SCHEME = "kafka://"
 _KAFKA_BATCH_RECORDS = 200_000_000
+_TIME_HEADER = "sent_at_micros"
 
 
 class Topics(Protocol):
     def send(self, messages: DataFrame, delivery: str) -> None:
         """Publish ``messages``; ``delivery`` labels the attempt, so that a repeat can be recognized."""
 
+    def read(self) -> DataFrame:
+        """The records that all topics hold now."""
+
     def stream(self, **options: object) -> DataFrame:
         """The records of all topics as a stream, by default from the earliest on."""
 
@@ -70,35 +74,45 @@ class KafkaTopics:
     def send(self, messages: DataFrame, delivery: str) -> None:
         self.to_kafka(messages, delivery).write.save(format="kafka", **self._options)
 
+    def read(self) -> DataFrame:
+        return self.from_kafka(self._spark.read.load(format="kafka", **self._subscription()))
+
     def stream(self, **options: object) -> DataFrame:
-        subscription = {
+        settings = {"maxOffsetsPerTrigger": _KAFKA_BATCH_RECORDS} | self._subscription() | options
+        return self.from_kafka(self._spark.readStream.load(format="kafka", **settings))
+
+    def _subscription(self) -> dict[str, object]:
+        return {
             "subscribe": ",".join(self._prefix + topic for topic in TOPICS),
             "startingOffsets": "earliest",
-            "maxOffsetsPerTrigger": _KAFKA_BATCH_RECORDS,
+            "includeHeaders": True,
             # Topics have few partitions; this lets several tasks share each of them.
             "minPartitions": self._spark.sparkContext.defaultParallelism,
+            **self._options,
         }
-        return self.from_kafka(self._spark.readStream.load(format="kafka", **(subscription | self._options | options)))
 
     def to_kafka(self, messages: DataFrame, delivery: str) -> DataFrame:
-        """``messages`` in the columns of the Kafka sink, with the delivery label as a header."""
-        header = F.struct(F.lit(DELIVERY).alias("key"), F.lit(delivery).cast("binary").alias("value"))
+        """``messages`` in the columns of the Kafka sink. It cannot set a record's time, so that goes in a header."""
+        values = {DELIVERY: F.lit(delivery), _TIME_HEADER: F.unix_micros("sent_at").cast("string")}
+        headers = (F.struct(F.lit(key).alias("key"), values[key].cast("binary").alias("value")) for key in values)
         return messages.select(
             F.concat(F.lit(self._prefix), "topic").alias("topic"),
             F.col("msg_key").alias("key"),
             F.col("msg_value").alias("value"),
-            F.array(header).alias("headers"),
+            F.array(*headers).alias("headers"),
         )
 
     def from_kafka(self, rows: DataFrame) -> DataFrame:
-        """Rows of the Kafka source as records."""
+        """Rows of the Kafka source as records. Those of other senders, without the header, have Kafka's time."""
+        header = F.get(F.filter("headers", lambda header: header["key"] == _TIME_HEADER), 0)["value"]
+        sent_at = F.coalesce(F.timestamp_micros(header.cast("string").try_cast("bigint")), "timestamp")
         return rows.select(
             F.substr("topic", F.lit(len(self._prefix) + 1)).alias("topic"),
             F.col("partition").cast("bigint").alias("partition_no"),
             F.col("offset").alias("offset_no"),
             F.col("key").cast("string").alias("msg_key"),
             F.col("value").cast("string").alias("msg_value"),
-            F.col("timestamp").alias("sent_at"),
+            sent_at.alias("sent_at"),
         )
 
 

@@ -1,6 +1,7 @@
 import os
 import time
 from pathlib import Path
+from uuid import uuid4
 
 import pytest
 
@@ -26,6 +27,7 @@ def spark(tmp_path_factory):
     }
     session = build_session("sprintlake-tests", settings)
     session.sparkContext.setLogLevel("ERROR")
+    session._jvm.System.setProperty("derby.stream.error.file", str(tmp_path_factory.mktemp("derby") / "derby.log"))
     yield session
     session.stop()
 
@@ -33,9 +35,17 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     """The folder that holds the sample tables at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture
+def database(spark) -> str:
+    """The URL of an empty in-memory Derby database inside Spark's own JVM; it listens on no port."""
+    return f"jdbc:derby:memory:{uuid4().hex};create=true"
+
+
 @pytest.fixture
 def as_if_large(spark):
     with taking_the_large_paths(spark):

@@ -1,14 +1,15 @@
 from datetime import datetime
 from types import SimpleNamespace
-from uuid import uuid4
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from sprintlake.functions.times import moment
 from sprintlake.jobs.load import export_tables
 from sprintlake.operators.feed import encode_records
+from sprintlake.plans.marts.queries import project_health
 from sprintlake.session import in_parallel
 from sprintlake.sources import scratch
 from sprintlake.sources.files import Folder
@@ -18,7 +19,7 @@ from sprintlake.sources.store import Store
 from sprintlake.sources.tables import open_tables, stream_table
 from sprintlake.sources.topics import open_topics
 from sprintlake.streaming.sinks import start_database_append
-from tests.support import frame, tuples, write_tables
+from tests.support import arrow_table, frame, tuples, write_tables
 
 
 def test_missing_and_mistyped_columns_are_named(spark, tmp_path):
@@ -31,6 +32,22 @@ def test_missing_and_mistyped_columns_are_named(spark, tmp_path):
     )
 
 
+def test_a_query_refuses_a_table_that_has_lost_a_column(spark, tmp_path):
+    folder = write_tables(tmp_path)
+    project_health(spark, folder)
+    pq.write_table(arrow_table("tasks", []).drop_columns("status"), tmp_path / "tasks.parquet")
+    with pytest.raises(SchemaError, match="tasks.status is missing"):
+        project_health(spark, folder)
+
+
+def test_tables_are_found_under_the_names_of_the_source(spark, tmp_path):
+    pq.write_table(arrow_table("stories", [{"id": 3}]), tmp_path / "app_story.parquet")
+    source = open_tables(spark, str(tmp_path), {"stories": "app_story", "tasks": "app_task"})
+    assert tuples(source.read("stories"), "id") == [(3,)]
+    with pytest.raises(SchemaError, match="table tasks is missing.*app_task"):
+        source.read("tasks")
+
+
 def test_narrow_columns_are_widened_and_extra_ones_left_out(spark, tmp_path):
     small = pa.array([7], pa.int32())
     columns = {"extra": ["x"], "id": small, "name": ["Lab"], "parent_id": small, "sort": small}
@@ -64,38 +81,33 @@ def test_a_cluster_without_a_checkpoint_folder_is_refused():
 
 def test_kafka_columns_map_to_records_and_back(spark):
     kafka = open_topics(spark, "kafka://broker.invalid:9092/tracker_")
-    messages = encode_records(frame(spark, "departments", [{"id": 5, "name": "研发"}]), "tasks", F.current_timestamp())
+    sent_at = datetime(2024, 5, 6, 7, 8, 9, 10)
+    messages = encode_records(frame(spark, "departments", [{"id": 5, "name": "研发"}]), "tasks", moment(sent_at))
     sent = kafka.to_kafka(messages, "sync-1")
     assert tuples(sent, "topic", "key") == [("tracker_tasks", "5")]
-    delivered = sent.selectExpr(
-        "topic", "binary(key) key", "binary(value) value", "2 partition", "9L offset", "timestamp_seconds(0) timestamp"
-    )
+    position = ("2 partition", "9L offset", "timestamp_seconds(0) timestamp")
+    delivered = sent.selectExpr("topic", "binary(key) key", "binary(value) value", "headers", *position)
     records = kafka.from_kafka(delivered)
     value = '{"id":5,"name":"研发","parent_id":null,"sort":null}'
     assert records.dtypes == list(column_types("topic_records").items())
-    assert tuples(records) == [("tasks", 2, 9, "5", value, datetime(1970, 1, 1))]
-
-
-@pytest.fixture
-def database(spark, tmp_path) -> str:
-    """The URL of an empty in-memory Derby database inside Spark's own JVM; it listens on no port."""
-    spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
-    return f"jdbc:derby:memory:{uuid4().hex};create=true"
+    assert tuples(records) == [("tasks", 2, 9, "5", value, sent_at)]
+    foreign = kafka.from_kafka(delivered.withColumn("headers", F.slice("headers", 1, 0)))
+    assert tuples(foreign, "sent_at") == [(datetime(1970, 1, 1),)]
 
 
 def test_a_database_table_is_read_in_ranges_with_its_times_as_utc(spark, database):
     connection = spark._jvm.java.sql.DriverManager.getConnection(database)
     statement = connection.createStatement()
     statement.execute(
-        """CREATE TABLE app_products (id INT, name VARCHAR(20), code VARCHAR(20), description VARCHAR(20),
+        """CREATE TABLE app_product (id INT, name VARCHAR(20), code VARCHAR(20), description VARCHAR(20),
            status VARCHAR(20), created_by INT, created_at TIMESTAMP, updated_at TIMESTAMP, internal VARCHAR(9))"""
     )
     for number in range(1, 9):
         values = f"{number}, '云柜', 'P{number}', NULL, 'active', 1, '2025-06-30 12:00:00.25', NULL, 'x'"
-        statement.execute(f"INSERT INTO app_products VALUES ({values})")
+        statement.execute(f"INSERT INTO app_product VALUES ({values})")
     connection.close()
 
-    products = JdbcTables(spark, database, prefix="app_", connections=4).read("products")
+    products = JdbcTables(spark, database, {"products": "app_product"}, connections=4).read("products")
     assert products.dtypes == list(column_types("products").items())
     assert products.select(F.spark_partition_id()).distinct().count() == 4
     created = datetime(2025, 6, 30, 12, 0, 0, 250_000)
