@@ -8,6 +8,7 @@ The accessors return SQL text, since callers combine dozens of them in one expre
 """
 
 from collections.abc import Iterable
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,15 +16,19 @@ from pyspark.sql import functions as F
 OBJECT = "json_object"
 IS_OBJECT = f"{OBJECT} IS NOT NULL"
 
-# When a field fits each kind of value. A "code" is text that senders may also write as an integer.
+# When a field fits each kind of value. A "code" is text that senders may also write as an integer; those
+# beyond 64 bits are parsed as decimals without a fraction.
 _FITS = {
     "string": "schema_of_variant({field}) = 'STRING'",
-    "code": "schema_of_variant({field}) IN ('STRING', 'BIGINT')",
+    "code": r"schema_of_variant({field}) RLIKE r'^(STRING|BIGINT|DECIMAL\((19|[23]\d),0\))'",
     "bigint": "schema_of_variant({field}) = 'BIGINT'",
     "int": "schema_of_variant({field}) = 'BIGINT' AND TRY_CAST({field} AS INT) IS NOT NULL",
-    "double": "substring_index(schema_of_variant({field}), '(', 1) IN ('BIGINT', 'DECIMAL', 'DOUBLE')",
+    "double": "substring_index(schema_of_variant({field}), '(', 1) IN ('BIGINT', 'DECIMAL', 'DOUBLE')"
+    " AND abs(TRY_CAST({field} AS DOUBLE)) < double('Infinity')",
     "date": r"CAST({field} AS STRING) RLIKE r'\A(?!0000)\d\d\d\d-\d\d-\d\d\z'"
     " AND TRY_CAST({field} AS DATE) IS NOT NULL",
+    "timestamp": r"CAST({field} AS STRING) RLIKE r'\A(?!0000)\d\d\d\d-\d\d-\d\d \d\d:\d\d:\d\d\z'"
+    " AND TRY_CAST(CAST({field} AS STRING) AS TIMESTAMP_NTZ) IS NOT NULL",
 }
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -37,11 +42,16 @@ def with_json_object(rows: DataFrame, column: str, fields: Iterable[str]) -> Dat
 
     The added column ``OBJECT`` is null unless the text is exactly one complete JSON object.
     """
+    # Otherwise a repeated key deep inside one field would make the whole text unreadable.
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     layout = ", ".join(f"`{name}`: VARIANT" for name in fields)
-    # As the first of two list items, the text has to end where the object does.
-    wrapped = F.concat(F.lit('{"items":['), column, F.lit(",null]}"))
-    parsed = F.from_json(wrapped, f"items ARRAY<STRUCT<{layout}>>, corrupt STRING", _STRICT)
-    unwrapped = f"IF({OBJECT}.corrupt IS NULL AND size({OBJECT}.items) = 2, {OBJECT}.items[0], NULL)"
+    # The text is the first of two list items. It cannot know the random mark in the second, so if that is read as
+    # the second item, the text ended exactly where its object did.
+    mark = uuid4().hex
+    wrapped = F.concat(F.lit('{"items":['), column, F.lit(f',{{"{mark}":true}}]}}'))
+    parsed = F.from_json(wrapped, f"items ARRAY<STRUCT<{layout}, `{mark}`: BOOLEAN>>, corrupt STRING", _STRICT)
+    items = f"{OBJECT}.items"
+    unwrapped = f"IF({OBJECT}.corrupt IS NULL AND size({items}) = 2 AND get({items}, 1).`{mark}`, {items}[0], NULL)"
     # Filters are not pushed through a generator, so the text is parsed once however many refer to it.
     return rows.withColumn(OBJECT, F.explode(F.array(parsed))).withColumn(OBJECT, F.expr(unwrapped))
 
@@ -62,6 +72,8 @@ def value_of(name: str, kind: str) -> str:
 
 def checked_value_of(name: str, kind: str) -> str:
     """:func:`value_of` for a field that is already known not to be mistyped."""
+    if kind == "timestamp":
+        return f"CAST(CAST({_field(name)} AS STRING) || 'Z' AS TIMESTAMP)"
     return f"CAST({_field(name)} AS {sql_type(kind)})"
 
 

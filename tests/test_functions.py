@@ -1,7 +1,10 @@
+import json
 from datetime import date, datetime
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from sprintlake.functions import json_fields, times
@@ -83,19 +86,46 @@ def test_only_one_complete_object_is_an_object(spark):
     broken = [None, "", " ", "null", "[]", '[{"a": 1}]', "7", '"a"', '{"a": 1', '{"a": 1, "c": "cut', "{'a': 1}"]
     broken += ['{"a": 1} x', '{"a": 1}}', '{"a": 1}{"a": 2}', '{"a": 1}, {"a": 2}']
     broken += ['{"a": 1,}', '{"c": NaN}', '{"c": 01}']
+    broken += ['{"a": "done"},{"a": "todo"}]}', '{"a": 1},null]}', '{"a": 1},{}],"c":[1', '1],"items":[{"a": 1}']
     whole = ["{}", ' {"a": 1}\n', '{"c": {"d": [1, 2]}}', '{"a": 1, "a": 2}', '{"corrupt": "no"}']
+    whole += ['{"a": {"x": 1, "x": 2}, "b": 1}', '{"c": {"x": 1, "x": 2}}']
     assert from_objects(spark, broken, json_fields.IS_OBJECT) == [(False,)] * len(broken)
     assert from_objects(spark, whole, json_fields.IS_OBJECT) == [(True,)] * len(whole)
 
 
+_KEYS = st.sampled_from(["a", "b", "items", "corrupt"])
+_VALUES = st.recursive(
+    st.none() | st.integers() | st.text('a"]},\\', max_size=3),
+    lambda inner: st.lists(inner, max_size=2) | st.dictionaries(_KEYS, inner, max_size=3),
+    max_leaves=5,
+)
+_OBJECTS = st.dictionaries(_KEYS, _VALUES, max_size=3).map(json.dumps)
+_CUT = st.builds(lambda text, start, end: text[start:end], _OBJECTS, st.integers(0, 1), st.integers(0, 40))
+_JOINED = st.lists(_OBJECTS | st.sampled_from([",", "]", "}", "]}", "null", " ", '{"a":']), max_size=4).map("".join)
+
+
+@settings(max_examples=12, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
+@given(st.lists(_OBJECTS | _CUT | _JOINED | _VALUES.map(json.dumps), min_size=60, max_size=60))
+def test_the_object_check_agrees_with_a_strict_parser(spark, texts):
+    def is_object(text: str) -> bool:
+        try:
+            return isinstance(json.loads(text), dict)
+        except ValueError:
+            return False
+
+    assert from_objects(spark, texts, "col", json_fields.IS_OBJECT) == [(text, is_object(text)) for text in texts]
+
+
 @pytest.mark.parametrize(
     "kind, readings",
     [
         ("string", {'"x\\n\\u00e9"': "x\né", '""': "", "3": None, "true": None, '["x"]': None}),
-        ("code", {'"high"': "high", "2": "2", "-7": "-7", "2.0": None}),
+        ("code", {'"high"': "high", "2": "2", "-7": "-7", "2.0": None, "9" * 20: "9" * 20, '{"x":1,"x":2}': None}),
         ("bigint", {"4294967296": 2**32, '"3"': None, "3.0": None, "3e0": None, "9" * 20: None}),
         ("int", {"3": 3, "4294967296": None}),
-        ("double", {"3": 3.0, "2.6": 2.6, "1e2": 100.0, '"2.6"': None, "false": None}),
+        ("double", {"3": 3.0, "2.6": 2.6, "1e2": 100.0, '"2.6"': None, "false": None, "1e999": None}),
+        ("timestamp", {'"2025-03-09 02:30:00"': datetime(2025, 3, 9, 2, 30), '"2025-03-09 24:00:00"': None}),
+        ("timestamp", {'"2025-03-09T02:30:00"': None, '"2025-03-09"': None, "5": None}),
         ("date", {'"2024-02-29"': date(2024, 2, 29), '"2025-02-29"': None}),
         ("date", {'"2025-1-5"': None, '"2025-01-05\\n"': None}),
     ],
