@@ -76,15 +76,17 @@ def _subject(entity: str, target: str = "NULL", unique_value: str = "NULL") -> s
 
 def _subject_facts(requests: DataFrame, tables: Mapping[str, DataFrame], actions: Sequence[Action]) -> DataFrame:
     """Per subject of any request: whether it ``existed``, and the ``first_seq`` that deleted or claimed it."""
-    held = {}
-    for entity, op in actions:
-        if op != "create":
-            held[_subject(f"'{entity.name}'", target="id")] = tables[entity.table]
-        elif entity.unique:
-            held[_subject(f"'{entity.name}'", unique_value=entity.unique)] = tables[entity.table]
     first_seq = F.min(F.when(F.col("op") != "update", F.col("seq"))).alias("first_seq")
     asked = requests.where(F.col("subject").isNotNull()).groupBy("subject").agg(first_seq)
-    existing = [rows.selectExpr(subject, "true AS existed") for subject, rows in held.items()]
+    lookups = {(entity.name, entity.table, "id", "target") for entity, op in actions if op != "create"}
+    claiming = (entity for entity, op in actions if op == "create" and entity.unique)
+    lookups |= {(entity.name, entity.table, entity.unique, "unique_value") for entity in claiming}
+    existing = []
+    for entity, table, column, role in sorted(lookups):
+        # The stored keys are narrowed to the requested ones in their own type, before any is turned into text.
+        requested = requests.where(F.col("entity") == entity).select(role).distinct()
+        found = tables[table].select(F.col(column).alias(role)).join(requested, role, "left_semi")
+        existing.append(found.selectExpr(_subject(f"'{entity}'", **{role: role}), "true AS existed"))
     nothing = no_rows(requests.sparkSession, "subject string, existed boolean")
     return asked.join(union_all([nothing, *existing]), "subject", "left")
 

@@ -1,8 +1,8 @@
 """Searches, paged lists and lookups by id.
 
 Filters are optional and all given ones must hold; ``None`` and the empty string mean "not given".
-Searches match literally. A search returns every page at once: each match has its ``position``, its
-``page`` and the ``total`` of its list. :func:`paginate` fetches a single page more cheaply.
+Searches match literally. Each match has its ``position``, its ``page`` and the ``total`` of its list.
+A search returns every page at once, unless it is given a ``page``: an early one is a top-k selection, with no sort.
 """
 
 from collections.abc import Mapping, Sequence
@@ -48,16 +48,30 @@ def _containing(rows: DataFrame, search: str | None, *columns: str) -> DataFrame
     return rows.where(reduce(or_, (F.lower(column).contains(F.lower(F.lit(search))) for column in columns)))
 
 
-def _check_page_size(table: str, page_size: int) -> None:
+def _check_paging(table: str, page: int | None, page_size: int) -> None:
+    if page is not None and page < 1:
+        raise ValueError(f"pages are numbered from 1, not {page}")
     if not 1 <= page_size <= LARGEST_PAGE[table]:
         raise ValueError(f"a page of {table} holds 1 to {LARGEST_PAGE[table]} rows, not {page_size}")
 
 
-def _all_pages(matches: DataFrame, table: str, order: Order, page_size: int, within: Sequence[str] = ()) -> DataFrame:
-    _check_page_size(table, page_size)
-    return number_rows(public_columns(matches, table), order, within).selectExpr(
-        "* EXCEPT (list_length)", f"(position - 1) DIV {page_size:d} + 1 AS page", "list_length AS total"
-    )
+def _pages(
+    matches: DataFrame, table: str, order: Order, page: int | None, page_size: int, within: str | None = None
+) -> DataFrame:
+    """One page or all pages of the list, or of one list per value of the column ``within``."""
+    _check_paging(table, page, page_size)
+    rows = public_columns(matches, table)
+    if page is None:
+        numbered = number_rows(rows, order, [within] if within else []).withColumnRenamed("list_length", "total")
+    elif within is None:
+        numbered = paginate(rows, table, order, page, page_size)
+    else:
+        totals = rows.groupBy(F.col(within).alias("list")).agg(F.count("*").alias("total"))
+        head = top_rows_per_group(rows, within, order, page * page_size)
+        wanted = head.where(F.col("position") > (page - 1) * page_size)
+        numbered = wanted.join(totals, F.col(within).eqNullSafe(F.col("list")))
+    paging = ("CAST(position AS BIGINT)", f"(position - 1) DIV {page_size:d} + 1 AS page", "total")
+    return numbered.selectExpr(*rows.columns, *paging)
 
 
 def _paging_last(rows: DataFrame) -> DataFrame:
@@ -117,6 +131,7 @@ def search_bugs(
     project_id: int | None = None,
     assigned_to: int | None = None,
     order: Order | None = None,
+    page: int | None = None,
     page_size: int = 20,
 ) -> DataFrame:
     """Bugs whose title contains ``search`` in any case, by default by severity text and id, descending."""
@@ -124,7 +139,7 @@ def search_bugs(
         bugs, status=status, severity=severity, product_id=product_id, project_id=project_id, assigned_to=assigned_to
     )
     order = order or [F.desc("severity"), F.desc("id")]
-    pages = _all_pages(_containing(matches, search, "title"), "bugs", order, page_size)
+    pages = _pages(_containing(matches, search, "title"), "bugs", order, page, page_size)
     return _paging_last(bug_listing(pages, users, products))
 
 
@@ -138,22 +153,29 @@ def search_tasks(
     status: str | None = None,
     assigned_to: int | None = None,
     order: Order | None = None,
+    page: int | None = None,
     page_size: int = 50,
 ) -> DataFrame:
     """One list per project of the tasks whose name contains ``search``. Here case matters."""
     matches = where_equal(tasks, project_id=project_id, status=status, assigned_to=assigned_to)
     if search:
         matches = matches.where(F.col("name").contains(search))
-    pages = _all_pages(matches, "tasks", order or by_priority(), page_size, within=["project_id"])
+    pages = _pages(matches, "tasks", order or by_priority(), page, page_size, None if project_id else "project_id")
     return _paging_last(task_listing(pages, projects, users))
 
 
 def search_projects(
-    projects: DataFrame, tasks: DataFrame, *, search: str | None = None, status: str | None = None, page_size: int = 20
+    projects: DataFrame,
+    tasks: DataFrame,
+    *,
+    search: str | None = None,
+    status: str | None = None,
+    page: int | None = None,
+    page_size: int = 20,
 ) -> DataFrame:
     """Projects whose name contains ``search`` in any case, newest first, with progress from their tasks."""
     matches = _containing(where_equal(projects, status=status), search, "name")
-    return _paging_last(project_task_progress(_all_pages(matches, "projects", [F.desc("id")], page_size), tasks))
+    return _paging_last(project_task_progress(_pages(matches, "projects", [F.desc("id")], page, page_size), tasks))
 
 
 def search_products(
@@ -162,19 +184,25 @@ def search_products(
     *,
     search: str | None = None,
     status: str | None = None,
+    page: int | None = None,
     page_size: int = 20,
 ) -> DataFrame:
     """Products whose name or code contains ``search`` in any case, newest first, with story counts."""
     matches = _containing(where_equal(products, status=status), search, "name", "code")
-    return _paging_last(product_story_counts(_all_pages(matches, "products", [F.desc("id")], page_size), stories))
+    return _paging_last(product_story_counts(_pages(matches, "products", [F.desc("id")], page, page_size), stories))
 
 
 def search_stories(
-    stories: DataFrame, *, product_id: int | None = None, status: str | None = None, page_size: int = 20
+    stories: DataFrame,
+    *,
+    product_id: int | None = None,
+    status: str | None = None,
+    page: int | None = None,
+    page_size: int = 20,
 ) -> DataFrame:
     """One backlog per product, by priority number and id, descending."""
     matches = where_equal(stories, product_id=product_id, status=status)
-    return _all_pages(matches, "stories", by_priority(), page_size, within=["product_id"])
+    return _pages(matches, "stories", by_priority(), page, page_size, None if product_id else "product_id")
 
 
 def search_users(
@@ -184,11 +212,12 @@ def search_users(
     search: str | None = None,
     role: str | None = None,
     department_id: int | None = None,
+    page: int | None = None,
     page_size: int = 50,
 ) -> DataFrame:
     """Users whose name or account contains ``search`` in any case, oldest first, with their department."""
     matches = _containing(where_equal(users, role=role, department_id=department_id), search, "realname", "account")
-    return _paging_last(user_directory(_all_pages(matches, "users", ["id"], page_size), departments))
+    return _paging_last(user_directory(_pages(matches, "users", ["id"], page, page_size), departments))
 
 
 def paginate(matches: DataFrame, table: str, order: Order, page: int, page_size: int) -> DataFrame:
@@ -196,9 +225,7 @@ def paginate(matches: DataFrame, table: str, order: Order, page: int, page_size:
 
     Early pages come from a top-k selection, without sorting the list.
     """
-    _check_page_size(table, page_size)
-    if page < 1:
-        raise ValueError(f"pages are numbered from 1, not {page}")
+    _check_paging(table, page, page_size)
     rows = public_columns(matches, table)
     head = top_rows(rows, order, page * page_size).where(F.col("position") > (page - 1) * page_size)
     return head.withColumns({"position": F.col("position").cast("bigint"), "total": rows.groupBy().count().scalar()})

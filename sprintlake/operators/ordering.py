@@ -18,6 +18,7 @@ Order = Sequence[Column | str]
 
 # The most rows that are ever brought together to find the head of a list.
 MOST_TOP_ROWS = 10_000
+_PIECES_PER_GROUP = 256
 
 
 def top_rows(rows: DataFrame, order: Order, count: int) -> DataFrame:
@@ -29,14 +30,25 @@ def top_rows(rows: DataFrame, order: Order, count: int) -> DataFrame:
     return head.withColumn("position", F.row_number().over(Window.orderBy(*order)))
 
 
-def last_rows_per_group(rows: DataFrame, within: str, order: Sequence[str], count: int) -> DataFrame:
-    """The last ``count`` rows of each group in ascending ``order``, with ``from_end`` counting from 1.
+def top_rows_per_group(rows: DataFrame, within: str, order: Order, count: int) -> DataFrame:
+    """The first ``count`` rows of each group in ``order``, with their ``position`` from 1.
 
-    Spark trims each input partition to ``count`` rows per group before the shuffle, so a huge group
-    never moves whole.
+    A huge group never moves whole. Spark trims each input partition to ``count`` rows per group before the
+    shuffle; for counts at which it stops doing that, the group is first trimmed in salted pieces.
     """
-    backwards = Window.partitionBy(within).orderBy(*map(F.desc, order))
-    return rows.withColumn("from_end", F.row_number().over(backwards)).where(F.col("from_end") <= count)
+
+    def trimmed(rows: DataFrame, *groups: Column | str) -> DataFrame:
+        position = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
+        return rows.withColumn("position", position).where(F.col("position") <= count)
+
+    if count > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        rows = trimmed(rows, within, F.pmod(F.xxhash64(*rows.columns), F.lit(_PIECES_PER_GROUP)))
+    return trimmed(rows, within)
+
+
+def last_rows_per_group(rows: DataFrame, within: str, order: Sequence[str], count: int) -> DataFrame:
+    """The last ``count`` rows of each group in ascending ``order``, with ``from_end`` counting from 1."""
+    return top_rows_per_group(rows, within, list(map(F.desc, order)), count).withColumnRenamed("position", "from_end")
 
 
 def number_rows(rows: DataFrame, order: Order, within: Sequence[str] = ()) -> DataFrame:
@@ -92,15 +104,17 @@ def _number_all(rows: DataFrame, order: Order) -> tuple[DataFrame, int]:
 def _with_runs(numbered: DataFrame, equal_in: Sequence[str]) -> DataFrame:
     """Add ``run_start`` and ``run_length`` of each run of neighbours that are equal in the given columns."""
     keyed = numbered.withColumn("run", F.struct(*equal_in))
-    whole_run = Window.partitionBy("run")
-    runs = (
+    whole_run, own_part = Window.partitionBy("run"), Window.partitionBy("slice", "run")
+    # Only the first and the last run of a slice can reach into another: at most two rows per slice.
+    crossing = (
         keyed.groupBy("slice", "run")
-        .agg(F.min("position").alias("start"), F.count("*").alias("length"))
-        .select(
-            "slice",
-            "run",
-            F.min("start").over(whole_run).alias("run_start"),
-            F.sum("length").over(whole_run).alias("run_length"),
-        )
+        .agg(F.min("position").alias("start"), F.count("*").alias("part"))
+        .withColumns({"start": F.min("start").over(whole_run), "length": F.sum("part").over(whole_run)})
+        .where(F.col("length") > F.col("part"))
+    )
+    return keyed.join(F.broadcast(crossing), ["slice", "run"], "left").withColumns(
+        {
+            "run_start": F.coalesce("start", F.min("position").over(own_part)),
+            "run_length": F.coalesce("length", F.count("*").over(own_part)),
+        }
     )
-    return keyed.join(runs, ["slice", "run"])

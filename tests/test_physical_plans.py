@@ -1,11 +1,15 @@
 """Properties of the physical plans that decide whether a query holds up on large tables."""
 
+from functools import partial
+
 import pytest
 
 from sprintlake.jobs.publish import incremental_extract
+from sprintlake.operators.logs import classify_log_lines
 from sprintlake.plans.catalog import all_queries
 from sprintlake.session import setting
 from sprintlake.sources.tables import read_table
+from tests.support import assert_same_rows
 
 QUERIES = all_queries()
 # The most shuffles that each query may take when nothing is small enough to broadcast.
@@ -60,3 +64,23 @@ def test_a_message_is_parsed_once(plan_of, name):
 @pytest.mark.parametrize("name", ["classify_log_lines", "conversation_context"])
 def test_groups_are_trimmed_before_the_shuffle(plan_of, name):
     assert any("WindowGroupLimit" in line and "Partial" in line for line in plan_of(name).splitlines())
+
+
+def test_a_long_tail_of_lines_is_first_trimmed_in_salted_pieces(spark, data_dir, plan_of):
+    activities = read_table(spark, str(data_dir / "sf0.001"), "activities")
+    assert "xxhash64" in plan_of(classify_log_lines(activities, lines=2000))
+
+
+@pytest.mark.parametrize("name, shuffles", [("enrich_tasks", 4), ("search_tasks", 7)])
+def test_large_lookups_do_not_repeat_the_plan_of_their_rows(plan_of, name, shuffles):
+    plan = plan_of(name)
+    assert plan.count("Exchange hashpartitioning") <= shuffles and plan.count("tasks.parquet") <= 1
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if name.startswith("search_")])
+def test_one_page_of_a_search_is_a_top_k_without_scratch_space(spark, data_dir, plan_of, name):
+    search = partial(QUERIES[name], spark, str(data_dir / "sf0.01"), page_size=1)
+    plan = plan_of(page := search(page=2))
+    assert ("TakeOrderedAndProject" in plan or "WindowGroupLimit" in plan) and "materialized" not in plan
+    assert page.dtypes == (everything := search()).dtypes
+    assert_same_rows(page, everything.where("page = 2"))
