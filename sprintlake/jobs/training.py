@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from sprintlake.ml import duration, labels, risk, sales, severity
 from sprintlake.ml.model import TrainedModel
 from sprintlake.ml.registry import ModelRegistry
+from sprintlake.operators.assistant import filed_bugs, with_bug_prompt, with_project_prompt
+from sprintlake.operators.joins import union_all
 from sprintlake.session import in_parallel
 from sprintlake.sources.scratch import scratch_scope
 from sprintlake.sources.store import Store
@@ -36,24 +38,40 @@ def _check_names(names: Sequence[str]) -> None:
 def train_models(
     spark: SparkSession, source: str | Tables, models: str, names: Sequence[str] = TRACKER_MODELS
 ) -> list[TrainedModel]:
-    """Train the named models side by side and register them, as one run, at ``models``."""
+    """Train the named models side by side and register them, as one run, at ``models``.
+
+    They are returned as reloaded from there.
+    """
     _check_names(names)
 
     def train(name: str) -> TrainedModel:
         module, tables = MODELS[name]
         return module.train(*read_source(spark, source, *tables))
 
-    trained = in_parallel(spark, [partial(train, name) for name in names])
-    ModelRegistry(spark, models).register(*trained)
-    return trained
+    return ModelRegistry(spark, models).register(*in_parallel(spark, [partial(train, name) for name in names]))
 
 
-def predictions(spark: SparkSession, source: str | Tables, models: str, name: str, run_date: date) -> DataFrame:
-    """The answers of the current saved model ``name`` for its whole table, or of its rules if none is saved."""
-    _check_names([name])
+def report_models(spark: SparkSession, models: str) -> DataFrame:
+    """Every run and version in the registry at ``models``, without training anything.
+
+    A sales run also lists how its ``candidates`` did, and its ``method`` is the winner.
+    """
+    return ModelRegistry(spark, models).report(list(MODELS))
+
+
+def answers_of(
+    spark: SparkSession, source: str | Tables, name: str, model: TrainedModel | None, run_date: date
+) -> DataFrame:
+    """The answers of a model ``name`` for its whole table, or of its rules if it is missing or untrained."""
     module, tables = MODELS[name]
     dated = {"run_date": run_date} if module is sales else {}
-    return module.predict(*read_source(spark, source, *tables), ModelRegistry(spark, models).load(name), **dated)
+    return module.predict(*read_source(spark, source, *tables), model, **dated)
+
+
+def predictions(spark: SparkSession, source: str | Tables, models: str, name: str, run_date: date) -> DataFrame:
+    """:func:`answers_of` the current model ``name`` in the registry at ``models``."""
+    _check_names([name])
+    return answers_of(spark, source, name, ModelRegistry(spark, models).load(name), run_date)
 
 
 @scratch_scope()
@@ -66,6 +84,25 @@ def store_predictions(
     return draft.read(f"{name}_predictions")
 
 
+@scratch_scope()
+def refresh_predictions(spark: SparkSession, source: str | Tables, models: str, store: str) -> DataFrame:
+    """Replace the saved models' answers for all bugs, tasks and projects, and the prompts that quote them.
+
+    The rules answer for a model that was never saved. Returns all answers stacked, by ``kind`` and ``id``.
+    """
+    bugs, tasks, projects = read_source(spark, source, "bugs", "tasks", "projects")
+    load = ModelRegistry(spark, models).load
+    answers = {
+        "bug": lambda: with_bug_prompt(severity.with_predicted_severity(filed_bugs(bugs), load(severity.NAME), "id")),
+        "task": lambda: duration.predict(tasks, load(duration.NAME)).withColumnRenamed("task_id", "id"),
+        "project": lambda: with_project_prompt(risk.with_predicted_risk(projects, tasks, bugs, load(risk.NAME))),
+    }
+    with Store(spark, store).commit() as draft:
+        scored = in_parallel(spark, answers.values())
+        draft.replace_all({f"{kind}_answers": rows for kind, rows in zip(answers, scored)})
+    return union_all(draft.read(f"{kind}_answers").select(F.lit(kind).alias("kind"), "*") for kind in answers)
+
+
 @scratch_scope()
 def encode_severity_labels(spark: SparkSession, source: str | Tables, store: str) -> DataFrame:
     """Save the numbering of all stored severities, and return every bug encoded and decoded with the saved copy."""

@@ -15,22 +15,14 @@ from pyspark.sql import functions as F
 
 from sprintlake.ml.features import DURATION_FEATURES, duration_features, with_duration_features, with_split
 from sprintlake.ml.metrics import regression_metrics
-from sprintlake.ml.model import (
-    LEAST_PER_LEAF,
-    SEED,
-    TrainedModel,
-    feature_vector,
-    is_trained,
-    training_set,
-    with_prediction,
-)
+from sprintlake.ml.model import SEED, TrainedModel, feature_vector, is_trained, probes_of, training_set, with_prediction
 from sprintlake.operators import rules
 
 NAME = "task_duration"
 LEAST_EXAMPLES = 10
 # Quantile bins per feature. The estimate says most, so even its rare values get bins of their own.
-_BINS = {"estimate": 512, "project_id": 30, "assignee_id": 30}
-_BINNED_FEATURES = [f"{name}_bin" if name in _BINS else name for name in DURATION_FEATURES]
+BINS = {"estimate": 512, "project_id": 30, "assignee_id": 30}
+_BINNED_FEATURES = [f"{name}_bin" if name in BINS else name for name in DURATION_FEATURES]
 
 
 def _with_bins(rows: DataFrame, edges: Mapping[str, Sequence[float]]) -> DataFrame:
@@ -45,18 +37,23 @@ def _with_hours(rows: DataFrame, model: TrainedModel) -> DataFrame:
     return with_prediction(described, model.members)
 
 
-def train(tasks: DataFrame, trees: int = 100, depth: int = 4, rate: float = 0.1) -> TrainedModel:
-    """Fit on four fifths of the timed tasks; the score is R² on the rest, and ``details`` has their ``mae``."""
+def train(
+    tasks: DataFrame, trees: int = 100, depth: int = 4, rate: float = 0.1, bins: Mapping[str, int] = BINS
+) -> TrainedModel:
+    """Fit on four fifths of the timed tasks; the score is R² on the rest, and ``details`` has their ``mae``.
+
+    ``bins`` is the number of quantile bins for each feature in ``BINS``. The trees can split between any two.
+    """
     examples, in_training = with_split(duration_features(tasks), "task_id"), F.col("split") == "train"
     quantiles = [
-        F.percentile_approx(F.when(in_training, F.col(name)), [step / bins for step in range(1, bins + 1)])
-        for name, bins in _BINS.items()
+        F.percentile_approx(F.when(in_training, F.col(name)), [step / count for step in range(1, count + 1)])
+        for name, count in bins.items()
     ]
     samples, size, *cuts = examples.agg(F.count("*"), F.count_if(in_training), *quantiles).first()
     if samples < LEAST_EXAMPLES or not size:
         return TrainedModel(NAME, "heuristic", samples)
 
-    edges = {name: sorted(set(map(float, values))) for name, values in zip(_BINS, cuts)}
+    edges = {name: sorted(set(map(float, values))) for name, values in zip(bins, cuts)}
     cells = (
         _with_bins(examples.where(in_training), edges)
         .groupBy(_BINNED_FEATURES)
@@ -65,9 +62,10 @@ def train(tasks: DataFrame, trees: int = 100, depth: int = 4, rate: float = 0.1)
     )
     rows = training_set(cells, _BINNED_FEATURES, min(size, math.prod(map(len, edges.values()))))
     learner = GBTRegressor(
-        maxIter=trees, maxDepth=depth, stepSize=rate, minInstancesPerNode=LEAST_PER_LEAF, weightCol="weight", seed=SEED
+        maxIter=trees, maxDepth=depth, stepSize=rate, maxBins=max(bins.values()) + 1, weightCol="weight", seed=SEED
     )
-    model = TrainedModel(NAME, "gradient_boosting", samples, [learner.fit(rows)], details={"edges": edges})
+    members = [learner.fit(rows)]
+    model = TrainedModel(NAME, "gradient_boosting", samples, members, details={"edges": edges}, probes=probes_of(rows))
     measured = regression_metrics(_with_hours(examples.where(~in_training), model)).first()
     model.score, model.details["mae"] = measured.r2, measured.mae
     return model

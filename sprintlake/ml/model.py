@@ -7,14 +7,14 @@ from dataclasses import dataclass, field
 from pyspark.ml import Model
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sprintlake.sources.scratch import ensure_checkpoint_dir
+from sprintlake.sources.scratch import checkpoint
 
 SEED = 42
-# Hours and amounts have long tails; a leaf of its own would pass one extreme example on to all its neighbours.
-LEAST_PER_LEAF = 5
+_PROBES = 16
 _ROWS_PER_PARTITION = 500_000
 _ROWS_PER_CORE = 5_000
 
@@ -31,12 +31,19 @@ class TrainedModel:
     score: float | None = None
     # What scoring and reporting need beside the members, such as labels and vocabulary; stored as JSON.
     details: dict = field(default_factory=dict)
+    # Feature vectors on which a saved copy has to answer like the original.
+    probes: Sequence[Sequence[float]] = ()
     version: str | None = None
 
     @property
     def trained(self) -> bool:
         return bool(self.members)
 
+    def probe_answers(self) -> list:
+        """What the members predict for the ``probes``; class probabilities where they have them."""
+        predictors = (getattr(member, "predictProbability", member.predict) for member in self.members)
+        return [predict(Vectors.dense(probe)) for predict in predictors for probe in self.probes]
+
 
 def is_trained(model: TrainedModel | None) -> bool:
     return model is not None and model.trained
@@ -55,10 +62,14 @@ def training_set(examples: DataFrame, key: Sequence[str], size: int) -> DataFram
     hence the checkpoint, and no more partitions than the rows can keep busy.
     """
     spark = examples.sparkSession
-    ensure_checkpoint_dir(spark)
     busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(size / _ROWS_PER_CORE))
     partitions = max(2, busy_cores, math.ceil(size / _ROWS_PER_PARTITION))
-    return examples.repartition(partitions, *key).sortWithinPartitions(*key).drop(*key).checkpoint()
+    return checkpoint(examples.repartition(partitions, *key).sortWithinPartitions(*key).drop(*key))
+
+
+def probes_of(rows: DataFrame) -> list[list[float]]:
+    """A few feature vectors of a :func:`training_set`."""
+    return [row.features.toArray().tolist() for row in rows.select("features").take(_PROBES)]
 
 
 def fit_classifier(rows: DataFrame, trees: int, depth: int, **settings: object) -> RandomForestClassificationModel:

@@ -1,19 +1,26 @@
 """Saved models: their versions, the current one of each name, and the history of training runs."""
 
 import json
+from collections.abc import Sequence
 from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.regression import GBTRegressionModel, LinearRegressionModel, RandomForestRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sprintlake.ml.model import TrainedModel
-from sprintlake.session import in_parallel
+from sprintlake.session import in_parallel, no_rows
+from sprintlake.sources.files import OwnFolder
 from sprintlake.sources.store import Store
 
 HISTORY_TABLE = "training_history"
+# What answers for a model that has no saved version.
+NO_VERSION = "rule_based_v0"
+_HISTORY_SCHEMA = """
+    model string, version string, trained_at timestamp, samples bigint, trained boolean, method string, score double,
+    details string"""
 _MODEL_TYPES = {
     model_type.__name__: model_type
     for model_type in (
@@ -32,23 +39,25 @@ class ModelRegistry:
         self._spark = spark
         self._store = Store(spark, location)
 
-    def register(self, *models: TrainedModel) -> None:
+    def register(self, *models: TrainedModel) -> list[TrainedModel]:
         """Add a training run to the history, and make each usable model the next version of its name.
 
         A model is usable if it was trained or carries fallback ``rules``; otherwise the earlier version stays.
+        Usable models are returned as reloaded from storage. If one of them does not answer as it did before
+        saving, the run fails and registers nothing.
         """
         with self._store.commit() as draft:
             saves = []
-            for model in (model for model in models if model.trained or "rules" in model.details):
-                versions = draft.notes.setdefault("models", {}).setdefault(model.name, [])
-                model.version = f"v{len(versions) + 1}"
-                folder = self._store.new_folder(f"model-{model.name}-{model.version}")
-                versions.append(folder.name)
-                members = [type(member).__name__ for member in model.members]
-                folder.write_text("model.json", json.dumps(vars(model) | {"members": members}, ensure_ascii=False))
-                saves += [partial(member.save, folder / str(index)) for index, member in enumerate(model.members)]
-            saves.append(partial(draft.put, HISTORY_TABLE, self._history_rows(models), str(draft.version + 1)))
-            in_parallel(self._spark, saves)
+            for model in models:
+                if model.trained or "rules" in model.details:
+                    versions = draft.notes.setdefault("models", {}).setdefault(model.name, [])
+                    model.version = f"v{len(versions) + 1}"
+                    folder = self._store.new_folder(f"model-{model.name}-{model.version}")
+                    versions.append(folder.name)
+                    saves.append(partial(self._save_and_reload, model, folder))
+            record = partial(draft.put, HISTORY_TABLE, self._history_rows(models), str(draft.version + 1))
+            reloaded = {model.name: model for model in in_parallel(self._spark, [record, *saves])[1:]}
+        return [reloaded.get(model.name, model) for model in models]
 
     def load(self, name: str, version: str | None = None) -> TrainedModel | None:
         """The current model of that name, or an earlier ``version`` such as ``"v1"``; None if none was saved."""
@@ -56,9 +65,42 @@ class ModelRegistry:
         folders = {f"v{number}": folder for number, folder in enumerate(saved, start=1)}
         if version is not None and version not in folders:
             raise LookupError(f"model {name} has no version {version}")
-        if not saved:
-            return None
-        folder = folders.get(version, saved[-1])
+        return self._read(folders.get(version, saved[-1])) if saved else None
+
+    def history(self) -> DataFrame:
+        """One row per training run and model, with its ``details`` as JSON."""
+        snapshot = self._store.snapshot()
+        return snapshot.read(HISTORY_TABLE) if snapshot.has(HISTORY_TABLE) else no_rows(self._spark, _HISTORY_SCHEMA)
+
+    def report(self, names: Sequence[str]) -> DataFrame:
+        """Every run of the named models, numbered from 1, beside its model's current version and last run.
+
+        A model that was never run has one row, with ``run_no`` 0.
+        """
+        in_order, whole = Window.partitionBy("model").orderBy("trained_at"), Window.partitionBy("model")
+        runs = self.history().withColumn("run_no", F.row_number().over(in_order))
+        listed = self._spark.tvf.explode(F.lit(list(names))).toDF("model").join(runs, "model", "left")
+        newest = F.max_by("version", F.when(F.col("version").isNotNull(), F.col("run_no"))).over(whole)
+        count = F.count("trained_at").over(whole)
+        return listed.fillna({"run_no": 0, "trained": False}).select(
+            *"model run_no version samples trained method score".split(),
+            ((F.col("run_no") == count) & (F.col("run_no") > 0)).alias("is_last_run"),
+            count.alias("training_count"),
+            F.coalesce(newest, F.lit(NO_VERSION)).alias("current_version"),
+            F.max("trained_at").over(whole).alias("last_trained_at"),
+            F.get_json_object("details", "$.candidates").alias("candidates"),
+        )
+
+    def _save_and_reload(self, model: TrainedModel, folder: OwnFolder) -> TrainedModel:
+        members = [type(member).__name__ for member in model.members]
+        folder.write_text("model.json", json.dumps(vars(model) | {"members": members}, ensure_ascii=False))
+        in_parallel(self._spark, [partial(member.save, folder / str(n)) for n, member in enumerate(model.members)])
+        reloaded = self._read(folder.name)
+        if reloaded.probe_answers() != model.probe_answers():
+            raise OSError(f"the saved copy of model {model.name} does not predict like the original")
+        return reloaded
+
+    def _read(self, folder: str) -> TrainedModel:
         described = json.loads(self._store.folder.read_text(f"{folder}/model.json"))
         loads = [
             partial(_MODEL_TYPES[kind].load, self._store.folder / f"{folder}/{index}")
@@ -66,10 +108,6 @@ class ModelRegistry:
         ]
         return TrainedModel(**(described | {"members": in_parallel(self._spark, loads)}))
 
-    def history(self) -> DataFrame:
-        """One row per training run and model, with its ``details`` as JSON."""
-        return self._store.read(HISTORY_TABLE)
-
     def _history_rows(self, models: tuple[TrainedModel, ...]) -> DataFrame:
         now = datetime.now(UTC)
         rows = [

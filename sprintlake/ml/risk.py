@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from sprintlake.ml.features import RISK_FEATURES, risk_features, with_risk_features
 from sprintlake.ml.labels import class_index, class_label
 from sprintlake.ml.metrics import classification_metrics
-from sprintlake.ml.model import TrainedModel, feature_vector, fit_classifier, is_trained, training_set
+from sprintlake.ml.model import TrainedModel, feature_vector, fit_classifier, is_trained, probes_of, training_set
 from sprintlake.operators.health import with_risk_assessment
 from sprintlake.sources.scratch import materialize
 
@@ -29,22 +29,24 @@ def train(projects: DataFrame, tasks: DataFrame, bugs: DataFrame, trees: int = 5
     forest = fit_classifier(rows, trees, depth)
     measured = classification_metrics(forest.transform(rows).withColumnRenamed("prediction", "predicted")).first()
     details = {"labels": labels, "importances": dict(zip(RISK_FEATURES, forest.featureImportances.toArray().tolist()))}
-    return TrainedModel(NAME, "random_forest", samples, [forest], measured.accuracy, details)
+    return TrainedModel(NAME, "random_forest", samples, [forest], measured.accuracy, details, probes_of(rows))
 
 
-def predict(projects: DataFrame, tasks: DataFrame, bugs: DataFrame, model: TrainedModel | None) -> DataFrame:
-    """Every project's risk level by the model, or by rule without one, beside its rule-based score and factors."""
+def with_predicted_risk(
+    projects: DataFrame, tasks: DataFrame, bugs: DataFrame, model: TrainedModel | None
+) -> DataFrame:
+    """``projects`` with their counts and rule-based assessment, and the model's ``risk_level`` if there is one."""
     assessed = with_risk_assessment(with_risk_features(projects, tasks, bugs))
     if is_trained(model):
         scored = model.members[0].transform(assessed.withColumn("features", feature_vector(RISK_FEATURES)))
         assessed = scored.withColumn("risk_level", class_label("prediction", model.details["labels"]))
-    return assessed.select(
-        F.col("id").alias("project_id"),
-        F.col("name").alias("project_name"),
-        "risk_level",
-        "health_score",
-        "risk_factors",
-        F.lit(model.method if is_trained(model) else "heuristic").alias("method"),
+    return assessed.withColumn("method", F.lit(model.method if is_trained(model) else "heuristic"))
+
+
+def predict(projects: DataFrame, tasks: DataFrame, bugs: DataFrame, model: TrainedModel | None) -> DataFrame:
+    """Every project's risk level by the model, or by rule without one, beside its rule-based score and factors."""
+    return with_predicted_risk(projects, tasks, bugs, model).selectExpr(
+        "id AS project_id", "name AS project_name", "risk_level", "health_score", "risk_factors", "method"
     )
 
 

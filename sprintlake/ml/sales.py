@@ -13,15 +13,7 @@ from pyspark.sql import functions as F
 from sprintlake.functions.numbers import round_half_away
 from sprintlake.ml.features import SALES_FEATURES, sales_features, with_sales_features, with_split
 from sprintlake.ml.metrics import regression_metrics
-from sprintlake.ml.model import (
-    LEAST_PER_LEAF,
-    SEED,
-    TrainedModel,
-    feature_vector,
-    is_trained,
-    training_set,
-    with_prediction,
-)
+from sprintlake.ml.model import SEED, TrainedModel, feature_vector, is_trained, probes_of, training_set, with_prediction
 from sprintlake.operators.rules import sales_rule_estimate
 from sprintlake.session import in_parallel
 
@@ -30,7 +22,8 @@ LEAST_EXAMPLES = 20
 CANDIDATES = ("linear", "ridge", "random_forest", "gradient_boosting")
 RIDGE_PENALTY = 1.0
 CONFIDENCE = 0.85
-_MOST_FOREST_PARTS = 10
+# Memory for the statistics of the nodes that are split together. More of it means fewer passes over the deals.
+_SPLIT_MEMORY_MB = 256
 
 
 def ridge(penalty: float, size: int, label_deviation: float) -> LinearRegression:
@@ -41,20 +34,16 @@ def ridge(penalty: float, size: int, label_deviation: float) -> LinearRegression
     return LinearRegression(regParam=penalty * label_deviation / size, standardization=False, solver="normal")
 
 
-def _forest(trees: int, depth: int) -> list[Estimator]:
-    """One random forest as equal parts whose answers are averaged.
-
-    Its trees are independent, but Spark merges the nodes of one fit on a single thread, and a deep forest has
-    millions. Growing the parts side by side is several times faster.
-    """
-    parts = math.gcd(trees, _MOST_FOREST_PARTS)
+def _forest(trees: int, depth: int, parts: int) -> list[Estimator]:
+    if trees % parts:
+        raise ValueError(f"{trees} trees cannot be grown in {parts} equal parts")
     learner = partial(
         RandomForestRegressor,
         numTrees=trees // parts,
         maxDepth=depth,
-        minInstancesPerNode=LEAST_PER_LEAF,
         featureSubsetStrategy="all",
         cacheNodeIds=True,
+        maxMemoryInMB=_SPLIT_MEMORY_MB // parts,
     )
     # A fit seeds each partition with its own seed plus the partition's number, so the parts' seeds lie far apart.
     return [learner(seed=SEED + (part << 24)) for part in range(parts)]
@@ -65,10 +54,14 @@ def _try_candidate(learners: Sequence[Estimator], seen: DataFrame, held_out: Dat
     return members, regression_metrics(with_prediction(held_out, members)).drop("samples").first().asDict()
 
 
-def train(deals: DataFrame, trees: int = 100, forest_depth: int = 15, boosting_depth: int = 5) -> TrainedModel:
+def train(
+    deals: DataFrame, trees: int = 100, forest_depth: int = 15, boosting_depth: int = 5, forest_parts: int = 1
+) -> TrainedModel:
     """Fit all ``CANDIDATES`` on the same four fifths of the deals and keep the best R² on the rest.
 
-    The earlier candidate wins a tie. ``details`` has the measurements of all four.
+    The earlier candidate wins a tie. ``details`` has the measurements of all four. They are fitted in turn from one
+    checkpoint, so only one at a time caches the deals. With ``forest_parts`` the forest is grown as several smaller
+    ones side by side, with seeds of their own. That is faster on few deals, but each part caches them.
     """
     examples = with_split(sales_features(deals), "deal_id").select(
         "deal_id", "label", "split", feature_vector(SALES_FEATURES).alias("features")
@@ -82,15 +75,16 @@ def train(deals: DataFrame, trees: int = 100, forest_depth: int = 15, boosting_d
     learners = (
         [LinearRegression(solver="normal")],
         [ridge(RIDGE_PENALTY, size, label_deviation)],
-        _forest(trees, forest_depth),
+        _forest(trees, forest_depth, forest_parts),
         [GBTRegressor(maxIter=trees, maxDepth=boosting_depth, stepSize=0.1, seed=SEED)],
     )
     seen = training_set(examples.where(in_training).drop("split"), ["deal_id"], size)
-    trials = [partial(_try_candidate, parts, seen, examples.where(~in_training)) for parts in learners]
-    results = dict(zip(CANDIDATES, in_parallel(deals.sparkSession, trials)))
+    held_out = examples.where(~in_training)
+    results = {name: _try_candidate(parts, seen, held_out) for name, parts in zip(CANDIDATES, learners)}
     measured = {name: metrics for name, (_, metrics) in results.items()}
     best = max(CANDIDATES, key=lambda name: -math.inf if measured[name]["r2"] is None else measured[name]["r2"])
-    return TrainedModel(NAME, best, samples, results[best][0], measured[best]["r2"], {"candidates": measured})
+    members, metrics = results[best]
+    return TrainedModel(NAME, best, samples, members, metrics["r2"], {"candidates": measured}, probes_of(seen))
 
 
 def predict(deals: DataFrame, model: TrainedModel | None, run_date: date) -> DataFrame:

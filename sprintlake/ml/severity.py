@@ -9,7 +9,7 @@ from sprintlake.ml import tfidf
 from sprintlake.ml.features import severity_examples, with_split
 from sprintlake.ml.labels import class_index, class_label
 from sprintlake.ml.metrics import classification_metrics
-from sprintlake.ml.model import TrainedModel, fit_classifier, is_trained, training_set
+from sprintlake.ml.model import TrainedModel, fit_classifier, is_trained, probes_of, training_set
 from sprintlake.operators.joins import with_lookups
 from sprintlake.operators.rules import SEVERITY_RULES, with_keyword_severity
 from sprintlake.sources.scratch import materialize
@@ -18,9 +18,6 @@ from sprintlake.vocabulary import SEVERITIES
 NAME = "bug_severity"
 LEAST_EXAMPLES = 10
 PROBABILITIES = tuple(f"p_{label}" for label in SEVERITIES)
-# Equal examples are trained on as at most this many weighted rows: few, yet enough for the bootstrap
-# to vary their weight between trees rather than leave them out.
-_MOST_COPIES = 16
 
 
 def _classify(patterns: DataFrame, model: TrainedModel) -> DataFrame:
@@ -33,15 +30,18 @@ def _classify(patterns: DataFrame, model: TrainedModel) -> DataFrame:
     )
 
 
-def train(bugs: DataFrame, trees: int = 100, depth: int = 10) -> TrainedModel:
+def train(bugs: DataFrame, trees: int = 100, depth: int = 10, most_copies: int = 16) -> TrainedModel:
     """Fit vocabulary and forest on four fifths of the examples; the score is the accuracy on the rest.
 
     Bugs are first counted per title pattern and label, so only that count scans the table and the cost of
     the fit does not grow with it. With too few examples or a single label, the keyword rules stand in.
+
+    Equal examples share their full weight among at most ``most_copies`` rows, and the bootstrap draws those rows.
+    The more there are, the closer it comes to drawing single bugs.
     """
     examples = tfidf.with_pattern(with_split(severity_examples(bugs), "bug_id"))
     cells = materialize(examples.groupBy("split", "pattern", "label").agg(F.count("*").alias("documents")))
-    copies = F.least("documents", F.lit(_MOST_COPIES))
+    copies = F.least("documents", F.lit(most_copies))
     sizes = (F.sum("documents").alias("documents"), F.sum(copies).alias("rows"))
     census = cells.groupBy("split", "label").agg(*sizes).collect()
     samples = sum(group.documents for group in census)
@@ -61,7 +61,8 @@ def train(bugs: DataFrame, trees: int = 100, depth: int = 10) -> TrainedModel:
     )
     rows = training_set(weighted, ["pattern", "name", "copy"], sum(group.rows for group in census))
     forest = fit_classifier(rows, trees, depth, weightCol="weight", cacheNodeIds=True)
-    model = TrainedModel(NAME, "random_forest", samples, [forest], details={"labels": labels, "vocabulary": vocabulary})
+    details = {"labels": labels, "vocabulary": vocabulary}
+    model = TrainedModel(NAME, "random_forest", samples, [forest], details=details, probes=probes_of(rows))
     held_out = _classify(cells.where(F.col("split") == "test"), model)
     model.score = classification_metrics(held_out, weight="documents").first().accuracy
     return model

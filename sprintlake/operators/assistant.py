@@ -18,7 +18,7 @@ ModelFactory = Callable[[], Callable[[str], str]]
 
 SYSTEM_PROMPT = "You assist a software delivery team."
 MISSING = "N/A"
-BUG_REQUEST = "Give two or three concrete pieces of repair advice for this bug."
+BUG_REQUEST = "Give a repair priority and two or three concrete pieces of repair advice for this bug."
 PROJECT_REQUEST = "Assess the health of this project and give two pieces of improvement advice."
 
 
@@ -35,25 +35,56 @@ def conversation_context(conversations: DataFrame, keep: int = 10, system_prompt
     )
 
 
+def _shown(fact: Column) -> Column:
+    return F.coalesce(fact.cast("string"), F.lit(MISSING))
+
+
+def _prompt(request: str, facts: dict[str, Column], *assessed: str) -> Column:
+    """A request, followed by the ``facts`` by caption and then the columns that were ``assessed``."""
+    stated = facts | {f"Assessed {name.replace('_', ' ')}": F.col(name) for name in assessed}
+    lines = [F.concat(F.lit(f"{caption}: "), _shown(fact)) for caption, fact in stated.items()]
+    return F.concat_ws("\n", F.lit(request), *lines).alias("prompt")
+
+
 def _prompts(
     rows: DataFrame, kind: str, request: str, facts: dict[str, Column], predicted: str, *grounds: str
 ) -> DataFrame:
-    """Prompts that state the ``facts`` by caption, then the column ``predicted`` and the columns that back it."""
-    shown = {caption: F.coalesce(fact.cast("string"), F.lit(MISSING)) for caption, fact in facts.items()}
-    stated = shown | {f"Assessed {name.replace('_', ' ')}": F.col(name) for name in (predicted, *grounds)}
-    lines = [F.concat(F.lit(f"{caption}: "), text) for caption, text in stated.items()]
     return rows.select(
         F.lit(kind).alias("kind"),
         "id",
-        F.concat_ws(" | ", *shown.values()).alias("facts"),
+        F.concat_ws(" | ", *map(_shown, facts.values())).alias("facts"),
         F.col(predicted).alias("prediction"),
-        F.concat_ws("\n", F.lit(request), *lines).alias("prompt"),
+        _prompt(request, facts, predicted, *grounds),
     )
 
 
+def filed_bugs(bugs: DataFrame) -> DataFrame:
+    """``bugs`` with their stored severity as ``filed_severity``, which leaves room for a predicted one."""
+    return bugs.withColumnRenamed("severity", "filed_severity")
+
+
+def with_bug_prompt(scored: DataFrame) -> DataFrame:
+    """The answer for each of the :func:`filed_bugs` that a model has scored, and a prompt that quotes it."""
+    facts = {"Title": F.col("title"), "Severity": F.col("filed_severity")}
+    prompt = _prompt(BUG_REQUEST, facts, "severity", "confidence")
+    return scored.select("id", "method", F.col("severity").alias("prediction"), "confidence", prompt)
+
+
+def with_project_prompt(scored: DataFrame) -> DataFrame:
+    """The answer for each project that a model has scored, and a prompt that quotes it."""
+    facts = {
+        "Name": F.col("name"),
+        "Tasks done": percent_text(percent("task_done", "task_total")),
+        "Bugs resolved": percent_text(percent("bug_resolved", "bug_total")),
+    }
+    grounds = ("health_score", "risk_factors")
+    prompt = _prompt(PROJECT_REQUEST, facts, "risk_level", *grounds)
+    return scored.select("id", "method", F.col("risk_level").alias("prediction"), *grounds, prompt)
+
+
 def analysis_prompts(bugs: DataFrame, products: DataFrame, projects: DataFrame, tasks: DataFrame) -> DataFrame:
     """One prompt per bug and per project, stating its facts and its rule-based prediction."""
-    guessed = with_keyword_severity(bugs.withColumnRenamed("severity", "filed_severity"))
+    guessed = with_keyword_severity(filed_bugs(bugs))
     guessed = with_lookups(guessed, {"product_id": products.selectExpr("id AS product_id", "name AS product")})
     bug_facts = {
         "Title": F.col("title"),

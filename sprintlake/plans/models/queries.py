@@ -89,8 +89,25 @@ def select_sales_model(spark: SparkSession, folder: str) -> DataFrame:
     return sales.candidate_report(history).drop("trained_at")
 
 
+def model_registry_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The runs and versions of a registry after training the risk model, the severity model and the first again."""
+    models = scratch_folder(spark, "models")
+    for name in (risk.NAME, severity.NAME, risk.NAME):
+        training.train_models(spark, folder, models, [name])
+    return training.report_models(spark, models).drop("last_trained_at", "candidates")
+
+
+def refresh_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """The saved models' stored answers for all bugs, tasks and projects, with advice prompts that quote them."""
+    models = _registry_with(spark, folder, *training.TRACKER_MODELS)
+    answers = training.refresh_predictions(spark, folder, models, scratch_folder(spark, "store"))
+    hours, health = ("predicted_hours", "range_low", "range_high"), ("health_score", "risk_factors")
+    return answers.select("kind", "id", "method", "prediction", "confidence", *hours, *health, "prompt")
+
+
 def _train_and_predict(spark: SparkSession, folder: str, name: str, run_date: date = SNAPSHOT_DAY) -> DataFrame:
-    return training.predictions(spark, folder, _registry_with(spark, folder, name), name, run_date)
+    (reloaded,) = training.train_models(spark, folder, scratch_folder(spark, "models"), [name])
+    return training.answers_of(spark, folder, name, reloaded, run_date)
 
 
 def predict_severity(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,8 @@
 """Models are held to what a simple lookup achieves on the same data, and to their own saved copies."""
 
 from datetime import date
+from pathlib import Path
+from random import Random
 
 import numpy as np
 import pandas as pd
@@ -35,7 +37,7 @@ def registry_dir(tmp_path_factory) -> str:
 
 @pytest.fixture(scope="module")
 def models(spark, source, registry_dir) -> dict:
-    """All four models at their full sizes, as they were before saving."""
+    """All four models at their full sizes, as reloaded after saving."""
     return {model.name: model for model in training.train_models(spark, source, registry_dir, list(training.MODELS))}
 
 
@@ -136,6 +138,16 @@ def test_duration_is_about_as_good_as_the_mean_per_estimate(spark, source, model
     assert error <= 1.25 * (guesses - held_out.label).abs().mean()
 
 
+@pytest.mark.parametrize("assignees", [[None], [1, 2, 3]])
+def test_duration_is_learned_from_many_tasks_in_few_cells(spark, assignees):
+    draw = Random(1)
+    estimates = draw.choices([1.0, 2.0, 4.0, 8.0, 16.0, 24.0, 40.0, 80.0], k=5000)
+    rows = [{"estimate": hours, "consumed": hours * draw.uniform(0.7, 1.3)} for hours in estimates]
+    tasks = [row | {"id": n, "project_id": 1, "assigned_to": draw.choice(assignees)} for n, row in enumerate(rows)]
+    best_possible = np.mean([abs(row["consumed"] - row["estimate"]) for row in rows])
+    assert duration.train(frame(spark, "tasks", tasks), trees=10).details["mae"] <= 1.25 * best_possible
+
+
 def test_a_predicted_duration_is_at_least_half_the_estimate(spark):
     rows = [{"id": n, "project_id": 1, "estimate": 40.0, "consumed": 1.0 + n % 2} for n in range(30)]
     tasks = frame(spark, "tasks", rows)
@@ -248,11 +260,50 @@ def test_versions_count_up_and_an_untrained_run_keeps_the_current_one(spark, dat
     registry = ModelRegistry(spark, location)
     assert [version for _, version in tuples(registry.history(), "trained_at", "version")] == ["v1", "v2", None]
     assert (registry.load(risk.NAME).version, registry.load(risk.NAME, "v1").version) == ("v2", "v1")
+    report = training.report_models(spark, location).where(F.col("model").isin(risk.NAME, sales.NAME))
+    assert tuples(report, "run_no", "version", "trained", "is_last_run", "training_count", "current_version") == [
+        (0, None, False, False, 0, "rule_based_v0"),
+        (1, "v1", True, False, 3, "v2"),
+        (2, "v2", True, False, 3, "v2"),
+        (3, None, False, True, 3, "v2"),
+    ]
     assert registry.load(duration.NAME) is None
     with pytest.raises(LookupError):
         registry.load(risk.NAME, "v3")
 
 
+def test_a_damaged_save_fails_the_run_and_registers_nothing(spark, data_dir, models, tmp_path, monkeypatch):
+    other = models[risk.NAME].members[0]
+    monkeypatch.setattr(type(other), "save", lambda _, path: other.write().save(path))
+    with pytest.raises(OSError, match="does not predict like the original"):
+        training.train_models(spark, str(data_dir / "sf0.001"), str(tmp_path), [risk.NAME])
+    assert set(tuples(training.report_models(spark, str(tmp_path)), "run_no", "last_trained_at")) == {(0, None)}
+
+
+def test_training_leaves_no_checkpoint_behind(spark, data_dir, tmp_path):
+    folder = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(folder.glob("*/rdd-*"))
+    training.train_models(spark, str(data_dir / "sf0.001"), str(tmp_path), [risk.NAME])
+    assert set(folder.glob("*/rdd-*")) == before
+
+
+@pytest.mark.parametrize("saved", [True, False])
+def test_stored_answers_are_the_models_and_prompts_quote_them(spark, source, registry_dir, models, tmp_path, saved):
+    registry = registry_dir if saved else str(tmp_path / "no-models")
+    answers = training.refresh_predictions(spark, source, registry, str(tmp_path / "store"))
+    for kind, name, stored, predicted in (
+        ("bug", severity.NAME, ("prediction", "confidence"), ("bug_id", "severity", "confidence")),
+        ("task", duration.NAME, ("predicted_hours", "range_low"), ("task_id", "predicted_hours", "range_low")),
+        ("project", risk.NAME, ("prediction", "health_score"), ("project_id", "risk_level", "health_score")),
+    ):
+        expected = training.answers_of(spark, source, name, models[name] if saved else None, SNAPSHOT_DAY)
+        own = answers.where(F.col("kind") == kind)
+        assert_same_rows(own.select("id", *stored, "method"), expected.select(*predicted, "method"))
+    for row in answers.where("kind != 'task'").collect():
+        quoted = (row.prediction, row.confidence, row.health_score, row.risk_factors)
+        assert all(str(value) in row.prompt for value in quoted if value is not None)
+
+
 def test_the_keyword_rules_are_saved_in_place_of_a_severity_model(spark, tmp_path):
     training.train_models(spark, few_examples(tmp_path / "few", 3), str(tmp_path / "models"), [severity.NAME])
     saved = ModelRegistry(spark, str(tmp_path / "models")).load(severity.NAME)
