@@ -63,6 +63,13 @@ def net_changes(edits: DataFrame, entity: Entity) -> DataFrame:
     )
 
 
+def fold_changes(changes: DataFrame, entity: Entity) -> DataFrame:
+    """The :func:`net_changes` of a whole log, from those of its parts."""
+    picks = dict.fromkeys([*entity.on_update, "updated_at"], "max") | dict.fromkeys(entity.stamps, "min")
+    parts = ", ".join(f"{pick}(change.{name}) AS {name}" for name, pick in picks.items())
+    return changes.groupBy("id").agg(F.expr("bool_or(deleted) AS deleted"), F.expr(f"struct({parts}) AS change"))
+
+
 def with_set_by(rows: DataFrame, entity: Entity) -> DataFrame:
     """``rows`` as ones that no request has touched yet, ready for :func:`merge_changes`."""
     untouched = (f"CAST(NULL AS BIGINT) AS {name}" for name in (*_overwritten(entity), *entity.stamps))

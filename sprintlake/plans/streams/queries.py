@@ -1,7 +1,9 @@
 """Each streaming job run until it has caught up, returning its stored result, and batch backfills of the counts."""
 
+import re
 from collections.abc import Callable
 from datetime import datetime
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -9,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sprintlake.jobs import publish
 from sprintlake.jobs.training import train_models
 from sprintlake.ml import severity
+from sprintlake.operators.joins import union_all
 from sprintlake.plans import SNAPSHOT_TIME
 from sprintlake.sources.scratch import scratch_folder
 from sprintlake.sources.store import Store
@@ -21,6 +24,7 @@ from sprintlake.streaming import (
     task_changes,
     transitions,
     triage,
+    warehouse,
     window_metrics,
 )
 
@@ -52,6 +56,25 @@ def realtime_window_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return window_metrics.format_metric_lines(Store(spark, output).read(window_metrics.METRIC_TABLE).drop("updated_at"))
 
 
+def stream_to_warehouse(spark: SparkSession, folder: str, url: str | None = None) -> DataFrame:
+    """The hourly counters and window metrics, as read back from the database that they were streamed into.
+
+    Without a ``url`` that is an in-memory database inside Spark's own process, which only a local session can use.
+    """
+    if url is None and not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise ValueError("on a cluster, pass the url of a database that all executors can reach")
+    url = url or f"jdbc:derby:memory:{uuid4().hex};create=true"
+    _catch_up(spark, folder, warehouse.start_warehouse_feed, url=url)
+    hourly = ("hour AS period_start", "string(project_id) AS row_key", "total_count AS message_count")
+    columns = {
+        "task_hourly": (*hourly, "done_count AS finished_count", "high_priority_count AS urgent_count"),
+        "bug_hourly": (*hourly, "resolved_count AS finished_count", "serious_count AS urgent_count"),
+        "realtime_metrics": ("window_start AS period_start", "metric_key AS row_key", "metric_value AS message_count"),
+    }
+    tables = warehouse.warehouse_tables(spark, url)
+    return union_all(tables[name].read().selectExpr(f"'{name}' AS table_name", *columns[name]) for name in columns)
+
+
 def decode_records(spark: SparkSession, folder: str) -> DataFrame:
     """The task and bug records landed in a typed table; unreadable ones go to a quarantine."""
     return landing.decoded_table(spark, _catch_up(spark, folder, landing.start_decoding)).read()

@@ -1,69 +1,79 @@
 """Project health kept current from the latest message about each task and bug."""
 
-from functools import partial
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from sprintlake.operators.feed import MESSAGE_ORDER, WORK_TOPICS, latest_messages, read_messages
+from sprintlake.operators.feed import MESSAGE_ORDER, WORK_TOPICS, read_messages
 from sprintlake.operators.health import health_score, is_overdue, risk_level
-from sprintlake.session import in_parallel
+from sprintlake.sources.library import ship_library
 from sprintlake.sources.scratch import materialize
 from sprintlake.sources.store import Draft
-from sprintlake.streaming.sinks import KeyedTable, add_counts, keep_current
+from sprintlake.streaming.sinks import add_counts, keep_current
 
 HEALTH_TABLE = "live_project_health"
 _HEALTH_SCHEMA = """
     project_id bigint, task_total bigint, task_done bigint, overdue_tasks bigint, bug_total bigint,
     bug_resolved bigint, health_score double, risk_level string"""
-_ITEM_SCHEMA = """
-    topic string, id bigint, sent_at timestamp, partition_no bigint, offset_no bigint, project_id bigint,
-    status string, start_date string"""
 _ITEM = ["topic", "id"]
-LATEST_ITEMS = KeyedTable("latest_items", _ITEM_SCHEMA, _ITEM)
+_COUNTS = ["task_total", "task_done", "overdue_tasks", "bug_total", "bug_resolved"]
+_STATE = [*MESSAGE_ORDER, "project_id", *_COUNTS]
 
 
-def _project_counts(items: DataFrame, sign: int) -> DataFrame:
-    is_task, is_bug = F.col("topic") == "tasks", F.col("topic") == "bugs"
-    tests = {
-        "task_total": is_task,
-        "task_done": is_task & (F.col("status") == "done"),
-        "overdue_tasks": is_task & is_overdue(),
-        "bug_total": is_bug,
-        "bug_resolved": is_bug & (F.col("status") == "resolved"),
-    }
-    counts = [(sign * F.count_if(test)).alias(name) for name, test in tests.items()]
-    return items.where(F.col("project_id").isNotNull()).groupBy("project_id").agg(*counts)
+def _contributions(records: DataFrame) -> DataFrame:
+    """Each message's item, its place in time, and what it adds to the counts of a project: nothing without one."""
+    is_task, is_bug, status = F.col("topic") == "tasks", F.col("topic") == "bugs", F.col("status")
+    tests = (is_task, is_task & (status == "done"), is_task & is_overdue(), is_bug, is_bug & (status == "resolved"))
+    counted = [F.when(F.isnotnull("project_id") & test, 1).otherwise(0).alias(n) for n, test in zip(_COUNTS, tests)]
+    messages = read_messages(records, WORK_TOPICS, "id", "project_id", "status", "start_date").dropna(subset="id")
+    timed = messages.withColumn("sent_at", F.unix_micros("sent_at"))
+    return timed.select(*_ITEM, *MESSAGE_ORDER, "project_id", *counted).fillna(0)
 
 
-def _adjusted(health: DataFrame, added: DataFrame, removed: DataFrame) -> DataFrame:
-    counts = add_counts(["project_id"], health, _project_counts(added, 1).union(_project_counts(removed, -1)))
-    return counts.withColumn("health_score", health_score()).withColumn("risk_level", risk_level(F.col("health_score")))
+def _latest_per_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Shrinks an item with a flood of messages before the shuffle."""
+    return (batch.sort_values(list(MESSAGE_ORDER)).drop_duplicates(_ITEM, keep="last") for batch in batches)
+
 
+def _replace_latest(_: tuple, messages: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Keep an item's latest contribution. A newer one is passed on with sign 1, and the one it replaces with -1."""
+    latest = max(tuple(row[len(_ITEM) :]) for batch in messages for row in batch.to_numpy().tolist())
+    replaced = [tuple(state.get)] if state.exists else []
+    if all(earlier < latest for earlier in replaced):
+        state.update(latest)
+        yield pd.DataFrame([(*latest, 1), *((*earlier, -1) for earlier in replaced)], columns=[*_STATE, "sign"])
 
-def _newer(candidates: DataFrame, stored: DataFrame) -> DataFrame:
-    """The ``candidates`` about unknown items, or later than the stored message about theirs."""
-    known = stored.select(*_ITEM, F.struct(*MESSAGE_ORDER).alias("known"))
-    later = F.col("known").isNull() | (F.struct(*MESSAGE_ORDER) > F.col("known"))
-    return candidates.join(known, _ITEM, "left").where(later).drop("known")
 
+def _rescored(health: DataFrame, changes: DataFrame) -> DataFrame:
+    counts = add_counts(["project_id"], health, changes)
+    return counts.withColumn("health_score", health_score()).withColumn("risk_level", risk_level(F.col("health_score")))
 
-def start_live_health(records: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
-    """Keep ``LATEST_ITEMS`` and ``HEALTH_TABLE`` in the store at ``output``.
 
-    Projects are never recounted: a newer message takes away what its item contributed before and adds what
-    it contributes now, which also moves an item between projects.
+def start_live_health(
+    records: DataFrame, output: str, interval: str | None = None, ids_per_partition: int = 1 << 14
+) -> StreamingQuery:
+    """Keep ``HEALTH_TABLE`` in the store at ``output``.
+
+    Spark's state store holds the latest message about each item. Projects are never recounted: a newer message
+    takes away what its item contributed before and adds what it contributes now, which also moves an item between
+    projects. A partition of the table holds a range of ``ids_per_partition`` project ids, which the first run
+    fixes, so what a batch rewrites does not grow with the table.
     """
+    ship_library(records.sparkSession)
+    contributions = _contributions(records)
+    state = contributions.drop(*_ITEM).schema.toDDL()
+    by_item = contributions.mapInPandas(_latest_per_batch, contributions.schema).groupBy(_ITEM)
+    signed = by_item.applyInPandasWithState(
+        _replace_latest, f"{state}, sign int", state, "update", GroupStateTimeout.NoTimeout
+    )
 
     def update(batch: DataFrame, draft: Draft) -> None:
-        messages = read_messages(batch, WORK_TOPICS, "id", "project_id", "status", "start_date")
-        candidates = materialize(latest_messages(messages))
-        stored = materialize(LATEST_ITEMS.read(draft).join(candidates, _ITEM, "left_semi"))
-        newer = _newer(candidates, stored)
-        health = _adjusted(draft.read(HEALTH_TABLE), added=newer, removed=stored.join(newer, _ITEM, "left_semi"))
-        writes = [partial(LATEST_ITEMS.upsert, draft, newer), partial(draft.replace, HEALTH_TABLE, health)]
-        in_parallel(batch.sparkSession, writes)
-
-    tables = {HEALTH_TABLE: _HEALTH_SCHEMA, **LATEST_ITEMS.schemas}
-    return keep_current(records, output, HEALTH_TABLE, tables, update, interval)
+        changes = batch.groupBy("project_id").agg(*(F.expr(f"sum(sign * {name}) AS {name}") for name in _COUNTS))
+        partition = F.expr(f"project_id DIV {draft.notes.setdefault('ids_per_partition', ids_per_partition):d}")
+        draft.merge(HEALTH_TABLE, materialize(changes), partition, _rescored)
+
+    return keep_current(signed, output, HEALTH_TABLE, {HEALTH_TABLE: _HEALTH_SCHEMA}, update, interval)

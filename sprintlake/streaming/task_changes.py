@@ -1,52 +1,58 @@
 """The task table kept current from a stream of updates and deletes."""
 
-from functools import partial
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sprintlake.changes.entities import TASK
-from sprintlake.changes.merge import SET_BY, merge_changes, net_changes, with_set_by
+from sprintlake.changes.merge import SET_BY, fold_changes, merge_changes, net_changes, with_set_by
 from sprintlake.changes.verdicts import validate_requests
-from sprintlake.operators.joins import fits_broadcast
-from sprintlake.sources.scratch import materialize
-from sprintlake.sources.store import Draft, Store
+from sprintlake.sources.store import Draft, Snapshot, Store
 from sprintlake.streaming.sinks import keep_current
 
 LIVE_TASKS = "live_tasks"
-_CHUNK = "chunk"
+PENDING = "pending_task_changes"
+_JOB = "task_changes"
 _OPERATIONS = ("update", "delete")
 
 
 def start_task_changes(
-    requests: DataFrame, output: str, tasks: DataFrame, interval: str | None = None, chunk_rows: int = 1 << 20
+    requests: DataFrame, output: str, tasks: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep ``LIVE_TASKS`` in the store at ``output``, starting from ``tasks`` on the first run.
+    """Keep the tasks in the store at ``output`` current, starting from ``tasks`` on the first run.
+
+    Edits are scattered over the whole table, so a micro-batch never reads or rewrites it. It adds its net changes
+    to ``PENDING``. :func:`read_live_tasks` merges those in, and :func:`fold_task_changes` does so for good.
 
     Each row remembers which request set each of its columns, so requests may arrive twice or out of order.
     A deleted row is simply gone, and later updates find nothing to bring back.
-
-    The table is cut into chunks of up to ``chunk_rows`` neighbouring rows. A micro-batch finds its tasks from
-    the id column alone and rewrites only their chunks, so those of long-finished work are left alone.
     """
-    store, chunk = Store(requests.sparkSession, output), F.col(_CHUNK)
+    store = Store(requests.sparkSession, output)
     if not store.snapshot().has(LIVE_TASKS):
         with store.commit() as draft:
-            chunked = tasks.withColumn(_CHUNK, F.expr(f"monotonically_increasing_id() DIV {chunk_rows:d}"))
-            draft.replace(LIVE_TASKS, with_set_by(chunked, TASK), chunk, arranged=True)
+            draft.replace(LIVE_TASKS, with_set_by(tasks, TASK))
 
     def update(batch: DataFrame, draft: Draft) -> None:
         validated = validate_requests(batch, [(TASK, operation) for operation in _OPERATIONS])
-        changes = net_changes(validated.where(F.col("fault").isNull()), TASK)
-        located = materialize(changes.join(draft.read(LIVE_TASKS).select("id", _CHUNK), "id"))
-        # Changes that are small enough to broadcast leave the stored rows in their chunks.
-        draft.merge(LIVE_TASKS, located, chunk, partial(merge_changes, entity=TASK), arranged=fits_broadcast(located))
+        draft.put(PENDING, net_changes(validated.where(F.col("fault").isNull()), TASK), str(draft.notes[_JOB]))
 
     about_tasks = requests.where((F.col("entity") == TASK.name) & F.col("op").isin(*_OPERATIONS))
-    return keep_current(about_tasks, output, "task_changes", {}, update, interval)
+    return keep_current(about_tasks, output, _JOB, {}, update, interval)
+
+
+def _merged(snapshot: Snapshot) -> DataFrame:
+    tasks = snapshot.read(LIVE_TASKS)
+    return merge_changes(tasks, fold_changes(snapshot.read(PENDING), TASK), TASK) if snapshot.has(PENDING) else tasks
 
 
 def read_live_tasks(store: Store) -> DataFrame:
     """The current task table, without its bookkeeping."""
-    return store.read(LIVE_TASKS).drop(SET_BY, _CHUNK)
+    return _merged(store.snapshot()).drop(SET_BY)
+
+
+def fold_task_changes(spark: SparkSession, store: str) -> None:
+    """Rewrite ``LIVE_TASKS`` with the pending changes in it. Run this between runs of the stream, say nightly."""
+    with Store(spark, store).commit() as draft:
+        if draft.has(PENDING) and not draft.is_blank(PENDING):
+            draft.replace(LIVE_TASKS, _merged(draft))
+            draft.clear(PENDING)

@@ -1,83 +1,110 @@
-"""Task status changes per hour, read off successive messages about the same task."""
+"""Task status changes per hour, read off successive messages about the same task.
 
+A late message takes its place between older ones and can undo a transition already counted. So each micro-batch
+finds the stored reports next to its own, subtracts their transitions, and adds those that they have with the new
+reports among them.
+
+Spark's state store holds each task's first and last report of every day. Those are the neighbours of every message
+that comes in order. Only a message that falls between a day's first and last report needs that day's history.
+"""
+
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import chain, groupby
 
-from pyspark.sql import DataFrame, Window
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from sprintlake.functions.times import HOUR, MINUTE, floor_time, utc_date
+from sprintlake.functions.times import DAY, HOUR, floor_time, utc_date
 from sprintlake.operators.feed import MESSAGE_ORDER, read_messages
-from sprintlake.operators.joins import with_lookups
+from sprintlake.operators.ordering import with_max_before
 from sprintlake.session import in_parallel
+from sprintlake.sources.library import ship_library
 from sprintlake.sources.scratch import materialize
 from sprintlake.sources.store import Draft
 from sprintlake.streaming.sinks import add_counts, keep_current
 
 TRANSITION_TABLE = "task_status_transitions"
-_HISTORY = "task_status_history"
+HISTORY_TABLE = "task_status_history"
 _SCHEMAS = {
     TRANSITION_TABLE: "hour timestamp, from_status string, to_status string, transition_count bigint",
-    _HISTORY: "id bigint, sent_at timestamp, partition_no bigint, offset_no bigint, status string",
+    HISTORY_TABLE: "id bigint, sent_at timestamp, partition_no bigint, offset_no bigint, status string",
 }
 _KEY = ("hour", "from_status", "to_status")
-_REPORT = (*MESSAGE_ORDER, "status")
+_REPORT = [*MESSAGE_ORDER, "status"]
+# In Python a report is a tuple of these, with its time in microseconds.
+_REPORT_SCHEMA = "sent_at bigint, partition_no bigint, offset_no bigint, status string"
 
 
 def status_reports(records: DataFrame) -> DataFrame:
-    """What each task message says the status of its task is, once per record."""
-    return read_messages(records, ("tasks",), "id", "status").select("id", *_REPORT).dropna().distinct()
+    """What each task message says the status of its task is."""
+    return read_messages(records, ("tasks",), "id", "status").select("id", *_REPORT).dropna()
 
 
 def count_transitions(reports: DataFrame) -> DataFrame:
     """Count the reports whose status differs from the task's previous one, each as much as its ``weight``.
 
-    Reports of different weights are separate histories. A task with a flood of messages is not sorted in
-    one piece: neighbours are compared within each minute, and then from one minute's last status to the
-    next one's first.
+    Reports of different weights are separate histories. A task with a flood of messages is not sorted in one piece.
     """
-    timed = reports.withColumn("minute", floor_time("sent_at", MINUTE))
-    in_minute = Window.partitionBy("weight", "id", "minute").orderBy(*MESSAGE_ORDER)
-    within = timed.select("weight", "minute", F.lag("status").over(in_minute).alias("from_status"), "status")
-    minutes = timed.groupBy("weight", "id", "minute").agg(
-        F.min(F.struct(*_REPORT))["status"].alias("opening"), F.max(F.struct(*_REPORT))["status"].alias("closing")
-    )
-    by_minute = Window.partitionBy("weight", "id").orderBy("minute")
-    between = minutes.select("weight", "minute", F.lag("closing").over(by_minute), "opening")
-    return (
-        within.union(between)
-        .where(F.col("from_status") != F.col("status"))
-        .groupBy(floor_time("minute", HOUR).alias("hour"), "from_status", F.col("status").alias("to_status"))
-        .agg(F.sum("weight").alias("transition_count"))
-    )
-
-
-def _affected(history: DataFrame, fresh: DataFrame) -> DataFrame:
-    """The stored reports that ``fresh`` ones can land next to: a task's later ones and the last before them."""
-    since = materialize(fresh.groupBy("id").agg(F.min("sent_at").alias("since")))
-    known = with_lookups(history, {"id": since}, row_id="offset_no").where(F.col("since").isNotNull())
-    report = F.struct(*_REPORT)
-    # Each later report is a group of its own, while all earlier ones of a task share one.
-    groups = known.groupBy("id", F.when(F.col("sent_at") >= F.col("since"), report).alias("later"))
-    return groups.agg(F.max(report).alias("last")).select("id", "last.*")
+    ordered = reports.select("weight", "id", F.struct(*_REPORT).alias("report"))
+    paired = with_max_before(ordered, "previous", "report", ["report"], within=["weight", "id"])
+    steps = paired.selectExpr("*", "previous.status AS from_status", "report.status AS to_status")
+    changes = steps.where("from_status != to_status").withColumn("hour", floor_time("report.sent_at", HOUR))
+    return changes.groupBy(*_KEY).agg(F.sum("weight").alias("transition_count"))
 
 
-def start_status_transitions(records: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
-    """Keep ``TRANSITION_TABLE`` in the store at ``output``.
+def _ends_per_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Shrinks a task with a flood of messages to its first and last of each day before the shuffle."""
+    for batch in batches:
+        ordered = batch.sort_values(_REPORT)
+        days = pd.DataFrame({"id": ordered["id"], "day": ordered["sent_at"] // DAY})
+        yield ordered[~days.duplicated(keep="first") | ~days.duplicated(keep="last")]
 
-    A late message takes its place between older ones and can undo a transition already counted. So each
-    micro-batch subtracts the transitions of the stretches of history that it affects, and adds those of
-    the same stretches with the new messages in them.
-    """
+
+def _ends_per_day(reports: Iterable[tuple]) -> dict[int, tuple[tuple, tuple]]:
+    days = {day: list(own) for day, own in groupby(sorted(reports), key=lambda report: report[0] // DAY)}
+    return {day: (own[0], own[-1]) for day, own in days.items()}
+
+
+def _stored_neighbours(task: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The task's stored reports around the new ones, each saying whether a new one falls inside its day."""
+    stored = list(map(tuple, state.get[0])) if state.exists else []
+    fresh = sorted(tuple(row[1:]) for batch in batches for row in batch.to_numpy().tolist())
+    state.update((sorted(set(chain(*_ends_per_day(stored + fresh).values()))),))
+    old, new = _ends_per_day(stored), _ends_per_day(fresh)
+    entered = {day for day in old.keys() & new.keys() if old[day][0] < new[day][1] and new[day][0] < old[day][1]}
+    if around := stored[max(0, bisect_left(stored, fresh[0]) - 1) : bisect_right(stored, fresh[-1]) + 1]:
+        rows = [(*task, *report, report[0] // DAY in entered) for report in around]
+        yield pd.DataFrame(rows, columns=["id", *_REPORT, "needs_history"])
+
+
+def _with_neighbours(reports: DataFrame) -> DataFrame:
+    """A stream of reports, joined by their stored neighbours. Only those have a value in ``needs_history``."""
+    in_micros = reports.withColumn("sent_at", F.unix_micros("sent_at"))
+    by_task = in_micros.mapInPandas(_ends_per_batch, in_micros.schema).groupBy("id")
+    output, state = f"id bigint, {_REPORT_SCHEMA}, needs_history boolean", f"reports array<struct<{_REPORT_SCHEMA}>>"
+    stored = by_task.applyInPandasWithState(_stored_neighbours, output, state, "update", GroupStateTimeout.NoTimeout)
+    return stored.withColumn("sent_at", F.timestamp_micros("sent_at")).unionByName(reports, allowMissingColumns=True)
+
+
+def start_status_transitions(records: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
+    """Keep ``TRANSITION_TABLE`` in the store at ``output``, however late a message comes."""
+    ship_library(records.sparkSession)
 
     def update(batch: DataFrame, draft: Draft) -> None:
-        fresh = materialize(status_reports(batch))
-        weighted = fresh.withColumn("weight", F.lit(1))
-        if not draft.is_blank(_HISTORY):
-            affected = materialize(_affected(draft.read(_HISTORY), fresh))
-            weighted = weighted.union(affected.withColumn("weight", F.explode(F.lit([-1, 1]))))
-        corrections = materialize(count_transitions(weighted))
+        reports, day = materialize(batch), utc_date("sent_at")
+        fresh = reports.where("needs_history IS NULL").drop("needs_history")
+        neighbours = reports.where("needs_history IS NOT NULL").drop("needs_history")
+        entered = reports.where("needs_history")
+        history = draft.read(HISTORY_TABLE, draft.touched(HISTORY_TABLE, entered, day)).withColumn("day", day)
+        between = history.join(entered.select("id", day.alias("day")), ["id", "day"], "left_semi").drop("day")
+        stored = neighbours.union(between).withColumn("weight", F.explode(F.lit([-1, 1])))
+        corrections = materialize(count_transitions(stored.union(fresh.withColumn("weight", F.lit(1)))))
         correct = partial(draft.merge, TRANSITION_TABLE, corrections, utc_date("hour"), partial(add_counts, _KEY))
-        in_parallel(batch.sparkSession, [correct, partial(draft.append, _HISTORY, fresh, utc_date("sent_at"))])
+        in_parallel(batch.sparkSession, [correct, partial(draft.append, HISTORY_TABLE, fresh, day)])
 
-    return keep_current(records, output, TRANSITION_TABLE, _SCHEMAS, update, interval)
+    return keep_current(_with_neighbours(status_reports(records)), output, TRANSITION_TABLE, _SCHEMAS, update, interval)

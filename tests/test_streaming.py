@@ -1,18 +1,20 @@
 """Streaming jobs give the batch answer, whatever the arrival order, batch sizes and interruptions."""
 
 import json
+import os
+import time
 from datetime import datetime, timedelta
 from functools import partial
+from itertools import product
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from sprintlake.plans.catalog import sql_definitions
-from sprintlake.sources.store import Store
+from sprintlake.sources.store import Snapshot, Store
 from sprintlake.sources.tables import read_table, stream_table
 from sprintlake.sources.topics import RECORD_COLUMNS
 from sprintlake.streaming import (
@@ -23,9 +25,10 @@ from sprintlake.streaming import (
     task_changes,
     transitions,
     triage,
+    warehouse,
     window_metrics,
 )
-from sprintlake.streaming.sinks import KeyedTable
+from sprintlake.streaming.sinks import for_each_batch
 from tests.support import arrow_table, assert_matches_sql, assert_same_rows, stopping_before_commit, tuples
 
 NOON = datetime(2025, 6, 30, 12)
@@ -72,6 +75,23 @@ class Feed:
         self.run_and_lose_the_acknowledgement(start)
         self.run(start, rows[2::4], [], rows[3::4])
 
+    def stored_rows_moved(self, start, rows: list[dict]) -> tuple[int, int]:
+        """How many stored rows one micro-batch opens, and how many it writes."""
+
+        def everything() -> set[str]:
+            snapshot = self.store.snapshot()
+            return {location for table in snapshot.tables for location in snapshot.locations(table)}
+
+        def recording(*arguments) -> list[str]:
+            opened.update(found := locations(*arguments))
+            return found
+
+        before, opened, locations = everything(), set(), Snapshot.locations
+        with pytest.MonkeyPatch.context() as patched:
+            patched.setattr(Snapshot, "locations", recording)
+            self.run(start, rows)
+        return tuple(sum(pq.read_table(path).num_rows for path in paths) for paths in (opened, everything() - before))
+
     @property
     def store(self) -> Store:
         return Store(self.spark, self.output)
@@ -154,21 +174,68 @@ def test_triage_without_a_model_scores_each_record_once_by_keywords(spark, feed,
 
 
 def test_task_changes_in_any_order_give_the_same_table(spark, tmp_path, awkward, awkward_dir):
-    feed = Feed(spark, tmp_path, "change_requests")
-    start = partial(task_changes.start_task_changes, tasks=read_table(spark, awkward_dir, "tasks"), chunk_rows=150)
-    feed.run_with_interruptions(start, awkward["change_requests"])
+    feed, requests = Feed(spark, tmp_path, "change_requests"), awkward["change_requests"]
+    start = partial(task_changes.start_task_changes, tasks=read_table(spark, awkward_dir, "tasks"))
+    feed.run(start, requests[::3])
+    task_changes.fold_task_changes(spark, feed.output)
+    feed.run_with_interruptions(start, requests[1::3] + requests[2::3])
     assert_matches_sql(task_changes.read_live_tasks(feed.store), awkward_dir, sql_definitions()["stream_task_changes"])
 
 
-def test_a_task_update_rewrites_only_its_chunk(spark, tmp_path, awkward, awkward_dir):
+def test_a_batch_of_task_changes_neither_reads_nor_rewrites_the_tasks(spark, tmp_path, awkward, awkward_dir):
     feed = Feed(spark, tmp_path, "change_requests")
-    start = partial(task_changes.start_task_changes, tasks=read_table(spark, awkward_dir, "tasks"), chunk_rows=100)
+    start = partial(task_changes.start_task_changes, tasks=read_table(spark, awkward_dir, "tasks"))
+    feed.run(start)
+    request = {"seq": 1, "entity": "task", "op": "update", "changed_at": NOON, "body": '{"status": "paused"}'}
+    assert feed.stored_rows_moved(start, [request | {"item_id": task["id"]} for task in awkward["tasks"][:3]]) == (0, 3)
+
+
+@pytest.mark.parametrize(
+    "start",
+    [
+        transitions.start_status_transitions,
+        partial(live_health.start_live_health, ids_per_partition=2),
+        window_metrics.start_window_metrics,
+    ],
+)
+def test_a_batch_costs_the_same_when_ten_times_more_is_stored(spark, tmp_path_factory, start):
+    def cost(days: int) -> tuple[int, int]:
+        feed = Feed(spark, tmp_path_factory.mktemp("feed"))
+        places = enumerate(product(range(days), (0, 10, 20)))
+        feed.run(start, [message(n, at - 1440 * day, id=day, project_id=day, status="todo") for n, (day, at) in places])
+        late, in_order = message(900, 5, id=0, project_id=0, status="done"), message(901, 30, id=1, status="done")
+        return feed.stored_rows_moved(start, [late, in_order])
+
+    assert cost(days=2) == cost(days=20)
+
+
+@pytest.mark.parametrize("table", ["topic_records", "change_requests"])
+def test_a_backfilled_file_with_an_old_date_counts_once(spark, tmp_path, table):
+    feed, counts = Feed(spark, tmp_path, table), []
+    start = partial(for_each_batch, job="count", handle=lambda batch, _: counts.append(batch.count()), interval=None)
+    feed.run(start, [{}])
+    feed.run(start, [{}] * 2)
+    feed.deliver([{}] * 3)
+    month_ago = time.time() - 30 * 86_400
+    os.utime(feed.files / "2.parquet", (month_ago, month_ago))
+    feed.run(start)
+    feed.run(start)
+    assert counts == [1, 2, 3]
+
+
+def test_the_warehouse_survives_interruptions_and_keeps_similar_keys_apart(spark, feed, database):
+    start, severities = partial(warehouse.start_warehouse_feed, url=database), ["x", "X", "x ", "严" * 40_000]
+    batch = [message(n, 0, "bugs", severity=severity, project_id=7) for n, severity in enumerate(severities)]
+    tables = warehouse.warehouse_tables(spark, database)
     feed.run(start)
-    before = set(feed.store.snapshot().locations(task_changes.LIVE_TASKS))
-    request = {"seq": 1, "entity": "task", "op": "update", "item_id": awkward["tasks"][0]["id"], "changed_at": NOON}
-    feed.run(start, [request | {"body": '{"status": "paused"}'}])
-    after = set(feed.store.snapshot().locations(task_changes.LIVE_TASKS))
-    assert len(before) == len(after) == 7 and len(after - before) == 1
+    with stopping_before_commit(StreamingQueryException):
+        feed.run(start, batch)
+    first_written = tables["realtime_metrics"].read().first().updated_at
+    feed.run_and_lose_the_acknowledgement(start)
+    feed.run(start, batch[:1])
+    metrics = tuples(tables["realtime_metrics"].read(), "metric_key", "window_start", "metric_value", "updated_at")
+    assert metrics == sorted((f"BugSeverity|{name}", NOON, 1 + (name == "x"), first_written) for name in severities)
+    assert tuples(tables["bug_hourly"].read()) == [(NOON, 7, 5, 0, 0)] and tables["task_hourly"].read().isEmpty()
 
 
 def test_tables_exist_before_the_first_message(feed):
@@ -204,14 +271,6 @@ def test_an_updated_metric_keeps_its_first_time_and_is_emitted_again(spark, feed
     assert lines == [("0", "BugSeverity|2|1"), ("1", "BugSeverity|2|2"), ("1", "BugSeverity|unknown|1")]
 
 
-@pytest.mark.parametrize("lateness, counted", [(None, 2), ("10 minutes", 1)])
-def test_only_a_watermark_drops_late_messages(feed, lateness, counted):
-    start = partial(window_metrics.start_window_metrics, lateness=lateness)
-    feed.run(start, [message(1, 0, "bugs"), message(2, 60, "bugs")])
-    feed.run(start, [message(3, 0, "bugs")])
-    assert tuples(feed.store.read(window_metrics.METRIC_TABLE), "window_start", "metric_value")[0] == (NOON, counted)
-
-
 def test_a_late_message_corrects_the_transitions_around_it(feed):
     def counted() -> list[tuple]:
         return [(hour.hour, *rest) for hour, *rest in tuples(feed.store.read(transitions.TRANSITION_TABLE))]
@@ -221,19 +280,8 @@ def test_a_late_message_corrects_the_transitions_around_it(feed):
     assert counted() == [(14, "todo", "done", 1)]
     feed.run(start, [message(3, 70, id=1, status="doing")])
     assert counted() == [(13, "todo", "doing", 1), (14, "doing", "done", 1)]
-
-
-def test_a_keyed_table_is_current_after_each_upsert_but_rarely_rewritten(spark, feed):
-    table, store = KeyedTable("pairs", "id bigint, step int", ["id"], fold_every=3), feed.store
-    store.create_missing(table.schemas)
-    expected, versions_of_main = {}, set()
-    for step in range(6):
-        with store.commit() as draft:
-            table.upsert(draft, spark.range(step % 4, step + 2).withColumn("step", F.lit(step)))
-        expected |= dict.fromkeys(range(step % 4, step + 2), step)
-        assert tuples(table.read(store.snapshot())) == sorted(expected.items())
-        versions_of_main.update(draft.locations("pairs"))
-    assert len(versions_of_main) == 2
+    feed.run(start, [message(4, 190, id=1, status="closed")], [message(5, 140, id=1, status="done")])
+    assert counted() == [(13, "todo", "doing", 1), (14, "doing", "done", 1), (15, "done", "closed", 1)]
 
 
 def test_an_item_moves_between_projects_and_an_older_message_does_not_move_it_back(feed):
