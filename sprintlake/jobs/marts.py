@@ -30,9 +30,9 @@ def refresh_full_marts(
 ) -> DataFrame:
     """Replace four marts, add this run's training examples, and report control totals of what is stored.
 
-    Examples are filed under ``run_id``, by default the run date. So a later run adds to them, while repeating
-    a run does not store its examples twice. The marts read a few different columns each, which is cheaper
-    from columnar files than caching the inputs.
+    Every completed run adds its examples, and a stopped one adds none. Runs that are given the same ``run_id``
+    replace each other's, for schedulers that may repeat a completed run. The marts read a few different columns
+    each, which is cheaper from columnar files than caching the inputs.
     """
     projects, tasks, bugs, users = read_source(spark, source, "projects", "tasks", "bugs", "users")
     marts = {
@@ -42,7 +42,8 @@ def refresh_full_marts(
         "weekly_trends": trends.weekly_trends(tasks, bugs),
     }
     with Store(spark, store).commit() as draft:
-        add_examples = partial(draft.put, "training_examples", training_examples(tasks, bugs), run_id or str(run_date))
+        run = f"run {run_id}" if run_id else f"commit {draft.version + 1}"
+        add_examples = partial(draft.put, "training_examples", training_examples(tasks, bugs), run)
         in_parallel(spark, [add_examples, partial(draft.replace_all, marts)])
     return union_all(
         draft.read(mart).selectExpr(

@@ -1,13 +1,14 @@
 """The rows of the four topics, and the job that publishes them."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sprintlake.jobs import publish
+from sprintlake.jobs import publish, rebuild
 from sprintlake.operators import feed, rollups
-from sprintlake.plans import SNAPSHOT_TIME
+from sprintlake.operators.joins import union_all
+from sprintlake.plans import SNAPSHOT_DAY, SNAPSHOT_TIME
 from sprintlake.sources.scratch import scratch_folder
 from sprintlake.sources.tables import read_table, read_tables
 from sprintlake.sources.topics import FolderTopics
@@ -40,3 +41,16 @@ def publish_snapshot(spark: SparkSession, folder: str, as_of: datetime = SNAPSHO
     fields = "title string, name string, status string, created_at string, project_name string, assignee_name string"
     decoded = topics.read().select("topic", "msg_key", "msg_value", F.inline(F.array(F.from_json("msg_value", fields))))
     return decoded.withColumn("title", F.coalesce("title", "name")).drop("name")
+
+
+def rebuild_from_topics(spark: SparkSession, folder: str, run_date: date = SNAPSHOT_DAY) -> DataFrame:
+    """The tasks, bugs and projects as rebuilt from their latest messages, with how many messages each had."""
+    records = read_table(spark, folder, "topic_records")
+    stored = rebuild.rebuild_from_topics(records, scratch_folder(spark, "store"), run_date)
+    items = union_all(
+        stored.read(table).withColumnRenamed("name", "title").withColumn("topic", F.lit(table))
+        for table in rebuild.REBUILT_TABLES
+    )
+    texts, links = ("title", "description", "status", "severity"), ("project_id", "product_id", "assigned_to")
+    shown = items.select("topic", "id", *texts, *links, "estimate", "consumed", "start_date", "created_at")
+    return stored.read(rebuild.MESSAGE_COUNTS).join(shown, ["topic", "id"])

@@ -6,11 +6,12 @@ from datetime import timedelta
 import pyarrow.parquet as pq
 import pytest
 
-from sprintlake.jobs import audit, dashboard, load, marts
+from sprintlake.jobs import audit, dashboard, load, marts, mirror, publish, rebuild
 from sprintlake.plans import SNAPSHOT_DAY, SNAPSHOT_TIME
 from sprintlake.plans.catalog import sql_definitions
-from sprintlake.sources.schemas import ENTITY_TABLES, SchemaError
+from sprintlake.sources.schemas import ENTITY_TABLES, SchemaError, column_types
 from sprintlake.sources.store import Store
+from sprintlake.sources.topics import FolderTopics
 from tests.support import arrow_table, assert_matches_sql, stopping_before_commit, tuples, write_tables
 
 
@@ -43,15 +44,42 @@ def test_full_marts_can_be_built_from_a_loaded_store(spark, awkward_dir, tmp_pat
     assert_tables_match_their_definitions(spark, store, awkward_dir, expected_tables=5)
 
 
-def test_only_a_later_run_adds_training_examples(spark, awkward_dir, tmp_path):
-    def run(days_later: int) -> dict[str, int]:
-        report = marts.refresh_full_marts(spark, awkward_dir, str(tmp_path), SNAPSHOT_DAY + timedelta(days=days_later))
+def test_each_completed_run_adds_training_examples_and_a_stopped_one_none(spark, awkward_dir, tmp_path):
+    def run(run_id: str | None = None) -> dict[str, int]:
+        report = marts.refresh_full_marts(spark, awkward_dir, str(tmp_path), SNAPSHOT_DAY, run_id)
         return dict(tuples(report, "mart", "row_count"))
 
-    first = run(0)
+    first = run()
     with stopping_before_commit():
-        run(1)
-    assert run(1) == run(1) == first | {"training_examples": 2 * first["training_examples"]}
+        run()
+    assert run() == first | {"training_examples": 2 * first["training_examples"]}
+    assert run("nightly") == run("nightly") == first | {"training_examples": 3 * first["training_examples"]}
+
+
+def test_the_mirror_logs_each_change_once(spark, tmp_path):
+    def mirrored(name: str, *tasks: tuple) -> tuple:
+        rows = [dict(zip(("id", "name", "description", "created_at"), task)) for task in tasks]
+        report = mirror.mirror_tracker(spark, write_tables(tmp_path / name, tasks=rows), str(tmp_path / "store"))
+        return tuple(report.where("table_name = 'tasks'").first())[1:]
+
+    later = SNAPSHOT_TIME + timedelta(microseconds=1)
+    assert mirrored("old", (1, "a"), (2, "a"), (3, "a", None), (4, "a", "", SNAPSHOT_TIME), (5,)) == (5, 0, 0, 0, 5)
+    new = (1, "a"), (2, "a", ""), (3, None, "a"), (4, "a", "", later), (6,)
+    with stopping_before_commit():
+        mirrored("new", *new)
+    assert (mirrored("new", *new), mirrored("new", *new)) == ((1, 3, 1, 1, 5), (0, 0, 0, 5, 5))
+    logged = Store(spark, str(tmp_path / "store")).read(mirror.CHANGE_LOG).where("store_version > 1")
+    assert tuples(logged, "id", "change") == [*((n, "updated") for n in (2, 3, 4)), (5, "deleted"), (6, "inserted")]
+
+
+def test_tables_rebuilt_from_a_published_snapshot_give_the_same_marts(spark, data_dir, tmp_path):
+    source, topics = str(data_dir / "sf0.001"), FolderTopics(spark, str(tmp_path / "topics"))
+    publish.publish_snapshot(spark, source, topics)
+    rebuilt = rebuild.rebuild_from_topics(topics.read(), str(tmp_path / "store"), SNAPSHOT_DAY)
+    for table in rebuild.REBUILT_TABLES:
+        assert dict(rebuilt.read(table).dtypes) == column_types(table)
+    for mart in ("project_health", "weekly_trends"):
+        assert_matches_sql(rebuilt.read(mart), source, sql_definitions()[mart])
 
 
 def test_light_marts_are_overwritten_and_report_their_input(spark, awkward, awkward_dir, data_dir, tmp_path):
