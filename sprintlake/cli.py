@@ -2,24 +2,25 @@
 
 import json
 import logging
-from argparse import SUPPRESS, ArgumentParser, RawTextHelpFormatter
+from argparse import SUPPRESS, ArgumentParser, ArgumentTypeError, RawTextHelpFormatter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
 from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sprintlake.changes.entities import ENTITIES, OPERATIONS
-from sprintlake.jobs import assistant, audit, changes, dashboard, load, marts, publish, training
+from sprintlake.jobs import assistant, audit, changes, dashboard, load, marts, mirror, publish, rebuild, training
 from sprintlake.plans.catalog import all_queries
 from sprintlake.session import build_session
 from sprintlake.sources.files import stream_files
 from sprintlake.sources.jdbc import JdbcTables
 from sprintlake.sources.schemas import SCHEMAS
 from sprintlake.sources.store import Store
-from sprintlake.sources.tables import read_source
+from sprintlake.sources.tables import Tables, open_tables, read_source
 from sprintlake.sources.topics import open_topics
 from sprintlake.streaming import (
     bug_flow,
@@ -29,6 +30,7 @@ from sprintlake.streaming import (
     task_changes,
     transitions,
     triage,
+    warehouse,
     window_metrics,
 )
 
@@ -43,24 +45,30 @@ class Command:
     optional: str = ""
 
 
+def _renaming(text: str) -> tuple[str, str]:
+    table, _, name = text.partition("=")
+    if table not in SCHEMAS or not name:
+        raise ArgumentTypeError(f"expected TABLE=NAME with one of the tables {', '.join(SCHEMAS)}")
+    return table, name
+
+
 def _options() -> dict[str, dict]:
     """How each option is parsed. An option is passed to the job as the keyword argument of its name."""
     now, queries = datetime.now(UTC), all_queries()
-    summaries = (f"{name}: {query.__doc__}" for name, query in queries.items())
+    summaries = (f"{name}: {query.__doc__.splitlines()[0]}" for name, query in queries.items())
     return {
         "source": {"help": "a Parquet folder, a store or a JDBC URL"},
-        "prefix": {"help": "what the names of the database's tables start with"},
+        "table_names": {"nargs": "+", "type": _renaming, "metavar": "TABLE=NAME", "help": "the source's own names"},
         "connections": {"type": int, "help": "how many key ranges of a database table to read at a time"},
         "store": {"help": "the folder that results are kept in"},
         "topics": {"help": "a topic folder, or kafka://<servers>[/<topic prefix>]"},
         "models": {"help": "the folder of the model registry"},
         "requests": {"help": "the Parquet folder of the request log"},
         "run_date": {"type": date.fromisoformat, "default": now.date(), "help": "default: today"},
-        "run_id": {"help": "what this run's training examples are filed under; default: the run date"},
+        "run_id": {"help": "what this run's training examples are filed under; a repeat replaces them"},
         "as_of": {"type": datetime.fromisoformat, "default": now, "help": "in UTC unless it has a zone; default: now"},
         "delivery": {"help": "a label that makes the run safe to repeat"},
         "interval": {"help": 'keep running, with a batch this often ("30 seconds"); default: catch up and stop'},
-        "lateness": {"help": 'drop messages later than this ("10 minutes"); default: count them all'},
         "entities": {"nargs": "+", "choices": list(ENTITIES), "help": "only requests about these"},
         "operations": {"nargs": "+", "choices": OPERATIONS, "help": "only requests of these kinds"},
         "names": {"nargs": "+", "choices": list(training.MODELS), "help": "default: all but sales"},
@@ -74,17 +82,35 @@ def _options() -> dict[str, dict]:
     }
 
 
-def _consumer(summary: str, start: Callable[..., StreamingQuery], required: str = "", optional: str = "") -> Command:
+def _consumer(summary: str, start: Callable[..., StreamingQuery], required: str = "") -> Command:
     def run(spark: SparkSession, topics: str, store: str, **arguments: object) -> None:
         start(open_topics(spark, topics).stream(), store, **arguments).awaitTermination()
 
-    return Command(summary, run, f"topics store {required}", f"interval {optional}")
+    return Command(summary, run, f"topics store {required}", "interval")
+
+
+def _open_source(
+    spark: SparkSession, source: str, table_names: Sequence[tuple[str, str]] = (), connections: int | None = None
+) -> Tables:
+    if connections is None:
+        return open_tables(spark, source, dict(table_names))
+    if not source.startswith("jdbc:"):
+        raise ValueError("connections only apply to a JDBC source")
+    return JdbcTables(spark, source, dict(table_names), connections)
+
+
+def _rebuild(spark: SparkSession, topics: str, store: str, run_date: date) -> DataFrame:
+    rebuilt = rebuild.rebuild_from_topics(open_topics(spark, topics).read(), store, run_date)
+    return rebuilt.read(rebuild.MESSAGE_COUNTS).groupBy("topic").count()
+
+
+def _unused_folders(spark: SparkSession, store: str) -> list[str]:
+    return Store(spark, store).unused_folders()
 
 
-def _load(spark: SparkSession, source: str, store: str, **database: object) -> DataFrame:
-    if database and not source.startswith("jdbc:"):
-        raise ValueError("a table prefix and connections only apply to a JDBC source")
-    return load.load_entity_tables(spark, JdbcTables(spark, source, **database) if database else source, store)
+def _models(spark: SparkSession, models: str) -> list[dict]:
+    runs = training.report_models(spark, models).orderBy("model", "run_no")
+    return [json.loads(run) for (run,) in runs.select(F.to_json(F.struct("*"))).collect()]
 
 
 def _follow_task_changes(spark: SparkSession, source: str, requests: str, store: str, **arguments: object) -> None:
@@ -113,7 +139,10 @@ def _query(spark: SparkSession, query: str, source: str, store: str | None = Non
 
 
 COMMANDS = {
-    "load": Command("copy the tracker tables into a store", _load, "source store", "prefix connections"),
+    "load": Command("copy the tracker tables into a store", load.load_entity_tables, "source store"),
+    "mirror": Command("bring the stored tables up to date and log the changes", mirror.mirror_tracker, "source store"),
+    "rebuild": Command("rebuild tables and marts from the topics alone", _rebuild, "topics store", "run_date"),
+    "unused-folders": Command("list the folders that a store no longer needs", _unused_folders, "store"),
     "export": Command("write stored tables to a database", load.export_tables, "store url tables", "mode"),
     "full-marts": Command("rebuild the main marts", marts.refresh_full_marts, "source store", "run_date run_id"),
     "light-marts": Command("rebuild the three small marts", marts.refresh_light_marts, "source store"),
@@ -122,13 +151,16 @@ COMMANDS = {
     "apply-changes": Command("apply a request log", _apply_changes, "source requests store", "entities operations"),
     "train": Command("train and register models", _train, "source models", "names"),
     "predict": Command("score a table", training.store_predictions, "source models store name", "run_date"),
+    "score": Command("store all answers and their prompts", training.refresh_predictions, "source models store"),
+    "models": Command("report the saved models", _models, "models"),
     "prompts": Command("write a prompt per bug and project", assistant.write_prompts, "source store"),
     "advice": Command("ask your language model", assistant.generate_advice, "source store connect", "concurrency"),
     "publish": Command("send everything to the topics once", publish.publish_snapshot, "source topics", "delivery"),
     "sync": Command("send what is new to the topics", publish.sync_round, "source topics store"),
     "sync-to-counters": Command("send what is new and count it", publish.sync_to_counters, "source topics store"),
     "hourly-counters": _consumer("count messages per hour and project", counters.start_hourly_counters),
-    "window-metrics": _consumer("count messages in windows", window_metrics.start_window_metrics, optional="lateness"),
+    "window-metrics": _consumer("count messages in windows", window_metrics.start_window_metrics),
+    "warehouse": _consumer("keep counters and metrics in a database", warehouse.start_warehouse_feed, required="url"),
     "decode": _consumer("land messages in a typed table", landing.start_decoding),
     "route": _consumer("split the topics into a task and a bug feed", landing.start_routing),
     "bug-flow": _consumer("track how fast bugs are found and resolved", bug_flow.start_bug_flow_rates),
@@ -136,7 +168,8 @@ COMMANDS = {
     "live-health": _consumer("keep project health current", live_health.start_live_health),
     "triage": _consumer("predict the severity of arriving bugs", triage.start_bug_triage, required="models"),
     "task-changes": Command("keep the task table current", _follow_task_changes, "source requests store", "interval"),
-    "query": Command("show or store a ready-made query over a Parquet folder", _query, "query source", "store"),
+    "fold-task-changes": Command("merge pending changes into the task table", task_changes.fold_task_changes, "store"),
+    "query": Command("show or store a ready-made query", _query, "query source", "store"),
 }
 
 
@@ -149,7 +182,8 @@ def parse(argv: Sequence[str] | None) -> tuple[str, dict]:
             name, help=command.summary, argument_default=SUPPRESS, formatter_class=RawTextHelpFormatter
         )
         required = command.required.split()
-        for option in (*required, *command.optional.split()):
+        about_source = ("table_names", "connections") if "source" in required else ()
+        for option in (*required, *about_source, *command.optional.split()):
             job.add_argument(f"--{option.replace('_', '-')}", required=option in required, **options[option])
     arguments = vars(parser.parse_args(argv))
     return arguments.pop("job"), arguments
@@ -161,6 +195,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("sprintlake").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(f"sprintlake {job}")
+    if about_source := {name: arguments.pop(name) for name in ("table_names", "connections") if name in arguments}:
+        arguments["source"] = _open_source(spark, arguments["source"], **about_source)
     report = COMMANDS[job].run(spark, **arguments)
     if isinstance(report, DataFrame):
         report.show(truncate=60)

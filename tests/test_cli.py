@@ -2,11 +2,12 @@ import inspect
 import json
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from sprintlake import cli
 from sprintlake.sources.store import Store
-from tests.support import tuples
+from tests.support import arrow_table, tuples
 
 
 def test_from_the_tracker_through_the_topics_to_live_health(spark, awkward, awkward_dir, tmp_path, capsys):
@@ -29,6 +30,18 @@ def test_a_query_can_be_stored(spark, awkward_dir, tmp_path):
     assert Store(spark, str(tmp_path)).read("recent_activity").count() == 20
 
 
+def test_a_source_may_name_its_tables_and_replaced_folders_are_listed(spark, tmp_path, capsys):
+    pq.write_table(arrow_table("tasks", [{"id": 1, "status": "done"}]), tmp_path / "app_task.parquet")
+    source, store = ["--source", str(tmp_path), "--table-names", "tasks=app_task"], str(tmp_path / "store")
+    for _ in range(2):
+        cli.main(["query", "--query", "task_status_distribution", *source, "--store", store])
+    assert "done" in capsys.readouterr().out
+    cli.main(["unused-folders", "--store", store])
+    assert len(json.loads(capsys.readouterr().out)) == 1
+    cli.main(["models", "--models", store])
+    assert {run["current_version"] for run in json.loads(capsys.readouterr().out)} == {"rule_based_v0"}
+
+
 @pytest.mark.parametrize("name", cli.COMMANDS)
 def test_every_job_takes_the_options_that_it_is_offered(name):
     command = cli.COMMANDS[name]
