@@ -3,14 +3,18 @@ WITH texts AS (
            regexp_extract_all(translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
                               '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
     FROM (SELECT doc_id AS id, text, false AS is_item FROM documents UNION ALL SELECT item_id, text, true FROM benchmark)
+), words AS (
+    SELECT row_no, id, is_item, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS first_word
+    FROM texts
+), onward AS (
+    SELECT *, list(word) OVER (PARTITION BY row_no ORDER BY first_word ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS ten
+    FROM words
 ), windows AS (
-    SELECT CAST(id AS VARCHAR) AS item_id, width,
-           unnest([array_to_string(words[i:i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)]) AS wording
-    FROM (SELECT *, least(len(words), 10) AS width FROM texts WHERE is_item AND len(words) > 0)
+    SELECT CAST(id AS VARCHAR) AS item_id, len(ten) AS width, ten AS wording
+    FROM onward WHERE is_item AND len(ten) = least(n_words, 10)
 ), stretches AS (
-    SELECT row_no, width, unnest(range(1, len(words) - width + 2)) AS first_word,
-           unnest([array_to_string(words[i:i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)]) AS wording
-    FROM texts JOIN (SELECT DISTINCT width FROM windows) ON width <= len(words)
+    SELECT row_no, first_word, width, ten[:width] AS wording
+    FROM onward JOIN (SELECT DISTINCT width FROM windows) ON width <= len(ten)
     WHERE NOT is_item
 ), hits AS (
     SELECT row_no, count(DISTINCT word) AS n_hit, count(DISTINCT item_id) AS n_items,
