@@ -1,6 +1,7 @@
 """How the corpus operators use the cluster: Python tasks, intermediate tables and broadcasts."""
 
 from collections.abc import Callable, Iterable, Sequence
+from contextvars import copy_context
 from io import BytesIO
 from pathlib import Path
 from weakref import WeakSet
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 import sprintlake
 from sprintlake.session import setting
 from sprintlake.sources.files import OwnFolder
-from sprintlake.sources.scratch import ensure_checkpoint_dir, materialize
+from sprintlake.sources.scratch import ensure_checkpoint_dir, materialize, scratch_scope
 
 # A task's working arrays are some tens of times the text that it holds at once.
 BATCH_BYTES = 8 << 20
@@ -54,10 +55,20 @@ def finish_step(rows: DataFrame) -> DataFrame:
 
     A lost executor then costs only the current step, and disk use is that of one step and not of all.
     """
-    with setting(rows.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+    with (
+        setting(rows.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"),
+        setting(rows.sparkSession, "spark.sql.parquet.compression.codec", "zstd"),
+    ):
         return materialize(rows)
 
 
+def finish_steps(steps: Callable[[], DataFrame]) -> DataFrame:
+    """:func:`finish_step` for the last of several steps, which also frees the tables that the others wrote."""
+    outside = copy_context()
+    with scratch_scope():
+        return outside.run(finish_step, steps())
+
+
 def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
     """Mark a join side that holds ``count`` narrow entries for broadcast, if that many are safe to send."""
     return F.broadcast(rows) if count <= MOST_BROADCAST_ROWS else rows

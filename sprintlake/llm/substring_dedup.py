@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from sprintlake.llm.arrays import binaries, bytes_of, lists, merge_spans, mix, offsets_of, owners, starts_run, structs
 from sprintlake.llm.collection_bwt import sort_long_suffixes
 from sprintlake.llm.documents import KEY, KEY_SCHEMA, keyed_texts
-from sprintlake.llm.runtime import batch_function, finish_step, group_count, prepare_python_tasks
+from sprintlake.llm.runtime import batch_function, finish_step, finish_steps, group_count, prepare_python_tasks
 from sprintlake.operators.joins import with_counted_lookup
 from sprintlake.sources.scratch import scratch_folder
 
@@ -52,15 +52,14 @@ def remove_repeated_passages(
     """
     spark = docs.sparkSession
     prepare_python_tasks(spark)
-    texts = keyed_texts(docs).withColumn("text", F.col("text").cast("binary"))
-    suspects = finish_step(_runs_by_document(_runs_with_shared_anchors(texts, min_length), "suspects", "anchor"))
-    pieces = _split_crowded(_distinct_pieces(texts, suspects, min_length), min_length, pieces_per_shard)
+    texts = finish_steps(partial(_with_suspects, docs, min_length))
+    pieces = _split_crowded(_distinct_pieces(texts, min_length), min_length, pieces_per_shard)
     shard = F.pmod(F.xxhash64("anchor"), F.lit(group_count(spark, pieces.count(), pieces_per_shard)))
     find = partial(_original_runs, min_length, work_dir or scratch_folder(spark, "rounds"))
     originals = pieces.withColumn("shard", shard).groupBy("shard").applyInArrow(lambda shard: find(shard), _RUN)
-    runs = finish_step(suspects.join(_runs_by_document(originals, "originals"), KEY, "left"))
     cut = batch_function(partial(_cut, min_length), "spans array<struct<start: bigint, end: bigint>>, kept binary")
-    judged = texts.join(runs, KEY, "left").withColumn("cut", cut("text", "suspects", "originals"))
+    judged = texts.join(finish_step(_runs_by_document(originals, "originals")), KEY, "left")
+    judged = judged.withColumn("cut", cut("text", "suspects", "originals"))
     return judged.select("doc_id", F.length("text").cast("bigint").alias("n_bytes"), "cut.*")
 
 
@@ -68,10 +67,18 @@ def _runs_by_document(runs: DataFrame, name: str, *more: str) -> DataFrame:
     return runs.groupBy(*KEY).agg(F.collect_set(F.struct("start", "end", *more)).alias(name))
 
 
-def _runs_with_shared_anchors(texts: DataFrame, length: int) -> DataFrame:
-    runs = finish_step(texts.select(*KEY, "text").mapInArrow(partial(_anchored_runs, length), f"{_RUN}, anchor bigint"))
-    shared = finish_step(runs.groupBy("anchor").count().where("count > 1"))
-    return with_counted_lookup(runs, shared, "anchor", "count", "row_hash").where("count IS NOT NULL")
+def _with_suspects(docs: DataFrame, length: int) -> DataFrame:
+    """Each row's bytes, with the runs whose anchor occurs more than once in the corpus."""
+    texts = keyed_texts(docs).withColumn("text", F.col("text").cast("binary"))
+
+    def suspects() -> DataFrame:
+        anchored = texts.select(*KEY, "text").mapInArrow(partial(_anchored_runs, length), f"{_RUN}, anchor bigint")
+        runs = finish_step(anchored)
+        shared = finish_step(runs.groupBy("anchor").count().where("count > 1"))
+        marked = with_counted_lookup(runs, shared, "anchor", "count", "row_hash")
+        return _runs_by_document(marked.where("count IS NOT NULL"), "suspects", "anchor")
+
+    return texts.join(finish_steps(suspects), KEY, "left")
 
 
 def _earliest_of_each(pieces: DataFrame) -> DataFrame:
@@ -79,8 +86,8 @@ def _earliest_of_each(pieces: DataFrame) -> DataFrame:
     return finish_step(earliest.select("anchor", "piece", "place.*"))
 
 
-def _distinct_pieces(texts: DataFrame, suspects: DataFrame, length: int) -> DataFrame:
-    runs = texts.join(suspects, KEY).select(*KEY, "text", F.inline("suspects"))
+def _distinct_pieces(texts: DataFrame, length: int) -> DataFrame:
+    runs = texts.select(*KEY, "text", F.inline("suspects"))
     piece = F.substring("text", F.col("start") + 1, F.col("end") - F.col("start") + length - 1)
     return _earliest_of_each(runs.withColumn("piece", piece))
 
