@@ -33,7 +33,7 @@ from sprintlake.operators.joins import with_counted_lookup
 from sprintlake.sources.scratch import scratch_folder
 
 MIN_LENGTH = 100
-PIECES_PER_SHARD = 30_000
+PIECES_PER_SHARD = 40_000
 
 # Anchors are found for 2 ** _BLOCK_BITS windows at a time, which keeps the arrays in the processor's cache.
 _BLOCK_BITS = 16
@@ -150,13 +150,17 @@ def _as_runs(keys: pa.RecordBatch | pa.Table, rows: np.ndarray, starts: np.ndarr
 def _original_runs(length: int, work_dir: str, pieces: pa.Table) -> pa.Table:
     """The windows of one shard that have no equal one before them."""
     pieces = pieces.sort_by([(key, "ascending") for key in KEY])
-    windows = sort_long_suffixes(*bytes_of(pieces["piece"].combine_chunks()), length, work_dir)
     opens_document = starts_run(*(pieces[key].to_numpy() for key in KEY))
     # A place is the document's first row in the upper half of an integer, and a byte of it in the lower.
-    first_rows = np.flatnonzero(opens_document)[np.cumsum(opens_document) - 1]
-    places = (first_rows << 32 | pieces["start"].to_numpy())[windows.string] + windows.start
-    originals = np.minimum.reduceat(places, np.flatnonzero(windows.shared < length))
-    starts, ends = merge_spans(originals, originals + 1)
+    places = np.flatnonzero(opens_document)[np.cumsum(opens_document) - 1] << 32 | pieces["start"].to_numpy()
+    _, anchor_of, sizes = np.unique(pieces["anchor"], return_inverse=True, return_counts=True)
+    # The windows of one piece all differ, so a piece that has its anchor to itself has nothing to be sorted against.
+    alone, contents = sizes[anchor_of] == 1, pieces["piece"].combine_chunks()
+    windows = sort_long_suffixes(*bytes_of(contents.filter(~alone)), length, work_dir)
+    window_places = places[~alone][windows.string] + windows.start
+    firsts = np.minimum.reduceat(window_places, np.flatnonzero(windows.shared < length))
+    piece_ends = places + pc.binary_length(contents).to_numpy() - length + 1
+    starts, ends = merge_spans(np.append(firsts, places[alone]), np.append(firsts + 1, piece_ends[alone]))
     return _as_runs(pieces, starts >> 32, starts & 0xFFFFFFFF, ends & 0xFFFFFFFF)
 
 
