@@ -55,7 +55,7 @@ def with_counted_lookup(rows: DataFrame, lookup: DataFrame, key: str, count: str
 
 def _key_hash(rows: DataFrame, key: str) -> Column:
     """Stands for keys of any type. A key that shares a hot key's hash is merely salted too, on both sides."""
-    return F.xxhash64(F.col(key).try_cast(rows.schema[key].dataType))
+    return F.xxhash64(F.col(key).try_cast(rows.schema[key].dataType.simpleString()))
 
 
 def _key_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

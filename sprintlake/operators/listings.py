@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sprintlake.operators.joins import with_lookups
-from sprintlake.operators.ordering import Order, number_rows, top_rows
+from sprintlake.operators.ordering import Order, number_rows, top_rows, top_rows_per_group
 from sprintlake.operators.rollups import product_story_counts, project_task_progress
 
 # The columns that lists show: no long texts and no internal time stamps.
