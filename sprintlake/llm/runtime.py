@@ -2,47 +2,27 @@
 
 from collections.abc import Callable, Iterable, Sequence
 from contextvars import copy_context
-from io import BytesIO
-from pathlib import Path
-from weakref import WeakSet
-from zipfile import ZipFile
 
 import pyarrow as pa
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-import sprintlake
 from sprintlake.session import setting
-from sprintlake.sources.files import OwnFolder
-from sprintlake.sources.scratch import ensure_checkpoint_dir, materialize, scratch_scope
+from sprintlake.sources.library import ship_library
+from sprintlake.sources.scratch import materialize, scratch_scope
 
 # A task's working arrays are some tens of times the text that it holds at once.
 BATCH_BYTES = 8 << 20
 MOST_BROADCAST_ROWS = 200_000
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_supplied: WeakSet[SparkContext] = WeakSet()
 
 
 def prepare_python_tasks(spark: SparkSession) -> None:
     """Send the library to the executors, and have text reach Python in small batches unless a size is set."""
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
-    if spark.sparkContext not in _supplied:
-        folder = OwnFolder(spark, ensure_checkpoint_dir(spark), "library")
-        folder.remove_on_exit()
-        folder.write_bytes(f"{folder.name}.zip", _zipped_library())
-        spark.sparkContext.addPyFile(folder / f"{folder.name}.zip")
-        _supplied.add(spark.sparkContext)
-
-
-def _zipped_library() -> bytes:
-    package, content = Path(sprintlake.__file__).parent, BytesIO()
-    with ZipFile(content, "w") as archive:
-        for source in package.rglob("*.py"):
-            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    return content.getvalue()
+    ship_library(spark)
 
 
 def batch_function(function: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
