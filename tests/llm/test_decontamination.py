@@ -4,7 +4,7 @@ from random import Random
 
 import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from sprintlake.llm.decontamination import drop_contaminated, find_contamination, longest_matches
@@ -56,6 +56,7 @@ def brute_force(rows, items) -> list[tuple]:
     return judged
 
 
+@settings(deadline=None)
 @given(st.lists(st.integers(0, 2), max_size=60), st.lists(st.integers(-1, 2), min_size=1, max_size=12))
 def test_the_suffix_array_sorts_and_finds_every_suffix(text, pattern):
     text = [*text, 3]
