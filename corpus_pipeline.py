@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sprintlake.llm.decontamination import drop_contaminated
 from sprintlake.llm.exact_dedup import drop_exact_duplicates
 from sprintlake.llm.queries import default_piece_model, read_corpus_table, toxicity_model
-from sprintlake.llm.runtime import finish_step
+from sprintlake.llm.runtime import finish_steps
 from sprintlake.llm.simhash import drop_near_duplicates
 from sprintlake.llm.tokenization import encode_documents
 from sprintlake.llm.toxicity import drop_toxic
@@ -55,11 +55,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written to the shared folder and read back."""
-    docs = read_corpus_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = finish_step(stage(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to the folder's documents.
+
+    Each result is written to the shared folder as Parquet and read back, and is freed once the next is written.
+    """
+
+    def after(count: int) -> DataFrame:
+        if not count:
+            return read_corpus_table(spark, sf_dir)
+        _, stage = STAGES[count - 1]
+        return finish_steps(lambda: stage(spark, after(count - 1), sf_dir))
+
+    return after(len(STAGES))
 
 
 if __name__ == "__main__":
