@@ -2,9 +2,11 @@ WITH texts AS (
     SELECT row_number() OVER () AS row_no, id, is_item,
            regexp_extract_all(translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
                               '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
-    FROM (SELECT doc_id AS id, text, false AS is_item FROM documents UNION ALL SELECT item_id, text, true FROM benchmark)
+    FROM (SELECT doc_id AS id, text, false AS is_item FROM documents
+          UNION ALL SELECT item_id, text, true FROM benchmark)
 ), words AS (
-    SELECT row_no, id, is_item, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS first_word
+    SELECT row_no, id, is_item, len(words) AS n_words, unnest(words) AS word,
+           generate_subscripts(words, 1) AS first_word
     FROM texts
 ), onward AS (
     SELECT *, list(word) OVER (PARTITION BY row_no ORDER BY first_word ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS ten
