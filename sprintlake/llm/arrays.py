@@ -5,6 +5,9 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
+# The usual odd multiplier for hashing: 2 ** 64 divided by the golden ratio.
+GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
+
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from sprintlake.llm.arrays import lists, mix, offsets_of, owners, ranges, reduce_slices, starts_run
 from sprintlake.llm.documents import KEY, KEY_SCHEMA, keyed_texts, lower_ascii
 from sprintlake.llm.runtime import broadcast_if_few, finish_step, group_count, prepare_python_tasks
-from sprintlake.llm.words import WHITESPACE, split_words
+from sprintlake.llm.words import WHITESPACE, hash_words
 from sprintlake.operators.joins import union_all, with_counted_lookup, with_lookups
 
 THRESHOLD = 0.8
@@ -146,11 +146,27 @@ def _tokens(line: str) -> Column:
     return F.array_remove(F.split(line, _SPACES), "")
 
 
+def _slots(hashes: np.ndarray) -> np.ndarray:
+    return hashes.view(np.int64) & (RARITY_SLOTS - 1)
+
+
+def _token_sets(lines: pa.Array, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of each line's distinct tokens from the rarest on, and the offsets of the lines."""
+    hashes, offsets = hash_words(lines, WHITESPACE)
+    numbered = pa.array(hashes).dictionary_encode()
+    distinct = numbered.dictionary.to_numpy()
+    by_rarity, ranks = np.lexsort((distinct, counts[_slots(distinct)])), np.zeros(len(distinct), np.int64)
+    ranks[by_rarity] = np.arange(len(distinct))
+    ranked = np.sort(owners(offsets) << 32 | ranks[numbered.indices])
+    ranked = ranked[starts_run(ranked)]
+    return distinct[by_rarity][ranked & 0xFFFFFFFF], np.searchsorted(ranked, np.arange(len(offsets)) << 32)
+
+
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(RARITY_SLOTS, np.int64)
     for batch in batches:
-        words = split_words(batch["text"], WHITESPACE)
-        np.add.at(counts, words.vocabulary_hashes() % RARITY_SLOTS, np.bincount(words.ids))
+        hashes, _ = hash_words(batch["text"], WHITESPACE)
+        np.add.at(counts, _slots(hashes), 1)
     slots = np.flatnonzero(counts)
     yield pa.record_batch({"slot": slots.astype(np.int32), "n": counts[slots]})
 
@@ -161,13 +177,7 @@ def _describe_lines(
     """Per line with tokens: its set's size and digest, a 128-bit XOR bitmap of it, and its prefix."""
     for batch in batches:
         lines = pc.split_pattern(batch["text"], "\n")
-        words = split_words(lines.flatten(), WHITESPACE)
-        hashes = words.vocabulary_hashes()
-        by_rarity = np.lexsort((hashes, counts.value[hashes % RARITY_SLOTS]))
-        ranked = np.sort(owners(words.offsets) << 32 | np.argsort(by_rarity)[words.ids])
-        ranked = ranked[starts_run(ranked)]
-        tokens = hashes[by_rarity][ranked & 0xFFFFFFFF]
-        offsets = np.searchsorted(ranked, np.arange(len(words.offsets)) << 32)
+        tokens, offsets = _token_sets(lines.flatten(), counts.value)
         sizes = np.diff(offsets)
         prefix_sizes = np.minimum(sizes, sizes - _times(sizes, threshold) + 1)
         bits, is_high = np.uint64(1) << (tokens >> 58), tokens >> 57 & 1

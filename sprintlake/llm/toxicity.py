@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from sprintlake.llm.arrays import SortedTable, owners, reduce_slices, structs
 from sprintlake.llm.documents import valid_text
 from sprintlake.llm.runtime import batch_function, broadcast_if_few, finish_step, prepare_python_tasks
-from sprintlake.llm.words import ASCII_NON_ALPHANUMERICS, split_unicode_words
+from sprintlake.llm.words import ASCII_NON_ALPHANUMERICS, hash_words, plain_letters
 
 THRESHOLD = 0.3
 CLASSES = ("toxic", "ordinary")
@@ -138,8 +138,8 @@ def _prediction(spark: SparkSession, model: ToxicityModel) -> Column:
 
 
 def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    words = split_unicode_words(texts, ASCII_NON_ALPHANUMERICS)
-    return words.vocabulary_hashes().astype(np.int32)[words.ids], words.offsets
+    hashes, offsets = hash_words(plain_letters(texts), ASCII_NON_ALPHANUMERICS)
+    return hashes.astype(np.int32), offsets
 
 
 def _shifted(words: np.ndarray, offsets: np.ndarray) -> np.ndarray:

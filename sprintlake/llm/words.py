@@ -1,4 +1,4 @@
-"""Splitting a batch of texts into numbered words, so that later work is done once per distinct word."""
+"""The words of a batch of texts: the maximal runs of other bytes than some separators, with A to Z lower-cased."""
 
 from string import ascii_letters, digits
 from typing import NamedTuple
@@ -6,9 +6,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from xxhash import xxh3_64_intdigest
 
-from sprintlake.llm.arrays import binaries, bytes_of
+from sprintlake.llm.arrays import GOLDEN_RATIO, binaries, bytes_of, mix, offsets_of, ranges
 
 # Sets of bytes that can separate words.
 WHITESPACE = b" \t\n\x0b\x0c\r"
@@ -23,25 +22,44 @@ class Words(NamedTuple):
     vocabulary: pa.Array
     offsets: np.ndarray
 
-    def vocabulary_hashes(self) -> np.ndarray:
-        """Unlike the ids, these mean the same in every batch."""
-        return np.fromiter(map(xxh3_64_intdigest, self.vocabulary.to_numpy(zero_copy_only=False)), np.uint64)
+
+def plain_letters(texts: pa.Array) -> pa.Array:
+    """Texts with every script lower-cased, and a space for whatever beyond ASCII is neither a letter nor a mark."""
+    return pc.utf8_lower(pc.replace_substring_regex(texts, r"[^\x00-\x7F\pL\pM]+", " "))
 
 
 def split_words(texts: pa.Array, separators: bytes) -> Words:
-    """The maximal runs of other bytes than ``separators``, with A to Z lower-cased."""
-    content, offsets = bytes_of(texts)
-    lowered = content.tobytes().lower()
-    inside = np.frombuffer(lowered.translate(bytes(byte not in separators for byte in range(256))), bool)
-    follows_word = np.concatenate([[False], inside])
-    follows_word[offsets] = False
-    begins = inside & ~follows_word[:-1]
+    """The words numbered exactly, so that later work is done once per distinct word of the batch."""
+    lowered, _, lengths, offsets = _find_words(texts, separators)
     joined = np.frombuffer(lowered.translate(None, separators), np.uint8)
-    numbered = binaries(joined, np.append(np.flatnonzero(begins[inside]), len(joined))).dictionary_encode()
-    return Words(numbered.indices.to_numpy(), numbered.dictionary, np.searchsorted(np.flatnonzero(begins), offsets))
+    numbered = binaries(joined, offsets_of(lengths)).dictionary_encode()
+    return Words(numbered.indices.to_numpy(), numbered.dictionary, offsets)
+
+
+def hash_words(texts: pa.Array, separators: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of every word, which is the same in every batch, and the offsets of the texts."""
+    lowered, starts, lengths, offsets = _find_words(texts, separators)
+    eights = np.ndarray(len(lowered), "<u8", lowered + bytes(8), strides=(1,))
 
+    def hash_eight(at: np.ndarray, left: np.ndarray) -> np.ndarray:
+        """Of up to eight bytes, and of how far from the word's end they are."""
+        own = eights[at] << (8 * np.maximum(8 - left, 0)).view(np.uint64)
+        return mix(own + left.view(np.uint64) * GOLDEN_RATIO)
 
-def split_unicode_words(texts: pa.Array, separators: bytes) -> Words:
-    """Like :func:`split_words`, but every script is lower-cased, and beyond ASCII only letters and marks join."""
-    spaced = pc.replace_substring_regex(texts, r"[^\x00-\x7F\pL\pM]+", " ")
-    return split_words(pc.utf8_lower(spaced), separators)
+    hashes, long = hash_eight(starts, lengths), np.flatnonzero(lengths > 8)
+    more = (lengths[long] - 1) // 8
+    word, skipped = np.repeat(long, more), 8 * ranges(np.ones_like(more), more)
+    np.add.at(hashes, word, hash_eight(starts[word] + skipped, lengths[word] - skipped))
+    return hashes, offsets
+
+
+def _find_words(texts: pa.Array, separators: bytes) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray]:
+    """The lower-cased bytes, each word's start and length in them, and the offsets of the texts among the words."""
+    content, offsets = bytes_of(texts)
+    lowered = content.tobytes().lower()
+    inside = np.frombuffer(lowered.translate(bytes(byte not in separators for byte in range(256))), bool)
+    continues = np.zeros(len(inside) + 1, bool)
+    continues[1:-1] = inside[1:] & inside[:-1]
+    continues[offsets] = False
+    starts, lasts = np.flatnonzero(inside & ~continues[:-1]), np.flatnonzero(inside & ~continues[1:])
+    return lowered, starts, lasts + 1 - starts, np.searchsorted(starts, offsets)
