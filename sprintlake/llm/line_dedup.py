@@ -37,6 +37,7 @@ POSTINGS_PER_TASK = 200_000
 FIRST_CANDIDATES = 2
 CANDIDATE_GROWTH = 32
 
+_STRIPE = 1 << 15
 _PAIRS_AT_ONCE = 1 << 19
 _SPACES = r"[ \t-\r]+"
 _PLACE = [*KEY, "line_no"]
@@ -71,12 +72,19 @@ def remove_similar_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataF
     )
 
 
+def _slot_counts(texts: DataFrame) -> np.ndarray:
+    """How many tokens of the whole corpus fall into each slot. Tasks exchange the counts a stripe at a time."""
+    schema = "stripe bigint, counts array<double>"
+    stripes = texts.select("text").mapInArrow(_count_tokens, schema).groupBy("stripe")
+    totals, counts = stripes.applyInArrow(_add_stripes, schema).toArrow(), np.zeros(RARITY_SLOTS, np.float32)
+    for stripe, own in zip(totals["stripe"].to_numpy(), totals["counts"].to_numpy()):
+        counts[stripe : stripe + _STRIPE] = own
+    return counts
+
+
 def _first_lines(texts: DataFrame, threshold: Fraction) -> DataFrame:
     """The first line of each distinct token set, with a ``line`` number that ascends through the corpus."""
-    totals = texts.select("text").mapInArrow(_count_tokens, "slot int, n bigint").groupBy("slot").sum("n").toArrow()
-    counts = np.zeros(RARITY_SLOTS, np.float32)
-    counts[totals[0].to_numpy()] = totals[1].to_numpy()
-    describe = partial(_describe_lines, texts.sparkSession.sparkContext.broadcast(counts), threshold)
+    describe = partial(_describe_lines, texts.sparkSession.sparkContext.broadcast(_slot_counts(texts)), threshold)
     description = "digest bigint, size int, low_bits bigint, high_bits bigint, prefix array<bigint>"
     lines = texts.select(*KEY, "text").mapInArrow(describe, f"{KEY_SCHEMA}, line_no int, {description}")
     firsts = lines.groupBy("digest", *_SKETCH, "prefix").agg(F.min(F.struct(*_PLACE)).alias("place"))
@@ -167,8 +175,16 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         hashes, _ = hash_words(batch["text"], WHITESPACE)
         np.add.at(counts, _slots(hashes), 1)
-    slots = np.flatnonzero(counts)
-    yield pa.record_batch({"slot": slots.astype(np.int32), "n": counts[slots]})
+    if counts.any():
+        bounds = np.arange(0, RARITY_SLOTS + 1, _STRIPE)
+        yield pa.record_batch({"stripe": bounds[:-1], "counts": lists(counts.astype(float), bounds)})
+
+
+def _add_stripes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total = np.zeros(_STRIPE)
+    for batch in batches:
+        total += batch["counts"].flatten().to_numpy().reshape(-1, _STRIPE).sum(axis=0)
+    yield pa.record_batch({"stripe": batch["stripe"][:1], "counts": [total]})
 
 
 def _describe_lines(
