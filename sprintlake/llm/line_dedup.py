@@ -84,18 +84,21 @@ def _slot_counts(texts: DataFrame) -> np.ndarray:
 
 def _first_lines(texts: DataFrame, threshold: Fraction) -> DataFrame:
     """The first line of each distinct token set, with a ``line`` number that ascends through the corpus."""
-    describe = partial(_describe_lines, texts.sparkSession.sparkContext.broadcast(_slot_counts(texts)), threshold)
-    description = "digest bigint, size int, low_bits bigint, high_bits bigint, prefix array<bigint>"
-    lines = texts.select(*KEY, "text").mapInArrow(describe, f"{KEY_SCHEMA}, line_no int, {description}")
-    firsts = lines.groupBy("digest", *_SKETCH, "prefix").agg(F.min(F.struct(*_PLACE)).alias("place"))
-    ordered = firsts.select("place.*", *_SKETCH, "prefix").repartitionByRange(*_PLACE).sortWithinPartitions(*_PLACE)
+    counts = texts.sparkSession.sparkContext.broadcast(_slot_counts(texts))
+    describe = partial(_describe_lines, counts, threshold, LINES_PER_BLOCK)
+    summary = "digest bigint, size int, low_bits bigint, high_bits bigint, prefix array<bigint>, common array<bigint>"
+    lines = texts.select(*KEY, "text").mapInArrow(describe, f"{KEY_SCHEMA}, line_no int, {summary}")
+    firsts = lines.groupBy("digest", *_SKETCH, "prefix", "common").agg(F.min(F.struct(*_PLACE)).alias("place"))
+    placed = firsts.select("place.*", *_SKETCH, "prefix", "common")
+    ordered = placed.repartitionByRange(*_PLACE).sortWithinPartitions(*_PLACE)
     return finish_step(ordered.withColumn("line", F.monotonically_increasing_id()))
 
 
 def _matched_lines(sets: DataFrame, texts: DataFrame, threshold: Fraction) -> DataFrame:
     """The ``line`` of every set that is similar to an earlier one."""
     postings = sets.select("line", *_SKETCH, F.posexplode("prefix").alias("position", "token"))
-    crowded = finish_step(postings.groupBy("token").count().where(F.col("count") > LINES_PER_BLOCK))
+    common = sets.select(F.explode("common").alias("token"))
+    crowded = finish_step(common.groupBy("token").count().where(F.col("count") > LINES_PER_BLOCK))
     blocks = F.coalesce(F.ceil(F.col("count") / LINES_PER_BLOCK), F.lit(1))
     postings = with_counted_lookup(postings, crowded, "token", "count", "line").withColumn("blocks", blocks)
     postings = postings.withColumn("block", F.pmod(F.xxhash64("line"), "blocks"))
@@ -188,15 +191,20 @@ def _add_stripes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _describe_lines(
-    counts: Broadcast, threshold: Fraction, batches: Iterator[pa.RecordBatch]
+    counts: Broadcast, threshold: Fraction, block_lines: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Per line with tokens: its set's size and digest, a 128-bit XOR bitmap of it, and its prefix."""
+    """Per line with tokens: its set's size and digest, a 128-bit XOR bitmap of it, and its prefix.
+
+    Prefix tokens that occur more often than a block has lines are ``common``; only they can be crowded.
+    """
     for batch in batches:
         lines = pc.split_pattern(batch["text"], "\n")
         tokens, offsets = _token_sets(lines.flatten(), counts.value)
         sizes = np.diff(offsets)
         prefix_sizes = np.minimum(sizes, sizes - _times(sizes, threshold) + 1)
         bits, is_high = np.uint64(1) << (tokens >> 58), tokens >> 57 & 1
+        prefixes, prefix_offsets = tokens[ranges(offsets[:-1], prefix_sizes)].view(np.int64), offsets_of(prefix_sizes)
+        common = np.flatnonzero(counts.value[_slots(prefixes)] > block_lines)
         line_offsets = lines.offsets.to_numpy()
         docs = owners(line_offsets)
         described = {
@@ -206,7 +214,8 @@ def _describe_lines(
             "size": sizes.astype(np.int32),
             "low_bits": reduce_slices(np.bitwise_xor, bits * (1 - is_high), offsets).view(np.int64),
             "high_bits": reduce_slices(np.bitwise_xor, bits * is_high, offsets).view(np.int64),
-            "prefix": lists(tokens[ranges(offsets[:-1], prefix_sizes)].view(np.int64), offsets_of(prefix_sizes)),
+            "prefix": lists(prefixes, prefix_offsets),
+            "common": lists(prefixes[common], np.searchsorted(common, prefix_offsets)),
         }
         yield pa.record_batch(described).filter(sizes > 0)
 
