@@ -127,10 +127,11 @@ def _second_look(postings: DataFrame, undecided: DataFrame) -> DataFrame:
 
 def _candidates(entries: DataFrame, tasks: int, threshold: Fraction, width: int) -> DataFrame:
     """Pairs (``line``, ``earlier``) that pass the filters. A null ``earlier`` says that the line may have more."""
-    grouped = entries.select(
-        F.xxhash64("token", "block").alias("group"), "line", *_SKETCH, "position", "probes", "indexed", "partial"
-    )
-    by_task = grouped.groupBy(F.pmod("group", F.lit(tasks)).cast("int"))
+    # One key holds half of the group's hash above the size. Groups that share that half only get more candidates.
+    group = F.xxhash64("token", "block")
+    key, task = F.shiftleft(group, 32) + F.col("size"), F.pmod(F.shiftright(group, 32), F.lit(tasks)).cast("int")
+    columns = ("line", "low_bits", "high_bits", "position", "probes", "indexed", "partial")
+    by_task = entries.select(task.alias("task"), key.alias("key"), *columns).groupBy("task")
     found = by_task.applyInArrow(lambda table: _probe(table, threshold, width), "line bigint, earlier bigint")
     return found.distinct()
 
@@ -227,14 +228,14 @@ def _times(counts: np.ndarray, share: Fraction) -> np.ndarray:
 
 def _probe(entries: pa.Table, threshold: Fraction, width: int) -> pa.Table:
     """Up to ``width`` earlier lines of its group for each probe."""
-    entries = entries.sort_by([("group", "ascending"), ("size", "ascending"), ("line", "ascending")])
-    column = {name: entries[name].to_numpy() for name in entries.column_names}
-    line, size = column["line"], column["size"].astype(np.int64)
+    order = np.argsort(entries["key"].to_numpy())
+    column = {name: entries[name].to_numpy()[order] for name in entries.column_names}
+    line, size = column["line"], column["key"] & 0xFFFFFFFF
     bitmap = column["low_bits"].view(np.uint64), column["high_bits"].view(np.uint64)
-    group, unread = np.cumsum(starts_run(column["group"])) << 32, size - column["position"]
+    group, unread = column["key"] - size, size - column["position"]
     indexed, probes = np.flatnonzero(column["indexed"]), np.flatnonzero(column["probes"])
     # Length filter: the sizes that can reach the threshold are one range of the group.
-    sizes, longest = (group | size)[indexed], np.minimum(size * threshold.denominator // threshold.numerator, 2**31)
+    sizes, longest = column["key"][indexed], np.minimum(size * threshold.denominator // threshold.numerator, 2**31)
     low = np.searchsorted(sizes, (group | _times(size, threshold))[probes])
     high = np.searchsorted(sizes, (group | longest)[probes], side="right")
     found, pairs = np.zeros(len(line), np.int64), [np.zeros((2, 0), np.int64)]
