@@ -34,8 +34,8 @@ RARITY_SLOTS = 1 << 21
 LINES_PER_BLOCK = 20_000
 POSTINGS_PER_TASK = 200_000
 # Candidates per line and token in the first round, and their growth from round to round.
-FIRST_CANDIDATES = 2
-CANDIDATE_GROWTH = 32
+FIRST_CANDIDATES = 4
+CANDIDATE_GROWTH = 128
 
 _STRIPE = 1 << 15
 _PAIRS_AT_ONCE = 1 << 19
