@@ -7,7 +7,7 @@ from enum import IntEnum
 from io import BytesIO
 from typing import NamedTuple
 
-from tokenizers import AddedToken, Regex, Tokenizer, decoders, models, normalizers
+from tokenizers import AddedToken, Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
 
 # The character that stands for a space within pieces.
 MARKER = "▁"
@@ -93,11 +93,17 @@ class PieceModel:
         # Marked text has no spaces, so a name with one can never be matched by text that spells it.
         hidden = (Kind.UNKNOWN, Kind.CONTROL, Kind.UNUSED)
         names = [f" {piece.text}" if piece.kind in hidden else piece.text for piece in self.pieces]
+        # The usual surface of the unknown piece is such a name already, which spares decoding a slow replacement.
+        surface = [] if " " in self.unknown_surface else [decoders.Replace(names[unknown], self.unknown_surface)]
+        names[unknown] = names[unknown] if surface else self.unknown_surface
         tokenizer = Tokenizer((self._bpe if self.algorithm is Algorithm.BPE else self._unigram)(names, unknown))
-        tokenizer.normalizer = normalizers.Replace(" ", MARKER)
-        tokenizer.add_tokens([AddedToken(text, normalized=True) for text in self.ids_of(Kind.USER_DEFINED)])
-        surfaces = decoders.Replace(names[unknown], self.unknown_surface), decoders.Replace(MARKER, " ")
-        tokenizer.decoder = decoders.Sequence([*surfaces, decoders.ByteFallback()])
+        metaspace = {"replacement": MARKER, "prepend_scheme": "never", "split": False}
+        tokenizer.pre_tokenizer = pre_tokenizers.Metaspace(**metaspace)
+        tokenizer.decoder = decoders.Sequence([*surface, decoders.Metaspace(**metaspace), decoders.ByteFallback()])
+        if whole_pieces := self.ids_of(Kind.USER_DEFINED):
+            # These are looked for before the pre-tokenizer runs, so spaces must be marked by then.
+            tokenizer.normalizer = normalizers.Replace(" ", MARKER)
+            tokenizer.add_tokens([AddedToken(text, normalized=True) for text in whole_pieces])
         return tokenizer
 
     def _unigram(self, names: list[str], unknown: int) -> models.Unigram:
