@@ -1,10 +1,11 @@
 """Encoding documents with a SentencePiece model and decoding them again, on the ``tokenizers`` library.
 
 The model file is broadcast and rebuilt once per worker (:mod:`sprintlake.llm.piece_model`). If its pieces never
-cross words, each distinct word of a batch is encoded only once. Nothing is shuffled.
+cross words, only words that the worker has not met lately go to the library. Nothing is shuffled.
 """
 
 import os
+from collections.abc import Callable
 from functools import cached_property, lru_cache
 from pathlib import Path
 
@@ -23,8 +24,13 @@ from sprintlake.llm.runtime import batch_function, prepare_python_tasks
 
 THREADS = 2
 MOST_MODEL_BYTES = 64 << 20
+# What a worker remembers of the words that it has encoded, and again of those that it has decoded.
+MEMO_BYTES = 32 << 20
 
 _IDS = pa.list_(pa.int32())
+# The library's objects for this many words stay small.
+_WORDS_PER_CALL = 8192
+_WORDS_PER_PACK = 128
 
 
 def encode_documents(docs: DataFrame, model_path: str, verify: bool = True, threads: int = THREADS) -> DataFrame:
@@ -76,7 +82,9 @@ class Codec:
         self._content, self._model = content, PieceModel.parse(content)
         self._normalizer, self._tokenizer = self._model.normalizer(), self._model.tokenizer()
         self._by_word = self._model.keeps_words_apart()
+        self._encoded, self._decoded = _Memo(self._encode_words, _IDS), _Memo(self._decode_words, pa.string())
         self._starts_word = np.array([piece.text.startswith(MARKER) for piece in self._model.pieces])
+        self._markers = np.array([piece.text.count(MARKER) for piece in self._model.pieces])
         self._has_text = np.array([piece.kind not in (Kind.CONTROL, Kind.UNUSED) for piece in self._model.pieces])
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
@@ -86,12 +94,8 @@ class Codec:
         if self._model.add_dummy_prefix:
             filled = np.diff(offsets) > 0
             content, offsets = np.insert(content, offsets[:-1][filled], ord(" ")), offsets + offsets_of(filled)
-        # A word starts at a space, unless that continues a run of spaces and markers.
-        starts_word = (content == ord(" ")) & self._by_word
-        starts_word[1:] &= (content[:-1] != ord(" ")) & (content[:-1] != MARKER.encode()[-1])
-        words, word_offsets = _distinct_words(content, offsets, starts_word)
-        distinct = words.dictionary.cast(pa.large_string()).to_numpy(zero_copy_only=False)
-        encoded = pa.concat_arrays([self._encode_words(part) for part in _parts(distinct.tolist())]).take(words.indices)
+        words, word_offsets = _distinct_words(content, offsets, self._word_starts(content))
+        encoded = self._encoded.answers(words)
         return lists(encoded.values, encoded.offsets.to_numpy()[word_offsets])
 
     def decode(self, token_ids: pa.ListArray) -> pa.Array:
@@ -100,32 +104,64 @@ class Codec:
         skipped = np.flatnonzero((ids < 0) | (ids >= len(self._has_text)) | ~self._has_text.take(ids, mode="clip"))
         ids, offsets = np.delete(ids, skipped), offsets - np.searchsorted(skipped, offsets)
         words, word_offsets = _distinct_words(ids, offsets, self._starts_word[ids])
-        content, bounds = bytes_of(words.dictionary)
-        distinct = lists(content.view(np.int32), bounds // ids.itemsize)
-        decoded = pa.concat_arrays([self._decode_words(part) for part in _parts(distinct)]).take(words.indices)
-        content, bounds = bytes_of(decoded)
+        content, bounds = bytes_of(self._decoded.answers(words))
         texts = binaries(content, bounds[word_offsets]).cast(pa.string())
         return pc.replace_substring_regex(texts, "^ ", "") if self._model.add_dummy_prefix else texts
 
     def agrees(self, texts: pa.Array, token_ids: pa.ListArray) -> pa.Array:
         """Whether SentencePiece itself encodes each whole text to these ids."""
-        expected = (self._original.encode(text) for text in texts.to_pylist())
-        return pa.array([ids.values.to_numpy().tolist() == own for ids, own in zip(token_ids, expected)], pa.bool_())
+        expected = (self._original.encode(text, return_type="numpy") for text in texts.to_pylist())
+        return pa.array(map(np.array_equal, token_ids.to_numpy(zero_copy_only=False), expected), pa.bool_())
 
     @cached_property
     def _original(self) -> SentencePieceProcessor:
         return SentencePieceProcessor(model_proto=self._content)
 
-    def _encode_words(self, words: list[str]) -> pa.ListArray:
-        encodings = self._tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        return pa.array((encoding.ids for encoding in encodings), _IDS)
-
-    def _decode_words(self, words: pa.ListArray) -> pa.Array:
-        ids, bounds = words.flatten().to_numpy().tolist(), offsets_of(words.value_lengths().to_numpy()).tolist()
+    def _word_starts(self, content: np.ndarray) -> np.ndarray:
+        """Where text can be cut without changing its ids: at a space that follows neither a space nor a marker."""
+        starts = (content == ord(" ")) & self._by_word
+        starts[1:] &= (content[:-1] != ord(" ")) & (content[:-1] != MARKER.encode()[-1])
+        return starts
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """The library pays per sequence, so words go to it in packs. Counting markers cuts the ids apart again."""
+        content, offsets = bytes_of(words)
+        opens_pack = np.append(~self._word_starts(content)[offsets[:-1]], True)
+        opens_pack[::_WORDS_PER_PACK] = True
+        packs = binaries(content, offsets[opens_pack]).cast(pa.large_string()).to_pylist()
+        encodings = self._tokenizer.encode_batch_fast(packs, add_special_tokens=False)
+        ids = pa.array([encoding.ids for encoding in encodings], _IDS)
+        markers_before = offsets_of(sum(pc.count_substring(words, mark).to_numpy() for mark in (" ", MARKER)))
+        bounds = np.searchsorted(np.cumsum(self._markers[ids.values]), markers_before, side="right")
+        bounds[opens_pack] = ids.offsets
+        return lists(ids.values, bounds)
+
+    def _decode_words(self, words: pa.Array) -> pa.Array:
+        content, offsets = bytes_of(words)
+        ids, bounds = content.view(np.int32).tolist(), (offsets // 4).tolist()
         sequences = [ids[low:high] for low, high in zip(bounds, bounds[1:])]
         return pa.array(self._tokenizer.decode_batch(sequences), pa.string())
 
 
+class _Memo:
+    """The answers of a function of words, remembered from batch to batch until they exceed ``MEMO_BYTES``."""
+
+    def __init__(self, function: Callable[[pa.Array], pa.Array], returns: pa.DataType):
+        self._function = function
+        self._words, self._answers = pa.array([], pa.large_binary()), pa.array([], returns)
+
+    def answers(self, words: pa.DictionaryArray) -> pa.Array:
+        rows = pc.index_in(words.dictionary, self._words).fill_null(-1).to_numpy().copy()
+        new = words.dictionary.filter(rows < 0)
+        rows[rows < 0] = len(self._words) + np.arange(len(new))
+        found = [self._function(new[at : at + _WORDS_PER_CALL]) for at in range(0, len(new), _WORDS_PER_CALL)]
+        self._words, self._answers = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._answers, *found])
+        needed = self._answers.take(rows)
+        if self._words.nbytes + self._answers.nbytes > MEMO_BYTES:
+            self._words, self._answers = words.dictionary, needed
+        return needed.take(words.indices)
+
+
 @lru_cache(maxsize=1)
 def _codec(content: bytes, threads: int) -> Codec:
     # The library sizes its thread pool from the environment, when a worker first uses it.
@@ -133,11 +169,6 @@ def _codec(content: bytes, threads: int) -> Codec:
     return Codec(content)
 
 
-def _parts(words: list | pa.Array, size: int = 8192) -> list:
-    """At least one slice, and each few enough words that the library's objects for them stay small."""
-    return [words[at : at + size] for at in range(0, max(1, len(words)), size)]
-
-
 def _distinct_words(
     symbols: np.ndarray, offsets: np.ndarray, starts_word: np.ndarray
 ) -> tuple[pa.DictionaryArray, np.ndarray]:
