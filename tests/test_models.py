@@ -1,12 +1,14 @@
 """Models are held to what a simple lookup achieves on the same data, and to their own saved copies."""
 
 from datetime import date
+from functools import partial
 from pathlib import Path
 from random import Random
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from sprintlake.ml.registry import ModelRegistry
 from sprintlake.operators import health, rules
 from sprintlake.plans import SNAPSHOT_DAY
 from sprintlake.plans.models import queries
+from sprintlake.session import in_parallel
 from sprintlake.sources.store import Store
 from sprintlake.sources.tables import read_table, read_tables, stream_table
 from sprintlake.streaming import triage
@@ -37,8 +40,11 @@ def registry_dir(tmp_path_factory) -> str:
 
 @pytest.fixture(scope="module")
 def models(spark, source, registry_dir) -> dict:
-    """All four models at their full sizes, as reloaded after saving."""
-    return {model.name: model for model in training.train_models(spark, source, registry_dir, list(training.MODELS))}
+    """All four models at their full sizes, as they were before saving."""
+    fits = [partial(module.train, *read_tables(spark, source, *tables)) for module, tables in training.MODELS.values()]
+    originals = in_parallel(spark, fits)
+    ModelRegistry(spark, registry_dir).register(*originals)
+    return {model.name: model for model in originals}
 
 
 def r_squared(label: pd.Series, predicted: pd.Series) -> float:
@@ -191,6 +197,14 @@ def test_the_best_sales_candidate_is_kept_and_beats_a_straight_line(spark, sourc
     assert r_squared(rows.label, rows.predicted_amount) > r_squared(rows.label, line)
 
 
+def test_the_sales_forest_is_one_unpruned_fit(spark, data_dir, monkeypatch):
+    learners, fit = [], RandomForestRegressor.fit
+    monkeypatch.setattr(RandomForestRegressor, "fit", lambda self, rows: learners.append(self) or fit(self, rows))
+    sales.train(read_table(spark, str(data_dir / "sf0.001"), "deals"), trees=4)
+    settings = [(one.getNumTrees(), one.getMaxDepth(), one.getMinInstancesPerNode(), one.getSeed()) for one in learners]
+    assert settings == [(4, 15, 1, 42)]
+
+
 def test_ridge_equals_its_closed_form(spark, source):
     examples = features.sales_features(read_table(spark, source, "deals"))
     rows, penalty = examples.toPandas(), 500.0
