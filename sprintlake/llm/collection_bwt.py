@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem, SubTreeFileSystem
 
-from sprintlake.llm.arrays import offsets_of
+from sprintlake.llm.arrays import offsets_of, owners
 
 BLOCK_ROWS = 1 << 17
 _SYMBOLS = np.arange(256, dtype=np.uint8)
@@ -50,26 +50,33 @@ def sort_long_suffixes(content: np.ndarray, offsets: np.ndarray, length: int, wo
     lengths = np.diff(offsets)
     nothing = np.zeros(0, np.int64)
     changes, size, joined = _Changes(nothing, nothing, nothing, nothing), 0, 0
-    rows, strings, starts = nothing, [nothing], [nothing]
+    # The ascending rows of the long suffixes so far, and where in ``content`` each of them starts.
+    rows, places = nothing, nothing
     with _own_folder(work_dir) as folder:
-        files = _RoundFiles(folder, np.min_scalar_type(length))
+        files = _RoundFiles(folder, length)
         for column in range(lengths.max(initial=0), -1, -1):
             joining = np.flatnonzero(lengths == column)
             changes = _with_terminators(changes, joined, joining)
             size, joined = size + len(changes.rows), joined + len(joining)
-            is_long = lengths[changes.strings] - column >= length
-            pushed_by = np.searchsorted(changes.rows - np.arange(len(changes.rows)), rows, side="right")
-            rows = np.concatenate([rows + pushed_by, changes.rows[is_long]])
-            strings.append(changes.strings[is_long])
-            starts.append(np.full(is_long.sum(), column))
+            starts = offsets[changes.strings] + column
+            rows, places = _follow(rows, places, changes.rows, starts, lengths[changes.strings] - column >= length)
             # Whole strings have no symbol before them, and no later round reads the one that they get.
-            symbols = content[offsets[changes.strings] + column - 1] if column else np.zeros(joined, np.uint8)
+            symbols = content[starts - 1] if column else np.zeros(joined, np.uint8)
             extension = _Extension(length)
             for block in files.rewrite(size, changes, symbols):
                 extension.read(*block)
-            changes = extension.changes(changes.strings[np.argsort(symbols, kind="stable")])
-        order = np.argsort(rows)
-        return SortedSuffixes(np.concatenate(strings)[order], np.concatenate(starts)[order], files.lcp_at(rows[order]))
+            changes = extension.changes(changes.strings[np.argsort(symbols, kind="stable")]) if column else None
+        strings = owners(offsets)[places]
+        return SortedSuffixes(strings, places - offsets[strings], files.lcp_at(rows))
+
+
+def _follow(
+    rows: np.ndarray, places: np.ndarray, new_rows: np.ndarray, new_places: np.ndarray, wanted: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Move ascending ``rows`` down past the new ones, and add those that are ``wanted``."""
+    among = np.searchsorted(rows, new_rows - np.arange(len(new_rows)))
+    moved = rows + np.cumsum(np.bincount(among, minlength=len(rows) + 1)[:-1])
+    return np.insert(moved, among[wanted], new_rows[wanted]), np.insert(places, among[wanted], new_places[wanted])
 
 
 @contextmanager
@@ -94,52 +101,41 @@ def _with_terminators(changes: _Changes, joined: int, joining: np.ndarray) -> _C
 
 
 class _RoundFiles:
-    """The transform and the LCP array of the latest round, each in a file that is only ever read in order."""
+    """The latest round's file, which is only ever read in order. A row is its LCP value above its symbol's byte."""
 
-    def __init__(self, folder: FileSystem, lcp_type: np.dtype):
-        self._folder, self._lcp_type, self._round = folder, lcp_type, 0
-        for name in self._names():
-            folder.open_output_stream(name).close()
-
-    def _names(self) -> tuple[str, str]:
-        return f"bwt-{self._round}", f"lcp-{self._round}"
+    def __init__(self, folder: FileSystem, most_shared: int):
+        self._folder, self._round = folder, 0
+        self._lcp_type, self._row_type = np.min_scalar_type(most_shared), np.min_scalar_type(most_shared << 8)
+        folder.open_output_stream("0").close()
 
     def rewrite(self, size: int, changes: _Changes, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """Write the next round's ``size`` rows. Yields each block's symbols, LCP values and which rows are new."""
-        old = self._names()
-        self._round += 1
-        new, read, write = self._names(), self._folder.open_input_stream, self._folder.open_output_stream
-        with read(old[0]) as old_bwt, read(old[1]) as old_lcp, write(new[0]) as new_bwt, write(new[1]) as new_lcp:
+        previous, self._round = str(self._round), self._round + 1
+        with self._folder.open_input_stream(previous) as old, self._folder.open_output_stream(str(self._round)) as new:
             for low in range(0, size, BLOCK_ROWS):
                 high = min(low + BLOCK_ROWS, size)
                 added, altered = (slice(*np.searchsorted(at, [low, high])) for at in (changes.rows, changes.lcp_rows))
-                is_new = np.zeros(high - low, bool)
-                is_new[changes.rows[added] - low] = True
-                bwt, lcp = _spread(old_bwt, ~is_new, np.dtype(np.uint8)), _spread(old_lcp, ~is_new, self._lcp_type)
-                bwt[changes.rows[added] - low] = symbols[added]
-                lcp[changes.lcp_rows[altered] - low] = changes.lcp[altered]
-                new_bwt.write(bwt)
-                new_lcp.write(lcp)
-                yield bwt, lcp, is_new
-        for name in old:
-            self._folder.delete_file(name)
+                added_rows, altered_rows = changes.rows[added] - low, changes.lcp_rows[altered] - low
+                block, is_new = np.empty(high - low, self._row_type), np.zeros(high - low, bool)
+                block[added_rows], is_new[added_rows] = symbols[added], True
+                block[~is_new] = self._next_rows(old, len(block) - len(added_rows))
+                bwt = block.astype(np.uint8)
+                block[altered_rows] = changes.lcp[altered] << 8 | bwt[altered_rows]
+                new.write(block)
+                yield bwt, (block >> 8).astype(self._lcp_type), is_new
+        self._folder.delete_file(previous)
 
     def lcp_at(self, rows: np.ndarray) -> np.ndarray:
         """The LCP values of some ascending rows."""
         values = np.zeros(len(rows), self._lcp_type)
-        with self._folder.open_input_stream(self._names()[1]) as stream:
+        with self._folder.open_input_stream(str(self._round)) as stream:
             for low in range(0, rows.max(initial=-1) + 1, BLOCK_ROWS):
-                block = np.frombuffer(stream.read(BLOCK_ROWS * self._lcp_type.itemsize), self._lcp_type)
                 inside = slice(*np.searchsorted(rows, [low, low + BLOCK_ROWS]))
-                values[inside] = block[rows[inside] - low]
+                values[inside] = self._next_rows(stream, BLOCK_ROWS)[rows[inside] - low] >> 8
         return values
 
-
-def _spread(stream: pa.NativeFile, is_old: np.ndarray, kind: np.dtype) -> np.ndarray:
-    """The next values of a file in the places of the old rows, with zeros between."""
-    block = np.zeros(len(is_old), kind)
-    block[is_old] = np.frombuffer(stream.read(np.count_nonzero(is_old) * kind.itemsize), kind)
-    return block
+    def _next_rows(self, stream: pa.NativeFile, count: int) -> np.ndarray:
+        return np.frombuffer(stream.read(count * self._row_type.itemsize), self._row_type)
 
 
 class _Extension:
@@ -174,7 +170,7 @@ class _Extension:
         least = np.where(rank > 0, least, np.minimum(least, self._least_since[symbols]))
         self._found.append((symbols, rank + self._seen[symbols], least, new[touched]))
         self._least_since = np.minimum(self._least_since, lcp.min())
-        self._least_since[present] = minima.between(by_symbol[lasts] + 1, len(bwt) + 1)
+        self._least_since[present] = minima.between(by_symbol[lasts] + 1, np.full(len(lasts), len(bwt) + 1))
         self._last_was_new[present] = new[lasts]
         self._seen += np.diff(bounds)
 
@@ -187,15 +183,25 @@ class _Extension:
 
 
 class _RangeMinima:
-    """The minima of all ranges whose length is a power of two, over some values followed by ``ceiling``."""
+    """Minima over ranges of some values followed by ``ceiling``.
+
+    Most ranges are short, and two entries of a table of spans of 1, 2, 4 and so on cover them. Others are scanned.
+    """
+
+    _LEVELS = 7
 
     def __init__(self, values: np.ndarray, ceiling: int):
-        self._table = np.empty(((len(values) + 1).bit_length(), len(values) + 1), values.dtype)
-        self._table[0, :-1], self._table[0, -1] = values, ceiling
+        self._table = np.empty((self._LEVELS, len(values) + 2), values.dtype)
+        self._table[0, :-2], self._table[0, -2:] = values, ceiling
         for level, (shorter, longer) in enumerate(zip(self._table, self._table[1:])):
             np.minimum(shorter[: -(1 << level)], shorter[1 << level :], out=longer[: -(1 << level)])
 
-    def between(self, starts: np.ndarray, ends: np.ndarray | int) -> np.ndarray:
-        levels = np.frexp(ends - starts)[1].astype(np.int64) - 1
+    def between(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        levels = np.minimum(np.frexp(ends - starts)[1], self._LEVELS).astype(np.int64) - 1
         row_starts = levels * self._table.shape[1]
-        return np.minimum(self._table.take(row_starts + starts), self._table.take(row_starts + ends - (1 << levels)))
+        least = np.minimum(self._table.take(row_starts + starts), self._table.take(row_starts + ends - (1 << levels)))
+        long = np.flatnonzero(ends - starts > 1 << self._LEVELS)
+        # In descending order, nothing lies between one range's end and the next one's start to be scanned too.
+        long = long[np.argsort(-starts[long])]
+        least[long] = np.minimum.reduceat(self._table[0], np.column_stack([starts[long], ends[long]]).ravel())[::2]
+        return least
