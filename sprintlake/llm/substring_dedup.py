@@ -25,7 +25,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sprintlake.llm.arrays import binaries, bytes_of, lists, merge_spans, mix, offsets_of, owners, starts_run, structs
+from sprintlake.llm.arrays import (
+    GOLDEN_RATIO,
+    binaries,
+    bytes_of,
+    lists,
+    merge_spans,
+    mix,
+    offsets_of,
+    owners,
+    starts_run,
+    structs,
+)
 from sprintlake.llm.collection_bwt import sort_long_suffixes
 from sprintlake.llm.documents import KEY, KEY_SCHEMA, keyed_texts
 from sprintlake.llm.runtime import batch_function, finish_step, finish_steps, group_count, prepare_python_tasks
@@ -113,7 +124,7 @@ def _anchors(content: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """
     hashes, seed = content.astype(np.uint64), 1
     while 6 * seed <= length:
-        hashes = hashes[:-seed] * np.uint64(pow(0x9E3779B97F4A7C15, seed, 2**64)) + hashes[seed:]
+        hashes = hashes[:-seed] * np.uint64(pow(int(GOLDEN_RATIO), seed, 2**64)) + hashes[seed:]
         seed *= 2
     hashes = mix(hashes)
     position_bits = ((1 << _BLOCK_BITS) + length).bit_length()
