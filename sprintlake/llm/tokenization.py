@@ -1,7 +1,8 @@
 """Encoding documents with a SentencePiece model and decoding them again, on the ``tokenizers`` library.
 
 The model file is broadcast and rebuilt once per worker (:mod:`sprintlake.llm.piece_model`). If its pieces never
-cross words, only words that the worker has not met lately go to the library. Nothing is shuffled.
+cross words, only words that the worker has not met lately go to the library. The library decodes each piece once,
+and a text is decoded by joining what its pieces spell. Nothing is shuffled.
 """
 
 import os
@@ -24,13 +25,15 @@ from sprintlake.llm.runtime import batch_function, prepare_python_tasks
 
 THREADS = 2
 MOST_MODEL_BYTES = 64 << 20
-# What a worker remembers of the words that it has encoded, and again of those that it has decoded.
+# What a worker remembers of the words that it has encoded.
 MEMO_BYTES = 32 << 20
 
 _IDS = pa.list_(pa.int32())
 # The library's objects for this many words stay small.
 _WORDS_PER_CALL = 8192
 _WORDS_PER_PACK = 128
+# Python's stand-ins for bytes that are not UTF-8, each mapped to the replacement character.
+_STRAY_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "\ufffd")
 
 
 def encode_documents(docs: DataFrame, model_path: str, verify: bool = True, threads: int = THREADS) -> DataFrame:
@@ -59,7 +62,8 @@ def encode_documents(docs: DataFrame, model_path: str, verify: bool = True, thre
 def decode_documents(encoded: DataFrame, model_path: str, threads: int = THREADS) -> DataFrame:
     """Per row: ``doc_id`` and the ``text`` of its ``token_ids``.
 
-    A null list gives an empty text. Control ids, nulls and ids that the model lacks are skipped.
+    A null list gives an empty text. Control ids, nulls and ids that the model lacks are skipped. Each byte piece
+    that is not part of a whole character becomes U+FFFD, as in SentencePiece.
     """
     model = _shared_model(encoded.sparkSession, model_path)
     decode = batch_function(lambda ids: _codec(model.value, threads).decode(ids), "string")
@@ -82,10 +86,8 @@ class Codec:
         self._content, self._model = content, PieceModel.parse(content)
         self._normalizer, self._tokenizer = self._model.normalizer(), self._model.tokenizer()
         self._by_word = self._model.keeps_words_apart()
-        self._encoded, self._decoded = _Memo(self._encode_words, _IDS), _Memo(self._decode_words, pa.string())
-        self._starts_word = np.array([piece.text.startswith(MARKER) for piece in self._model.pieces])
+        self._encoded = _Memo(self._encode_words, _IDS)
         self._markers = np.array([piece.text.count(MARKER) for piece in self._model.pieces])
-        self._has_text = np.array([piece.kind not in (Kind.CONTROL, Kind.UNUSED) for piece in self._model.pieces])
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         if self._normalizer is not None:
@@ -99,13 +101,10 @@ class Codec:
         return lists(encoded.values, encoded.offsets.to_numpy()[word_offsets])
 
     def decode(self, token_ids: pa.ListArray) -> pa.Array:
-        ids = token_ids.flatten().fill_null(-1).to_numpy()
+        ids, lacking = token_ids.flatten().fill_null(-1).to_numpy(), len(self._model.pieces)
         offsets = offsets_of(pc.list_value_length(token_ids).fill_null(0).to_numpy())
-        skipped = np.flatnonzero((ids < 0) | (ids >= len(self._has_text)) | ~self._has_text.take(ids, mode="clip"))
-        ids, offsets = np.delete(ids, skipped), offsets - np.searchsorted(skipped, offsets)
-        words, word_offsets = _distinct_words(ids, offsets, self._starts_word[ids])
-        content, bounds = bytes_of(self._decoded.answers(words))
-        texts = binaries(content, bounds[word_offsets]).cast(pa.string())
+        content, bounds = bytes_of(self._spellings.take(np.where((ids >= 0) & (ids < lacking), ids, lacking)))
+        texts = _as_text(binaries(content, bounds[offsets]))
         return pc.replace_substring_regex(texts, "^ ", "") if self._model.add_dummy_prefix else texts
 
     def agrees(self, texts: pa.Array, token_ids: pa.ListArray) -> pa.Array:
@@ -117,6 +116,17 @@ class Codec:
     def _original(self) -> SentencePieceProcessor:
         return SentencePieceProcessor(model_proto=self._content)
 
+    @cached_property
+    def _spellings(self) -> pa.Array:
+        """The bytes that each id stands for, and then none for the ids that the model lacks."""
+        decoded = self._tokenizer.decode_batch([[number] for number in range(len(self._model.pieces))])
+        spellings = [text.encode() for text in decoded]
+        for name, number in self._model.ids_of(Kind.BYTE).items():
+            spellings[number] = bytes([int(name.strip("<>"), 16)])
+        for number in self._model.ids_of(Kind.CONTROL, Kind.UNUSED).values():
+            spellings[number] = b""
+        return pa.array([*spellings, b""], pa.large_binary())
+
     def _word_starts(self, content: np.ndarray) -> np.ndarray:
         """Where text can be cut without changing its ids: at a space that follows neither a space nor a marker."""
         starts = (content == ord(" ")) & self._by_word
@@ -136,12 +146,6 @@ class Codec:
         bounds[opens_pack] = ids.offsets
         return lists(ids.values, bounds)
 
-    def _decode_words(self, words: pa.Array) -> pa.Array:
-        content, offsets = bytes_of(words)
-        ids, bounds = content.view(np.int32).tolist(), (offsets // 4).tolist()
-        sequences = [ids[low:high] for low, high in zip(bounds, bounds[1:])]
-        return pa.array(self._tokenizer.decode_batch(sequences), pa.string())
-
 
 class _Memo:
     """The answers of a function of words, remembered from batch to batch until they exceed ``MEMO_BYTES``."""
@@ -170,11 +174,18 @@ def _codec(content: bytes, threads: int) -> Codec:
 
 
 def _distinct_words(
-    symbols: np.ndarray, offsets: np.ndarray, starts_word: np.ndarray
+    content: np.ndarray, offsets: np.ndarray, starts_word: np.ndarray
 ) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """Cut sequences before the marked symbols. Returns the words as raw bytes, and each sequence's offset in them."""
+    """Cut texts before the marked bytes. Returns the words, and each text's offset among them."""
     is_bound = np.append(starts_word, True)
     is_bound[offsets] = True
     bounds = np.flatnonzero(is_bound)
-    words = binaries(symbols.view(np.uint8), bounds * symbols.itemsize)
-    return words.dictionary_encode(), np.searchsorted(bounds, offsets)
+    return binaries(content, bounds).dictionary_encode(), np.searchsorted(bounds, offsets)
+
+
+def _as_text(contents: pa.Array) -> pa.Array:
+    try:
+        return contents.cast(pa.string())
+    except pa.ArrowInvalid:
+        escaped = (content.decode(errors="surrogateescape") for content in contents.to_pylist())
+        return pa.array((text.translate(_STRAY_BYTES) for text in escaped), pa.string())

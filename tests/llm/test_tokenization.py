@@ -35,6 +35,21 @@ def test_any_text_is_encoded_and_decoded_as_sentencepiece_does(production, texts
     assert_parity(*production, texts)
 
 
+@settings(deadline=None, max_examples=200)
+@given(st.lists(st.lists(st.integers(3, 258) | st.integers(259, 31_999), max_size=8), max_size=4))
+def test_ids_that_no_text_encodes_to_are_decoded_as_sentencepiece_does(production, tails):
+    codec, original = production
+    sequences = [original.encode("so") + tail for tail in tails]
+    decoded = codec.decode(pa.array(sequences, pa.list_(pa.int32())))
+    assert decoded.to_pylist() == [original.decode(ids) for ids in sequences]
+
+
+def test_a_cut_inside_a_character_spares_the_character_before_it(production):
+    codec, original = production
+    cut = original.encode("\U0001f9ea\U0001f9ea")[:-2]
+    assert codec.decode(pa.array([cut], pa.list_(pa.int32()))).to_pylist() == ["\U0001f9ea\ufffd\ufffd"]
+
+
 def test_words_are_forgotten_and_learned_again(production, monkeypatch):
     monkeypatch.setattr("sprintlake.llm.tokenization.MEMO_BYTES", 5000)
     for seed in range(5):
