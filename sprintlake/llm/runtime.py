@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterable, Sequence
 from contextvars import copy_context
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from sprintlake.session import setting
@@ -59,6 +59,16 @@ def group_count(spark: SparkSession, rows: int, rows_per_group: int) -> int:
     return max(spark.sparkContext.defaultParallelism, -(-rows // rows_per_group))
 
 
+def numbered_groups(rows: DataFrame, number: str, groups: int) -> GroupedData:
+    """Group by an int column that numbers so many groups of about one size.
+
+    They are dealt to the tasks in turn. Hashing so few keys would give some tasks several groups and others none.
+    """
+    spark = rows.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartitionById(min(groups, tasks), number).groupBy(number)
+
+
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows of settings as a table that needs no Python on the executors."""
     values = F.array(*(F.struct(*map(F.lit, row)) for row in rows))

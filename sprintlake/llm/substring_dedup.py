@@ -8,7 +8,7 @@ byte of the longest document. So the documents are first cut into short, overlap
 independent shards without losing a match:
 
 1. A window's *anchor* is the least hash among its short substrings, so equal windows have equal anchors.
-   Neighbouring windows mostly share theirs, and such a run of windows is a *piece*.
+   Neighbouring windows mostly share theirs, and such a run of windows is a *piece* (:mod:`sprintlake.llm.anchors`).
 2. A piece whose anchor is unique in the corpus holds no repeat. The others go to the shard of their anchor,
    identical ones only once. The pieces of an anchor that would swamp a shard are dealt out window by window.
 3. Each shard builds the Burrows-Wheeler transform and common prefixes of its pieces
@@ -25,29 +25,24 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sprintlake.llm.arrays import (
-    GOLDEN_RATIO,
-    binaries,
-    bytes_of,
-    lists,
-    merge_spans,
-    mix,
-    offsets_of,
-    owners,
-    starts_run,
-    structs,
-)
+from sprintlake.llm.anchors import suspect_runs
+from sprintlake.llm.arrays import binaries, bytes_of, lists, merge_spans, offsets_of, owners, starts_run, structs
 from sprintlake.llm.collection_bwt import sort_long_suffixes
 from sprintlake.llm.documents import KEY, KEY_SCHEMA, keyed_texts
-from sprintlake.llm.runtime import batch_function, finish_step, finish_steps, group_count, prepare_python_tasks
+from sprintlake.llm.runtime import (
+    batch_function,
+    finish_step,
+    finish_steps,
+    group_count,
+    numbered_groups,
+    prepare_python_tasks,
+)
 from sprintlake.operators.joins import with_counted_lookup
 from sprintlake.sources.scratch import scratch_folder
 
 MIN_LENGTH = 100
 PIECES_PER_SHARD = 40_000
 
-# Anchors are found for 2 ** _BLOCK_BITS windows at a time, which keeps the arrays in the processor's cache.
-_BLOCK_BITS = 16
 # A run of windows: those of one document that start from ``start`` up to, but not at, ``end``.
 _RUN = f"{KEY_SCHEMA}, start int, end int"
 
@@ -61,35 +56,26 @@ def remove_repeated_passages(
     ``min_length`` stay whole, and a repeated row is not a repeat of itself. The shards' round files go under
     ``work_dir``, any URI that PyArrow can open on the executors; by default, under the shared checkpoint folder.
     """
+    if min_length < 1:
+        raise ValueError(f"a passage must be at least one byte long, not {min_length}")
     spark = docs.sparkSession
     prepare_python_tasks(spark)
     texts = finish_steps(partial(_with_suspects, docs, min_length))
     pieces = _split_crowded(_distinct_pieces(texts, min_length), min_length, pieces_per_shard)
-    shard = F.pmod(F.xxhash64("anchor"), F.lit(group_count(spark, pieces.count(), pieces_per_shard)))
+    shards = group_count(spark, pieces.count(), pieces_per_shard)
+    pieces = pieces.withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards)).cast("int"))
     find = partial(_original_runs, min_length, work_dir or scratch_folder(spark, "rounds"))
-    originals = pieces.withColumn("shard", shard).groupBy("shard").applyInArrow(lambda shard: find(shard), _RUN)
+    originals = numbered_groups(pieces, "shard", shards).applyInArrow(lambda shard: find(shard), _RUN)
+    by_document = finish_step(originals.groupBy(*KEY).agg(F.collect_list(F.struct("start", "end")).alias("originals")))
     cut = batch_function(partial(_cut, min_length), "spans array<struct<start: bigint, end: bigint>>, kept binary")
-    judged = texts.join(finish_step(_runs_by_document(originals, "originals")), KEY, "left")
-    judged = judged.withColumn("cut", cut("text", "suspects", "originals"))
+    judged = texts.join(by_document, KEY, "left").withColumn("cut", cut("text", "suspects", "originals"))
     return judged.select("doc_id", F.length("text").cast("bigint").alias("n_bytes"), "cut.*")
 
 
-def _runs_by_document(runs: DataFrame, name: str, *more: str) -> DataFrame:
-    return runs.groupBy(*KEY).agg(F.collect_set(F.struct("start", "end", *more)).alias(name))
-
-
 def _with_suspects(docs: DataFrame, length: int) -> DataFrame:
     """Each row's bytes, with the runs whose anchor occurs more than once in the corpus."""
     texts = keyed_texts(docs).withColumn("text", F.col("text").cast("binary"))
-
-    def suspects() -> DataFrame:
-        anchored = texts.select(*KEY, "text").mapInArrow(partial(_anchored_runs, length), f"{_RUN}, anchor bigint")
-        runs = finish_step(anchored)
-        shared = finish_step(runs.groupBy("anchor").count().where("count > 1"))
-        marked = with_counted_lookup(runs, shared, "anchor", "count", "row_hash")
-        return _runs_by_document(marked.where("count IS NOT NULL"), "suspects", "anchor")
-
-    return texts.join(finish_steps(suspects), KEY, "left")
+    return texts.join(finish_steps(partial(suspect_runs, texts, length)), KEY, "left")
 
 
 def _earliest_of_each(pieces: DataFrame) -> DataFrame:
@@ -116,48 +102,6 @@ def _split_crowded(pieces: DataFrame, length: int, most: int) -> DataFrame:
     return marked.where("count IS NULL").drop("count").unionByName(_earliest_of_each(windows))
 
 
-def _anchors(content: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of the seed at every position, and for each window the position of its first least one.
-
-    A seed is the longest power of two within a third of a window: long enough to be rare, and short enough that
-    many windows share it.
-    """
-    hashes, seed = content.astype(np.uint64), 1
-    while 6 * seed <= length:
-        hashes = hashes[:-seed] * np.uint64(pow(int(GOLDEN_RATIO), seed, 2**64)) + hashes[seed:]
-        seed *= 2
-    hashes = mix(hashes)
-    position_bits = ((1 << _BLOCK_BITS) + length).bit_length()
-    least, covered = hashes << position_bits | np.arange(len(hashes), dtype=np.uint64), 1
-    while step := min(covered, length - seed + 1 - covered):
-        least = np.minimum(least[:-step], least[step:])
-        covered += step
-    return hashes.view(np.int64), (least & ((1 << position_bits) - 1)).view(np.int64)
-
-
-def _anchored_runs(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        content, offsets = bytes_of(batch["text"])
-        found = []
-        for low in range(0, len(content) - length + 1, 1 << _BLOCK_BITS):
-            hashes, chosen = _anchors(content[low : low + (1 << _BLOCK_BITS) + length - 1], length)
-            opens = starts_run(chosen)
-            opens[offsets[slice(*np.searchsorted(offsets, [low, low + len(chosen)]))] - low] = True
-            starts = np.flatnonzero(opens)
-            found.append([low + starts, low + np.append(starts[1:], len(chosen)), hashes[chosen[starts]]])
-        if found:
-            starts, ends, anchors = np.hstack(found)
-            docs = np.searchsorted(offsets, starts, side="right") - 1
-            ends = np.minimum(ends, offsets[docs + 1] - length + 1)
-            runs = _as_runs(batch, docs, starts - offsets[docs], ends - offsets[docs])
-            yield runs.append_column("anchor", pa.array(anchors)).filter(starts < ends)
-
-
-def _as_runs(keys: pa.RecordBatch | pa.Table, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray):
-    runs = keys.select(KEY).take(rows).append_column("start", pa.array(starts, pa.int32()))
-    return runs.append_column("end", pa.array(ends, pa.int32()))
-
-
 def _original_runs(length: int, work_dir: str, pieces: pa.Table) -> pa.Table:
     """The windows of one shard that have no equal one before them."""
     pieces = pieces.sort_by([(key, "ascending") for key in KEY])
@@ -172,7 +116,8 @@ def _original_runs(length: int, work_dir: str, pieces: pa.Table) -> pa.Table:
     firsts = np.minimum.reduceat(window_places, np.flatnonzero(windows.shared < length))
     piece_ends = places + pc.binary_length(contents).to_numpy() - length + 1
     starts, ends = merge_spans(np.append(firsts, places[alone]), np.append(firsts + 1, piece_ends[alone]))
-    return _as_runs(pieces, starts >> 32, starts & 0xFFFFFFFF, ends & 0xFFFFFFFF)
+    keys = {key: pieces[key].take(starts >> 32) for key in KEY}
+    return pa.table({**keys, "start": starts.astype(np.int32), "end": ends.astype(np.int32)})
 
 
 def _placed(runs: pa.ListArray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -60,6 +60,20 @@ def test_crowded_anchors_are_split_without_losing_matches(spark, length):
         assert_matches_brute_force(documents(spark, enumerate(texts)), length, pieces_per_shard=length * 2)
 
 
+def test_a_row_that_fills_a_third_of_many_batches_is_no_repeat_of_itself(spark, monkeypatch):
+    monkeypatch.setattr("sprintlake.llm.anchors.RUNS_PER_BUCKET", 30)
+    draw = Random(21)
+    flooding, passage = prose(draw, 50), prose(draw, 20)
+    others = [(number, f"{prose(draw, 20)} {passage} {flooding[: 2 * number]}") for number in range(80)]
+    with at_scale(spark):
+        assert_matches_brute_force(documents(spark, [(60, flooding)] * 40 + others), 100)
+
+
+def test_an_empty_passage_is_refused(spark):
+    with pytest.raises(ValueError, match="at least one byte"):
+        remove_repeated_passages(documents(spark, []), 0)
+
+
 def test_the_sample_corpus(spark, data_dir):
     assert_matches_brute_force(spark.read.parquet(str(data_dir / "sf0.01" / "documents.parquet")), 100)
 
