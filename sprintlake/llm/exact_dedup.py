@@ -1,8 +1,9 @@
 """Exact deduplication of a corpus that arrives in batches.
 
 The copies within a batch are grouped, and its distinct texts are sealed as an immutable *snapshot*, with a
-binary fuse filter for each bucket of digests. A later batch is screened by those filters. Only the positives are
-joined to the snapshot's stored texts and compared byte for byte, so neither a filter nor a digest is trusted.
+binary fuse filter for each bucket of digests. A later batch sends its digests, without their texts, to the filters
+of their buckets. Only the positives are joined to the snapshot's stored texts and compared byte for byte, so neither
+a filter nor a digest is trusted.
 
 Texts are equal if they are identical after lower-casing A to Z. Null equals empty.
 """
@@ -10,23 +11,19 @@ Texts are equal if they are identical after lower-casing A to Z. Null equals emp
 from collections.abc import Callable, Sequence
 from functools import cached_property
 
-import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sprintlake.llm.documents import KEY, keyed_texts, lower_ascii, one_row_each
 from sprintlake.llm.fuse_filter import FuseFilter
-from sprintlake.llm.runtime import batch_function, finish_step, prepare_python_tasks
+from sprintlake.llm.runtime import broadcast_if_few, finish_step, prepare_python_tasks
 from sprintlake.operators.joins import union_all, with_counted_lookup
 from sprintlake.sources.scratch import scratch_folder
 
 Digest = Callable[[Column], Column]
 
 TEXTS_PER_BUCKET = 50_000
-# Filters up to this size go to the rows. Larger ones stay where they are, and the keys go to them.
-MOST_BROADCAST_FILTER_BYTES = 64 << 20
 
 _TEXTS = "entry bigint, key bigint, digest string, text string, copies bigint, last_id bigint"
 _FILTERS = "bucket bigint, seed bigint, segment_length bigint, slots binary"
@@ -60,26 +57,13 @@ class Snapshot:
         return cls(spark, location)
 
     @cached_property
-    def _extent(self) -> tuple[int | None, int | None]:
-        """The number of buckets and the bytes of all filters."""
-        return tuple(self._filters.agg(F.max("buckets"), F.sum(F.length("slots"))).first())
-
-    @cached_property
-    def _shared_filters(self) -> Broadcast:
-        filters = {row.bucket: FuseFilter(row.seed, row.segment_length, row.slots) for row in self._filters.collect()}
-        return self.texts.sparkSession.sparkContext.broadcast(filters)
+    def _buckets(self) -> int:
+        return self._filters.agg(F.max("buckets")).first()[0] or 1
 
     def screen(self, texts: DataFrame) -> DataFrame:
-        """Those texts of another snapshot that may be in this one: all that are, and 0.4% of the others."""
-        buckets, size = self._extent
-        if not size:
-            return texts.limit(0)
-        if size > MOST_BROADCAST_FILTER_BYTES:
-            together = _by_bucket(texts.select("key"), buckets).cogroup(self._filters.groupBy("bucket"))
-            return texts.join(together.applyInArrow(_screen_bucket, "key bigint"), "key", "left_semi")
-        filters = self._shared_filters
-        may_contain = batch_function(lambda keys: _screen_keys(keys.to_numpy(), filters.value, buckets), "boolean")
-        return texts.where(may_contain("key"))
+        """The ``key`` of each text of another snapshot that may be in this one: all that are, and 0.4% of the rest."""
+        together = _by_bucket(texts.select("key"), self._buckets).cogroup(self._filters.groupBy("bucket"))
+        return together.applyInArrow(_screen_bucket, "key bigint")
 
 
 def link_snapshots(snapshots: Sequence[Snapshot]) -> DataFrame:
@@ -92,9 +76,10 @@ def link_snapshots(snapshots: Sequence[Snapshot]) -> DataFrame:
     for batch, incoming in enumerate(snapshots):
         for earlier, stored in enumerate(snapshots[:batch]):
             origin = F.struct(F.lit(earlier).alias("batch"), "entry").alias("origin")
-            # Screening both ways keeps the stored texts that nothing can match out of the shuffle too.
-            buckets = incoming.screen(stored.texts).select("key", "text", origin)
-            equal = stored.screen(incoming.texts).join(buckets, ["key", "text"])
+            positives = finish_step(stored.screen(incoming.texts))
+            positives = broadcast_if_few(positives, positives.count())
+            suspects, buckets = (side.texts.join(positives, "key", "left_semi") for side in (incoming, stored))
+            equal = suspects.join(buckets.select("key", "text", origin), ["key", "text"])
             links.append(equal.select(F.lit(batch).alias("batch"), "entry", "origin"))
     return union_all(links).groupBy("batch", "entry").agg(F.min("origin").alias("origin"))
 
@@ -163,11 +148,3 @@ def _screen_bucket(keys: pa.Table, filters: pa.Table) -> pa.Table:
         return keys.select(["key"]).slice(0, 0)
     stored = FuseFilter(*(filters[field][0].as_py() for field in FuseFilter._fields))
     return keys.select(["key"]).filter(stored.may_contain(keys["key"].to_numpy()))
-
-
-def _screen_keys(keys: np.ndarray, filters: dict[int, FuseFilter], buckets: int) -> pa.Array:
-    bucket_of, positive = keys % buckets, np.zeros(len(keys), bool)
-    for bucket, stored in filters.items():
-        own = bucket_of == bucket
-        positive[own] = stored.may_contain(keys[own])
-    return pa.array(positive)

@@ -44,8 +44,8 @@ def test_groups_match_brute_force(spark, rows):
     assert_same_rows(find_exact_duplicates(documents(spark, rows)), brute_force(rows))
 
 
-def test_filters_too_large_to_broadcast_give_the_same_groups(spark, rows, monkeypatch):
-    monkeypatch.setattr("sprintlake.llm.exact_dedup.MOST_BROADCAST_FILTER_BYTES", 0)
+def test_many_buckets_and_too_many_positives_to_broadcast_give_the_same_groups(spark, rows, monkeypatch):
+    monkeypatch.setattr("sprintlake.llm.runtime.MOST_BROADCAST_ROWS", 0)
     monkeypatch.setattr("sprintlake.llm.exact_dedup.TEXTS_PER_BUCKET", 2)
     with at_scale(spark):
         assert_same_rows(find_exact_duplicates(documents(spark, rows), batches=3), brute_force(rows))
@@ -73,5 +73,16 @@ def test_a_new_batch_is_held_against_a_stored_snapshot(spark, tmp_path):
     assert tuples(drop_exact_duplicates(new, [Snapshot(spark, str(tmp_path))], batches=1), "doc_id") == [(5,)]
 
 
+def test_screening_passes_every_stored_text_and_few_others(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("sprintlake.llm.exact_dedup.TEXTS_PER_BUCKET", 300)
+    stored, incoming = (
+        Snapshot.seal(documents(spark, ((number, f"text {number}") for number in numbers)), str(tmp_path / name))
+        for name, numbers in {"stored": range(1000), "incoming": range(900, 3000)}.items()
+    )
+    positives = set(tuples(stored.screen(incoming.texts)))
+    in_both = set(tuples(stored.texts, "key")) & set(tuples(incoming.texts, "key"))
+    assert len(in_both) == 100 and in_both <= positives and len(positives - in_both) < 20
+
+
 def test_no_documents(spark):
     assert find_exact_duplicates(documents(spark, [])).isEmpty()
