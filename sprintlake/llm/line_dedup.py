@@ -32,7 +32,7 @@ THRESHOLD = 0.8
 RARITY_SLOTS = 1 << 21
 # A token with more lines is split into blocks of this size. A task holds some blocks and many smaller tokens.
 LINES_PER_BLOCK = 20_000
-POSTINGS_PER_TASK = 200_000
+POSTINGS_PER_TASK = 600_000
 # Candidates per line and token in the first round, and their growth from round to round.
 FIRST_CANDIDATES = 4
 CANDIDATE_GROWTH = 128
@@ -42,6 +42,8 @@ _PAIRS_AT_ONCE = 1 << 19
 _SPACES = r"[ \t-\r]+"
 _PLACE = [*KEY, "line_no"]
 _SKETCH = ["size", "low_bits", "high_bits"]
+# Spark pays per field, so the small ones of a posting travel in one integer: their lowest bit and their width.
+_SMALL_FIELDS = {"size": (0, 30), "position": (30, 30), "probes": (60, 1), "indexed": (61, 1), "partial": (62, 1)}
 
 
 def remove_similar_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -127,13 +129,10 @@ def _second_look(postings: DataFrame, undecided: DataFrame) -> DataFrame:
 
 def _candidates(entries: DataFrame, tasks: int, threshold: Fraction, width: int) -> DataFrame:
     """Pairs (``line``, ``earlier``) that pass the filters. A null ``earlier`` says that the line may have more."""
-    # One key holds half of the group's hash above the size. Groups that share that half only get more candidates.
-    group = F.xxhash64("token", "block")
-    key, task = F.shiftleft(group, 32) + F.col("size"), F.pmod(F.shiftright(group, 32), F.lit(tasks)).cast("int")
-    columns = ("line", "low_bits", "high_bits", "position", "probes", "indexed", "partial")
-    by_task = entries.select(task.alias("task"), key.alias("key"), *columns).groupBy("task")
-    found = by_task.applyInArrow(lambda table: _probe(table, threshold, width), "line bigint, earlier bigint")
-    return found.distinct()
+    fields = sum(F.shiftleft(F.col(name).cast("bigint"), bit) for name, (bit, _) in _SMALL_FIELDS.items())
+    group = F.xxhash64("token", "block").alias("group")
+    by_task = entries.select(group, fields.alias("fields"), "line", "low_bits", "high_bits").repartition(tasks, "group")
+    return by_task.mapInArrow(partial(_probe_partition, threshold, width), "line bigint, earlier bigint").distinct()
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, texts: DataFrame, threshold: Fraction) -> DataFrame:
@@ -226,11 +225,32 @@ def _times(counts: np.ndarray, share: Fraction) -> np.ndarray:
     return (counts * share.numerator + share.denominator - 1) // share.denominator
 
 
-def _probe(entries: pa.Table, threshold: Fraction, width: int) -> pa.Table:
+def _probe_partition(threshold: Fraction, width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if received := list(batches):
+        yield from _probe(_sorted_postings(pa.Table.from_batches(received)), threshold, width).to_batches()
+
+
+def _sorted_postings(entries: pa.Table) -> dict[str, np.ndarray]:
+    """The columns, in the order of a ``key`` that holds half of the group's hash above the size.
+
+    Groups of one task that share that half only get more candidates.
+    """
+    keys = entries["group"].to_numpy() << 32 | _small_field(entries["fields"].to_numpy(), "size")
+    order = np.argsort(keys)
+    column = {name: entries[name].to_numpy()[order] for name in ("fields", "line", "low_bits", "high_bits")}
+    fields = column.pop("fields")
+    return {"key": keys[order], **column, **{name: _small_field(fields, name) for name in _SMALL_FIELDS}}
+
+
+def _small_field(fields: np.ndarray, name: str) -> np.ndarray:
+    bit, width = _SMALL_FIELDS[name]
+    values = fields >> bit & (1 << width) - 1
+    return values.astype(bool) if width == 1 else values
+
+
+def _probe(column: dict[str, np.ndarray], threshold: Fraction, width: int) -> pa.Table:
     """Up to ``width`` earlier lines of its group for each probe."""
-    order = np.argsort(entries["key"].to_numpy())
-    column = {name: entries[name].to_numpy()[order] for name in entries.column_names}
-    line, size = column["line"], column["key"] & 0xFFFFFFFF
+    line, size = column["line"], column["size"]
     bitmap = column["low_bits"].view(np.uint64), column["high_bits"].view(np.uint64)
     group, unread = column["key"] - size, size - column["position"]
     indexed, probes = np.flatnonzero(column["indexed"]), np.flatnonzero(column["probes"])
