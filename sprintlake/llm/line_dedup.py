@@ -38,6 +38,7 @@ FIRST_CANDIDATES = 4
 CANDIDATE_GROWTH = 128
 
 _STRIPE = 1 << 15
+_TASKS_PER_SUBTOTAL = 1024
 _PAIRS_AT_ONCE = 1 << 19
 _SPACES = r"[ \t-\r]+"
 _PLACE = [*KEY, "line_no"]
@@ -75,13 +76,18 @@ def remove_similar_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataF
 
 
 def _slot_counts(texts: DataFrame) -> np.ndarray:
-    """How many tokens of the whole corpus fall into each slot. Tasks exchange the counts a stripe at a time."""
-    schema = "stripe bigint, counts array<double>"
-    stripes = texts.select("text").mapInArrow(_count_tokens, schema).groupBy("stripe")
-    totals, counts = stripes.applyInArrow(_add_stripes, schema).toArrow(), np.zeros(RARITY_SLOTS, np.float32)
-    for stripe, own in zip(totals["stripe"].to_numpy(), totals["counts"].to_numpy()):
-        counts[stripe : stripe + _STRIPE] = own
-    return counts
+    """How many tokens of the whole corpus fall into each slot.
+
+    Tasks send only the slots that they used, a stripe at a time and through subtotals, so none hears from all others.
+    """
+    schema = "stripe bigint, slots binary, counts binary"
+    counted = texts.select("text").mapInArrow(_count_tokens, schema)
+    senders = counted.withColumn("senders", F.floor(F.spark_partition_id() / _TASKS_PER_SUBTOTAL))
+    subtotals = senders.groupBy("stripe", "senders").applyInArrow(_add_stripes, schema)
+    counts = np.zeros((RARITY_SLOTS // _STRIPE, _STRIPE), np.float32)
+    for row in subtotals.groupBy("stripe").applyInArrow(_add_stripes, schema).toArrow().to_pylist():
+        _add_row(counts[row["stripe"]], row)
+    return counts.ravel()
 
 
 def _first_lines(texts: DataFrame, threshold: Fraction) -> DataFrame:
@@ -179,15 +185,24 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         hashes, _ = hash_words(batch["text"], WHITESPACE)
         np.add.at(counts, _slots(hashes), 1)
     if counts.any():
-        bounds = np.arange(0, RARITY_SLOTS + 1, _STRIPE)
-        yield pa.record_batch({"stripe": bounds[:-1], "counts": lists(counts.astype(float), bounds)})
+        yield pa.RecordBatch.from_pylist([_stripe_row(*stripe) for stripe in enumerate(counts.reshape(-1, _STRIPE))])
 
 
 def _add_stripes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = np.zeros(_STRIPE)
     for batch in batches:
-        total += batch["counts"].flatten().to_numpy().reshape(-1, _STRIPE).sum(axis=0)
-    yield pa.record_batch({"stripe": batch["stripe"][:1], "counts": [total]})
+        for row in batch.to_pylist():
+            _add_row(total, row)
+    yield pa.RecordBatch.from_pylist([_stripe_row(row["stripe"], total)])
+
+
+def _stripe_row(stripe: int, counts: np.ndarray) -> dict:
+    used = np.flatnonzero(counts).astype(np.uint16)
+    return {"stripe": stripe, "slots": used.tobytes(), "counts": counts[used].astype(np.float32).tobytes()}
+
+
+def _add_row(stripe: np.ndarray, row: dict) -> None:
+    stripe[np.frombuffer(row["slots"], np.uint16)] += np.frombuffer(row["counts"], np.float32)
 
 
 def _describe_lines(

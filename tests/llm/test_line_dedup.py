@@ -1,10 +1,14 @@
 from fractions import Fraction
 from random import Random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from sprintlake.llm import line_dedup
 from sprintlake.llm.line_dedup import remove_similar_lines
+from sprintlake.llm.runtime import prepare_python_tasks
+from sprintlake.llm.words import WHITESPACE, hash_words
 from tests.llm.corpora import WORDS, at_scale, awkward_documents, documents, edited, in_corpus_order, prose
 from tests.support import assert_same_rows, tuples
 
@@ -53,6 +57,15 @@ def test_crowded_tokens_and_several_rounds_lose_no_match(spark, monkeypatch):
         assert_matches_brute_force(documents(spark, enumerate(short + long)), "0.8")
 
 
+def test_token_counts_add_up_through_subtotals(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_TASKS_PER_SUBTOTAL", 2)
+    prepare_python_tasks(spark)
+    texts = [prose(Random(seed), 200) for seed in range(30)]
+    hashes, _ = hash_words(pa.array(texts), WHITESPACE)
+    expected = np.bincount(line_dedup._slots(hashes), minlength=line_dedup.RARITY_SLOTS)
+    assert np.array_equal(line_dedup._slot_counts(documents(spark, enumerate(texts))), expected)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "\n")]])
 def test_no_tokens_at_all(spark, rows):
     assert_matches_brute_force(documents(spark, rows), "1")
