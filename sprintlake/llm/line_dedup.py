@@ -32,14 +32,15 @@ THRESHOLD = 0.8
 RARITY_SLOTS = 1 << 21
 # A token with more lines is split into blocks of this size. A task holds some blocks and many smaller tokens.
 LINES_PER_BLOCK = 20_000
-POSTINGS_PER_TASK = 600_000
+POSTINGS_PER_TASK = 400_000
 # Candidates per line and token in the first round, and their growth from round to round.
 FIRST_CANDIDATES = 4
 CANDIDATE_GROWTH = 128
 
 _STRIPE = 1 << 15
 _TASKS_PER_SUBTOTAL = 1024
-_PAIRS_AT_ONCE = 1 << 19
+_PROBES_AT_ONCE = 1 << 13
+_PAIRS_AT_ONCE = 1 << 16
 _SPACES = r"[ \t-\r]+"
 _PLACE = [*KEY, "line_no"]
 _SKETCH = ["size", "low_bits", "high_bits"]
@@ -265,32 +266,49 @@ def _small_field(fields: np.ndarray, name: str) -> np.ndarray:
 
 def _probe(column: dict[str, np.ndarray], threshold: Fraction, width: int) -> pa.Table:
     """Up to ``width`` earlier lines of its group for each probe."""
-    line, size = column["line"], column["size"]
-    bitmap = column["low_bits"].view(np.uint64), column["high_bits"].view(np.uint64)
-    group, unread = column["key"] - size, size - column["position"]
-    indexed, probes = np.flatnonzero(column["indexed"]), np.flatnonzero(column["probes"])
-    # Length filter: the sizes that can reach the threshold are one range of the group.
-    sizes, longest = column["key"][indexed], np.minimum(size * threshold.denominator // threshold.numerator, 2**31)
-    low = np.searchsorted(sizes, (group | _times(size, threshold))[probes])
-    high = np.searchsorted(sizes, (group | longest)[probes], side="right")
-    found, pairs = np.zeros(len(line), np.int64), [np.zeros((2, 0), np.int64)]
-    while len(going := np.flatnonzero((low < high) & (found[probes] <= width))):
-        probes, low, high = probes[going], low[going], high[going]
-        steps = np.minimum(high - low, 1 + _PAIRS_AT_ONCE // len(probes))
-        own, other = np.repeat(probes, steps), indexed[ranges(low, steps)]
-        low += steps
-        # Positional filter: if this is their first common token, the rest of both must hold the whole overlap.
-        overlap = _times(size[own] + size[other], threshold / (1 + threshold))
-        passed = np.flatnonzero((line[other] < line[own]) & (np.minimum(unread[own], unread[other]) >= overlap))
-        own, other, overlap = own[passed], other[passed], overlap[passed]
-        # Each bit in which the bitmaps differ stands for at least one token that only one of the sets has.
-        differing = sum(np.bitwise_count(half[own] ^ half[other]) for half in bitmap)
-        passed = differing <= size[own] + size[other] - 2 * overlap
-        own, other = own[passed], other[passed]
-        wanted = found[own] + np.arange(len(own)) - np.searchsorted(own, own) < width
-        pairs.append([line[own[wanted]], line[other[wanted]]])
-        np.add.at(found, own, 1)
+    line, indexed, all_probes = column["line"], np.flatnonzero(column["indexed"]), np.flatnonzero(column["probes"])
+    keys, found, pairs = column["key"][indexed], np.zeros(len(line), np.int64), [np.zeros((2, 0), np.int64)]
+    for probes in np.array_split(all_probes, len(all_probes) // _PROBES_AT_ONCE + 1):
+        least, most = _partner_keys(column, probes, threshold)
+        low, high = np.searchsorted(keys, least), np.searchsorted(keys, most, side="right")
+        while len(going := np.flatnonzero((low < high) & (found[probes] <= width))):
+            probes, low, high = probes[going], low[going], high[going]
+            steps = np.minimum(high - low, 1 + _PAIRS_AT_ONCE // len(probes))
+            own, other = _passing(column, np.repeat(probes, steps), indexed[ranges(low, steps)], threshold)
+            low += steps
+            wanted = found[own] + np.arange(len(own)) - np.searchsorted(own, own) < width
+            pairs.append([line[own[wanted]], line[other[wanted]]])
+            np.add.at(found, own, 1)
     later, earlier = np.hstack(pairs)
     unfinished = line[(found > width) | column["partial"]]
     earlier = pa.concat_arrays([pa.array(earlier), pa.nulls(len(unfinished), pa.int64())])
     return pa.table({"line": np.concatenate([later, unfinished]), "earlier": earlier})
+
+
+def _partner_keys(column: dict[str, np.ndarray], probes: np.ndarray, threshold: Fraction) -> tuple[np.ndarray, ...]:
+    """The length filter, as the least and the greatest key of each probe's partners.
+
+    A longer partner needs a larger overlap, and the probe has only the tokens from this one on to make it of.
+    """
+    size = column["size"][probes]
+    group, unread, share = column["key"][probes] - size, size - column["position"][probes], threshold / (1 + threshold)
+    longest = np.clip(unread * share.denominator // share.numerator - size, 0, 2**31)
+    return group | _times(size, threshold), group | longest
+
+
+def _passing(
+    column: dict[str, np.ndarray], own: np.ndarray, other: np.ndarray, threshold: Fraction
+) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs with an earlier ``other`` that pass the bitmap bound and the positional filter."""
+    line, size, position = column["line"], column["size"], column["position"]
+    low_bits, high_bits = column["low_bits"].view(np.uint64), column["high_bits"].view(np.uint64)
+    # Each bit in which the bitmaps differ stands for a token that only one set has. One half settles most pairs.
+    differing, spare = np.bitwise_count(low_bits[own] ^ low_bits[other]), 1 / threshold - 1
+    near = np.flatnonzero(differing <= size[own] * spare.numerator // spare.denominator)
+    own, other = own[near], other[near]
+    differing, both = differing[near] + np.bitwise_count(high_bits[own] ^ high_bits[other]), size[own] + size[other]
+    overlap = _times(both, threshold / (1 + threshold))
+    # If this is their first common token, the rest of both must hold the whole overlap.
+    unread = np.minimum(size[own] - position[own], size[other] - position[other])
+    passed = (line[other] < line[own]) & (unread >= overlap) & (differing <= both - 2 * overlap)
+    return own[passed], other[passed]
