@@ -150,20 +150,17 @@ def _verified(pairs: DataFrame, sets: DataFrame, texts: DataFrame, threshold: Fr
     holding = texts.join(broadcast_if_few(wanted, places.count()), KEY)
     # A generator of one row makes the split a value, so that it is not done again for every wanted line.
     split = holding.select("wanted", F.explode(F.array(F.split("text", "\n"))).alias("lines"))
-    content = lower_ascii(F.get("lines", F.col("line_no"))).alias("own")
+    words = F.array_remove(F.split(lower_ascii(F.get("lines", F.col("line_no"))), _SPACES), "")
+    content = F.array_join(F.array_distinct(words), " ").alias("own")
     contents = finish_step(split.select("lines", F.inline("wanted")).select("line", content).distinct())
     lookups = {"line": contents, "earlier": contents.toDF("earlier", "other")}
     both = with_lookups(pairs.withColumn("pair", F.xxhash64("line", "earlier")), lookups, "pair")
-    tokens = both.select("line", _tokens("own").alias("own"), _tokens("other").alias("other"))
-    common, total = F.size(F.array_intersect("own", "other")).cast("bigint"), F.size(F.array_union("own", "other"))
-    similar = common * threshold.denominator >= total.cast("bigint") * threshold.numerator
+    tokens = both.select("line", *(F.split(side, " ").alias(side) for side in ("own", "other")))
+    common = F.size(F.array_intersect("own", "other")).cast("bigint")
+    similar = common * threshold.denominator >= (F.size("own") - common + F.size("other")) * threshold.numerator
     return tokens.groupBy("line").agg(F.bool_or(similar).alias("similar")).where("similar").select("line")
 
 
-def _tokens(line: str) -> Column:
-    return F.array_remove(F.split(line, _SPACES), "")
-
-
 def _slots(hashes: np.ndarray) -> np.ndarray:
     return hashes.view(np.int64) & (RARITY_SLOTS - 1)
 
@@ -249,10 +246,11 @@ def _probe_partition(threshold: Fraction, width: int, batches: Iterator[pa.Recor
 def _sorted_postings(entries: pa.Table) -> dict[str, np.ndarray]:
     """The columns, in the order of a ``key`` that holds half of the group's hash above the size.
 
-    Groups of one task that share that half only get more candidates.
+    Groups of one task that share that half only get more candidates. Equal keys are in the order of the corpus, so
+    that a line gets mostly the same few candidates under all of its tokens.
     """
     keys = entries["group"].to_numpy() << 32 | _small_field(entries["fields"].to_numpy(), "size")
-    order = np.argsort(keys)
+    order = np.lexsort((entries["line"].to_numpy(), keys))
     column = {name: entries[name].to_numpy()[order] for name in ("fields", "line", "low_bits", "high_bits")}
     fields = column.pop("fields")
     return {"key": keys[order], **column, **{name: _small_field(fields, name) for name in _SMALL_FIELDS}}
