@@ -64,15 +64,15 @@ def remove_similar_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataF
     staying = sets.join(_matched_lines(sets, texts, ratio), "line", "left_anti")
     by_document = finish_step(staying.groupBy(*KEY).agg(F.collect_list("line_no").alias("staying")))
     split = texts.join(by_document, KEY, "left").select("doc_id", "staying", F.split("text", "\n").alias("lines"))
-    with_tokens = F.array_compact(F.transform("lines", lambda line, at: F.when(line.rlike(r"[^ \t-\r]"), at)))
-    judged = split.withColumn("removed_lines", F.array_except(with_tokens, F.coalesce("staying", F.array())))
+    others = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.coalesce("staying", F.array()))
+    judged = split.withColumn("removed_lines", F.filter(others, lambda at: F.get("lines", at).rlike(r"[^ \t-\r]")))
     left = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed_lines")
     return judged.select(
         "doc_id",
         F.size("lines").cast("bigint").alias("n_lines"),
         F.size("removed_lines").cast("bigint").alias("n_removed"),
         "removed_lines",
-        F.array_join(F.transform(left, lambda at: F.get("lines", at)), "\n").alias("text"),
+        F.concat_ws("\n", F.transform(left, lambda at: F.get("lines", at))).alias("text"),
     )
 
 
