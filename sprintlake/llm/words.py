@@ -1,5 +1,6 @@
 """The words of a batch of texts: the maximal runs of other bytes than some separators, with A to Z lower-cased."""
 
+from itertools import pairwise
 from string import ascii_letters, digits
 from typing import NamedTuple
 
@@ -14,6 +15,9 @@ WHITESPACE = b" \t\n\x0b\x0c\r"
 ASCII_NON_LETTERS = bytes(range(128)).translate(None, ascii_letters.encode())
 ASCII_NON_ALPHANUMERICS = ASCII_NON_LETTERS.translate(None, digits.encode())
 
+# Texts are hashed about so many bytes at a time, which keeps the arrays in the processor's cache.
+_HASHED_AT_ONCE = 1 << 18
+
 
 class Words(NamedTuple):
     """The words of all texts end to end, as ``ids`` into ``vocabulary``; ``offsets`` bound the texts."""
@@ -38,6 +42,14 @@ def split_words(texts: pa.Array, separators: bytes) -> Words:
 
 def hash_words(texts: pa.Array, separators: bytes) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every word, which is the same in every batch, and the offsets of the texts."""
+    _, offsets = bytes_of(texts)
+    cuts = np.flatnonzero(np.diff(offsets[:-1] // _HASHED_AT_ONCE)) + 1
+    hashes, counts = zip(*(_hash_slice(texts[low:high], separators) for low, high in pairwise([0, *cuts, len(texts)])))
+    return np.concatenate(hashes), offsets_of(np.concatenate(counts))
+
+
+def _hash_slice(texts: pa.Array, separators: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of the words, and how many each text has."""
     lowered, starts, lengths, offsets = _find_words(texts, separators)
     eights = np.ndarray(len(lowered), "<u8", lowered + bytes(8), strides=(1,))
 
@@ -50,7 +62,7 @@ def hash_words(texts: pa.Array, separators: bytes) -> tuple[np.ndarray, np.ndarr
     more = (lengths[long] - 1) // 8
     word, skipped = np.repeat(long, more), 8 * ranges(np.ones_like(more), more)
     np.add.at(hashes, word, hash_eight(starts[word] + skipped, lengths[word] - skipped))
-    return hashes, offsets
+    return hashes, np.diff(offsets)
 
 
 def _find_words(texts: pa.Array, separators: bytes) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray]:
