@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sprintlake.llm.arrays import lists, mix, offsets_of, owners, ranges, reduce_slices, starts_run
-from sprintlake.llm.documents import KEY, KEY_SCHEMA, keyed_texts, lower_ascii
+from sprintlake.llm.documents import KEY, KEY_SCHEMA, keyed_texts
 from sprintlake.llm.runtime import broadcast_if_few, finish_step, group_count, prepare_python_tasks
 from sprintlake.llm.words import WHITESPACE, hash_words
 from sprintlake.operators.joins import union_all, with_counted_lookup, with_lookups
@@ -41,7 +41,6 @@ _STRIPE = 1 << 15
 _TASKS_PER_SUBTOTAL = 1024
 _PROBES_AT_ONCE = 1 << 13
 _PAIRS_AT_ONCE = 1 << 16
-_SPACES = r"[ \t-\r]+"
 _PLACE = [*KEY, "line_no"]
 _SKETCH = ["size", "low_bits", "high_bits"]
 # Spark pays per field, so the small ones of a posting travel in one integer: their lowest bit and their width.
@@ -148,11 +147,8 @@ def _verified(pairs: DataFrame, sets: DataFrame, texts: DataFrame, threshold: Fr
     places = finish_step(sets.select("line", *_PLACE).join(involved, "line", "left_semi"))
     wanted = places.groupBy(*KEY).agg(F.collect_list(F.struct("line", "line_no")).alias("wanted"))
     holding = texts.join(broadcast_if_few(wanted, places.count()), KEY)
-    # A generator of one row makes the split a value, so that it is not done again for every wanted line.
-    split = holding.select("wanted", F.explode(F.array(F.split("text", "\n"))).alias("lines"))
-    words = F.array_remove(F.split(lower_ascii(F.get("lines", F.col("line_no"))), _SPACES), "")
-    content = F.array_join(F.array_distinct(words), " ").alias("own")
-    contents = finish_step(split.select("lines", F.inline("wanted")).select("line", content).distinct())
+    asked = holding.select(F.col("text").cast("binary"), "wanted.line", "wanted.line_no")
+    contents = finish_step(asked.mapInArrow(_wanted_tokens, "line bigint, own string").distinct())
     lookups = {"line": contents, "earlier": contents.toDF("earlier", "other")}
     both = with_lookups(pairs.withColumn("pair", F.xxhash64("line", "earlier")), lookups, "pair")
     tokens = both.select("line", *(F.split(side, " ").alias(side) for side in ("own", "other")))
@@ -161,6 +157,16 @@ def _verified(pairs: DataFrame, sets: DataFrame, texts: DataFrame, threshold: Fr
     return tokens.groupBy("line").agg(F.bool_or(similar).alias("similar")).where("similar").select("line")
 
 
+def _wanted_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct tokens of each wanted line, joined by spaces."""
+    for batch in batches:
+        joined = []
+        for text, numbers in zip(batch["text"].to_pylist(), batch["line_no"].to_pylist()):
+            lines = text.split(b"\n")
+            joined.extend(b" ".join(dict.fromkeys(lines[number].lower().split())) for number in numbers)
+        yield pa.record_batch({"line": batch["line"].flatten(), "own": pa.array(joined, pa.string())})
+
+
 def _slots(hashes: np.ndarray) -> np.ndarray:
     return hashes.view(np.int64) & (RARITY_SLOTS - 1)
 
