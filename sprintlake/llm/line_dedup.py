@@ -110,7 +110,8 @@ def _matched_lines(sets: DataFrame, texts: DataFrame, threshold: Fraction) -> Da
     blocks = F.coalesce(F.ceil(F.col("count") / LINES_PER_BLOCK), F.lit(1))
     postings = with_counted_lookup(postings, crowded, "token", "count", "line").withColumn("blocks", blocks)
     postings = postings.withColumn("block", F.pmod(F.xxhash64("line"), "blocks"))
-    tasks = group_count(sets.sparkSession, sets.agg(F.sum(F.size("prefix"))).first()[0] or 0, POSTINGS_PER_TASK)
+    prefix_size = F.floor(F.col("size") * float(1 - threshold)) + 1
+    tasks = group_count(sets.sparkSession, sets.agg(F.sum(prefix_size)).first()[0] or 0, POSTINGS_PER_TASK)
 
     roles = {"probes": F.lit(True), "indexed": F.lit(True), "partial": F.col("blocks") > 1}
     entries, width, matched = postings.withColumns(roles), FIRST_CANDIDATES, []
