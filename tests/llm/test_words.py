@@ -16,3 +16,10 @@ def test_words_are_numbered_and_hashed_alike_exactly_if_they_are_equal(texts):
     words = numbered.vocabulary.take(numbered.ids).to_pylist()
     assert [words[low:high] for low, high in zip(offsets, offsets[1:])] == expected
     assert len(set(words)) == len(set(hashes)) == len(set(zip(words, hashes)))
+
+
+def test_hashes_do_not_depend_on_how_the_texts_are_sliced(monkeypatch):
+    texts = pa.array(["", "one two", "", "a text that is longer than several slices", "three", "four", ""])
+    whole = [part.tolist() for part in hash_words(texts, WHITESPACE)]
+    monkeypatch.setattr("sprintlake.llm.words._HASHED_AT_ONCE", 6)
+    assert [part.tolist() for part in hash_words(texts, WHITESPACE)] == whole
