@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from sprintlake.functions.numbers import round_half_away
 from sprintlake.ml.features import SALES_FEATURES, sales_features, with_sales_features, with_split
+from sprintlake.ml.forest import MOST_DEPTH, ForestLearner
 from sprintlake.ml.metrics import regression_metrics
 from sprintlake.ml.model import SEED, TrainedModel, feature_vector, is_trained, probes_of, training_set, with_prediction
 from sprintlake.operators.rules import sales_rule_estimate
@@ -24,6 +25,8 @@ RIDGE_PENALTY = 1.0
 CONFIDENCE = 0.85
 # Memory for the statistics of the nodes that are split together. More of it means fewer passes over the deals.
 _SPLIT_MEMORY_MB = 256
+# From this many training deals on, the forest has too many nodes to gather statistics for each from all partitions.
+MANY_DEALS = 50_000
 
 
 def ridge(penalty: float, size: int, label_deviation: float) -> LinearRegression:
@@ -34,9 +37,11 @@ def ridge(penalty: float, size: int, label_deviation: float) -> LinearRegression
     return LinearRegression(regParam=penalty * label_deviation / size, standardization=False, solver="normal")
 
 
-def _forest(trees: int, depth: int, parts: int) -> list[Estimator]:
+def _forest(trees: int, depth: int, parts: int, size: int) -> list[Estimator | ForestLearner]:
     if trees % parts:
         raise ValueError(f"{trees} trees cannot be grown in {parts} equal parts")
+    if size >= MANY_DEALS and parts == 1 and depth <= MOST_DEPTH:
+        return [ForestLearner(trees, depth, SEED)]
     learner = partial(
         RandomForestRegressor,
         numTrees=trees // parts,
@@ -49,7 +54,9 @@ def _forest(trees: int, depth: int, parts: int) -> list[Estimator]:
     return [learner(seed=SEED + (part << 24)) for part in range(parts)]
 
 
-def _try_candidate(learners: Sequence[Estimator], seen: DataFrame, held_out: DataFrame) -> tuple[list[Model], dict]:
+def _try_candidate(
+    learners: Sequence[Estimator | ForestLearner], seen: DataFrame, held_out: DataFrame
+) -> tuple[list[Model], dict]:
     members = in_parallel(seen.sparkSession, [partial(learner.fit, seen) for learner in learners])
     return members, regression_metrics(with_prediction(held_out, members)).drop("samples").first().asDict()
 
@@ -75,7 +82,7 @@ def train(
     learners = (
         [LinearRegression(solver="normal")],
         [ridge(RIDGE_PENALTY, size, label_deviation)],
-        _forest(trees, forest_depth, forest_parts),
+        _forest(trees, forest_depth, forest_parts, size),
         [GBTRegressor(maxIter=trees, maxDepth=boosting_depth, stepSize=0.1, seed=SEED)],
     )
     seen = training_set(examples.where(in_training).drop("split"), ["deal_id"], size)
