@@ -108,6 +108,10 @@ class Draft(Snapshot):
         """Replace several tables, writing them side by side."""
         in_parallel(self._store.spark, [partial(self.replace, *entry) for entry in tables.items()])
 
+    def replace_partitions(self, table: str, outdated: list[str], rows: DataFrame, by: Column) -> None:
+        """Drop the ``outdated`` partitions and add ``rows``, which may be divided differently."""
+        self._exchange(table, outdated, rows, by, False)
+
     def put(self, table: str, rows: DataFrame, partition: str) -> None:
         """Make ``rows`` one named partition, such as a run's share of a growing table."""
         folder = self._store.new_folder(table)

@@ -1,9 +1,10 @@
 """Project health kept current from the latest message about each task and bug."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -12,16 +13,19 @@ from sprintlake.operators.feed import MESSAGE_ORDER, WORK_TOPICS, read_messages
 from sprintlake.operators.health import health_score, is_overdue, risk_level
 from sprintlake.sources.library import ship_library
 from sprintlake.sources.scratch import materialize
-from sprintlake.sources.store import Draft
+from sprintlake.sources.store import Draft, Store
 from sprintlake.streaming.sinks import add_counts, keep_current
 
 HEALTH_TABLE = "live_project_health"
 _HEALTH_SCHEMA = """
     project_id bigint, task_total bigint, task_done bigint, overdue_tasks bigint, bug_total bigint,
     bug_resolved bigint, health_score double, risk_level string"""
-_ITEM = ["topic", "id"]
+_ITEM = ["is_task", "id"]
 _COUNTS = ["task_total", "task_done", "overdue_tasks", "bug_total", "bug_resolved"]
-_STATE = [*MESSAGE_ORDER, "project_id", *_COUNTS]
+_CHANGE = ["project_id", *_COUNTS]
+# In Python and in the state, a message is a row of these as 64-bit integers.
+_ENTRY = [*_ITEM, *MESSAGE_ORDER, *_CHANGE]
+_LOWEST_ID = -(1 << 63)
 
 
 def _contributions(records: DataFrame) -> DataFrame:
@@ -30,22 +34,42 @@ def _contributions(records: DataFrame) -> DataFrame:
     tests = (is_task, is_task & (status == "done"), is_task & is_overdue(), is_bug, is_bug & (status == "resolved"))
     counted = [F.when(F.isnotnull("project_id") & test, 1).otherwise(0).alias(n) for n, test in zip(_COUNTS, tests)]
     messages = read_messages(records, WORK_TOPICS, "id", "project_id", "status", "start_date").dropna(subset="id")
-    timed = messages.withColumn("sent_at", F.unix_micros("sent_at"))
-    return timed.select(*_ITEM, *MESSAGE_ORDER, "project_id", *counted).fillna(0)
+    numeric = messages.withColumns({"is_task": is_task.cast("int"), "sent_at": F.unix_micros("sent_at")})
+    return numeric.select(*_ITEM, *MESSAGE_ORDER, "project_id", *counted).fillna(0)
+
+
+def _latest_rows(entries: np.ndarray) -> np.ndarray:
+    """The row number of each item's latest entry."""
+    order = np.lexsort(entries.T[::-1])
+    items, is_last = entries[order, : len(_ITEM)], np.ones(len(order), bool)
+    is_last[:-1] = (items[1:] != items[:-1]).any(axis=1)
+    return order[is_last]
 
 
 def _latest_per_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Shrinks an item with a flood of messages before the shuffle."""
-    return (batch.sort_values(list(MESSAGE_ORDER)).drop_duplicates(_ITEM, keep="last") for batch in batches)
+    """Packs the entries, and shrinks an item with a flood of messages before the shuffle."""
+    for batch in batches:
+        entries = batch[_ENTRY].to_numpy("<i8")
+        latest = _latest_rows(entries)
+        yield batch[["bucket"]].iloc[latest].assign(entry=[entry.tobytes() for entry in entries[latest]])
+
+
+def _unpacked(entries: bytes) -> np.ndarray:
+    return np.frombuffer(entries, "<i8").reshape(-1, len(_ENTRY))
 
 
 def _replace_latest(_: tuple, messages: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep an item's latest contribution. A newer one is passed on with sign 1, and the one it replaces with -1."""
-    latest = max(tuple(row[len(_ITEM) :]) for batch in messages for row in batch.to_numpy().tolist())
-    replaced = [tuple(state.get)] if state.exists else []
-    if all(earlier < latest for earlier in replaced):
-        state.update(latest)
-        yield pd.DataFrame([(*latest, 1), *((*earlier, -1) for earlier in replaced)], columns=[*_STATE, "sign"])
+    """Keep the latest entry of each item in a bucket. Passes on what newer ones add, and negated what they replace."""
+    kept = _unpacked(state.get[0] if state.exists else b"")
+    for batch in messages:
+        entries = np.concatenate([kept, _unpacked(b"".join(batch["entry"]))])
+        latest, signs = _latest_rows(entries), np.zeros(len(entries), np.int64)
+        signs[latest] += 1
+        signs[: len(kept)] -= 1
+        kept = entries[latest]
+        entries[:, -len(_COUNTS) :] *= signs[:, None]
+        yield pd.DataFrame(entries[signs != 0, -len(_CHANGE) :], columns=_CHANGE)
+    state.update((kept.tobytes(),))
 
 
 def _rescored(health: DataFrame, changes: DataFrame) -> DataFrame:
@@ -53,27 +77,60 @@ def _rescored(health: DataFrame, changes: DataFrame) -> DataFrame:
     return counts.withColumn("health_score", health_score()).withColumn("risk_level", risk_level(F.col("health_score")))
 
 
+def _range_start(starts: Sequence[int]) -> Column:
+    """The last of the sorted ``starts`` that is not above a row's project id."""
+    bounds = np.array(starts, np.int64)
+    return F.pandas_udf(lambda ids: pd.Series(bounds[bounds.searchsorted(ids, "right") - 1]), "bigint")("project_id")
+
+
+def _split_crowded(starts: list[int], health: DataFrame, size: int) -> list[int]:
+    """``starts``, with further ones inside each range that has more than ``size`` of the projects in ``health``."""
+    placed = health.select("project_id", _range_start(starts).alias("start"))
+    crowded = dict(placed.groupBy("start").count().where(F.col("count") > size).collect())
+    if not crowded:
+        return starts
+    projects = sum(crowded.values())
+    parts = -(-projects // size)
+    shares = [(part * projects // parts + 0.5) / projects for part in range(1, parts)]
+    cuts = F.percentile_approx("project_id", shares, 1000 * parts)
+    return sorted({*starts, *placed.where(F.col("start").isin(*crowded)).agg(cuts).first()[0]})
+
+
 def start_live_health(
-    records: DataFrame, output: str, interval: str | None = None, ids_per_partition: int = 1 << 14
+    records: DataFrame,
+    output: str,
+    interval: str | None = None,
+    ids_per_partition: int = 1 << 14,
+    item_buckets: int = 1 << 15,
 ) -> StreamingQuery:
     """Keep ``HEALTH_TABLE`` in the store at ``output``.
 
-    Spark's state store holds the latest message about each item. Projects are never recounted: a newer message
-    takes away what its item contributed before and adds what it contributes now, which also moves an item between
-    projects. A partition of the table holds a range of ``ids_per_partition`` project ids, which the first run
-    fixes, so what a batch rewrites does not grow with the table.
+    Spark's state store holds the latest message about each item. Every state key costs a call into Python, so the
+    items are hashed into ``item_buckets`` keys, which the first run fixes. A batch rewrites the buckets that it
+    touches; choose enough of them to leave each some thousand items at most.
+
+    Projects are never recounted: a newer message takes away what its item contributed before and adds what it
+    contributes now, which also moves an item between projects. A partition of the table holds a range of project
+    ids, and is split once it has more than ``ids_per_partition`` projects. So what a batch rewrites does not grow
+    with the table, and scattered ids do not make a file each.
     """
-    ship_library(records.sparkSession)
-    contributions = _contributions(records)
-    state = contributions.drop(*_ITEM).schema.toDDL()
-    by_item = contributions.mapInPandas(_latest_per_batch, contributions.schema).groupBy(_ITEM)
-    signed = by_item.applyInPandasWithState(
-        _replace_latest, f"{state}, sign int", state, "update", GroupStateTimeout.NoTimeout
+    spark = records.sparkSession
+    ship_library(spark)
+    buckets = Store(spark, output).snapshot().notes.get("item_buckets", item_buckets)
+    contributions = _contributions(records).withColumn("bucket", F.pmod(F.xxhash64(*_ITEM), F.lit(buckets)))
+    by_bucket = contributions.mapInPandas(_latest_per_batch, "bucket bigint, entry binary").groupBy("bucket")
+    change = ", ".join(f"{name} bigint" for name in _CHANGE)
+    signed = by_bucket.applyInPandasWithState(
+        _replace_latest, change, "entries binary", "update", GroupStateTimeout.NoTimeout
     )
 
     def update(batch: DataFrame, draft: Draft) -> None:
-        changes = batch.groupBy("project_id").agg(*(F.expr(f"sum(sign * {name}) AS {name}") for name in _COUNTS))
-        partition = F.expr(f"project_id DIV {draft.notes.setdefault('ids_per_partition', ids_per_partition):d}")
-        draft.merge(HEALTH_TABLE, materialize(changes), partition, _rescored)
+        changes = materialize(batch.groupBy("project_id").agg(*(F.sum(name).alias(name) for name in _COUNTS)))
+        starts = draft.notes.get("range_starts", [_LOWEST_ID])
+        touched = draft.touched(HEALTH_TABLE, changes, _range_start(starts))
+        health = materialize(_rescored(draft.read(HEALTH_TABLE, touched), changes))
+        starts = _split_crowded(starts, health, ids_per_partition)
+        draft.replace_partitions(HEALTH_TABLE, touched, health, _range_start(starts))
+        draft.notes.update(item_buckets=buckets, range_starts=starts)
 
     return keep_current(signed, output, HEALTH_TABLE, {HEALTH_TABLE: _HEALTH_SCHEMA}, update, interval)

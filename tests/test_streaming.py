@@ -290,6 +290,27 @@ def test_an_item_moves_between_projects_and_an_older_message_does_not_move_it_ba
     assert tuples(feed.store.read(live_health.HEALTH_TABLE), "project_id", "task_total") == [(20, 1)]
 
 
+def test_items_share_state_keys_whose_number_the_first_run_fixes(feed):
+    items = list(enumerate(product(("tasks", "bugs"), range(100))))
+    feed.deliver([message(n, 0, topic, id=item, project_id=1) for n, (topic, item) in items])
+    query = live_health.start_live_health(feed.stream(), feed.output, item_buckets=4)
+    query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 4
+    moves = [message(200 + n, 1 if n < 130 else -1, topic, id=item, project_id=2) for n, (topic, item) in items]
+    feed.run(partial(live_health.start_live_health, item_buckets=9), moves)
+    counts = tuples(feed.store.read(live_health.HEALTH_TABLE), "project_id", "task_total", "bug_total")
+    assert counts == [(1, 0, 70), (2, 100, 30)]
+
+
+def test_health_is_partitioned_by_the_number_of_projects_however_scattered_their_ids(feed):
+    start, projects = partial(live_health.start_live_health, ids_per_partition=10), [n << 40 for n in range(-20, 20)]
+    messages = [message(n, 0, id=n, project_id=project) for n, project in enumerate(projects)]
+    feed.run(start, messages[::2], messages[1::2])
+    stored = feed.store.snapshot()
+    assert [pq.read_table(path).num_rows for path in stored.locations(live_health.HEALTH_TABLE)] == [10] * 4
+    assert tuples(stored.read(live_health.HEALTH_TABLE), "project_id", "task_total") == [(n, 1) for n in projects]
+
+
 @pytest.mark.parametrize(
     "count",
     [
