@@ -13,6 +13,8 @@ from sprintlake.ml.model import SEED, TrainedModel, feature_vector, probes_of
 from sprintlake.ml.registry import ModelRegistry
 from tests.support import frame
 
+DEALS = [{"deal_id": n, "quantity": float(n % 9), "unit_price": float(n % 5)} for n in range(600)]
+
 
 @pytest.fixture(scope="module")
 def examples(spark):
@@ -55,8 +57,15 @@ def test_many_deals_get_a_forest_of_full_depth_without_statistics_per_node(spark
     monkeypatch.setattr(sales, "MANY_DEALS", 100)
     monkeypatch.setattr(ForestLearner, "fit", lambda self, rows: learners.append(self) or fit(self, rows))
     monkeypatch.setattr(RandomForestRegressor, "fit", lambda *_: pytest.fail("statistics were gathered per node"))
-    deals = [{"deal_id": n, "quantity": float(n % 9), "unit_price": float(n % 5)} for n in range(600)]
-    model = sales.train(frame(spark, "deals", deals), trees=2)
+    model = sales.train(frame(spark, "deals", DEALS), trees=2)
     assert learners == [ForestLearner(2, 15, 42)] and (model.method, model.score) == ("random_forest", pytest.approx(1))
-    predicted = sales.predict(frame(spark, "deals", deals), model, date(2025, 6, 30)).collect()
+
+
+def test_many_deals_are_scored_with_the_stored_forest(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sales, "MANY_DEALS", 100)
+    deals, registry = frame(spark, "deals", DEALS), ModelRegistry(spark, str(tmp_path))
+    registry.register(sales.train(deals, trees=2))
+    model = registry.load(sales.NAME)
+    assert isinstance(model.members[0], forest.Forest)
+    predicted = sales.predict(deals, model, date(2025, 6, 30)).collect()
     assert {row.deal_id: row.predicted_amount for row in predicted} == {n: (n % 9) * (n % 5) for n in range(600)}
