@@ -9,39 +9,44 @@ examples, tries all features in 32 quantile bins, takes the split that removes t
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sprintlake.ml.trees import (
+    BINS,
+    EDGE_EXAMPLES,
+    PACKED,
+    Examples,
+    best_splits,
+    bin_edges,
+    binned,
+    descend,
+    goes_right,
+    histograms,
+    in_blocks,
+    joined,
+    matrix,
+)
 from sprintlake.session import setting
 from sprintlake.sources.library import ship_library
 from sprintlake.sources.scratch import checkpoint, scratch_scope
 
-BINS = 32
 # A tree takes 10 bytes for each leaf that its depth allows.
 MOST_DEPTH = 16
+# Read as a split, either sends everything left.
 _UNDECIDED, _ALL_LEFT = -1, BINS - 1
-# As in Spark ML, the edges of the bins are placed by about this many examples.
-_EDGE_EXAMPLES = 10_000
-_BLOCK_EXAMPLES = 1 << 15
 # Trees are finished a few at a time, so that the shuffle holds about this many draws, at 10 bytes each.
 _SHUFFLED_DRAWS = 50_000_000
-_PACKED = "bins binary, labels binary, weights binary"
 
 
 @dataclass(frozen=True)
 class Forest:
-    """Complete binary trees, a row each, with the methods of a Spark ML regression model that the library uses.
-
-    The root is node 1, and node n has the children 2n and 2n + 1. A split is its feature's number times ``BINS``
-    plus the highest bin that goes left. A node that ends early sends everything left.
-    """
+    """Trees, a row each, with the methods of a Spark ML regression model that the library uses."""
 
     edges: Sequence[Sequence[float]]
     splits: np.ndarray
@@ -53,7 +58,7 @@ class Forest:
     def transform(self, rows: DataFrame) -> DataFrame:
         ship_library(rows.sparkSession)
         shared = rows.sparkSession.sparkContext.broadcast(self)
-        answer = F.arrow_udf(lambda features: pa.array(shared.value._answers(_matrix(features))), "double")
+        answer = F.arrow_udf(lambda features: pa.array(shared.value._answers(matrix(features))), "double")
         return rows.withColumn(self.getPredictionCol(), answer.asNondeterministic()(vector_to_array("features")))
 
     def getPredictionCol(self) -> str:
@@ -68,13 +73,13 @@ class Forest:
     @classmethod
     def load(cls, location: str) -> "Forest":
         trees = SparkSession.active().read.parquet(location).toArrow().sort_by("tree")
-        splits, leaves = _joined(trees["splits"], np.int16), _joined(trees["leaves"], np.float64)
+        splits, leaves = joined(trees["splits"], np.int16), joined(trees["leaves"], np.float64)
         return cls(trees["edges"][0].as_py(), splits.reshape(len(trees), -1), leaves.reshape(len(trees), -1))
 
     def _answers(self, features: np.ndarray) -> np.ndarray:
-        bins, width = _binned(features, self.edges), self.leaves.shape[1]
-        reached = (_descend(bins, splits) - width for splits in self.splits)
-        return sum(leaves[own] for leaves, own in zip(self.leaves, reached)) / len(self.leaves)
+        bins = binned(features, self.edges)
+        answers = (leaves.take(descend(bins, splits)) for splits, leaves in zip(self.splits, self.leaves))
+        return sum(answers) / len(self.leaves)
 
 
 @dataclass(frozen=True)
@@ -91,9 +96,9 @@ class ForestLearner:
         """Learn from the ``features`` and ``label`` of a :func:`~sprintlake.ml.model.training_set`."""
         ship_library(rows.sparkSession)
         examples, size = rows.select(vector_to_array("features").alias("features"), "label"), rows.count()
-        drawn = examples.sample(min(1.0, _EDGE_EXAMPLES / size), self.seed).toArrow()["features"].combine_chunks()
-        edges = [_edges(values) for values in _matrix(drawn).T]
-        blocks = checkpoint(examples.mapInArrow(partial(_pack, edges), f"block array<bigint>, {_PACKED}"))
+        drawn = examples.sample(min(1.0, EDGE_EXAMPLES / size), self.seed).toArrow()["features"].combine_chunks()
+        edges = [bin_edges(*np.unique(values, return_counts=True), len(values)) for values in matrix(drawn).T]
+        blocks = checkpoint(in_blocks(examples, edges))
         shape = (self.trees, 1 << self.depth)
         forest = Forest(edges, np.full(shape, _UNDECIDED, np.int16), np.zeros(shape))
         crowded_leaves = self._split_crowded(blocks, forest) if size > self.task_examples else {}
@@ -112,13 +117,13 @@ class ForestLearner:
             counted = blocks.mapInArrow(count, "tree bigint, sums binary")
             for tree, sums in counted.groupBy("tree").applyInArrow(_add_up, counted.schema).collect():
                 nodes = crowded[tree]
-                histograms = np.frombuffer(sums).reshape(2, len(nodes), -1, BINS)
+                sums = np.frombuffer(sums, complex).reshape(len(nodes), -1, BINS)
                 if level == self.depth:
-                    weight, total = histograms[:, :, 0].sum(axis=2)
-                    forest.leaves[tree, nodes - (1 << level)] = total / weight
+                    totals = sums[:, 0].sum(axis=1)
+                    forest.leaves[tree, nodes - (1 << level)] = totals.imag / totals.real
                 else:
-                    forest.splits[tree, nodes], sides = _best_splits(histograms)
-                    crowded[tree] = (2 * nodes[:, None] + [0, 1])[sides > self.task_examples]
+                    forest.splits[tree, nodes], sides = best_splits(sums)
+                    crowded[tree] = (2 * nodes[:, None] + [0, 1])[sides.real > self.task_examples]
             crowded = {tree: nodes for tree, nodes in crowded.items() if len(nodes)}
         return crowded
 
@@ -126,7 +131,7 @@ class ForestLearner:
         """Grow the subtrees below the crowded nodes of some trees."""
         spark = blocks.sparkSession
         deal = partial(_deal, self.seed, {tree: _decided_top(forest.splits[tree]) for tree in trees}, crowded_leaves)
-        dealt = blocks.mapInArrow(deal, f"tree bigint, node bigint, {_PACKED}")
+        dealt = blocks.mapInArrow(deal, f"tree bigint, node bigint, {PACKED}")
         groups = dealt.repartition(4 * spark.sparkContext.defaultParallelism, "tree", "node").groupBy("tree", "node")
         returns = "tree bigint, node bigint, splits binary, leaves binary"
         with setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
@@ -139,65 +144,11 @@ class ForestLearner:
             forest.leaves[tree, start : start + len(leaves)] = leaves
 
 
-class _Examples(NamedTuple):
-    bins: np.ndarray
-    labels: np.ndarray
-    weights: np.ndarray
-
-    @classmethod
-    def unpack(cls, rows: pa.Table | pa.RecordBatch) -> "_Examples":
-        bins, labels, weights = map(_joined, rows.select(cls._fields).columns, (np.uint8, np.float64, np.uint8))
-        return cls(bins.reshape(len(labels), -1), labels, weights)
-
-    def packed(self) -> dict[str, bytes]:
-        return {name: values.tobytes() for name, values in self._asdict().items()}
-
-    def take(self, rows: np.ndarray) -> "_Examples":
-        return _Examples(*(values.take(rows, axis=0) for values in self))
-
-    def bootstrap(self, *seed: int) -> "_Examples":
-        weights = np.random.default_rng(seed).poisson(1, len(self.labels)).astype(np.uint8)
-        return self._replace(weights=weights).take(np.flatnonzero(weights))
-
-
-def _joined(binaries: pa.Array, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(binaries.to_pylist()), kind)
-
-
-def _matrix(features: pa.Array) -> np.ndarray:
-    return features.flatten().to_numpy().reshape(len(features), -1)
-
-
-def _edges(values: np.ndarray) -> list[float]:
-    """Midpoints between neighbouring values: all if they are few, else those that make bins of about one size."""
-    distinct, counts = np.unique(values, return_counts=True)
-    gaps = np.arange(len(distinct) - 1)
-    if len(distinct) > BINS:
-        gaps = []
-        for gap, (below, following) in enumerate(zip(counts.cumsum(), counts[1:])):
-            if below + following / 2 > (len(gaps) + 1) * len(values) / BINS:
-                gaps.append(gap)
-    return ((distinct[:-1] + distinct[1:]) / 2)[gaps].tolist()
-
-
-def _binned(features: np.ndarray, edges: Sequence[Sequence[float]]) -> np.ndarray:
-    return np.column_stack([np.searchsorted(own, values) for own, values in zip(edges, features.T)]).astype(np.uint8)
-
-
-def _pack(edges: Sequence[Sequence[float]], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A partition as one row per block of binned examples. A block's name seeds its bootstraps."""
-    if parts := [(_binned(_matrix(batch["features"]), edges), batch["label"].to_numpy()) for batch in batches]:
-        bins, labels = map(np.concatenate, zip(*parts))
-        examples = _Examples(bins, labels.astype(np.float64), np.ones(len(labels), np.uint8))
-        for start in range(0, len(labels), _BLOCK_EXAMPLES):
-            block = examples.take(np.arange(start, min(start + _BLOCK_EXAMPLES, len(labels))))
-            yield pa.RecordBatch.from_pylist([{"block": [TaskContext.get().partitionId(), start], **block.packed()}])
-
-
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], _Examples]]:
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], Examples]]:
+    """Each block with its name, which seeds its bootstraps."""
     for batch in batches:
         for row, name in enumerate(batch["block"].to_pylist()):
-            yield name, _Examples.unpack(batch.slice(row, 1))
+            yield name, Examples.unpack(batch.slice(row, 1))
 
 
 def _decided_top(splits: np.ndarray) -> np.ndarray:
@@ -205,50 +156,26 @@ def _decided_top(splits: np.ndarray) -> np.ndarray:
     return splits[: 1 << int(np.flatnonzero(splits != _UNDECIDED).max(initial=0)).bit_length()]
 
 
-def _descend(bins: np.ndarray, splits: np.ndarray) -> np.ndarray:
-    """The node that each example reaches: the first undecided one, or else one below all the levels in ``splits``."""
-    nodes, starts = np.ones(len(bins), np.int64), np.arange(len(bins)) * bins.shape[1]
-    for _ in range(len(splits).bit_length() - 1):
-        split = splits.take(nodes)
-        goes_right = bins.take(starts + split // BINS) > (split & (BINS - 1))
-        nodes = np.where(split == _UNDECIDED, nodes, 2 * nodes + goes_right)
-    return nodes
-
-
-def _histograms(examples: _Examples, nodes: np.ndarray, count: int) -> np.ndarray:
-    """The sums of weights and of weighted labels, by node (numbered from 0), feature and bin."""
-    amounts, starts = (examples.weights.astype(np.float64), examples.weights * examples.labels), nodes * BINS
-    histograms = np.empty((2, count, examples.bins.shape[1], BINS))
-    for feature, bins in enumerate(examples.bins.T):
-        cells = starts + bins
-        for sums, amount in zip(histograms, amounts):
-            sums[:, feature] = np.bincount(cells, amount, count * BINS).reshape(count, BINS)
-    return histograms
-
-
-def _best_splits(histograms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each node's split that removes the most variance, the first of equal ones, and the weights of its two sides."""
-    running = histograms.cumsum(axis=3)
-    left, left_sum = running.reshape(2, running.shape[1], -1)
-    right, right_sum = (running[..., -1:] - running).reshape(2, running.shape[1], -1)
-    gains = (left_sum * right - right_sum * left) ** 2 / np.maximum(left * right, 1)
-    best, nodes = gains.max(axis=1), np.arange(len(gains))
-    # Rounding, which depends on the order of the examples, must not decide between equal splits.
-    splits = np.where(best > 0, (gains >= best[:, None] * (1 - 1e-9)).argmax(axis=1), _ALL_LEFT)
-    return splits, np.column_stack([left[nodes, splits], right[nodes, splits]])
+def _first_undecided(top: np.ndarray, place: int) -> int:
+    """The node at which the decided splits end, on the way to a ``place`` below ``top``."""
+    node = len(top) + place
+    while node > 1 and top[node // 2] == _UNDECIDED:
+        node //= 2
+    return node
 
 
 def _count_crowded(
     seed: int, tops: np.ndarray, crowded: dict[int, np.ndarray], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    sums = {}
+    sums, width = {}, tops.shape[1]
     for name, block in _blocks(batches):
         for tree, nodes in crowded.items():
-            drawn = block.bootstrap(seed, tree, *name)
-            reached = _descend(drawn.bins, tops[tree])
-            inside = np.flatnonzero(np.isin(reached, nodes))
-            found = _histograms(drawn.take(inside), nodes.searchsorted(reached[inside]), len(nodes))
-            sums[tree] = sums.get(tree, 0) + found
+            drawn, numbers = block.bootstrap(seed, tree, *name), np.full(width, -1)
+            numbers[nodes - width] = np.arange(len(nodes))
+            reached = numbers.take(descend(drawn.bins, tops[tree]))
+            inside = np.flatnonzero(reached >= 0)
+            drawn, reached = drawn.take(inside), reached.take(inside)
+            sums[tree] = sums.get(tree, 0) + histograms(drawn.bins, drawn.amounts(), reached, len(nodes))
     if sums:
         yield pa.record_batch({"tree": list(sums), "sums": [own.tobytes() for own in sums.values()]})
 
@@ -265,12 +192,13 @@ def _deal(
     for name, block in _blocks(batches):
         for tree, top in tops.items():
             drawn = block.bootstrap(seed, tree, *name)
-            reached = _descend(drawn.bins, top)
-            order = np.argsort(reached, kind="stable")
-            nodes, starts = np.unique(reached[order], return_index=True)
+            reached = descend(drawn.bins, top)
+            # NumPy sorts numbers of 16 bits, which ``MOST_DEPTH`` allows, in linear time.
+            order, counts = np.argsort(reached.astype(np.uint16), kind="stable"), np.bincount(reached)
+            nodes = [_first_undecided(top, place) for place in np.flatnonzero(counts).tolist()]
             shares = [
                 {"tree": tree, "node": node, **drawn.take(rows).packed()}
-                for node, rows in zip(nodes.tolist(), np.split(order, starts[1:]))
+                for node, rows in zip(nodes, np.split(order, counts[counts > 0].cumsum()[:-1]))
                 if node not in settled.get(tree, ())
             ]
             if shares:
@@ -279,14 +207,13 @@ def _deal(
 
 def _grow(rows: pa.Table, depth: int) -> pa.Table:
     """The subtree below one node of a tree of that ``depth``, numbered as a tree of its own."""
-    examples, levels = _Examples.unpack(rows), depth + 1 - rows["node"][0].as_py().bit_length()
+    examples, levels = Examples.unpack(rows), depth + 1 - rows["node"][0].as_py().bit_length()
     splits, starts = np.full(1 << levels, _ALL_LEFT, np.int16), np.arange(len(examples.bins)) * examples.bins.shape[1]
-    nodes, places = np.array([1]), np.zeros(len(starts), np.int64)
+    nodes, places, amounts = np.array([1]), np.zeros(len(starts), np.int64), examples.amounts()
     for _ in range(levels):
-        splits[nodes], sides = _best_splits(_histograms(examples, places, len(nodes)))
-        split = splits[nodes].take(places)
-        goes_right = examples.bins.take(starts + split // BINS) > (split & (BINS - 1))
-        nodes, places = (2 * nodes[:, None] + [0, 1])[sides > 0], (np.cumsum(sides > 0) - 1)[2 * places + goes_right]
+        splits[nodes], sides = best_splits(histograms(examples.bins, amounts, places, len(nodes)))
+        right, filled = goes_right(examples.bins, starts, splits[nodes].take(places)), sides.real > 0
+        nodes, places = (2 * nodes[:, None] + [0, 1])[filled], (np.cumsum(filled) - 1).take(2 * places + right)
     leaves = np.zeros(1 << levels)
     totals = np.bincount(places, examples.weights * examples.labels)
     leaves[nodes - (1 << levels)] = totals / np.bincount(places, examples.weights)

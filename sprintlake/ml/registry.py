@@ -10,6 +10,7 @@ from pyspark.ml.regression import GBTRegressionModel, LinearRegressionModel, Ran
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sprintlake.ml.boosting import BoostedTrees
 from sprintlake.ml.forest import Forest
 from sprintlake.ml.model import TrainedModel
 from sprintlake.session import in_parallel, no_rows
@@ -25,6 +26,7 @@ _HISTORY_SCHEMA = """
 _MODEL_TYPES = {
     model_type.__name__: model_type
     for model_type in (
+        BoostedTrees,
         Forest,
         GBTRegressionModel,
         LinearRegressionModel,

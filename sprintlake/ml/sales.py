@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sprintlake.functions.numbers import round_half_away
+from sprintlake.ml.boosting import MOST_BOOSTING_DEPTH, BoostingLearner
 from sprintlake.ml.features import SALES_FEATURES, sales_features, with_sales_features, with_split
 from sprintlake.ml.forest import MOST_DEPTH, ForestLearner
 from sprintlake.ml.metrics import regression_metrics
@@ -22,12 +23,16 @@ NAME = "sales"
 LEAST_EXAMPLES = 20
 CANDIDATES = ("linear", "ridge", "random_forest", "gradient_boosting")
 RIDGE_PENALTY = 1.0
+BOOSTING_RATE = 0.1
 CONFIDENCE = 0.85
 # Memory for the statistics of the nodes that are split together. More of it means fewer passes over the deals.
 _SPLIT_MEMORY_MB = 256
-# From this many training deals on, the forest has too many nodes to gather statistics for each from all partitions.
+# From this many training deals on, the forest has too many nodes to gather statistics for each from all partitions,
+# and boosting has too many examples to keep objects for each.
 MANY_DEALS = 50_000
 
+Learner = Estimator | ForestLearner | BoostingLearner
+
 
 def ridge(penalty: float, size: int, label_deviation: float) -> LinearRegression:
     """Least squares plus ``penalty`` times the squared, unscaled coefficients.
@@ -37,7 +42,7 @@ def ridge(penalty: float, size: int, label_deviation: float) -> LinearRegression
     return LinearRegression(regParam=penalty * label_deviation / size, standardization=False, solver="normal")
 
 
-def _forest(trees: int, depth: int, parts: int, size: int) -> list[Estimator | ForestLearner]:
+def _forest(trees: int, depth: int, parts: int, size: int) -> list[Learner]:
     if trees % parts:
         raise ValueError(f"{trees} trees cannot be grown in {parts} equal parts")
     if size >= MANY_DEALS and parts == 1 and depth <= MOST_DEPTH:
@@ -54,9 +59,13 @@ def _forest(trees: int, depth: int, parts: int, size: int) -> list[Estimator | F
     return [learner(seed=SEED + (part << 24)) for part in range(parts)]
 
 
-def _try_candidate(
-    learners: Sequence[Estimator | ForestLearner], seen: DataFrame, held_out: DataFrame
-) -> tuple[list[Model], dict]:
+def _boosting(trees: int, depth: int, size: int) -> Learner:
+    if size >= MANY_DEALS and 1 <= depth <= MOST_BOOSTING_DEPTH:
+        return BoostingLearner(trees, depth, BOOSTING_RATE, SEED)
+    return GBTRegressor(maxIter=trees, maxDepth=depth, stepSize=BOOSTING_RATE, seed=SEED)
+
+
+def _try_candidate(learners: Sequence[Learner], seen: DataFrame, held_out: DataFrame) -> tuple[list[Model], dict]:
     members = in_parallel(seen.sparkSession, [partial(learner.fit, seen) for learner in learners])
     return members, regression_metrics(with_prediction(held_out, members)).drop("samples").first().asDict()
 
@@ -83,7 +92,7 @@ def train(
         [LinearRegression(solver="normal")],
         [ridge(RIDGE_PENALTY, size, label_deviation)],
         _forest(trees, forest_depth, forest_parts, size),
-        [GBTRegressor(maxIter=trees, maxDepth=boosting_depth, stepSize=0.1, seed=SEED)],
+        [_boosting(trees, boosting_depth, size)],
     )
     seen = training_set(examples.where(in_training).drop("split"), ["deal_id"], size)
     held_out = examples.where(~in_training)
