task_status_transitions: keep the per-task state in the JVM

Symptom: Counting the transitions in 300,000 records took 117 CPU seconds, 4447 per input GB, nine tenths of it in Python.
Evidence: The stage that calls a pandas function once per task id took 111 of 120 task seconds, with only 5 of JVM CPU.
Fix: A streaming aggregate keeps each task's 16 newest reports and its active hours, and the history is read only for messages that those do not cover. The state's format changes, so a feed that has a checkpoint must be replayed into a new store.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2550 -> 551 s, shuffle 0.19 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.66 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 10607 -> 1138 s, shuffle 1.08 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 3.91 -> 3.91 GB, longest task 64 -> 16 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 1 GB of input CPU 1930 -> 530 s, shuffle 0.19 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.66 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -4,40 +4,35 @@ A late message takes its place between older ones and can undo a transition alre
 finds the stored reports next to its own, subtracts their transitions, and adds those that they have with the new
 reports among them.
 
-Spark's state store holds each task's first and last report of every day. Those are the neighbours of every message
-that comes in order. Only a message that falls between a day's first and last report needs that day's history.
+A streaming aggregate holds each task's newest reports and the hours in which it has any. Most messages find their
+neighbours among those reports. One that is very late, or part of a flood, needs the history of the hours around it.
 """
 
-from bisect import bisect_left, bisect_right
-from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import chain, groupby
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.internal import InternalFunction
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from sprintlake.functions.times import DAY, HOUR, floor_time, utc_date
+from sprintlake.functions.times import HOUR, floor_time, utc_date
 from sprintlake.operators.feed import MESSAGE_ORDER, read_messages
 from sprintlake.operators.ordering import with_max_before
 from sprintlake.session import in_parallel
-from sprintlake.sources.library import ship_library
 from sprintlake.sources.scratch import materialize
 from sprintlake.sources.store import Draft
 from sprintlake.streaming.sinks import add_counts, keep_current
 
 TRANSITION_TABLE = "task_status_transitions"
 HISTORY_TABLE = "task_status_history"
+# The state holds this many reports per task. A list with fewer is taken as complete, so a checkpoint fixes the number.
+_NEWEST_REPORTS = 16
 _SCHEMAS = {
     TRANSITION_TABLE: "hour timestamp, from_status string, to_status string, transition_count bigint",
     HISTORY_TABLE: "id bigint, sent_at timestamp, partition_no bigint, offset_no bigint, status string",
 }
 _KEY = ("hour", "from_status", "to_status")
 _REPORT = [*MESSAGE_ORDER, "status"]
-# In Python a report is a tuple of these, with its time in microseconds.
-_REPORT_SCHEMA = "sent_at bigint, partition_no bigint, offset_no bigint, status string"
 
 
 def status_reports(records: DataFrame) -> DataFrame:
@@ -57,54 +52,53 @@ def count_transitions(reports: DataFrame) -> DataFrame:
     return changes.groupBy(*_KEY).agg(F.sum("weight").alias("transition_count"))
 
 
-def _ends_per_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Shrinks a task with a flood of messages to its first and last of each day before the shuffle."""
-    for batch in batches:
-        ordered = batch.sort_values(_REPORT)
-        days = pd.DataFrame({"id": ordered["id"], "day": ordered["sent_at"] // DAY})
-        yield ordered[~days.duplicated(keep="first") | ~days.duplicated(keep="last")]
-
-
-def _ends_per_day(reports: Iterable[tuple]) -> dict[int, tuple[tuple, tuple]]:
-    days = {day: list(own) for day, own in groupby(sorted(reports), key=lambda report: report[0] // DAY)}
-    return {day: (own[0], own[-1]) for day, own in days.items()}
-
-
-def _stored_neighbours(task: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """The task's stored reports around the new ones, each saying whether a new one falls inside its day."""
-    stored = list(map(tuple, state.get[0])) if state.exists else []
-    fresh = sorted(tuple(row[1:]) for batch in batches for row in batch.to_numpy().tolist())
-    state.update((sorted(set(chain(*_ends_per_day(stored + fresh).values()))),))
-    old, new = _ends_per_day(stored), _ends_per_day(fresh)
-    entered = {day for day in old.keys() & new.keys() if old[day][0] < new[day][1] and new[day][0] < old[day][1]}
-    if around := stored[max(0, bisect_left(stored, fresh[0]) - 1) : bisect_right(stored, fresh[-1]) + 1]:
-        rows = [(*task, *report, report[0] // DAY in entered) for report in around]
-        yield pd.DataFrame(rows, columns=["id", *_REPORT, "needs_history"])
-
-
 def _with_neighbours(reports: DataFrame) -> DataFrame:
-    """A stream of reports, joined by their stored neighbours. Only those have a value in ``needs_history``."""
-    in_micros = reports.withColumn("sent_at", F.unix_micros("sent_at"))
-    by_task = in_micros.mapInPandas(_ends_per_batch, in_micros.schema).groupBy("id")
-    output, state = f"id bigint, {_REPORT_SCHEMA}, needs_history boolean", f"reports array<struct<{_REPORT_SCHEMA}>>"
-    stored = by_task.applyInPandasWithState(_stored_neighbours, output, state, "update", GroupStateTimeout.NoTimeout)
-    return stored.withColumn("sent_at", F.timestamp_micros("sent_at")).unionByName(reports, allowMissingColumns=True)
+    """A stream of reports, joined by the updated state of their tasks. Only those rows have no ``status``."""
+    tasks = reports.groupBy("id").agg(
+        # A slice of collect_list would keep every report in the state. Spark has no public bounded form of it.
+        InternalFunction.collect_top_k(F.struct(*_REPORT), _NEWEST_REPORTS, reverse=False).alias("newest"),
+        F.collect_set(floor_time("sent_at", HOUR)).alias("hours"),
+    )
+    return reports.unionByName(tasks, allowMissingColumns=True)
+
+
+def _hours_to_look_up(fresh: DataFrame, tasks: DataFrame) -> DataFrame:
+    """The ``id`` and ``hour`` of each fresh report whose predecessor may not be kept, and the hours next to it."""
+    full = tasks.where(F.size("newest") == _NEWEST_REPORTS)
+    hours = full.select("id", F.array_min("newest.sent_at").alias("kept_since"), F.explode("hours").alias("hour"))
+    arrivals = fresh.groupBy("id", floor_time("sent_at", HOUR).alias("hour")).agg(F.min("sent_at").alias("earliest"))
+    adjacent = Window.partitionBy("id").orderBy("hour").rowsBetween(-1, 1)
+    needed = F.bool_or(F.col("earliest") <= F.col("kept_since")).over(adjacent)
+    return hours.join(arrivals, ["id", "hour"], "left").select("id", "hour", needed.alias("needed")).where("needed")
+
+
+def _stored_neighbours(fresh: DataFrame, tasks: DataFrame, draft: Draft) -> DataFrame:
+    """Reports of earlier batches, among them the one before and the one after each fresh report."""
+    hours = _hours_to_look_up(fresh, tasks)
+    history = draft.read(HISTORY_TABLE, draft.touched(HISTORY_TABLE, hours, utc_date("hour")))
+    older = history.withColumn("hour", floor_time("sent_at", HOUR)).join(hours, ["id", "hour"], "left_semi")
+    return tasks.select("id", F.inline("newest")).exceptAll(fresh).union(older.drop("hour"))
+
+
+def _fresh_and_stored(batch: DataFrame, draft: Draft) -> tuple[DataFrame, DataFrame]:
+    """The reports of a batch, and their stored neighbours. The first reports of a feed have none to look for."""
+    is_report = F.isnotnull("status")
+    if draft.is_blank(HISTORY_TABLE):
+        fresh = materialize(batch.where(is_report).select("id", *_REPORT))
+        return fresh, fresh.limit(0)
+    rows = materialize(batch)
+    fresh = rows.where(is_report).select("id", *_REPORT)
+    return fresh, _stored_neighbours(fresh, rows.where(~is_report), draft)
 
 
 def start_status_transitions(records: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
     """Keep ``TRANSITION_TABLE`` in the store at ``output``, however late a message comes."""
-    ship_library(records.sparkSession)
 
     def update(batch: DataFrame, draft: Draft) -> None:
-        reports, day = materialize(batch), utc_date("sent_at")
-        fresh = reports.where("needs_history IS NULL").drop("needs_history")
-        neighbours = reports.where("needs_history IS NOT NULL").drop("needs_history")
-        entered = reports.where("needs_history")
-        history = draft.read(HISTORY_TABLE, draft.touched(HISTORY_TABLE, entered, day)).withColumn("day", day)
-        between = history.join(entered.select("id", day.alias("day")), ["id", "day"], "left_semi").drop("day")
-        stored = neighbours.union(between).withColumn("weight", F.explode(F.lit([-1, 1])))
+        fresh, neighbours = _fresh_and_stored(batch, draft)
+        stored = neighbours.withColumn("weight", F.explode(F.lit([-1, 1])))
         corrections = materialize(count_transitions(stored.union(fresh.withColumn("weight", F.lit(1)))))
         correct = partial(draft.merge, TRANSITION_TABLE, corrections, utc_date("hour"), partial(add_counts, _KEY))
-        in_parallel(batch.sparkSession, [correct, partial(draft.append, HISTORY_TABLE, fresh, day)])
+        in_parallel(batch.sparkSession, [correct, partial(draft.append, HISTORY_TABLE, fresh, utc_date("sent_at"))])
 
     return keep_current(_with_neighbours(status_reports(records)), output, TRANSITION_TABLE, _SCHEMAS, update, interval)

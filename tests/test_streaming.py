@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 from functools import partial
 from itertools import product
 from pathlib import Path
+from random import Random
 
 import pyarrow.parquet as pq
 import pytest
@@ -29,7 +30,14 @@ from sprintlake.streaming import (
     window_metrics,
 )
 from sprintlake.streaming.sinks import for_each_batch
-from tests.support import arrow_table, assert_matches_sql, assert_same_rows, stopping_before_commit, tuples
+from tests.support import (
+    arrow_table,
+    assert_matches_sql,
+    assert_same_rows,
+    stopping_before_commit,
+    tuples,
+    write_tables,
+)
 
 NOON = datetime(2025, 6, 30, 12)
 
@@ -284,6 +292,44 @@ def test_a_late_message_corrects_the_transitions_around_it(feed):
     assert counted() == [(13, "todo", "doing", 1), (14, "doing", "done", 1), (15, "done", "closed", 1)]
 
 
+def test_transitions_keep_a_bounded_state_without_python(feed):
+    def run(offsets: range):
+        feed.deliver([message(n, n / 100, id=1, status=("todo", "done")[n % 2]) for n in offsets])
+        query = transitions.start_status_transitions(feed.stream(), feed.output)
+        query.awaitTermination()
+        return query
+
+    queries = run(range(100)), run(range(100, 5000))
+    plan = queries[1]._jsq.explainInternal(False)
+    assert "StateStoreSave" in plan and "Pandas" not in plan
+    few, many = (query.lastProgress.stateOperators[0].customMetrics["rocksdbTotalBytesWritten"] for query in queries)
+    assert 0 < many <= few
+    counted = tuples(feed.store.read(transitions.TRANSITION_TABLE))
+    assert counted == [(NOON, "done", "todo", 2499), (NOON, "todo", "done", 2500)]
+
+
+def test_a_message_among_the_newest_of_its_task_opens_no_history(feed):
+    start = transitions.start_status_transitions
+    feed.run(start, [message(n, 10 * n, id=1, status="todo") for n in range(40)])
+    late, in_order = message(40, 375, id=1, status="done"), message(41, 5000, id=1, status="done")
+    assert feed.stored_rows_moved(start, [late, in_order]) == (0, 5)
+
+
+@pytest.mark.parametrize("kept", [1, 3, 16])
+def test_transitions_do_not_depend_on_how_many_reports_the_state_holds(feed, tmp_path, monkeypatch, kept):
+    draw, ids, statuses = Random(3), [None, "1", *range(30), *[1 << 40] * 10], [None, 7, "", "todo", "Todo", "done"]
+    times = [1440 * day + minute for day in (-9, -1, 0) for minute in (0, 1, 59, 60, 61, 300, 719, 720)]
+    rows = [message(n, draw.choice(times), id=draw.choice(ids), status=draw.choice(statuses)) for n in range(500)]
+    # The broken messages are made up for the test.
+    rows += [message(500 + n, 0) | {"msg_value": text} for n, text in enumerate([None, "", '{"id": 1, "status": "x"'])]
+    rows += draw.choices(rows, k=150)
+    draw.shuffle(rows)
+    monkeypatch.setattr(transitions, "_NEWEST_REPORTS", kept)
+    feed.run(transitions.start_status_transitions, *(rows[batch::4] for batch in range(4)))
+    table, source = transitions.TRANSITION_TABLE, write_tables(tmp_path / "source", topic_records=rows)
+    assert_matches_sql(feed.store.read(table), source, sql_definitions()[table])
+
+
 def test_an_item_moves_between_projects_and_an_older_message_does_not_move_it_back(feed):
     for offset, (minutes, project) in enumerate([(0, 10), (9, 20), (5, 10)]):
         feed.run(live_health.start_live_health, [message(offset, minutes, id=1, project_id=project)])
