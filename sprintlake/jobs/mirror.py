@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from sprintlake.functions.values import row_digest
@@ -37,12 +37,15 @@ def mirror_tracker(spark: SparkSession, source: str | Tables, store: str) -> Dat
 
 
 def _mirror_table(draft: Draft, table: str, rows: DataFrame) -> DataFrame:
-    before = draft.read(table) if draft.has(table) else no_rows(rows.sparkSession, SCHEMAS[table])
-    draft.replace(table, rows)
+    """Copy one table and log its changes. Both are counted as they are written, so the report reads nothing."""
+    spark, copied, changes = rows.sparkSession, Observation(), Observation()
+    before = draft.read(table) if draft.has(table) else no_rows(spark, SCHEMAS[table])
+    draft.replace(table, rows.observe(copied, F.count("*").alias("row_count")))
     version, name = draft.version + 1, F.lit(table).alias("table_name")
     logged = changed_rows(before, draft.read(table)).select(F.lit(version).alias("store_version"), name, "id", "change")
-    draft.put(CHANGE_LOG, logged, f"{version} {table}")
     counts = [F.count_if(F.col("change") == change).alias(change) for change in CHANGES]
-    summary = draft.read(CHANGE_LOG, [f"{version} {table}"]).agg(name, *counts)
-    size = F.lit(draft.read(table).count()).cast("bigint")
-    return summary.withColumns({"unchanged": size - F.col("inserted") - F.col("updated"), "row_count": size})
+    draft.put(CHANGE_LOG, logged.observe(changes, *counts), f"{version} {table}")
+    size, found = copied.get["row_count"], changes.get
+    summary = found | {"unchanged": size - found["inserted"] - found["updated"], "row_count": size}
+    columns = (F.lit(count).cast("bigint").alias(column) for column, count in summary.items())
+    return spark.range(1, numPartitions=1).select(name, *columns)

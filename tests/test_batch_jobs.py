@@ -9,8 +9,8 @@ import pytest
 from sprintlake.jobs import audit, dashboard, load, marts, mirror, publish, rebuild
 from sprintlake.plans import SNAPSHOT_DAY, SNAPSHOT_TIME
 from sprintlake.plans.catalog import sql_definitions
-from sprintlake.sources.schemas import ENTITY_TABLES, SchemaError, column_types
-from sprintlake.sources.store import Store
+from sprintlake.sources.schemas import ENTITY_TABLES, SCHEMAS, SchemaError, column_types
+from sprintlake.sources.store import Snapshot, Store
 from sprintlake.sources.topics import FolderTopics
 from tests.support import arrow_table, assert_matches_sql, stopping_before_commit, tuples, write_tables
 
@@ -72,6 +72,32 @@ def test_the_mirror_logs_each_change_once(spark, tmp_path):
     assert tuples(logged, "id", "change") == [*((n, "updated") for n in (2, 3, 4)), (5, "deleted"), (6, "inserted")]
 
 
+def test_the_mirror_opens_stored_rows_only_to_compare_them(spark, awkward_dir, tmp_path, monkeypatch):
+    def recording(snapshot: Snapshot, table: str, *partitions):
+        opened.append(table)
+        return read(snapshot, table, *partitions)
+
+    opened, read = [], Snapshot.read
+    load.load_entity_tables(spark, awkward_dir, str(tmp_path))
+    monkeypatch.setattr(Snapshot, "read", recording)
+    report = mirror.mirror_tracker(spark, awkward_dir, str(tmp_path))
+    assert Counter(opened) == dict.fromkeys(ENTITY_TABLES, 2) and not report.inputFiles()
+
+
+def test_the_mirror_counts_null_and_repeated_ids_and_tables_without_files(spark, tmp_path):
+    def mirrored(source: str) -> tuple:
+        report = mirror.mirror_tracker(spark, source, str(tmp_path / "store"))
+        assert report.dtypes[1:] == [(name, "bigint") for name in (*mirror.CHANGES, "unchanged", "row_count")]
+        counts = {row.table_name: row[1:] for row in report.collect()}
+        assert counts["bugs"] == (0, 0, 0, 0, 0)
+        return counts["tasks"]
+
+    tasks = [{"id": key, "name": name} for key, name in [(None, "a"), (1, "a"), (1, "a"), (2, "a"), (2, None)]]
+    source, blank = write_tables(tmp_path / "source", tasks=tasks), str(tmp_path / "blank")
+    Store(spark, blank).create_missing(SCHEMAS)
+    assert [mirrored(source), mirrored(source), mirrored(blank)] == [(5, 0, 0, 0, 5), (1, 2, 1, 2, 5), (0, 0, 5, 0, 0)]
+
+
 def test_tables_rebuilt_from_a_published_snapshot_give_the_same_marts(spark, data_dir, tmp_path):
     source, topics = str(data_dir / "sf0.001"), FolderTopics(spark, str(tmp_path / "topics"))
     publish.publish_snapshot(spark, source, topics)
