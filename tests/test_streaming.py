@@ -29,11 +29,12 @@ from sprintlake.streaming import (
     warehouse,
     window_metrics,
 )
-from sprintlake.streaming.sinks import for_each_batch
+from sprintlake.streaming.sinks import add_counts, for_each_batch
 from tests.support import (
     arrow_table,
     assert_matches_sql,
     assert_same_rows,
+    frame,
     stopping_before_commit,
     tuples,
     write_tables,
@@ -149,6 +150,35 @@ def test_hourly_counters_survive_interruptions(feed, awkward, awkward_dir, work_
     assert stored.notes[counters.MESSAGES_HANDLED] == {topic: readable.count(topic) for topic in ("tasks", "bugs")}
 
 
+def test_hourly_counters_fetch_each_record_of_a_batch_once(spark, feed):
+    def fetch(record):
+        fetched.add(1)
+        return record
+
+    task = message(1, 0, project_id=7, status="done", priority=1, severity={"level": [1]})
+    rows = [task, task, message(2, 0), message(3, 0, "bugs", severity="fatal", priority=[]), message(4, 0, "projects")]
+    # The broken messages are made up for the test.
+    rows += [task | {"msg_value": None}, task | {"msg_value": '{"project_id": 7'}, task | {"topic": None}]
+    records, fetched = frame(spark, "topic_records", rows), spark.sparkContext.accumulator(0)
+    batch = spark.createDataFrame(records.rdd.map(fetch), records.schema)
+    feed.store.create_missing(counters.HOURLY_SCHEMAS)
+    for n in (1, 2):
+        with feed.store.commit() as draft:
+            added = counters.add_batch(batch, draft)
+        assert tuples(added["bug_hourly"]) == [(NOON, 0, 1, 0, 1)]
+        assert tuples(draft.read("task_hourly")) == [(NOON, 0, n, 0, 0), (NOON, 7, 2 * n, 2 * n, 2 * n)]
+        assert draft.notes[counters.MESSAGES_HANDLED] == {"tasks": 3 * n, "bugs": n}
+    assert fetched.value == 2 * len(rows)
+
+
+def test_grouped_counts_are_not_shuffled_when_nothing_is_stored(spark):
+    increments = spark.range(3).selectExpr("id", "id AS total")
+    first = add_counts(["id"], increments.limit(0), increments, grouped=True)
+    assert "Exchange" not in first._jdf.queryExecution().executedPlan().toString()
+    assert tuples(first) == [(1, 1), (2, 2)]
+    assert tuples(add_counts(["id"], first, increments, grouped=True)) == [(1, 2), (2, 4)]
+
+
 def test_window_metrics_survive_interruptions(feed, awkward, awkward_dir):
     feed.run_with_interruptions(window_metrics.start_window_metrics, awkward["topic_records"])
     metrics = window_metrics.format_metric_lines(feed.store.read(window_metrics.METRIC_TABLE).drop("updated_at"))
