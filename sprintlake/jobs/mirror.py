@@ -18,7 +18,7 @@ CHANGES = ("inserted", "updated", "deleted")
 
 def changed_rows(before: DataFrame, after: DataFrame) -> DataFrame:
     """The ``id`` and kind of ``change`` of every row that differs in any column. Only digests are shuffled."""
-    old, new = (rows.select("id", row_digest(*after.columns)) for rows in (before, after))
+    old, new = (rows.select("id", F.unhex(row_digest(*after.columns))) for rows in (before, after))
     both = old.toDF("id", "old").join(new.toDF("id", "new"), "id", "full").where("NOT old <=> new")
     change = F.when(F.isnull("old"), "inserted").when(F.isnull("new"), "deleted").otherwise("updated")
     return both.select("id", change.alias("change"))

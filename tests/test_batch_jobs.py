@@ -98,6 +98,13 @@ def test_the_mirror_counts_null_and_repeated_ids_and_tables_without_files(spark,
     assert [mirrored(source), mirrored(source), mirrored(blank)] == [(5, 0, 0, 0, 5), (1, 2, 1, 2, 5), (0, 0, 5, 0, 0)]
 
 
+def test_the_mirror_compares_digests_as_bytes(spark):
+    before, after = (spark.range(3).selectExpr("id", f"IF(id = {blank}, '', NULL) AS name") for blank in (0, 1))
+    changes = mirror.changed_rows(before, after)
+    assert "unhex(sha2(" in changes._jdf.queryExecution().optimizedPlan().toString()
+    assert tuples(changes) == [(0, "updated"), (1, "updated")]
+
+
 def test_tables_rebuilt_from_a_published_snapshot_give_the_same_marts(spark, data_dir, tmp_path):
     source, topics = str(data_dir / "sf0.001"), FolderTopics(spark, str(tmp_path / "topics"))
     publish.publish_snapshot(spark, source, topics)
